@@ -53,7 +53,10 @@ def number_only(value: Column) -> Column:
 
 def coerce_integer(value: Column) -> Column:
     """Truncate a number toward zero, or convert a boolean or integer string; otherwise null."""
-    return value.try_cast("bigint")
+    integer = value.try_cast("bigint")
+    # The cast turns the double 2**63 into the greatest integer instead of refusing it.
+    is_double = F.schema_of_variant(value) == "DOUBLE"
+    return F.when(is_double, F.nullif(integer, F.lit(2**63 - 1))).otherwise(integer)
 
 
 def coerce_number(value: Column) -> Column:
@@ -61,12 +64,3 @@ def coerce_number(value: Column) -> Column:
     spelled = parse_decimal(F.trim(value.cast("string")))
     is_string = F.schema_of_variant(value) == "STRING"
     return F.when(is_string, spelled).otherwise(value.try_cast("double"))
-
-
-def json_type(value: Column) -> Column:
-    """One of object, array, string, number, boolean and null."""
-    names = F.expr(
-        "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')"
-    )
-    spark_type = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))

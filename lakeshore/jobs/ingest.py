@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -22,27 +24,26 @@ RESPONSE_ORDER = ("response_id", "record_pos", "item_pos")
 def ingest_api(api: PagedApi, run_id: int, house: Lakehouse, load: Load, wave: int = 64) -> Row:
     """Fetch one run of the API into bronze and ingest it. Returns where and why it stopped.
 
-    Pages before a failed one are loaded. A new load of the same run resumes at that page.
+    Pages before a failed one are loaded, and calling again with the same ``run_id`` resumes at
+    that page. Each stretch of pages is noted before and after it is loaded, so that it reaches the
+    lake exactly once however often the job is stopped.
     """
     stop = crawl(api, run_id, house.fetch_log, wave)
-    responses = house.fetch_log.read().where(F.col("run_id") == run_id)
-    ingest_responses(responses, house, load.step(f"until-{stop.stop_page}"))
+    progress = house.checkpoints / "api_runs" / str(run_id)
+    progress.publish(f"{stop.stop_page}.fetched", "")
+    notes = progress.names()
+    run = house.fetch_log.read().where(F.col("run_id") == run_id)
+    for first, end in pairwise(sorted({1, *(int(note.partition(".")[0]) for note in notes)})):
+        if f"{end}.loaded" not in notes:
+            pages = run.where(F.col("page").between(first, end - 1))
+            _ingest_pages(pages, house, Load(load.time, f"api-{run_id}-{end}"))
+            progress.publish(f"{end}.loaded", "")
     return stop
 
 
 def ingest_responses(responses: DataFrame, house: Lakehouse, load: Load) -> None:
-    """Turn logged responses into flat rows in the daily lake and in the transactions table."""
-    records = page_records(responses_read(responses))
-    with staged(convert_records(records, require_id=True)) as converted:
-        if converted.isEmpty():
-            return
-        items = item_rows(converted).withColumn("ingested_at", F.lit(load.time))
-        together(
-            house.spark,
-            lambda: quarantine_records(converted, house, load),
-            lambda: house.lake.append(items, load),
-            lambda: merge_items(items, house, load, PAGING_ORDER),
-        )
+    """Turn logged runs into flat rows in the daily lake and in the transactions table."""
+    _ingest_pages(responses_read(responses), house, load)
 
 
 def quarantine_records(converted: DataFrame, house: Lakehouse, load: Load) -> None:
@@ -61,3 +62,16 @@ def quarantined_records(house: Lakehouse) -> DataFrame:
         "raw",
         "rejected_at",
     )
+
+
+def _ingest_pages(pages: DataFrame, house: Lakehouse, load: Load) -> None:
+    with staged(convert_records(page_records(pages), require_id=True)) as converted:
+        if converted.isEmpty():
+            return
+        items = item_rows(converted).withColumn("ingested_at", F.lit(load.time))
+        together(
+            house.spark,
+            lambda: quarantine_records(converted, house, load),
+            lambda: house.lake.append(items, load),
+            lambda: merge_items(items, house, load, PAGING_ORDER),
+        )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.keyed import greatest_per_key, lookup, upsert
 from lakeshore.operators.merge_reports import touched_dates, winning_items
-from lakeshore.schemas import ITEM_KEY, ITEMS, STAGING_ORDER
+from lakeshore.schemas import FLAT_FIELDS, ITEM_KEY, ITEMS, STAGING_ORDER
 from lakeshore.session import together
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
@@ -68,18 +68,23 @@ def quarantine_losers(
 def repair_items(house: Lakehouse, load: Load) -> DataFrame:
     """Keep the latest row of each repeated key and move the others to the dead letters.
 
-    Returns the repaired rows with ``n_copies``, the number of rows that each key had.
+    Only the rows of repeated keys are ranked. Returns the stored table with ``n_copies``, the
+    number of rows that each key had.
     """
     base = house.items.version()
-    newest = ["ingested_at", *(name for name in ITEMS.names[:-1] if name not in ITEM_KEY), "_row"]
-    # Exact copies differ only in this number, which staging fixes against recomputation.
-    numbered = house.items.read(version=base).withColumn("_row", F.monotonically_increasing_id())
-    with staged(numbered) as rows:
-        keyed = rows.where("transaction_id IS NOT NULL")
-        keyless = rows.where("transaction_id IS NULL").selectExpr("*", "1L AS n_copies")
-        kept = checkpoint(greatest_per_key(keyed, ITEM_KEY, newest, "n_copies").union(keyless))
-        removed = keyed.join(kept, "_row", "left_anti").drop("_row")
-        # The dead letters go first: once the table is replaced, a rerun finds nothing to remove.
-        house.dead_letters.append("repair", removed.selectExpr("*", "'repeated' AS reason"), load)
-    house.items.replace(kept, base)
-    return kept.drop("_row")
+    rows = house.items.read(version=base)
+    keys = rows.where("transaction_id IS NOT NULL").groupBy(*ITEM_KEY)
+    repeated = checkpoint(keys.agg(F.count("*").alias("n_copies")).where("n_copies > 1"))
+
+    # Exact copies differ only in this number, which the checkpoint fixes against recomputation.
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    copies = checkpoint(lookup(numbered, repeated, ITEM_KEY, "left_semi"))
+    newest = ["ingested_at", *(name for name in FLAT_FIELDS.names if name not in ITEM_KEY), "_row"]
+    kept = greatest_per_key(copies, ITEM_KEY, newest)
+    removed = copies.join(kept, "_row", "left_anti").drop("_row")
+
+    # The dead letters go first: once the table is replaced, a rerun finds nothing to remove.
+    house.dead_letters.append("repair", removed.selectExpr("*", "'repeated' AS reason"), load)
+    single = lookup(rows, repeated, ITEM_KEY, "left_anti")
+    house.items.replace(single.unionByName(kept.drop("_row")), base)
+    return lookup(house.items.read(), repeated, ITEM_KEY).fillna({"n_copies": 1})

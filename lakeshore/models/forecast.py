@@ -17,7 +17,7 @@ from lakeshore.storage.scratch import checkpoint
 _SERIES = ["region_id", "customer_segment"]
 
 # The spans, in days, over which a level may be measured.
-_LEVEL_SPANS = (1, 2, 4, 7, 14, 28, 56)
+_LEVEL_SPANS = (4, 7, 14, 28, 56)
 _TREND_WEEKS = 26
 
 
@@ -83,7 +83,7 @@ def _level(history: np.ndarray, pattern: np.ndarray) -> float:
     levels = (history[trading] / pattern[trading])[-_LEVEL_SPANS[-1] :]
     noise = np.abs(np.diff(levels)).mean() if len(levels) > 1 else 0.0
     low, high, level = -np.inf, np.inf, 0.0
-    for span in _LEVEL_SPANS[2:]:
+    for span in _LEVEL_SPANS:
         estimate = float(np.median(levels[-span:]))
         margin = 2 * noise / np.sqrt(span)
         low, high = max(low, estimate - margin), min(high, estimate + margin)

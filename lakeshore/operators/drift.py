@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.functions.variants import json_type
-from lakeshore.storage.scratch import checkpoint
+from lakeshore.operators.pages import open_envelopes
 
 # The ten leaves of the declared record.
 DECLARED_LEAVES = (
@@ -25,63 +27,56 @@ DECLARED_LEAVES = (
     "$.metadata.ip_address",
 )
 
-# One level more than the declared record has, so that ordinary data takes a single pass.
-_LEVELS_PER_PASS = 5
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
 
-# A value stays as a row of its own, now with its type, and its members or elements join it.
-_VISIT = """
-    inline(concat(
-        array(struct(path, json_type, CAST(NULL AS variant) AS value)),
-        CASE WHEN value IS NULL THEN array()
-             WHEN json_type = 'object' THEN transform(
-                 map_entries(CAST(value AS map<string, variant>)),
-                 m -> struct(path || '.' || m.key AS path, NULL AS json_type, m.value AS value))
-             WHEN json_type = 'array' THEN transform(
-                 CAST(value AS array<variant>),
-                 e -> struct(path || '[]' AS path, NULL AS json_type, e AS value))
-             ELSE array() END))
-"""
 
+def observed_paths(responses: DataFrame, leaves: Iterable[str] = DECLARED_LEAVES) -> DataFrame:
+    """Per path and JSON type: how many values, when first and last seen, and whether declared.
 
-def observed_paths(records: DataFrame, leaves: Iterable[str] = DECLARED_LEAVES) -> DataFrame:
-    """Per path and JSON type: how many values, when first and last seen, and whether declared."""
-    pending = records.selectExpr(
-        "fetched_at AS first_seen",
-        "fetched_at AS last_seen",
-        "1L AS n_values",
-        "'$' AS path",
-        "record AS value",
-    )
-    visited = None
-    while True:
-        counted = checkpoint(_visit_levels(pending))
-        finished = counted.where("deeper IS NULL")
-        visited = finished if visited is None else visited.unionByName(finished)
-        pending = counted.where("deeper IS NOT NULL").selectExpr(
-            "first_seen", "last_seen", "n_values", "path", "parse_json(deeper) AS value"
-        )
-        if pending.isEmpty():
-            break
-    declared = F.col("path").isin(sorted(_with_ancestors(leaves)))
-    return _totals(visited, "path", "json_type").withColumn("declared", declared)
+    Each response is reduced to its counts where it is read. Exploding it level by level instead
+    would make a row of every value, and could only go to a depth fixed in advance.
+    """
+    pages = open_envelopes(responses).where("data IS NOT NULL").select("fetched_at", "body")
+    schema = "fetched_at timestamp, path string, json_type string, n bigint"
+    totals = pages.mapInArrow(_count_batches, schema).groupBy("path", "json_type")
+    return totals.agg(
+        F.sum("n").alias("n_values"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+    ).withColumn("declared", F.col("path").isin(sorted(_with_ancestors(leaves))))
 
 
-def _visit_levels(values: DataFrame) -> DataFrame:
-    """Count the values of the next few levels. Those further down remain as text in ``deeper``."""
-    values = values.withColumn("json_type", F.lit(None))
-    type_of_value = F.coalesce("json_type", json_type(F.col("value")))
-    for _ in range(_LEVELS_PER_PASS):
-        typed = values.withColumn("json_type", type_of_value)
-        values = typed.selectExpr("first_seen", "last_seen", "n_values", _VISIT)
-    return _totals(values.withColumn("deeper", F.to_json("value")), "path", "json_type", "deeper")
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [
+            (page, path.encode(errors="replace").decode(), _JSON_TYPES[kind], n)
+            for page, body in enumerate(batch["body"])
+            for (path, kind), n in Counter(_values(body.as_py())).items()
+        ]
+        if counts:
+            pages, paths, json_types, n = zip(*counts)
+            fetched_at = batch["fetched_at"].take(list(pages))
+            yield pa.record_batch(
+                {"fetched_at": fetched_at, "path": paths, "json_type": json_types, "n": n}
+            )
 
 
-def _totals(values: DataFrame, *keys: str) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.sum("n_values").alias("n_values"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
+def _values(body: str) -> Iterator[tuple[str, type]]:
+    pending = [("$", record) for record in json.loads(body, parse_int=float)["data"]]
+    while pending:
+        path, value = pending.pop()
+        yield path, type(value)
+        if isinstance(value, dict):
+            pending += [(f"{path}.{name}", member) for name, member in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", element) for element in value]
 
 
 def _with_ancestors(leaves: Iterable[str]) -> set[str]:

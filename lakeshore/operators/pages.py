@@ -18,11 +18,11 @@ MAX_ATTEMPTS = 5
 
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``answered``, ``succeeded`` and ``data``, the records of a success."""
+    """Add ``answered``, ``succeeded`` and ``data``, the records of a success."""
     usable_body = F.expr("if(http_status < 400, body, NULL)")
     succeeded = "try_variant_get(_envelope, '$.status', 'string') <=> 'success'"
     return with_json(responses, "_envelope", usable_body).selectExpr(
-        "* EXCEPT (body, _envelope)",
+        "* EXCEPT (_envelope)",
         "_envelope IS NOT NULL AS answered",
         f"{succeeded} AS succeeded",
         f"if({succeeded}, try_variant_get(_envelope, '$.data', 'array<variant>'), NULL) AS data",

@@ -23,6 +23,11 @@ CUSTOMER = "struct<id: string, segment: string, country: string>"
 ITEM = "struct<sku: string, qty: variant, unit_price: variant>"
 METADATA = "struct<source_app: string, ip_address: string>"
 
+_ITEM_FAULTS = {
+    "bad_items": "NOT item.is_object",
+    "bad_qty": "item.has_qty AND item.item_qty IS NULL",
+    "bad_price": "item.has_price AND item.item_unit_price IS NULL",
+}
 _ITEM_COLUMNS = ("item.item_sku", "item.item_qty", "item.item_unit_price")
 
 
@@ -51,7 +56,7 @@ def convert_records(records: DataFrame, require_id: bool = False) -> DataFrame:
         "bad_customer": "_members.customer IS NOT NULL AND _customer IS NULL",
         "bad_metadata": "_members.metadata IS NOT NULL AND _metadata IS NULL",
         "bad_timestamp": "event_ts IS NULL",
-        "bad_items": F.coalesce(_any_item("not_object"), has_value(member["items"])),
+        "bad_items": F.coalesce(_any_item("bad_items"), has_value(member["items"])),
         "bad_qty": _any_item("bad_qty"),
         "bad_price": _any_item("bad_price"),
     }
@@ -94,8 +99,9 @@ def salvaged_items(converted: DataFrame) -> DataFrame:
 
     ``n_lost`` counts the record's items from the bad one on.
     """
-    partial = converted.where("reason IN ('bad_items', 'bad_qty', 'bad_price')").withColumn(
-        "n_sound", F.expr("int(array_position(transform(items, i -> i.fault IS NULL), false)) - 1")
+    is_bad = f"transform(items, item -> {' OR '.join(_ITEM_FAULTS.values())})"
+    partial = converted.where(F.col("reason").isin(*_ITEM_FAULTS)).withColumn(
+        "n_sound", F.expr(f"int(array_position({is_bad}, true)) - 1")
     )
     items = partial.selectExpr(
         "* EXCEPT (items, reason, rejected_id, raw, n_sound)",
@@ -106,20 +112,17 @@ def salvaged_items(converted: DataFrame) -> DataFrame:
 
 
 def _convert_item(item: Column) -> Column:
-    qty, price = coerce_integer(item["qty"]), coerce_number(item["unit_price"])
-    faults = {
-        "not_object": item.isNull(),
-        "bad_qty": qty.isNull() & has_value(item["qty"]),
-        "bad_price": price.isNull() & has_value(item["unit_price"]),
-    }
+    """An item's values, and what tells a failed conversion from a value that was never there."""
     return F.struct(
         item["sku"].alias("item_sku"),
-        qty.alias("item_qty"),
-        price.alias("item_unit_price"),
-        first_label(faults).alias("fault"),
+        coerce_integer(item["qty"]).alias("item_qty"),
+        coerce_number(item["unit_price"]).alias("item_unit_price"),
+        item.isNotNull().alias("is_object"),
+        has_value(item["qty"]).alias("has_qty"),
+        has_value(item["unit_price"]).alias("has_price"),
     )
 
 
 def _any_item(fault: str) -> Column:
     """Whether some item has this fault; null if the record has no array of items."""
-    return F.expr(f"exists(items, i -> i.fault <=> '{fault}')")
+    return F.expr(f"exists(items, item -> {_ITEM_FAULTS[fault]})")

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.keyed import greatest_per_key, lookup
 
+_VALIDITY = ("is_active", "start_date", "end_date")
+
 
 @dataclass(frozen=True)
 class Tracking:
     """What identifies a member and which changes open a version.
 
-    By default a move to or from null is no change, as with SQL's ``!=``.
+    A new version also gets the staged values of columns that are not tracked. By default a move to
+    or from null is no change, as with SQL's ``!=``.
     """
 
     key: str = "customer_id"
@@ -44,14 +47,17 @@ def new_versions(
     depends on the load before, so a member's loads are folded in order. That list has at most one
     entry per load, and any number of loads cost one pass over the data.
     """
-    key, tracked = tracking.key, tracking.tracked
+    key = tracking.key
+    own = {key, tracking.surrogate, *tracking.tracked, "event_ts", *_VALIDITY}
+    untracked = [name for name in dimension.columns if name in staged.columns and name not in own]
+    attributes = [*tracking.tracked, *untracked]
     rows = staged.where(F.col(key).isNotNull()).select(
-        key, load_time.alias("start_date"), "event_ts", *tracked
+        key, load_time.alias("start_date"), "event_ts", *attributes
     )
     loads = (
-        greatest_per_key(rows, [key, "start_date"], ["event_ts", *tracked])
+        greatest_per_key(rows, [key, "start_date"], ["event_ts", *attributes])
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("start_date", *tracked))).alias("loads"))
+        .agg(F.sort_array(F.collect_list(F.struct("start_date", *attributes))).alias("loads"))
     )
     opens = f"""
         CASE WHEN array_size(opened) > 0 THEN {tracking.differs("load", "element_at(opened, -1)")}

@@ -84,7 +84,7 @@ def api_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and JSON type that the API has sent, declared or not."""
-    return observed_paths(_records(spark, data_dir))
+    return observed_paths(read_spread(spark, data_dir, "api_responses"))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lakeshore.operators.frames import conform, empty
-from lakeshore.storage.location import FreshFolder, Location
+from lakeshore.storage.location import FreshPath, Location
 
 _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -64,7 +64,7 @@ class AppendOnly:
         earlier = (attempts / name for name in attempts.names())
         attempt = next((found for found in earlier if (found / "_SUCCESS").exists()), None)
         if attempt is None:
-            attempt = FreshFolder(attempts, "attempt-")
+            attempt = FreshPath(attempts, "attempt-")
             writer = conform(rows, self.schema).write.option(_WRITE_SUCCESS_FILE, "true")
             writer.partitionBy(*self.partition_by).parquet(attempt.uri)
             if not attempt.names():

@@ -8,7 +8,7 @@ from lakeshore import schemas
 from lakeshore.storage.append_only import AppendOnly
 from lakeshore.storage.daily_lake import LAKE_NAME, DailyLake
 from lakeshore.storage.dead_letters import DeadLetters
-from lakeshore.storage.location import FreshFolder, Location
+from lakeshore.storage.location import FreshPath, Location
 from lakeshore.storage.scratch import shared_folder
 from lakeshore.storage.table import Partitioning, Table, by_day
 
@@ -56,7 +56,7 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """A new, empty lakehouse in the session's shared folder."""
-        return cls(spark, FreshFolder(shared_folder(spark), "lakehouse-"))
+        return cls(spark, FreshPath(shared_folder(spark), "lakehouse-"))
 
     def publish(self, name: str, report: DataFrame) -> DataFrame:
         """Replace the gold table of this name by a report, and return the stored rows."""

@@ -48,13 +48,16 @@ class Location:
 
     def publish(self, name: str, text: str) -> bool:
         """Make a whole file appear in this folder at once. False if the name is taken."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft = FreshPath(self, "_draft-")
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return draft.move_to(self / name)
+        published = draft.move_to(self / name)
+        if not published:
+            draft.remove()
+        return published
 
     def move_to(self, target: Location) -> bool:
         """Rename without ever overwriting. False if the target exists."""
@@ -82,8 +85,8 @@ class Location:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class FreshFolder(Location):
-    """A folder under a name never used before. Only such a folder can be removed."""
+class FreshPath(Location):
+    """A place under a name never used before. Nothing else can be removed by this library."""
 
     def __init__(self, parent: Location, prefix: str):
         super().__init__(parent.spark, f"{parent.uri}/{prefix}{uuid.uuid4().hex}")

@@ -28,7 +28,12 @@ def reduce_into(
     Stored rows compete like any other, so neither the order of arrival nor a repeat matters.
     """
     rows = rows.select(table.schema.names)
-    _rewrite(table, rows, rows.select(*keys), lambda stored: choose(stored.union(rows)))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        contested = matching(stored, rows, keys).union(rows)
+        return not_matching(stored, rows, keys).unionByName(choose(contested))
+
+    _rewrite(table, rows, rows.select(*keys), merge)
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:

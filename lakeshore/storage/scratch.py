@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.storage.location import FreshFolder, Location
+from lakeshore.storage.location import FreshPath, Location
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -44,7 +44,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     size when it decides on a broadcast.
     """
     spark = rows.sparkSession
-    folder = FreshFolder(shared_folder(spark), "staging-")
+    folder = FreshPath(shared_folder(spark), "staging-")
     try:
         rows.write.parquet(folder.uri)
         yield spark.read.schema(rows.schema).parquet(folder.uri)

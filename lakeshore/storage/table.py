@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lakeshore.functions.times import utc_date
 from lakeshore.operators.frames import conform, empty
-from lakeshore.storage.location import FreshFolder, Location
+from lakeshore.storage.location import FreshPath, Location
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -184,7 +184,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write the rows where no reader looks yet, and return their folders."""
-        target = FreshFolder(self.location, "write=")
+        target = FreshPath(self.location, "write=")
         name = target.uri.rpartition("/")[2]
         rows = conform(rows, self.schema)
         folder_columns = [self.partitioning.column] if self.partitioning else []

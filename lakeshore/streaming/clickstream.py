@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeshore.functions.times import utc_date
 from lakeshore.operators import clickstream
 from lakeshore.operators.customers import customer_timeline
+from lakeshore.operators.frames import spread
 from lakeshore.operators.keyed import lookup
 from lakeshore.schemas import (
     DATE,
@@ -37,7 +38,7 @@ from lakeshore.streaming.increments import (
     Backlog,
     Trigger,
     for_each_increment,
-    refresh_view,
+    refresh_totals,
     shifted,
 )
 
@@ -94,7 +95,7 @@ def maintain_events(
     """
 
     def handle(increment: DataFrame, load: Load) -> None:
-        with staged(clickstream.parse_messages(increment)) as parsed:
+        with staged(clickstream.parse_messages(spread(increment))) as parsed:
             invalid = parsed.where("reason IS NOT NULL")
             together(
                 house.spark,
@@ -109,12 +110,12 @@ def maintain_events(
 def traffic(house: Lakehouse) -> Table:
     counts = (required(name, LONG) for name in ("n_events", "n_visitors", "n_late"))
     schema = columns(required("hour_start", INSTANT), optional("event_type", TEXT), *counts)
-    return Table(house.gold / "hourly_traffic", schema, by_day("hour_start"))
+    return Table(house.gold / "hourly_traffic", schema)
 
 
 def refresh_traffic(house: Lakehouse) -> None:
     """Bring :func:`traffic` up to date with the events table."""
-    refresh_view(traffic(house), house.events, clickstream.hourly_traffic)
+    refresh_totals(traffic(house), utc_date("hour_start"), house.events, clickstream.hourly_traffic)
 
 
 def carts(house: Lakehouse) -> Table:
@@ -194,7 +195,7 @@ def enrich_events(
     timeline = customer_timeline(dimension, "segment", "country")
 
     def handle(increment: DataFrame, load: Load) -> None:
-        events = clickstream.clean_events(increment, "event_ts", "customer_id")
+        events = clickstream.clean_events(spread(increment), "event_ts", "customer_id")
         enriched = timeline.attach(events, F.col("event_ts"), "version")
         with staged(enriched.select(*events.columns, "version.*")) as rows:
             _merge_events(enriched_events(house), rows)

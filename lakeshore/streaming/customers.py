@@ -34,11 +34,11 @@ def track_history(changes: DataFrame, house: Lakehouse, trigger: Trigger = CATCH
     observations = Table(location, schemas.STAGED_CUSTOMERS, by_month("event_ts"))
 
     def handle(increment: DataFrame, load: Load) -> None:
-        with staged(increment.dropna(subset=_OBSERVATION)) as observed:
-            reduce_into(observations, observed, _OBSERVATION, _greatest_attributes)
-            known = matching(observations.read(), observed, ["customer_id"])
-            with staged(history_from_observations(known)) as versions:
-                replace_groups(customer_history(house), versions, versions.select("customer_id"))
+        observed = increment.dropna(subset=_OBSERVATION)
+        reduce_into(observations, observed, _OBSERVATION, _greatest_attributes)
+        known = matching(observations.read(), observed, ["customer_id"])
+        with staged(history_from_observations(known)) as versions:
+            replace_groups(customer_history(house), versions, versions.select("customer_id"))
 
     return for_each_increment(changes, house.checkpoints / "customer_history", handle, trigger)
 

@@ -13,10 +13,9 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshore.operators.frames import spread
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.location import Location
 from lakeshore.storage.table import Table, Version
@@ -37,7 +36,7 @@ def for_each_increment(
     def handle_increment(rows: DataFrame, number: int) -> None:
         # Numbers start again under a new checkpoint, but so does the stream's id.
         stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
-        handle(spread(rows), Load(name=f"{stream_id}-{number}"))
+        handle(rows, Load(name=f"{stream_id}-{number}"))
 
     writer = stream.writeStream.foreachBatch(handle_increment)
     return writer.option("checkpointLocation", checkpoint.uri).trigger(**trigger).start()
@@ -69,11 +68,18 @@ class Backlog:
         )
 
 
-def refresh_view(view: Table, source: Table, compute: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute the changed dates of a view in which each date depends on that date alone."""
+def refresh_totals(
+    view: Table, day: Column, source: Table, compute: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Recompute the changed dates of an aggregate that is too small to store by date.
+
+    ``day`` gives the date of a row of the view, which must depend on that date's rows alone.
+    """
     backlog = Backlog.of(view, source)
     if backlog.dates:
-        backlog.settle(compute(backlog.read_source(backlog.dates)), backlog.dates)
+        kept = view.read(version=backlog.view_version).where(~day.isin(backlog.dates))
+        totals = kept.unionByName(compute(backlog.read_source(backlog.dates))).hint("rebalance")
+        view.replace(totals, backlog.view_version, source_version=backlog.source_version.number)
 
 
 def shifted(dates: Iterable[date], days: int) -> set[date]:

@@ -10,6 +10,7 @@ from lakeshore import schemas
 from lakeshore.functions.times import utc_date
 from lakeshore.jobs.ingest import RESPONSE_ORDER, quarantine_records
 from lakeshore.operators.drops import SAME_DELIVERY, ledger_entries, mark_duplicates
+from lakeshore.operators.frames import spread
 from lakeshore.operators.keyed import matching
 from lakeshore.operators.merge_reports import winning_items
 from lakeshore.operators.pages import page_records
@@ -20,8 +21,8 @@ from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.storage.merge import reduce_into, upsert_into
 from lakeshore.storage.scratch import staged
-from lakeshore.storage.table import Partitioning, Table, by_day, by_month
-from lakeshore.streaming.increments import CATCH_UP, Trigger, for_each_increment, refresh_view
+from lakeshore.storage.table import Table, by_day, by_month
+from lakeshore.streaming.increments import CATCH_UP, Trigger, for_each_increment, refresh_totals
 
 
 def paged_items(house: Lakehouse) -> Table:
@@ -34,7 +35,8 @@ def upsert_pages(responses: DataFrame, house: Lakehouse, trigger: Trigger = CATC
     """Flatten each increment of responses, append it to the lake and merge it into the table."""
 
     def handle(increment: DataFrame, load: Load) -> None:
-        with staged(convert_records(page_records(increment), require_id=True)) as converted:
+        records = page_records(spread(increment))
+        with staged(convert_records(records, require_id=True)) as converted:
             items = item_rows(converted).withColumn("ingested_at", F.col("fetched_at"))
             together(
                 house.spark,
@@ -54,7 +56,7 @@ def daily_revenue(house: Lakehouse) -> Table:
         optional("units", LONG),
         optional("revenue", DOUBLE),
     )
-    return Table(house.gold / "daily_revenue", schema, Partitioning("event_date"))
+    return Table(house.gold / "daily_revenue", schema)
 
 
 def track_revenue(staged_items: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -66,9 +68,8 @@ def track_revenue(staged_items: DataFrame, house: Lakehouse, trigger: Trigger =
     winners = Table(house.silver / "winning_items", schemas.STAGED_ITEMS, by_day("event_ts"))
 
     def handle(increment: DataFrame, load: Load) -> None:
-        with staged(increment.where("transaction_id IS NOT NULL")) as keyed:
-            reduce_into(winners, keyed, ITEM_KEY, winning_items)
-        refresh_view(daily_revenue(house), winners, _revenue_by_country)
+        reduce_into(winners, increment.where("transaction_id IS NOT NULL"), ITEM_KEY, winning_items)
+        refresh_totals(daily_revenue(house), F.col("event_date"), winners, _revenue_by_country)
 
     return for_each_increment(staged_items, house.checkpoints / "revenue", handle, trigger)
 

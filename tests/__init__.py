@@ -1,0 +1,9 @@
+import sys
+
+import pytest
+from pyspark import cloudpickle
+
+pytest.register_assert_rewrite("tests.support", "tests.expectations")
+
+# Stand-in models and transports run in Python workers, which need not be able to import the tests.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,10 +10,14 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's zone. This one has daylight saving and a half hour.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = local_session(cores=4, memory="4g", settings=settings)
+    session = local_session(cores=8, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

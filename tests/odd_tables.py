@@ -20,7 +20,7 @@ MISSING = object()
 
 SEGMENTS = ["CONSUMER", "CONSUMER", "SMALL_BIZ", "SMALL_BIZ", "consumer", " CORPORATE", "", None]
 COUNTRIES = ["XA", "XA", "XB", "XC", "xa", "XA\n", "ZZ", None]
-SKUS = ["S1", "S2", "S3", "S4", "s1", "", "￮", "😀", None]
+SKUS = ["S1", "S2", "S3", "S4", "s1", "", "\uffee", "😀", None]
 BAD_TIMES = [
     MISSING,
     None,
@@ -31,7 +31,7 @@ BAD_TIMES = [
     "2025-11-02T10:00:00Z\n",
     1762077600,
 ]
-WORDS = ["pump", "Pump,", "válvula", "válvula", "E-355", "ñu", "😀", "a_b", "½", "x" * 90]
+WORDS = ["pump", "Pump,", "válvula", "va\u0301lvula", "E-355", "ñu", "😀", "a_b", "½", "x" * 90]
 
 
 class OddRows:
@@ -154,7 +154,7 @@ class OddRows:
             header = [] if "json" in suffix else [",".join(FLAT_FIELDS.names)]
             lines = header + [self.drop_line(suffix) for _ in range(self.random.randrange(25))]
             ending = self.pick("\n", "\r\n")
-            content = self.mostly("", "﻿", share=0.3) + ending.join(lines) + self.pick("", ending)
+            content = self.mostly("", "\ufeff", share=0.3) + ending.join(lines) + self.pick("", ending)
             resent = contents.setdefault(suffix, content)
             yield {
                 "file_id": number,
@@ -248,7 +248,7 @@ class OddRows:
             yield {"country": country, "region_id": region_id, "region_name": name}
 
     def text(self, n_words):
-        gaps = ("\n", "\n\n", "\n\n\n", "\n" * 6, "\r\n", "  ", "\t", " ", "")
+        gaps = ("\n", "\n\n", "\n\n\n", "\n" * 6, "\r\n", "  ", "\t", "\u00a0", "")
         share = self.pick(0.01, 0.2)
         return "".join(
             self.mostly(self.pick(*WORDS), "y😀" * 450, share=0.003) + self.mostly(" ", *gaps, share=share)
@@ -286,7 +286,7 @@ class OddRows:
                 "doc_id": self.mostly(name, "other.md"),
                 "source_uri": self.mostly(manual, None, "manuals/gone/1/old.txt"),
                 "chunk_index": index,
-                "content": self.mostly(self.text(8), None, "", '"?" \x00', share=0.15),
+                "content": self.mostly(self.text(8), None, "", '"?"\u2028\x00', share=0.15),
                 "embedding": self.vector(),
                 "loaded_at": self.pick(at("2025-11-01"), at("2025-11-02")),
             }

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeshore.sources.exports import TABLES, table_path
+from lakeshore.storage.location import Location
 
 
 def sample_data(name: str) -> str:
@@ -60,6 +64,29 @@ def data_files(folder: object) -> set[Path]:
     return set(Path(str(folder)).rglob("part-*"))
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return the plan that adaptive execution ended up with."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def failing_once(table_name: str) -> Iterator[None]:
+    """Stop a job just before it publishes its next version of the table in this folder."""
+    publish, stopped = Location.publish, []
+
+    def stop_or_publish(folder: Location, name: str, text: str) -> bool:
+        if f"/{table_name}/" in folder.uri and not stopped:
+            stopped.append(name)
+            raise InterruptedError("stopped")
+        return publish(folder, name, text)
+
+    with patch.object(Location, "publish", stop_or_publish):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
