@@ -15,7 +15,9 @@ from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.storage.scratch import staged
 from lakeshore.storage.table import Table
 
-_MODEL_VECTORS = columns(required("kind", TEXT), required("id", LONG), optional("embedding", VECTOR))
+_MODEL_VECTORS = columns(
+    required("kind", TEXT), required("id", LONG), optional("embedding", VECTOR)
+)
 
 
 def embedded_passages(
@@ -51,7 +53,9 @@ def index_documents(
 
     if export and append_records:
         with staged(records) as rows:
-            together(house.spark, lambda: house.embedding_export.replace(rows), lambda: append(rows))
+            together(
+                house.spark, lambda: house.embedding_export.replace(rows), lambda: append(rows)
+            )
     elif export:
         house.embedding_export.replace(records)
     elif append_records:

@@ -6,7 +6,6 @@ takes depends on how well the data clusters, so the build measures it.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshore.functions.vectors import DIMENSIONS, is_usable, to_lists, to_matrix, unit_vectors
-from lakeshore.models.cells import MAX_CELLS, Cells, closest, hash_sample, train_cells
+from lakeshore.models.cells import Cells, closest, hash_sample, train_cells
 from lakeshore.operators.keyed import top_per_key
 from lakeshore.operators.similarity import TOP_K, Filter, nearest, other_scope
 from lakeshore.schemas import INT, VECTOR, columns, required
@@ -46,7 +45,8 @@ class VectorIndex:
 
         table = _centroid_table(location)
         rows = table.read(version=table.version(marks["centroids"])).toArrow().sort_by("cell")
-        self.cells = Cells(*(to_matrix(rows[name], marks["dimensions"]) for name in ("centre", "mean")))
+        centres, means = (to_matrix(rows[name], marks["dimensions"]) for name in ("centre", "mean"))
+        self.cells = Cells(centres, means, marks["n_vectors"])
 
     @classmethod
     def build(
@@ -59,11 +59,9 @@ class VectorIndex:
     ) -> VectorIndex:
         """Index all usable vectors, with their ``vector_id`` and any other columns.
 
-        By default there are as many cells as vectors per cell. A search will probe enough of them
-        to have found ``recall`` of a sample's true neighbours; None skips that measurement.
+        A search will probe enough cells to have found ``recall`` of a sample's true neighbours.
+        None skips that measurement.
         """
-        if n_cells is None:
-            n_cells = min(max(math.isqrt(vectors.count()), 1), MAX_CELLS)
         cells = train_cells(vectors, n_cells, dimensions)
         usable = vectors.where(is_usable("embedding", dimensions))
         assigned = usable.withColumn("cell", cells.nearest(1)[0])
@@ -80,6 +78,7 @@ class VectorIndex:
             schema=assigned.schema.jsonValue(),
             centroids=centroids.version().number,
             dimensions=dimensions,
+            n_vectors=cells.n_vectors,
             n_probes=n_probes,
         )
         return cls(location)
@@ -150,7 +149,7 @@ def _centroid_table(location: Location) -> Table:
 
 def _centroid_rows(location: Location, cells: Cells) -> DataFrame:
     values = [np.arange(len(cells.centres)), to_lists(cells.centres), to_lists(cells.means)]
-    return location.spark.createDataFrame(pa.table(values, _CENTROIDS.names)).coalesce(1)
+    return location.spark.createDataFrame(pa.table(values, _CENTROIDS.names)).hint("rebalance")
 
 
 def _measure_probes(vectors: DataFrame, cells: Cells, recall: float) -> int:
@@ -159,11 +158,12 @@ def _measure_probes(vectors: DataFrame, cells: Cells, recall: float) -> int:
     Neighbours within a vector's own ``scope``, if there is one, are too easy and do not count.
     """
     scope = "scope" if "scope" in vectors.columns else "vector_id AS scope"
-    sample = hash_sample(vectors, _CALIBRATION_QUERIES)
-    sample = sample.selectExpr("vector_id AS query_id", "embedding", scope).toArrow()
+    scoped = vectors.selectExpr("vector_id", "embedding", scope)
+    sample = hash_sample(scoped, cells.n_vectors, _CALIBRATION_QUERIES)
+    sample = sample.rename_columns({"vector_id": "query_id"})
     if not sample.num_rows:
         return _MIN_PROBES
-    passages = vectors.selectExpr("vector_id", "embedding", scope, "embedding AS neighbour")
+    passages = scoped.selectExpr("*", "embedding AS neighbour")
     queries = vectors.sparkSession.createDataFrame(sample)
     hits = nearest(queries, passages, allows=other_scope, dimensions=cells.dimensions).toArrow()
     if not hits.num_rows:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ class Cells:
 
     centres: np.ndarray
     means: np.ndarray
+    n_vectors: int
 
     @property
     def dimensions(self) -> int:
@@ -60,24 +62,28 @@ class Cells:
 
 def train_cells(
     vectors: DataFrame,
-    n_cells: int,
+    n_cells: int | None = None,
     dimensions: int = DIMENSIONS,
     settled_share: float = 0.98,
     max_passes: int = 40,
 ) -> Cells:
-    """Learn at most ``n_cells`` cells from the usable vectors.
+    """Learn at most ``n_cells`` cells; by default, as many as there will be vectors in each.
 
     Seeds come from a bounded sample in hash order of ``vector_id``, so they do not depend on the
     partitioning. Every pass then assigns all vectors and moves the centres to the cells' means,
     until ``settled_share`` of the vectors would stay in their cell.
     """
+    usable = vectors.where(is_usable("embedding", dimensions)).select("vector_id", "embedding")
+    n_vectors = usable.count()
+    if n_cells is None:
+        n_cells = min(max(math.isqrt(n_vectors), 1), MAX_CELLS)
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"n_cells must be from 1 to {MAX_CELLS}, got {n_cells}")
     n_sampled = min(n_cells * _SEED_VECTORS_PER_CELL, _MAX_SEED_VECTORS)
-    sample = hash_sample(vectors.where(is_usable("embedding", dimensions)), n_sampled)
-    _, seed_vectors = unit_vectors(sample.select("embedding").toArrow()[0], dimensions)
+    sample = hash_sample(usable, n_vectors, n_sampled)
+    _, seed_vectors = unit_vectors(sample["embedding"], dimensions)
     if not len(seed_vectors):
-        return Cells(seed_vectors, seed_vectors)
+        return Cells(seed_vectors, seed_vectors, 0)
 
     embeddings = vectors.select("embedding")
     centres = _seed_centres(seed_vectors, n_cells)
@@ -87,12 +93,15 @@ def train_cells(
         if stayed >= settled_share:
             break
         centres, means = means, next_means
-    return Cells(centres, means)
+    return Cells(centres, means, n_vectors)
 
 
-def hash_sample(vectors: DataFrame, n_rows: int) -> DataFrame:
-    """The same ``n_rows`` pseudo-random rows on every run."""
-    return vectors.orderBy(F.xxhash64("vector_id")).limit(n_rows)
+def hash_sample(vectors: DataFrame, n_vectors: int, n_wanted: int) -> pa.Table:
+    """Up to ``n_wanted`` pseudo-random rows out of ``n_vectors``, the same on every run."""
+    draw = F.xxhash64("vector_id")
+    # Without the filter, every task would send its own first ``n_wanted`` rows to a single one.
+    candidates = vectors.where(F.pmod(draw, F.lit(max(n_vectors, 1))) < 2 * n_wanted)
+    return candidates.orderBy(draw).limit(n_wanted).toArrow()
 
 
 def closest(matrix: np.ndarray, centres: np.ndarray, n_cells: int = 1) -> np.ndarray:

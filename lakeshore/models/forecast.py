@@ -45,7 +45,8 @@ def backtest_daily_sales(fact: DataFrame, horizon: int = 14) -> DataFrame:
 
     schema = "region_id bigint, customer_segment string, day int, actual bigint, forecast double"
     forecasts = daily.groupBy(*_SERIES).applyInPandas(forecast, schema)
-    return forecasts.selectExpr(*_SERIES, "date_from_unix_date(day) AS sale_date", "actual", "forecast")
+    sale_date = F.date_from_unix_date("day").alias("sale_date")
+    return forecasts.select(*_SERIES, sale_date, "actual", "forecast")
 
 
 def _on_days(counts: pd.DataFrame, start: int, end: int) -> np.ndarray:

@@ -26,7 +26,8 @@ def product_pairs(items: DataFrame, min_baskets: int = 3, block_size: int = 64)
     in_largest = F.col("basket").isin(largest)
 
     skus = lines.groupBy("sku").agg(
-        F.count("*").alias("n"), F.collect_list(F.when(in_largest, F.col("basket"))).alias("largest")
+        F.count("*").alias("n"),
+        F.collect_list(F.when(in_largest, F.col("basket"))).alias("largest"),
     )
     skus = checkpoint(skus.where(F.col("n") >= min_baskets))
     expandable = lookup(lines.where(~in_largest), skus, ["sku"], "left_semi")

@@ -28,7 +28,15 @@ from lakeshore.schemas import EVENTS
 from lakeshore.storage.scratch import checkpoint
 
 # The declared members of a payload besides ``event_time``. All are strings.
-MEMBERS = ("event_id", "visitor_id", "customer_id", "event_type", "sku", "channel", "transaction_id")
+MEMBERS = (
+    "event_id",
+    "visitor_id",
+    "customer_id",
+    "event_type",
+    "sku",
+    "channel",
+    "transaction_id",
+)
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -194,7 +202,8 @@ def attributed_purchases(events: DataFrame, lookback: timedelta = timedelta(days
     return (
         journeys.greatest_before("arrival", arrival)
         .rows.where("transaction_id IS NOT NULL")
-        .select("transaction_id", "event_ts", F.when(recent, F.col("arrival.channel")).alias("channel"))
+        .withColumn("channel", F.when(recent, F.col("arrival.channel")))
+        .select("transaction_id", "event_ts", "channel")
     )
 
 

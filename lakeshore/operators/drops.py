@@ -56,7 +56,9 @@ def parse_csv_drops(drops: DataFrame) -> DataFrame:
 def parse_json_drops(drops: DataFrame) -> DataFrame:
     """One row per line of the ``.json`` files."""
     numbers = {"item_qty": integer_only, "item_unit_price": number_only}
-    members = (f"{name}: {'variant' if name in numbers else 'string'}" for name in FLAT_FIELDS.names)
+    members = (
+        f"{name}: {'variant' if name in numbers else 'string'}" for name in FLAT_FIELDS.names
+    )
     shape = f"struct<{', '.join(members)}>"
     lines = with_json(_lines(drops, ".json"), "_members", F.col("line"), shape)
     given = {name: F.col(f"_members.{name}") for name in FLAT_FIELDS.names}

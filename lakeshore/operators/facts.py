@@ -71,7 +71,7 @@ def reconcile(items: DataFrame, fact: DataFrame, tolerance: float = 0.005) -> Da
     both = silver.selectExpr("*", "true AS silver").union(gold.selectExpr("*", "false"))
 
     # One value per calendar day. As a literal list it lets the scans skip all other days.
-    days = both.groupBy("sale_date").agg(F.expr("bool_or(silver) AND bool_or(NOT silver) AS shared"))
+    days = both.groupBy("sale_date").agg(F.expr("min(silver) != max(silver) AS shared"))
     shared_days = [row.sale_date for row in days.where("shared").collect()]
 
     sales = both.where(F.col("sale_date").isin(shared_days)).groupBy("sale_date", "sale_id")

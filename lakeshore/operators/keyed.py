@@ -92,6 +92,6 @@ def upsert(
         *(f"`{key}`" for key in keys),
         *(f"if(_update IS NULL, `{name}`, _update.`{name}`) AS `{name}`" for name in values),
     )
-    # Narrowing the target's keys to the batch first spares their shuffle when the batch is small.
-    present = lookup(target.select(*keys), comparable.select(*keys), keys, "left_semi")
-    return not_matching(batch, present, keys).unionByName(updated)
+    # Where the batch is small enough to broadcast, Spark moves this join before the shuffle.
+    present = lookup(target.select(*keys).distinct(), comparable.select(*keys), keys, "left_semi")
+    return lookup(batch, present, keys, "left_anti").unionByName(updated)

@@ -37,7 +37,7 @@ def batch_counts(staged: DataFrame, target: DataFrame) -> DataFrame:
         .groupBy(*ITEM_KEY)
         .agg(F.min(fields).alias("least"), F.max(fields).alias("greatest"))
     )
-    unchanged = "if(previous IS NULL, fields = least AND fields = greatest, fields = previous.fields)"
+    unchanged = "nvl2(previous, fields = previous.fields, fields = least AND fields = greatest)"
     effects = (
         lookup(with_previous, stored, ITEM_KEY)
         .groupBy("batch_id")
@@ -114,10 +114,11 @@ def shed_by_date(before: DataFrame, after: DataFrame) -> DataFrame:
         *ITEM_KEY, "event_date AS surviving_date"
     )
     moved = "transaction_id IS NOT NULL AND event_date IS DISTINCT FROM surviving_date"
+    copies = before.groupBy(*ITEM_KEY, "event_date").count()
     shed = (
-        lookup(before, homes, ITEM_KEY)
+        lookup(copies, homes, ITEM_KEY)
         .groupBy("event_date")
-        .agg(F.count("*").alias("rows_before"), F.expr(f"count_if({moved}) AS rows_moved"))
+        .agg(F.sum("count").alias("rows_before"), F.expr(f"sum(if({moved}, count, 0)) rows_moved"))
     )
     return lookup(shed, after.groupBy("event_date").count(), ["event_date"]).selectExpr(
         "event_date", "rows_before", "coalesce(count, 0) AS rows_after", "rows_moved"

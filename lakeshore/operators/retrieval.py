@@ -20,7 +20,9 @@ HIT_COLUMNS = ("vector_id", "doc_id", "chunk_id", "content")
 _PLACE = ("source_uri", "loaded_at", "chunk_index")
 
 
-def search_vectors(questions: DataFrame, vectors: DataFrame, k: int = TOP_K, **options) -> DataFrame:
+def search_vectors(
+    questions: DataFrame, vectors: DataFrame, k: int = TOP_K, **options
+) -> DataFrame:
     """The passages nearest to each question's ``embedding``. See :func:`nearest` for options."""
     return nearest(questions, vectors.select(*HIT_COLUMNS, "embedding"), k, **options)
 
@@ -70,7 +72,9 @@ def search_as_asked(
     return nearest(scoped, passages, k, allows=scope_not_later, **options)
 
 
-def search_manuals(questions: DataFrame, vectors: DataFrame, k: int = TOP_K, **options) -> DataFrame:
+def search_manuals(
+    questions: DataFrame, vectors: DataFrame, k: int = TOP_K, **options
+) -> DataFrame:
     """The best manuals for each question, each represented by its nearest passage."""
     passages = vectors.where("source_uri IS NOT NULL").select(
         "source_uri", "vector_id", "chunk_id", "embedding"

@@ -93,7 +93,8 @@ def top_products(fact: DataFrame, k: int = 10) -> DataFrame:
 def revenue_by_historic_segment(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Monthly revenue by the buyer's segment on the day of sale and by their segment now."""
     days = sales_totals(fact, "customer_id", "sale_date")
-    then = customer_timeline(dimension, "segment").attach(days, utc_midnight("sale_date"), "version")
+    timeline = customer_timeline(dimension, "segment")
+    then = timeline.attach(days, utc_midnight("sale_date"), "version")
     return (
         lookup(then, current_versions(dimension, "segment"), ["customer_id"])
         .groupBy(
@@ -125,7 +126,8 @@ def purchase_profiles(fact: DataFrame, dimension: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(-count, product_sku)).product_sku AS top_sku"))
     )
     buyers = history.join(favourites, "customer_id")
-    customers = current_versions(dimension, "segment", "country").join(buyers, "customer_id", "full")
+    active = current_versions(dimension, "segment", "country")
+    customers = active.join(buyers, "customer_id", "full")
     return customers.withColumns(
         {name: F.coalesce(name, F.lit(0)) for name in ("n_sales", "n_days", "revenue")}
     )
@@ -172,4 +174,5 @@ def _sum_or_zero(column: str, name: str) -> Column:
 
 def _region_days(first: int, last: int) -> WindowSpec:
     """A frame of calendar days around each of a region's daily rows."""
-    return Window.partitionBy("region_id").orderBy(F.unix_date("sale_date")).rangeBetween(first, last)
+    by_date = Window.partitionBy("region_id").orderBy(F.unix_date("sale_date"))
+    return by_date.rangeBetween(first, last)

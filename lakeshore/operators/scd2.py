@@ -65,11 +65,11 @@ def new_versions(
                                  OR {tracking.differs("load", "greatest")}
              ELSE true END
     """
+    step = f"(opened, load) -> if({opens}, concat(opened, array(load)), opened)"
     opened = lookup(loads, _member_summaries(dimension, tracking), [key]).selectExpr(
         f"`{key}`",
         "coalesce(n_versions, 0) AS n_versions",
-        f"""aggregate(loads, slice(loads, 1, 0),
-                      (opened, load) -> if({opens}, concat(opened, array(load)), opened)) AS opened""",
+        f"aggregate(loads, slice(loads, 1, 0), {step}) AS opened",
     )
     versions = opened.selectExpr(
         f"`{key}`",
@@ -78,8 +78,9 @@ def new_versions(
                                (this, next) -> struct(this AS this, next.start_date AS end_date))
            ) AS (position, version)""",
     )
+    surrogate = _surrogate(key, "version.this.start_date", "n_versions + position")
     return versions.select(
-        _surrogate(key, "version.this.start_date", "n_versions + position").alias(tracking.surrogate),
+        surrogate.alias(tracking.surrogate),
         key,
         "version.this.*",
         "version.end_date",

@@ -25,6 +25,7 @@ from lakeshore.functions.vectors import DIMENSIONS, is_usable, unit_vectors
 from lakeshore.operators.frames import empty, shuffle_width
 from lakeshore.operators.keyed import least_per_key, lookup, top_per_key
 from lakeshore.schemas import DOUBLE, columns, optional
+from lakeshore.storage.scratch import checkpoint
 
 TOP_K = 5
 
@@ -199,11 +200,12 @@ def _score(queries: DataFrame, passages: DataFrame, scorer: _Scorer, limits: Lim
         optional("distance", DOUBLE),
     ).toNullable()
 
-    measured = queries.limit(limits.broadcast_rows + 1).toArrow()
+    leading = [row.asDict() for row in queries.take(limits.broadcast_rows + 1)]
+    measured = pa.Table.from_pylist(leading, to_arrow_schema(queries.schema))
     if measured.num_rows == 0:
         return empty(queries.sparkSession, schema)
     if measured.num_rows > limits.broadcast_rows or measured.nbytes > limits.broadcast_bytes:
-        return _score_tiles(queries, passages, scorer, schema, limits.tile_rows)
+        return _score_tiles(checkpoint(queries), passages, scorer, schema, limits.tile_rows)
     shared = queries.sparkSession.sparkContext.broadcast(measured)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

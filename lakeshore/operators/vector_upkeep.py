@@ -38,14 +38,14 @@ def audit_vectors(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame
     )
     collides = """first_owner IS NOT NULL
         AND (first_owner IS DISTINCT FROM source_uri OR last_owner IS DISTINCT FROM source_uri)"""
-    counted_index = "if(chunk_index >= 0, chunk_index, NULL)"
+    index = "if(chunk_index >= 0, chunk_index, NULL)"
     manuals = lookup(rows, owners, ["chunk_id"]).groupBy("source_uri")
     return manuals.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("loaded_at").alias("n_loads"),
         F.expr("count_if(NOT usable) AS n_unusable"),
         F.expr("count(chunk_index) - count(DISTINCT chunk_index) AS n_repeated"),
-        F.expr(f"coalesce(max({counted_index}) - count(DISTINCT {counted_index}) + 1, 0) n_missing"),
+        F.expr(f"coalesce(max({index}) - count(DISTINCT {index}) + 1, 0) AS n_missing"),
         F.expr(f"count_if({collides}) AS n_colliding"),
     )
 

@@ -93,7 +93,8 @@ def _kept(order: str) -> str:
     return f"""kept AS (
     SELECT * FROM flat WHERE transaction_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY transaction_id, item_sku ORDER BY {order}, record_pos DESC, item_pos DESC) = 1)"""
+        PARTITION BY transaction_id, item_sku
+        ORDER BY {order}, record_pos DESC, item_pos DESC) = 1)"""
 
 
 INGEST_API_TRANSACTIONS = f"""

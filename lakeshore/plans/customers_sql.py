@@ -3,7 +3,7 @@
 from lakeshore.plans.common_sql import CURRENT, LOAD_TIME, midnight
 
 _DIFFERS = "(s.segment != d.segment OR s.country != d.country)"
-_DIFFERS_WITH_NULLS = "(s.segment IS DISTINCT FROM d.segment OR s.country IS DISTINCT FROM d.country)"
+_DIFFERS_WITH_NULLS = "[s.segment, s.country] IS DISTINCT FROM [d.segment, d.country]"
 _ACTIVE = "dim_customers d WHERE d.customer_id = s.customer_id AND d.is_active"
 
 

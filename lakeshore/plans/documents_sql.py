@@ -45,7 +45,7 @@ def chunks(uploads: str, size: int, overlap: int) -> str:
     SELECT upload_id, source_uri, unnest(list) AS chunk,
            generate_subscripts(list, 1) - 1 AS chunk_index
     FROM (SELECT *, flatten(list_transform({texts}, lambda word: list_transform(
-              range(0, length(word), {size}), lambda start: word[start + 1:start + {size}]))) AS list
+              range(0, length(word), {size}), lambda n: word[n + 1:n + {size}]))) AS list
           FROM {uploads})),
 chunks AS (
     SELECT *, coalesce(right(lag(chunk) OVER (PARTITION BY upload_id ORDER BY chunk_index),

@@ -35,7 +35,8 @@ csv_fields AS (
 csv_lines AS (
     SELECT * EXCLUDE (f), {", ".join(f"f[{n}] AS {name}" for name, n in _TEXT_FIELDS.items())},
            {instant("f[2]")} AS event_ts,
-           CASE WHEN regexp_full_match(f[7], {INTEGER}) THEN TRY_CAST(f[7] AS BIGINT) END AS item_qty,
+           CASE WHEN regexp_full_match(f[7], {INTEGER}) THEN TRY_CAST(f[7] AS BIGINT) END
+               AS item_qty,
            CASE WHEN regexp_full_match(f[8], {DECIMAL}) THEN TRY_CAST(f[8] AS DOUBLE) END
                AS item_unit_price,
            regexp_full_match(line, '{_FIELD}(,{_FIELD}){{9}}')

@@ -5,7 +5,8 @@ from lakeshore.plans.common_sql import FLAT, WINNERS, day, merged, same_item
 MERGE_STAGED_ITEMS = f"WITH {WINNERS} {merged('winners')}"
 
 MERGE_UPSERT = f"""
-WITH {WINNERS} {merged("winners", "t.transaction_id = w.transaction_id AND t.item_sku = w.item_sku")}
+WITH {WINNERS}
+{merged("winners", "t.transaction_id = w.transaction_id AND t.item_sku = w.item_sku")}
 """
 
 DEDUP_TRANSACTION_ITEMS = """
@@ -57,7 +58,8 @@ FROM staged_items LEFT JOIN compared USING (row_id) GROUP BY batch_id
 """
 
 STALE_ITEMS_AFTER_RESEND = f"""
-WITH latest AS (SELECT transaction_id, max(batch_id) AS latest_batch_id FROM staged_items GROUP BY 1),
+WITH latest AS (
+    SELECT transaction_id, max(batch_id) AS latest_batch_id FROM staged_items GROUP BY 1),
 seen AS (
     SELECT transaction_id, item_sku FROM staged_items
     UNION SELECT transaction_id, item_sku FROM transaction_items)

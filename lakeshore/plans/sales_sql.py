@@ -36,7 +36,8 @@ opened AS (
     WHERE customer_sk IS NULL OR d.segment != customer_segment OR country != customer_country),
 segments AS (
     FROM opened
-    UNION ALL SELECT customer_id, segment FROM current_versions ANTI JOIN opened USING (customer_id))
+    UNION ALL
+    SELECT customer_id, segment FROM current_versions ANTI JOIN opened USING (customer_id))
 SELECT {day("event_ts")} AS sale_date, region_id, segment AS customer_segment, {ITEM_TOTALS}
 FROM items JOIN segments USING (customer_id) JOIN country_regions ON country = customer_country
 WHERE {_COMPLETE} AND segment IS NOT NULL GROUP BY 1, 2, 3
@@ -150,7 +151,8 @@ buyers AS (
           FROM fact_sales)
     GROUP BY customer_id)
 SELECT customer_id, segment, country, coalesce(n_sales, 0) AS n_sales,
-       coalesce(n_days, 0) AS n_days, coalesce(revenue, 0) AS revenue, first_sale, last_sale, top_sku
+       coalesce(n_days, 0) AS n_days, coalesce(revenue, 0) AS revenue,
+       first_sale, last_sale, top_sku
 FROM buyers FULL JOIN current_versions USING (customer_id)
 """
 

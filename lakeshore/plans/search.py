@@ -44,7 +44,8 @@ def documents_to_search_hits(
         model,
         tie_break=["source_uri", "chunk_index"],
     )
-    return hits.select("query_id", "rank", "source_uri", "doc_id", "chunk_id", "content", "distance")
+    shown = ["query_id", "rank", "source_uri", "doc_id", "chunk_id", "content", "distance"]
+    return hits.select(shown)
 
 
 def train_corpus_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,8 @@ def vector_topk_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximately each question's five nearest passages, from a stored index."""
     questions, vectors = _questions_and_vectors(spark, data_dir)
     location = _new_location(spark, "index")
-    VectorIndex.build(vectors.selectExpr(*HIT_COLUMNS, "embedding", "source_uri AS scope"), location)
+    passages = vectors.selectExpr(*HIT_COLUMNS, "embedding", "source_uri AS scope")
+    VectorIndex.build(passages, location)
     return VectorIndex(location).search(questions.select("query_id", "embedding"))
 
 

@@ -46,7 +46,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = FreshPath(shared_folder(spark), "staging-")
     try:
-        rows.write.parquet(folder.uri)
+        # Dictionaries cost more to build than a short-lived table gets back.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(folder.uri)
         yield spark.read.schema(rows.schema).parquet(folder.uri)
     finally:
         folder.remove()

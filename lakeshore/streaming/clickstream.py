@@ -50,7 +50,9 @@ def message_backup(house: Lakehouse) -> AppendOnly:
     return AppendOnly(house.bronze / "web_events", schema, ["ingest_date"])
 
 
-def back_up_messages(messages: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def back_up_messages(
+    messages: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Copy every delivery untouched to :func:`message_backup`, under a checkpoint of its own."""
     dated = messages.withColumn("ingest_date", utc_date("published_at"))
     return _to_files(dated, message_backup(house), house.checkpoints / "backup", trigger)

@@ -24,7 +24,9 @@ def customer_history(house: Lakehouse) -> Table:
     return Table(house.gold / "customer_history", schema, by_month("start_date"))
 
 
-def track_history(changes: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def track_history(
+    changes: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Keep :func:`customer_history` current, fitting late changes into their place.
 
     Observations that changed nothing are stored too, since a late one before them turns them into

@@ -27,11 +27,18 @@ from lakeshore.streaming.increments import CATCH_UP, Trigger, for_each_increment
 
 def paged_items(house: Lakehouse) -> Table:
     """The transactions table fed by pages. Each row keeps its position, to outrank older pages."""
-    position = [required("response_id", LONG), required("record_pos", INT), optional("item_pos", INT)]
-    return Table(house.silver / "paged_items", columns(*schemas.ITEMS, *position), by_day("event_ts"))
+    schema = columns(
+        *schemas.ITEMS,
+        required("response_id", LONG),
+        required("record_pos", INT),
+        optional("item_pos", INT),
+    )
+    return Table(house.silver / "paged_items", schema, by_day("event_ts"))
 
 
-def upsert_pages(responses: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def upsert_pages(
+    responses: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Flatten each increment of responses, append it to the lake and merge it into the table."""
 
     def handle(increment: DataFrame, load: Load) -> None:
@@ -59,7 +66,9 @@ def daily_revenue(house: Lakehouse) -> Table:
     return Table(house.gold / "daily_revenue", schema)
 
 
-def track_revenue(staged_items: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def track_revenue(
+    staged_items: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Keep :func:`daily_revenue` current from a stream of upserts.
 
     The dates that a correction leaves and enters are summed afresh. Subtracting instead would let

@@ -125,7 +125,7 @@ def train_corpus_embedder(rows, sql):
         assert len(found) == min(5, len(passages))
         assert all(0 <= hit["distance"] <= 2 and (hit["vector_id"],) in passages for hit in found)
         folder = f"manuals/{question['area']}/"
-        area = {key for key, row in passages.items() if (row["source_uri"] or "").startswith(folder)}
+        area = {key for key, row in passages.items() if str(row["source_uri"]).startswith(folder)}
         if len(area) >= 5:
             in_area += [(hit["vector_id"],) in area for hit in found]
     # Only the sample manuals have texts that depend on their area.

@@ -31,6 +31,7 @@ BAD_TIMES = [
     "2025-11-02T10:00:00Z\n",
     1762077600,
 ]
+DAYS_AGO = [0, 1, 2, 7, 8, 32, 33, 62, 63]
 WORDS = ["pump", "Pump,", "válvula", "va\u0301lvula", "E-355", "ñu", "😀", "a_b", "½", "x" * 90]
 
 
@@ -154,7 +155,8 @@ class OddRows:
             header = [] if "json" in suffix else [",".join(FLAT_FIELDS.names)]
             lines = header + [self.drop_line(suffix) for _ in range(self.random.randrange(25))]
             ending = self.pick("\n", "\r\n")
-            content = self.mostly("", "\ufeff", share=0.3) + ending.join(lines) + self.pick("", ending)
+            mark = self.mostly("", "\ufeff", share=0.3)
+            content = mark + ending.join(lines) + self.pick("", ending)
             resent = contents.setdefault(suffix, content)
             yield {
                 "file_id": number,
@@ -169,7 +171,9 @@ class OddRows:
         for number in self.random.sample(range(1000), 600):
             visitor = self.key("V", 30)
             event = _present(
-                event_id=self.mostly(f"E{number}", "E1", "E2", f"E{number // 2}", 7, None, share=0.2),
+                event_id=self.mostly(
+                    f"E{number}", "E1", "E2", f"E{number // 2}", 7, None, share=0.2
+                ),
                 event_time=self.time_text(self.pick(3, 3, 9)),
                 visitor_id=visitor,
                 customer_id=self.mostly(MISSING, self.key("C", 25), visitor, 3, share=0.15),
@@ -209,7 +213,8 @@ class OddRows:
 
     def dim_customers(self):
         def boundary():
-            month_start = at(f"{self.pick(2023, 2024, 2025, 2025)}-{self.random.randint(9, 12):02}-01")
+            year, month = self.pick(2023, 2024, 2025, 2025), self.random.randint(9, 12)
+            month_start = at(f"{year}-{month:02}-01")
             return self.pick(month_start, month_start + timedelta(microseconds=1), self.instant())
 
         for number in self.random.sample(range(1000), 180):
@@ -230,7 +235,7 @@ class OddRows:
             yield from self.mostly(1, 2) * [
                 {
                     "sale_id": f"{row['transaction_id']}:{row['item_sku']}",
-                    "sale_date": date(2025, 11, 2) - timedelta(self.pick(0, 1, 2, 7, 8, 32, 33, 62, 63)),
+                    "sale_date": date(2025, 11, 2) - timedelta(self.pick(*DAYS_AGO)),
                     "customer_id": row["customer_id"] or "C99",
                     "region_id": self.pick(1, 1, 2, 9),
                     "customer_segment": row["customer_segment"] or "",
@@ -251,7 +256,8 @@ class OddRows:
         gaps = ("\n", "\n\n", "\n\n\n", "\n" * 6, "\r\n", "  ", "\t", "\u00a0", "")
         share = self.pick(0.01, 0.2)
         return "".join(
-            self.mostly(self.pick(*WORDS), "y😀" * 450, share=0.003) + self.mostly(" ", *gaps, share=share)
+            self.mostly(self.pick(*WORDS), "y😀" * 450, share=0.003)
+            + self.mostly(" ", *gaps, share=share)
             for _ in range(n_words)
         )
 
@@ -273,8 +279,9 @@ class OddRows:
         subject = random.Random(self.random.randrange(4))
         notice = [subject.gauss(0, 1) for _ in range(64)]
         usual = [value + self.random.gauss(0, 0.45) for value in notice]
-        odd = (None, [], [0.0] * 64, usual[:32], *([bad, *usual[1:]] for bad in (None, math.nan, -math.inf)))
-        return self.mostly(self.pick(usual, usual, notice, [3 * value for value in notice]), *odd, share=0.15)
+        spoiled = ([bad, *usual[1:]] for bad in (None, math.nan, -math.inf))
+        sound = self.pick(usual, usual, notice, [3 * value for value in notice])
+        return self.mostly(sound, None, [], [0.0] * 64, usual[:32], *spoiled, share=0.15)
 
     def doc_embeddings(self):
         for number in self.random.sample(range(1000), 160):

@@ -75,7 +75,7 @@ def test_only_one_whole_json_value_is_a_body_and_a_repeated_member_counts_last(s
     assert tuples(result, "response_id", "transaction_id") == [(1, "T2"), (2, "T1")]
 
 
-def test_the_fetcher_retries_pauses_and_never_asks_for_an_answered_page_again(spark, house, tmp_path):
+def test_the_fetcher_retries_pauses_and_asks_for_no_answered_page_again(spark, house, tmp_path):
     def transport(request):
         assert (request.url, request.headers, request.timeout) == (URL, HEADERS, 10)
         script = {

@@ -169,7 +169,8 @@ def test_no_day_of_a_replay_is_applied_twice(filled, odd):
 @pytest.mark.parametrize("stopped_at", ["dim_customers", "fact_sales"])
 def test_the_nightly_run_is_finished_by_running_it_again(filled, odd, odd_data, stopped_at):
     def run():
-        return warehouse.refresh_warehouse(odd("staged_items"), odd("country_regions"), filled, LOAD)
+        regions = odd("country_regions")
+        return warehouse.refresh_warehouse(odd("staged_items"), regions, filled, LOAD)
 
     with failing_once(stopped_at), pytest.raises(InterruptedError):
         run()

@@ -14,12 +14,13 @@ from lakeshore.schemas import CUSTOMERS, SALES
 from lakeshore.sources.exports import read_table
 from tests.support import frame, records, sample_data, tuples
 
+MONDAY = date(2025, 1, 6)
 WEEK = [10, 10, 10, 10, 10, 4, 2]
 
 
 def sales(spark, counts_by_region):
     rows = [
-        {"region_id": region, "customer_segment": "A", "sale_date": date(2025, 1, 6) + timedelta(day)}
+        {"region_id": region, "customer_segment": "A", "sale_date": MONDAY + timedelta(day)}
         for region, counts in enumerate(counts_by_region)
         for day, count in enumerate(counts)
         for _ in range(count)
@@ -44,7 +45,7 @@ def test_no_test_day_influences_the_forecast(spark):
 def test_a_customers_own_label_never_reaches_their_prediction(spark):
     quantities = {f"C{n}": 1 + n % 3 if n < 10 else 50 + n for n in range(20)}
     bought = [
-        {"customer_id": name, "quantity": quantity, "sale_date": date(2025, 1, 6)}
+        {"customer_id": name, "quantity": quantity, "sale_date": MONDAY}
         for name, quantity in quantities.items()
     ]
     for label in ("SMALL", "LARGE", "UNIQUE", None):
@@ -71,7 +72,8 @@ def test_the_corpus_model_links_words_that_occur_together_and_survives_saving(sp
     model.save(house.retrieval)
 
     probes = ["pump1", "PUMP2", "lamp1", "unheard"]
-    pump, other_pump, lamp, unheard = vectors = CorpusModel.load(house.retrieval)(probes, QUERY_TASK)
+    vectors = CorpusModel.load(house.retrieval)(probes, QUERY_TASK)
+    pump, other_pump, lamp, unheard = vectors
     np.testing.assert_array_equal(vectors, model(probes, QUERY_TASK))
     assert pump @ other_pump > 0.9 * np.linalg.norm(pump) * np.linalg.norm(other_pump)
     assert abs(pump @ lamp) < 0.2 * np.linalg.norm(pump) * np.linalg.norm(lamp)

@@ -100,7 +100,7 @@ def test_a_timeline_of_nested_versions_agrees_with_checking_each_one(spark):
         span = {"start_date": instant(start), "end_date": end}
         versions.append({"customer_sk": f"K{number}", "customer_id": "hot", **span})
     timeline = Timeline(frame(spark, CUSTOMERS, versions), "customer_id", ["customer_sk"], 2)
-    times = spark.range(-320, 400).selectExpr("'hot' AS customer_id", "timestamp_micros(id) AS time")
+    times = spark.range(-320, 400).selectExpr("'hot' customer_id", "timestamp_micros(id) time")
 
     found = records(timeline.attach(times, F.col("time"), "version"))
     assert len(found) == 720

@@ -45,7 +45,7 @@ def test_distances_ignore_scale_and_ties_go_to_the_lower_id(spark):
         pytest.param(retrieval.search_as_asked, search_sql.STREAM_QUESTION_SEARCH, id="as asked"),
     ],
 )
-def test_questions_too_many_to_broadcast_get_the_same_hits_from_tiles(inputs, odd_data, search, sql):
+def test_too_many_questions_to_broadcast_get_their_hits_from_tiles(inputs, odd_data, search, sql):
     hits = search(*inputs, limits=TINY_TILES)
     assert_matches_sql(hits, sql, odd_data)
     assert "FlatMapCoGroupsInArrow" in final_plan(hits)
@@ -95,7 +95,8 @@ def test_related_passages_keep_their_recall_with_a_hot_manual_and_a_hot_vector(
     spark, house, tmp_path, spread
 ):
     dice = np.random.default_rng(0)
-    vectors = dice.normal(size=(20, 64))[np.arange(900) // 45] + spread * dice.normal(size=(900, 64))
+    subjects = dice.normal(size=(20, 64)).repeat(45, axis=0)
+    vectors = subjects + spread * dice.normal(size=subjects.shape)
     vectors[::3] = vectors[0]
     rows = [
         {"vector_id": n, "source_uri": "hot" if n < 300 else f"m{n // 7}", "embedding": vector}

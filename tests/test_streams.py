@@ -81,7 +81,8 @@ def test_daily_revenue(house, feed, assert_holds):
 
 
 def test_a_group_that_loses_its_last_row_is_removed(spark, house, data_dir):
-    sale = {"transaction_id": "T1", "item_sku": "S1", "batch_id": 1, "ingested_at": at("2025-12-01")}
+    key = {"transaction_id": "T1", "item_sku": "S1"}
+    sale = key | {"batch_id": 1, "ingested_at": at("2025-12-01")}
     for number, day in enumerate([at("2025-11-01"), at("2025-11-09")]):
         write_table(data_dir, "staged_items", [sale | {"row_id": number, "event_ts": day}], number)
         stream = stream_table(spark, data_dir, "staged_items")
