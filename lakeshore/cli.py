@@ -46,6 +46,17 @@ def _query(arguments: argparse.Namespace) -> None:
         _show(result)
 
 
+def _create_tables(arguments: argparse.Namespace) -> None:
+    """Create the warehouse tables that do not exist yet."""
+    _house(arguments).create_tables()
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run Spark SQL over a lakehouse's tables."""
+    _house(arguments).create_views()
+    _show(_session().sql(arguments.statement))
+
+
 def _ingest_api(arguments: argparse.Namespace) -> None:
     """Fetch a run of the paged API and merge it into the transactions table."""
     headers = json.loads(arguments.headers.read_text()) if arguments.headers else {}
@@ -110,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="the folder of <table>.parquet exports")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
+    command("create-tables", _create_tables, stored)
+    command("sql", _sql, stored).add_argument("statement")
+
     ingest = command("ingest-api", _ingest_api, loading)
     ingest.add_argument("--url", required=True)
     ingest.add_argument("--run-id", type=int, required=True, help="repeat one to resume its run")

@@ -34,6 +34,7 @@ def load_drops(drops: DataFrame, house: Lakehouse, load: Load) -> None:
 
     The latest line of a key wins whichever night it is loaded, so files may be replayed freely.
     """
+    load = load.step("drops")
     together(
         house.spark,
         lambda: archive_payloads({"drop": drops}, house, load),

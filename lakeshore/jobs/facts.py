@@ -24,7 +24,7 @@ def rebuild_fact(house: Lakehouse, regions: DataFrame, load: Load) -> None:
 
 def refresh_fact(items: DataFrame, house: Lakehouse, regions: DataFrame, load: Load) -> None:
     """Replace only the days on which ``items`` give a sale. The other days' files stay."""
-    _load(items, regions, house, load, house.sales.replace_partitions)
+    _load(items, regions, house, load.step("refresh"), house.sales.replace_partitions)
 
 
 def quarantine_unresolved(resolved: DataFrame, house: Lakehouse, load: Load) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from lakeshore.models.embedding import QUERY_TASK, EmbeddingModel, embed
@@ -13,7 +16,7 @@ from lakeshore.sources.files import read_documents
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.storage.scratch import staged
-from lakeshore.storage.table import Table
+from lakeshore.storage.table import Partitioning, Table
 
 _MODEL_VECTORS = columns(
     required("kind", TEXT), required("id", LONG), optional("embedding", VECTOR)
@@ -35,31 +38,36 @@ def index_documents(
     model: EmbeddingModel,
     house: Lakehouse,
     load: Load,
+    *,
+    size: int = passages.CHUNK_SIZE,
+    overlap: int = passages.OVERLAP,
     export: bool = True,
     append_records: bool = True,
 ) -> None:
     """Chunk and embed a table or a folder of documents, and store the records.
 
-    The JSON Lines export is replaced and the records table is appended to. With both, the records
-    are staged first, so the model sees each passage once.
+    They replace the JSON Lines export and are appended to the records table. With both sinks on,
+    they are staged first, so the model sees each passage once.
     """
     if not isinstance(documents, DataFrame):
         documents = read_documents(house.spark, documents)
-    records = passages.export_records(embedded_passages(documents, model))
-
-    def append(rows: DataFrame) -> None:
-        house.embedding_records.create()
-        house.embedding_records.append(passages.pack_metadata(rows), load)
-
+    records = passages.export_records(embedded_passages(documents, model, size, overlap))
     if export and append_records:
         with staged(records) as rows:
             together(
-                house.spark, lambda: house.embedding_export.replace(rows), lambda: append(rows)
+                house.spark,
+                lambda: house.embedding_export.replace(rows),
+                lambda: _append_records(rows, house, load),
             )
     elif export:
         house.embedding_export.replace(records)
     elif append_records:
-        append(records)
+        _append_records(records, house, load)
+
+
+def split_by_output_name(export: Table) -> Table:
+    """The export with a folder for each manual's ``output_name``. This makes many small files."""
+    return replace(export, partitioning=Partitioning("output_name", parse=unquote))
 
 
 def publish_vectors(house: Lakehouse) -> None:
@@ -90,3 +98,8 @@ def embed_with_model(
     table = Table(house.retrieval / "models" / name, _MODEL_VECTORS)
     table.replace(embed(texts, model).unionByName(embed(asked, model, QUERY_TASK)))
     return table.read()
+
+
+def _append_records(records: DataFrame, house: Lakehouse, load: Load) -> None:
+    house.embedding_records.create()
+    house.embedding_records.append(passages.pack_metadata(records), load)

@@ -43,7 +43,7 @@ def ingest_api(api: PagedApi, run_id: int, house: Lakehouse, load: Load, wave: i
 
 def ingest_responses(responses: DataFrame, house: Lakehouse, load: Load) -> None:
     """Turn logged runs into flat rows in the daily lake and in the transactions table."""
-    _ingest_pages(responses_read(responses), house, load)
+    _ingest_pages(responses_read(responses), house, load.step("ingest"))
 
 
 def quarantine_records(converted: DataFrame, house: Lakehouse, load: Load) -> None:

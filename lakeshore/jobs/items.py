@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from lakeshore.storage.merge import upsert_into
 from lakeshore.storage.scratch import checkpoint, staged
 
 
-def stage_winners(rows: DataFrame, order: Sequence[str] = STAGING_ORDER):
+def stage_winners(
+    rows: DataFrame, order: Sequence[str] = STAGING_ORDER
+) -> AbstractContextManager[DataFrame]:
     """A staging table of each key's last row: the table's eleven columns and the row's position."""
     return staged(winning_items(rows.select(*ITEMS.names, *order), order))
 
@@ -46,7 +49,7 @@ def merge_items_by_date(rows: DataFrame, house: Lakehouse, load: Load) -> DataFr
         merged = upsert(house.items.read(dates, base), winners, ITEM_KEY)
         together(
             house.spark,
-            lambda: quarantine_losers(rows, winners, house, load),
+            lambda: quarantine_losers(rows, winners, house, load.step("by-date")),
             lambda: house.items.replace_partitions(merged, dates, base),
         )
     return report

@@ -27,8 +27,8 @@ PAYLOAD_COLUMNS = {
 def archive_payloads(sources: Mapping[str, DataFrame], house: Lakehouse, load: Load) -> None:
     """Append raw payloads to bronze unchanged. Their other columns go along as JSON attributes."""
     payloads = (_as_payloads(source, rows) for source, rows in sources.items())
-    archive = reduce(DataFrame.unionByName, payloads)
-    house.payloads.append(archive.hint("rebalance", "source", "ingest_date"), load)
+    archive = reduce(DataFrame.unionByName, payloads).hint("rebalance", "source", "ingest_date")
+    house.payloads.append(archive, load.step("-".join(sorted(sources))))
 
 
 def restore_payloads(house: Lakehouse, source: str, schema: StructType) -> DataFrame:

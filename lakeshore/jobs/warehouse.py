@@ -31,6 +31,7 @@ def refresh_warehouse(
     staged_items: DataFrame, regions: DataFrame, house: Lakehouse, load: Load
 ) -> DataFrame:
     """The nightly run: merge, load the dimension, rebuild the fact and publish daily totals."""
+    load = load.step("nightly")
     with stage_winners(staged_items) as winners:
         together(
             house.spark,
@@ -49,6 +50,7 @@ def rebuild_from_responses(
 
     Returns revenue by region and segment.
     """
+    load = load.step("rebuild")
     with staged(convert_records(page_records(responses), require_id=True)) as converted:
         items = item_rows(converted).withColumn("ingested_at", F.col("fetched_at"))
         with stage_winners(items, RESPONSE_ORDER) as winners:

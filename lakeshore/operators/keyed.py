@@ -54,7 +54,7 @@ def top_per_key(
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the other columns of a table that has one row per key. Null keys are equal.
+    """Join a table that has one row, or a bounded few, per key. Null keys are equal.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. With a plain ``=``
     it would reuse the partitioning of the aggregate that made ``table`` and leave the hot key in

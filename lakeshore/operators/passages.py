@@ -16,7 +16,7 @@ OVERLAP = 100
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """Each manual's highest upload. The choice is made on ids alone, without moving a text."""
+    """Each manual's highest upload. The choice is made on ids, so no task gathers its texts."""
     latest = uploads.groupBy("source_uri").agg(F.max("upload_id").alias("upload_id"))
     return uploads.join(latest, ["upload_id", "source_uri"], "left_semi")
 

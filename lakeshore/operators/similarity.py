@@ -92,9 +92,12 @@ def within(
     max_distance: float,
     *,
     dimensions: int = DIMENSIONS,
-    limits: Limits = Limits(),
+    limits: Limits = Limits(tile_rows=2_048),
 ) -> DataFrame:
-    """Every pair of a query and a passage (``vector_id``) at most ``max_distance`` apart."""
+    """Every pair of a query and a passage (``vector_id``) at most ``max_distance`` apart.
+
+    The tiles are smaller here, since every pair in one may be a hit.
+    """
     scorer = _Scorer(dimensions, ["vector_id"], max_distance=max_distance)
     return _score(queries, passages, scorer, limits)
 

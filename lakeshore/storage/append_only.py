@@ -22,6 +22,7 @@ class Load:
     """One run of a job: the time that it stamps on rows, and a name for what it appends.
 
     To finish a run that stopped, call the job again with the same input and the same load.
+    Different jobs may share a load, but one job needs a new name for new input.
     """
 
     time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))

@@ -58,8 +58,24 @@ class Lakehouse:
         """A new, empty lakehouse in the session's shared folder."""
         return cls(spark, FreshPath(shared_folder(spark), "lakehouse-"))
 
+    def create_tables(self) -> None:
+        """Create the typed warehouse tables that do not exist yet, without rows."""
+        for table in self._warehouse_tables():
+            table.create()
+
+    def create_views(self) -> None:
+        """Let ``spark.sql`` query the current state of the tables, under their folders' names."""
+        for table in self._warehouse_tables():
+            table.read().createOrReplaceTempView(table.location.name)
+        self.lake.read().createOrReplaceTempView(LAKE_NAME)
+        self.dead_letters.read().createOrReplaceTempView("dead_letters")
+
     def publish(self, name: str, report: DataFrame) -> DataFrame:
         """Replace the gold table of this name by a report, and return the stored rows."""
         table = Table(self.gold / name, report.schema.toNullable())
         table.replace(report)
         return table.read()
+
+    def _warehouse_tables(self) -> list[Table]:
+        silver = [self.items, self.staged_customers, self.events]
+        return [*silver, self.customers, self.sales, self.vectors]

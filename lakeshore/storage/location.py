@@ -22,6 +22,10 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def qualified(self) -> str:
         """The absolute form, with its scheme, in which Spark reports file paths."""
         return self._file_system.makeQualified(self._path).toString()

@@ -10,6 +10,7 @@ the table. Readers follow the highest number, so a run that stops early changes
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -83,8 +84,7 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given version, or the current one. Version 0 is the table before it existed."""
         if number is None:
-            names = self._versions.names()
-            number = int(names[-1].partition(".")[0]) if names else 0
+            number = self._latest_number()
         if number == 0:
             return Version()
         return Version(**json.loads((self._versions / _version_file(number)).read_text()))
@@ -173,6 +173,17 @@ class Table:
     def _versions(self) -> Location:
         return self.location / "_versions"
 
+    def _latest_number(self) -> int:
+        """Numbers have no gaps, so a binary search spares listing years of a stream's versions."""
+
+        def is_free(number: int) -> bool:
+            return not (self._versions / _version_file(number)).exists()
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2 + 1, key=is_free) - 1
+
     def _folders(self, version: Version, partitions: Iterable) -> list[str]:
         wanted = set(partitions)
         return [name for name in version.folders if self.partitioning.of_folder(name) in wanted]
@@ -185,7 +196,6 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write the rows where no reader looks yet, and return their folders."""
         target = FreshPath(self.location, "write=")
-        name = target.uri.rpartition("/")[2]
         rows = conform(rows, self.schema)
         folder_columns = [self.partitioning.column] if self.partitioning else []
         if self.partitioning:
@@ -196,7 +206,9 @@ class Table:
             rows = rows.sortWithinPartitions(*folder_columns, *self.cluster_by)
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.partitionBy(*folder_columns).save(target.uri)
-        return [f"{name}/{folder}" for folder in target.names()] if self.partitioning else [name]
+        if self.partitioning:
+            return [f"{target.name}/{folder}" for folder in target.names()]
+        return [target.name]
 
     def _advance(self, base: Version, folders: Iterable[str], marks: Mapping[str, object]) -> None:
         self._publish(Version(base.number + 1, sorted(folders), marks={**base.marks, **marks}))

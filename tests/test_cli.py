@@ -41,6 +41,10 @@ def test_landed_files_are_loaded(house, tmp_path):
     assert tuples(dropped_items(house).read(), "transaction_id") == [("T1",)]
 
 
-def test_the_nightly_run_starts_an_empty_lakehouse(house, odd_data):
-    main(["nightly", "--root", house.root.uri, "--data", odd_data])
-    assert not house.sales.read().isEmpty()
+def test_the_nightly_run_fills_new_tables_that_sql_can_read(house, odd_data, capsys):
+    root = ["--root", house.root.uri]
+    main(["create-tables", *root])
+    assert house.sales.version().number == 1
+    main(["nightly", *root, "--data", odd_data])
+    main(["sql", *root, "SELECT 'sold ' || count(*) FROM fact_sales HAVING count(*) > 0"])
+    assert f"sold {house.sales.read().count()}|" in capsys.readouterr().out

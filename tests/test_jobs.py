@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from lakeshore import schemas
 from lakeshore.jobs import dimension, drops, facts, indexing, items, lake, quality, warehouse
+from lakeshore.jobs.ingest import ingest_responses
 from lakeshore.models.embedding import HashingModel
+from lakeshore.operators.drops import parse_drops
+from lakeshore.operators.passages import export_records
 from lakeshore.operators.quality import in_range, not_null, unique
 from lakeshore.operators.scd2 import Tracking
 from lakeshore.plans import drops_sql, items_sql, sales_sql
@@ -106,7 +109,19 @@ def test_drops_may_be_loaded_in_any_order_and_again(house, odd, odd_data):
     assert_matches_sql(table, drops_sql.LOAD_NIGHTLY_DROPS, odd_data)
     assert house.payloads.read().count() == files.count()
     letters = house.dead_letters.read("drops").where("origin.file_path IS NOT NULL")
-    assert letters.count() + house.lake.read().count() == drops.parse_drops(files).count()
+    assert letters.count() + house.lake.read().count() == parse_drops(files).count()
+
+
+def test_different_jobs_that_share_a_load_all_reach_the_lake(house, odd):
+    sizes = [0]
+    for job, name in [
+        (lake.append_to_lake, "staged_items"),
+        (drops.load_drops, "file_drops"),
+        (ingest_responses, "api_responses"),
+    ]:
+        job(odd(name), house, LOAD)
+        sizes.append(house.lake.read().count())
+    assert sizes == sorted(set(sizes))
 
 
 def test_the_callers_rules_route_each_row_to_exactly_one_place(spark, house):
@@ -218,6 +233,16 @@ def test_indexing_a_folder_replaces_the_export_and_appends_the_records(house, tm
     assert stored == [record["metadata"]] * 2
 
 
+def test_an_export_can_have_a_folder_per_manual(house, odd):
+    exported = export_records(odd("doc_embeddings"))
+    export = indexing.split_by_output_name(house.embedding_export)
+    export.replace(exported)
+    name = "embeddings/guía v1_2_txt_embeddings.jsonl"
+    assert name in export.partitions()
+    expected = exported.where(F.col("output_name") == name)
+    assert tuples(export.read([name]), "output_name", "id") == tuples(expected, "output_name", "id")
+
+
 def test_a_document_without_a_name_is_refused(spark, house):
     documents = spark.createDataFrame([(None, "text")], "source_uri string, body string")
     with pytest.raises(Exception, match="null in required column id"):

@@ -11,7 +11,7 @@ from lakeshore.storage.append_only import AppendOnly, Load
 from lakeshore.storage.location import Location
 from lakeshore.storage.merge import upsert_into
 from lakeshore.storage.scratch import shared_folder, staged
-from lakeshore.storage.table import ConcurrentWriteError, Table, by_day
+from lakeshore.storage.table import ConcurrentWriteError, Table, Version, by_day
 from tests.support import at, data_files, frame, tuples
 
 SCHEMA = columns(required("id", LONG), optional("seen", INSTANT))
@@ -50,6 +50,13 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, rows):
     assert (tuples(before, "id"), tuples(table.read(), "id")) == ([(1,)], [(2,)])
 
 
+def test_the_current_version_is_the_last_one_written_and_keeps_earlier_marks(table, rows):
+    table.replace(rows(), first=True)
+    for number in range(2, 10):
+        table.replace(rows(), last=number)
+        assert table.version() == Version(number, [], marks={"first": True, "last": number})
+
+
 def test_a_write_based_on_an_outdated_version_is_refused(table, rows):
     base = table.create()
     table.replace(rows((1, MONDAY)))
