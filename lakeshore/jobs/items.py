@@ -15,7 +15,7 @@ from lakeshore.session import together
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.storage.merge import upsert_into
-from lakeshore.storage.scratch import checkpoint, staged
+from lakeshore.storage.scratch import checkpoint, measured, staged
 
 
 def stage_winners(
@@ -77,7 +77,7 @@ def repair_items(house: Lakehouse, load: Load) -> DataFrame:
     base = house.items.version()
     rows = house.items.read(version=base)
     keys = rows.where("transaction_id IS NOT NULL").groupBy(*ITEM_KEY)
-    repeated = checkpoint(keys.agg(F.count("*").alias("n_copies")).where("n_copies > 1"))
+    repeated = measured(keys.agg(F.count("*").alias("n_copies")).where("n_copies > 1"))
 
     # Exact copies differ only in this number, which the checkpoint fixes against recomputation.
     numbered = rows.withColumn("_row", F.monotonically_increasing_id())

@@ -14,7 +14,7 @@ from lakeshore.schemas import DOUBLE, INSTANT, ITEM_KEY, LONG, TEXT, columns, op
 from lakeshore.session import together
 from lakeshore.storage.append_only import AppendOnly, Load
 from lakeshore.storage.dead_letters import DeadLetters
-from lakeshore.storage.scratch import checkpoint
+from lakeshore.storage.scratch import checkpoint, measured
 
 # The customer segments in use.
 SEGMENTS = ("CONSUMER", "SMALL_BIZ", "MIDMARKET", "PUBLIC_BODY", "CORPORATE")
@@ -73,7 +73,7 @@ def write_complete_batches(rows: DataFrame, batch: str, table: AppendOnly, load:
     Returns each batch's verdict and the number of its rows that the table then holds.
     """
     required = [field.name for field in table.schema if not field.nullable]
-    verdicts = checkpoint(quality.null_report(rows, batch, required))
+    verdicts = measured(quality.null_report(rows, batch, required))
     complete = lookup(rows, verdicts.where("accepted").select(batch), [batch], "left_semi")
     table.create()
     table.append(conform(complete, table.schema, {"created_at": load.time}), load)

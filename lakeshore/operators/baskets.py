@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.frames import shuffle_width
 from lakeshore.operators.keyed import lookup
-from lakeshore.storage.scratch import checkpoint
+from lakeshore.storage.scratch import checkpoint, measured
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 3, block_size: int = 64) -> DataFrame:
@@ -29,7 +29,7 @@ def product_pairs(items: DataFrame, min_baskets: int = 3, block_size: int = 64)
         F.count("*").alias("n"),
         F.collect_list(F.when(in_largest, F.col("basket"))).alias("largest"),
     )
-    skus = checkpoint(skus.where(F.col("n") >= min_baskets))
+    skus = measured(skus.where(F.col("n") >= min_baskets))
     expandable = lookup(lines.where(~in_largest), skus, ["sku"], "left_semi")
 
     pairs = _count_pairs(expandable, sizes, block_size)
@@ -47,7 +47,7 @@ def product_pairs(items: DataFrame, min_baskets: int = 3, block_size: int = 64)
 
 def _count_pairs(lines: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
     """Count co-occurrences. A large basket is salted into blocks that go to different tasks."""
-    large = sizes.where(F.col("size") > block_size)
+    large = measured(sizes.where(F.col("size") > block_size))
     lines = lookup(lines, large, ["basket"]).withColumn(
         "n_blocks", F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
     )

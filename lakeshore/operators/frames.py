@@ -61,10 +61,12 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str = "varian
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores before costly per-row work, if it is too small to fill them.
 
-    A Parquet row group is read by one task. A scan with more splits than cores is left alone.
+    A Parquet row group is read by one task. A scan with a file for every core, or with more splits
+    than cores, is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if narrow else scan
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -11,7 +11,7 @@ from lakeshore.models.embedding import QUERY_TASK, EmbeddingModel, embed
 from lakeshore.operators.customers import current_versions
 from lakeshore.operators.keyed import lookup, matching
 from lakeshore.operators.similarity import TOP_K, nearest, same_scope, scope_not_later
-from lakeshore.storage.scratch import checkpoint
+from lakeshore.storage.scratch import measured
 
 # What a hit shows of its passage.
 HIT_COLUMNS = ("vector_id", "doc_id", "chunk_id", "content")
@@ -88,7 +88,7 @@ def search_with_neighbours(
     """Each question's hits and the passages just before and after them in the same load."""
     shown = ["source_uri", "chunk_index", "content"]
     passages = vectors.select("vector_id", *_PLACE, "content", "embedding")
-    hits = checkpoint(nearest(questions, passages, k, **options).drop("distance"))
+    hits = measured(nearest(questions, passages, k, **options).drop("distance"))
     adjacent = (
         hits.dropna(subset=list(_PLACE))
         .withColumn("chunk_index", F.expr("explode(array(chunk_index - 1, chunk_index + 1))"))

@@ -203,13 +203,13 @@ def _score(queries: DataFrame, passages: DataFrame, scorer: _Scorer, limits: Lim
         optional("distance", DOUBLE),
     ).toNullable()
 
-    leading = [row.asDict() for row in queries.take(limits.broadcast_rows + 1)]
-    measured = pa.Table.from_pylist(leading, to_arrow_schema(queries.schema))
-    if measured.num_rows == 0:
+    first_rows = [row.asDict() for row in queries.take(limits.broadcast_rows + 1)]
+    leading = pa.Table.from_pylist(first_rows, to_arrow_schema(queries.schema))
+    if leading.num_rows == 0:
         return empty(queries.sparkSession, schema)
-    if measured.num_rows > limits.broadcast_rows or measured.nbytes > limits.broadcast_bytes:
+    if leading.num_rows > limits.broadcast_rows or leading.nbytes > limits.broadcast_bytes:
         return _score_tiles(checkpoint(queries), passages, scorer, schema, limits.tile_rows)
-    shared = queries.sparkSession.sparkContext.broadcast(measured)
+    shared = queries.sparkSession.sparkContext.broadcast(leading)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = scorer.by_cell(shared.value)

@@ -49,8 +49,19 @@ def _rewrite(
     base = table.version()
     stored = table.read(version=base)
     if table.partitioning and base.folders:
-        touched = table.partitions_of(matching(stored, keys, keys.columns), rows)
+        holders = matching(stored.where(_in_key_range(keys)), keys, keys.columns)
+        touched = table.partitions_of(holders, rows)
         if touched:
             table.replace_partitions(merge(table.read(touched, base)), touched, base)
     elif not keys.isEmpty():
         table.replace(merge(stored), base)
+
+
+def _in_key_range(keys: DataFrame) -> Column:
+    """Where ids grow with time, this lets Parquet statistics skip nearly all of the table."""
+    leading = F.col(keys.columns[0])
+    least, greatest, any_null = keys.agg(
+        F.min(leading), F.max(leading), F.bool_or(leading.isNull())
+    ).first()
+    in_range = leading.between(least, greatest)
+    return in_range | leading.isNull() if any_null else in_range

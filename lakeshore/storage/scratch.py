@@ -36,18 +36,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for the side of a join that may well be small.
+
+    A checkpoint keeps Spark's earlier guess at its size, so the other side would be shuffled in
+    any case. A written table has a true size, and is broadcast if that is below the threshold.
+    """
+    return _written(rows, FreshPath(shared_folder(rows.sparkSession), "measured-"))
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold the rows in a Parquet staging table, which is dropped on exit even after a failure.
+    """Hold the rows in a staging table, which is dropped on exit even after a failure.
 
-    Every sink then sees the same rows and reads only its own columns, and Spark knows their true
-    size when it decides on a broadcast.
+    Every sink then sees the same rows and reads only its own columns.
     """
-    spark = rows.sparkSession
-    folder = FreshPath(shared_folder(spark), "staging-")
+    folder = FreshPath(shared_folder(rows.sparkSession), "staging-")
     try:
-        # Dictionaries cost more to build than a short-lived table gets back.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(folder.uri)
-        yield spark.read.schema(rows.schema).parquet(folder.uri)
+        yield _written(rows, folder)
     finally:
         folder.remove()
+
+
+def _written(rows: DataFrame, folder: FreshPath) -> DataFrame:
+    # Dictionaries cost more to build than a short-lived table gets back.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -10,6 +11,7 @@ from lakeshore.models.corpus import CorpusModel, train_corpus_model
 from lakeshore.models.embedding import QUERY_TASK
 from lakeshore.models.forecast import backtest_daily_sales
 from lakeshore.models.segments import predict_segments
+from lakeshore.plans.search import train_corpus_embedder
 from lakeshore.schemas import CUSTOMERS, SALES
 from lakeshore.sources.exports import read_table
 from tests.support import frame, records, sample_data, tuples
@@ -80,6 +82,18 @@ def test_the_corpus_model_links_words_that_occur_together_and_survives_saving(sp
     assert not unheard.any()
 
 
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01"])
+def test_the_corpus_model_finds_the_askers_area_without_being_told_any(spark, sample):
+    data_dir = sample_data(sample)
+    asked = dict(tuples(read_table(spark, data_dir, "support_questions"), "query_id", "area"))
+    manuals = tuples(read_table(spark, data_dir, "doc_embeddings"), "vector_id", "source_uri")
+    areas = {vector_id: uri.split("/")[1] for vector_id, uri in manuals if uri}
+    sizes = Counter(areas.values())
+    hits = tuples(train_corpus_embedder(spark, data_dir), "query_id", "vector_id")
+    in_area = [areas.get(hit) == asked[query] for query, hit in hits if sizes[asked[query]] >= 5]
+    assert np.mean(in_area) >= 0.6
+
+
 def test_the_offline_answer_quotes_the_most_relevant_sentences_in_order():
     # A made-up manual.
     context = "Unpack it. Prime the pump.\n\nIt is blue. Start the pump! A noisy pump is dry."
