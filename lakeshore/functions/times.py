@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-_DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
+_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
+# The microseconds just before the year 1 and just after the year 9999.
+_OFF_THE_CALENDAR = (-62_135_596_800_000_001, 253_402_300_800_000_000)
+
 
 def parse_instant(text: Column) -> Column:
     """Read ``YYYY-MM-DDThh:mm:ss[.fraction][Z|±hh:mm]``, in UTC by default; otherwise null."""
     with_offset = F.when(text.rlike(_DATE_AND_TIME + _OFFSET + r"\z"), text).when(
         text.rlike(_DATE_AND_TIME + r"\z"), F.concat(text, F.lit("Z"))
     )
-    return with_offset.try_cast("timestamp")
+    instant = with_offset.try_cast("timestamp")
+    # An offset can push a placeholder such as 0001-01-01 off the calendar, where it has no date.
+    too_early, too_late = (F.timestamp_micros(F.lit(micros)) for micros in _OFF_THE_CALENDAR)
+    instant = F.nullif(F.greatest(instant, too_early), too_early)
+    return F.nullif(F.least(instant, too_late), too_late)
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:
@@ -33,9 +43,14 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(period_number(instant, 3600) * 3600)
 
 
-def utc_midnight(date: Column | str) -> Column:
+def utc_midnight(day: Column | str) -> Column:
     """The first instant of the date."""
-    return F.timestamp_seconds(F.unix_date(date).cast("long") * SECONDS_PER_DAY)
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
+
+
+def date_literals(days: Iterable[date]) -> list[Column]:
+    """Literals of dates that came from data. ``lit`` refuses those before the year 1000."""
+    return [F.expr(f"DATE '{day.isoformat()}'") for day in sorted(days)]
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:

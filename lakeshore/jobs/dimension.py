@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +49,7 @@ def replay_daily_loads(changes: DataFrame, table: Table, tracking: Tracking = Tr
     day = utc_date("event_ts")
     pending = changes.dropna(subset=[tracking.key, "event_ts"])
     if "replayed_through" in base.marks:
-        pending = pending.where(day > date.fromisoformat(base.marks["replayed_through"]))
+        pending = pending.where(day > F.lit(base.marks["replayed_through"]).cast("date"))
     last_day = pending.agg(F.max(day)).first()[0]
     if last_day is not None:
         midnight = utc_midnight(F.date_add(day, 1))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from lakeshore.functions.vectors import DIMENSIONS, is_usable, to_lists, to_matrix, unit_vectors
 from lakeshore.models.cells import Cells, closest, hash_sample, train_cells
 from lakeshore.operators.keyed import top_per_key
+from lakeshore.operators.pivots import divide_cells
 from lakeshore.operators.similarity import TOP_K, Filter, nearest, other_scope
 from lakeshore.schemas import INT, VECTOR, columns, required
 from lakeshore.session import together
@@ -28,6 +29,10 @@ from lakeshore.storage.table import Partitioning, Table, Version
 _CENTROIDS = columns(required("cell", INT), required("centre", VECTOR), required("mean", VECTOR))
 _BY_CELL = Partitioning("cell", parse=int)
 
+# The share of true neighbours that each level of pruning aims to keep.
+RECALL = 0.98
+CROWDED_CELL = 16_384
+
 _MIN_PROBES = 4
 _CALIBRATION_QUERIES = 256
 
@@ -54,7 +59,7 @@ class VectorIndex:
         vectors: DataFrame,
         location: Location,
         n_cells: int | None = None,
-        recall: float | None = 0.98,
+        recall: float | None = RECALL,
         dimensions: int = DIMENSIONS,
     ) -> VectorIndex:
         """Index all usable vectors, with their ``vector_id`` and any other columns.
@@ -62,8 +67,8 @@ class VectorIndex:
         A search will probe enough cells to have found ``recall`` of a sample's true neighbours.
         None skips that measurement.
         """
-        cells = train_cells(vectors, n_cells, dimensions)
-        usable = vectors.where(is_usable("embedding", dimensions))
+        usable = checkpoint(vectors.where(is_usable("embedding", dimensions)))
+        cells = train_cells(usable, n_cells, dimensions)
         assigned = usable.withColumn("cell", cells.nearest(1)[0])
 
         centroids = _centroid_table(location)
@@ -94,34 +99,43 @@ class VectorIndex:
         k: int = TOP_K,
         n_probes: int | None = None,
         allows: Filter | None = None,
+        crowded: int = CROWDED_CELL,
     ) -> DataFrame:
         """Like :func:`nearest`, but reading and scoring only the cells near each query.
 
-        A query that finds fewer than ``k`` passages there looks at more cells, in the end at all.
+        Where a cell has on average more than ``crowded`` vectors and as many queries, the cells are
+        divided first. A query that finds fewer than ``k`` passages looks at more cells, undivided,
+        and in the end at all of them.
         """
+        n_cells, dimensions = self.cells.centres.shape
         n_probes = n_probes or self.n_probes
-        queries = queries.where(is_usable("embedding", self.cells.dimensions))
+        queries = queries.where(is_usable("embedding", dimensions))
         results = []
-        while n_probes < len(self.cells.centres):
-            hits = checkpoint(self._probe(queries, k, n_probes, allows))
+        while n_probes < n_cells:
+            routed = checkpoint(queries.withColumn("cell", self.cells.nearest(n_probes)))
+            n_queries = routed.count()
+            probes = routed.withColumn("cell", F.explode("cell"))
+            passages = self._vectors.read(self._vectors.partitions_of(probes), self._version)
+            if not results and min(self.cells.n_vectors, n_queries * n_probes) > crowded * n_cells:
+                group_rows = max(crowded // 8, 1)
+                probes, passages = divide_cells(
+                    probes, passages, group_rows, k, RECALL, allows, dimensions
+                )
+            hits = checkpoint(nearest(probes, passages, k, allows=allows, dimensions=dimensions))
             satisfied = hits.where(F.col("rank") == k).select("query_id")
-            queries = checkpoint(queries.join(satisfied, "query_id", "left_anti"))
-            if queries.isEmpty():
+            if satisfied.count() == n_queries:
                 return reduce(DataFrame.unionByName, results, hits)
             results.append(hits.join(satisfied, "query_id", "left_semi"))
+            queries = routed.drop("cell").join(satisfied, "query_id", "left_anti")
             n_probes *= 4
-        everything = self._vectors.read(version=self._version)
-        hits = nearest(queries, everything, k, allows=allows, dimensions=self.cells.dimensions)
+        passages = self._vectors.read(version=self._version)
+        hits = nearest(queries, passages, k, allows=allows, dimensions=dimensions)
         return reduce(DataFrame.unionByName, results, hits)
 
-    def _probe(self, queries: DataFrame, k: int, n_probes: int, allows: Filter | None) -> DataFrame:
-        routed = checkpoint(queries.withColumn("cell", self.cells.nearest(n_probes)))
-        probes = routed.withColumn("cell", F.explode("cell"))
-        passages = self._vectors.read(self._vectors.partitions_of(probes), self._version)
-        return nearest(probes, passages, k, allows=allows, dimensions=self.cells.dimensions)
-
 
-def relate_passages(vectors: DataFrame, location: Location, k: int = TOP_K) -> DataFrame:
+def relate_passages(
+    vectors: DataFrame, location: Location, k: int = TOP_K, crowded: int = CROWDED_CELL
+) -> DataFrame:
     """For every passage, approximately the ``k`` nearest passages of other manuals.
 
     Of many copies of one vector, only those that can be among anyone's ``k`` nearest are indexed:
@@ -133,9 +147,10 @@ def relate_passages(vectors: DataFrame, location: Location, k: int = TOP_K) -> D
     )
     copies = [F.xxhash64("embedding"), "embedding"]
     per_manual = top_per_key(passages, [*copies, "scope"], ["vector_id"], k)
-    candidates = checkpoint(top_per_key(per_manual, copies, ["vector_id"], 2 * k).drop("rank"))
+    candidates = top_per_key(per_manual, copies, ["vector_id"], 2 * k).drop("rank")
     index = VectorIndex.build(candidates, location)
-    hits = index.search(passages.withColumnRenamed("vector_id", "query_id"), k, allows=other_scope)
+    queries = passages.withColumnRenamed("vector_id", "query_id")
+    hits = index.search(queries, k, allows=other_scope, crowded=crowded)
     return hits.selectExpr("query_id AS vector_id", "rank", "vector_id AS neighbor_id", "distance")
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.functions.vectors import DIMENSIONS, normalized, to_lists, to_matrix
+from lakeshore.functions.vectors import DIMENSIONS, to_lists, to_matrix
 from lakeshore.models.embedding import WordHasher
 from lakeshore.models.sums import sum_matrix
 from lakeshore.schemas import LONG, VECTOR, columns, required
@@ -115,12 +115,13 @@ def _multiply_by_gram(bags: DataFrame, rarity: np.ndarray, basis: np.ndarray) ->
         rarity, basis = shared.value
         for start in range(0, len(batch), _TEXTS_PER_BLOCK):
             texts = batch.slice(start, _TEXTS_PER_BLOCK)
-            # A few texts use few words, so their part of A is small enough to hold densely.
-            words, column = np.unique(texts["buckets"].flatten().to_numpy(), return_inverse=True)
-            block = np.zeros((len(texts), len(words)))
+            buckets = texts["buckets"].flatten().to_numpy()
+            weights = texts["weights"].flatten().to_numpy() * rarity[buckets]
             row = pc.list_parent_indices(texts["buckets"]).to_numpy()
-            block[row, column] = texts["weights"].flatten().to_numpy()
-            block = normalized(block * rarity[words])
+            # A few texts use few words, so their part of A is small enough to hold densely.
+            words, column = np.unique(buckets, return_inverse=True)
+            block = np.zeros((len(texts), len(words)), dtype=np.float32)
+            block[row, column] = weights / np.sqrt(np.bincount(row, weights**2))[row]
             total[words] += block.T @ (block @ basis[words])
 
     try:

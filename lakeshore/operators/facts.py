@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.text import first_label
-from lakeshore.functions.times import utc_date
+from lakeshore.functions.times import date_literals, utc_date
 from lakeshore.operators.customers import current_versions
 from lakeshore.operators.keyed import lookup
 
@@ -72,7 +72,7 @@ def reconcile(items: DataFrame, fact: DataFrame, tolerance: float = 0.005) -> Da
 
     # One value per calendar day. As a literal list it lets the scans skip all other days.
     days = both.groupBy("sale_date").agg(F.expr("min(silver) != max(silver) AS shared"))
-    shared_days = [row.sale_date for row in days.where("shared").collect()]
+    shared_days = date_literals(row.sale_date for row in days.where("shared").collect())
 
     sales = both.where(F.col("sale_date").isin(shared_days)).groupBy("sale_date", "sale_id")
     totals = sales.agg(

@@ -46,7 +46,7 @@ def _one_per_key(
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
     """Each key's first ``k`` rows with their ``rank``. Spark applies the limit before shuffling."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -1,0 +1,70 @@
+"""Dividing the crowded cells of an approximate search, so that its work stays near linear.
+
+Some of a cell's passages are drawn as pivots and every passage joins its nearest one, which gives
+dense regions more groups. A query then meets only the groups of its own nearest pivots
+(Chierichetti et al., "Finding near neighbors through cluster pruning", 2007).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeshore.functions.vectors import DIMENSIONS
+from lakeshore.operators.keyed import least_per_key
+from lakeshore.operators.similarity import Filter, nearest
+from lakeshore.storage.scratch import checkpoint, measured
+
+_SAMPLED_QUERIES = 256
+
+# Queries that need more groups than this gain too little, and keep their whole cells.
+_MAX_GROUPS = 256
+
+
+def divide_cells(
+    probes: DataFrame,
+    passages: DataFrame,
+    group_rows: int,
+    k: int,
+    recall: float,
+    allows: Filter | None = None,
+    dimensions: int = DIMENSIONS,
+) -> tuple[DataFrame, DataFrame]:
+    """The same probes and passages, with groups of about ``group_rows`` passages as their cells.
+
+    Each query probes enough groups for a sample of the queries to keep ``recall`` of its hits.
+    """
+    pivots = checkpoint(_pivots(passages, group_rows))
+
+    def nearest_groups(rows: DataFrame, n_groups: int) -> DataFrame:
+        found = nearest(rows, pivots, n_groups, dimensions=dimensions)
+        return found.selectExpr("query_id", "rank", "vector_id AS cell")
+
+    homes = nearest_groups(passages.withColumnRenamed("vector_id", "query_id"), 1)
+    homes = checkpoint(homes.selectExpr("query_id AS vector_id", "cell"))
+
+    queries = checkpoint(probes.drop("cell").dropDuplicates(["query_id"]))
+    draw = F.pmod(F.xxhash64("query_id", F.lit("sample")), F.lit(queries.count()))
+    sample = checkpoint(probes.where(draw < _SAMPLED_QUERIES))
+    wanted = nearest(sample, passages, k, allows=allows, dimensions=dimensions)
+    ranks = (
+        measured(wanted.select("query_id", "vector_id"))
+        .join(homes, "vector_id")
+        .join(nearest_groups(sample, _MAX_GROUPS), ["query_id", "cell"], "left")
+        .fillna({"rank": _MAX_GROUPS + 1})
+    )
+    n_groups = ranks.agg(F.percentile_approx("rank", recall)).first()[0]
+    if n_groups is None or n_groups > _MAX_GROUPS:
+        return probes, passages
+    return (
+        queries.join(nearest_groups(probes, n_groups).drop("rank"), "query_id"),
+        checkpoint(passages.drop("cell").join(homes, "vector_id").select(passages.columns)),
+    )
+
+
+def _pivots(passages: DataFrame, group_rows: int) -> DataFrame:
+    """One passage in ``group_rows``, and at least one of every cell."""
+    draw = F.pmod(F.xxhash64("vector_id"), F.lit(group_rows)).alias("draw")
+    drawn = passages.select("vector_id", "embedding", "cell", draw)
+    stand_ins = least_per_key(drawn, ["cell"], ["draw", "vector_id"]).where("draw > 0")
+    return drawn.where("draw = 0").union(stand_ins).drop("draw")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,7 +25,7 @@ from lakeshore.functions.vectors import DIMENSIONS, is_usable, unit_vectors
 from lakeshore.operators.frames import empty, shuffle_width
 from lakeshore.operators.keyed import least_per_key, lookup, top_per_key
 from lakeshore.schemas import DOUBLE, columns, optional
-from lakeshore.storage.scratch import checkpoint
+from lakeshore.storage.scratch import checkpoint, measured
 
 TOP_K = 5
 
@@ -228,12 +228,13 @@ def _score_tiles(
         F.ceil(F.expr("count_if(asks)") / tile_rows).alias("_rows"),
         F.ceil(F.expr("count_if(NOT asks)") / tile_rows).alias("_columns"),
     )
-    grids = grids.where("_rows > 0 AND _columns > 0")
+    grids = measured(grids.where("_rows > 0 AND _columns > 0"))
     tile = ["cell", "_row", "_column"]
 
-    def tiled(rows: DataFrame, key: Sequence[str], own: str, other: str):
+    def tiled(rows: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
+        # Aliases give the columns new identities, for when a table is searched against itself.
         placed = lookup(rows, grids, ["cell"], "inner").select(
-            *rows.columns,
+            *(F.col(name).alias(name) for name in rows.columns),
             F.pmod(F.xxhash64(*key), f"{own}s").alias(own),
             F.expr(f"explode(sequence(0L, {other}s - 1)) AS {other}"),
         )

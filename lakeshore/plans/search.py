@@ -113,23 +113,24 @@ def stream_question_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_topk_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximately each question's five nearest passages, from a stored index."""
-    questions, vectors = _questions_and_vectors(spark, data_dir)
     location = _new_location(spark, "index")
+    vectors = read_spread(spark, data_dir, "doc_embeddings")
     passages = vectors.selectExpr(*HIT_COLUMNS, "embedding", "source_uri AS scope")
     VectorIndex.build(passages, location)
+    questions = read_table(spark, data_dir, "support_questions")
     return VectorIndex(location).search(questions.select("query_id", "embedding"))
 
 
 def train_vector_cells(spark: SparkSession, data_dir: str, n_cells: int = 16) -> DataFrame:
     """Every usable vector's cell in a stored index, and its distance from the cell's centroid."""
-    vectors = read_table(spark, data_dir, "doc_embeddings").select("vector_id", "embedding")
+    vectors = read_spread(spark, data_dir, "doc_embeddings").select("vector_id", "embedding")
     index = VectorIndex.build(vectors, _new_location(spark, "index"), n_cells, recall=None)
     return index.assignments()
 
 
 def related_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every passage, approximately the five nearest passages of other manuals."""
-    vectors = read_table(spark, data_dir, "doc_embeddings")
+    vectors = read_spread(spark, data_dir, "doc_embeddings")
     return relate_passages(vectors, _new_location(spark, "index"))
 
 

@@ -1,4 +1,7 @@
-"""Whole files as rows: manuals, and the senders' nightly drops."""
+"""Whole files as rows: manuals, and the senders' nightly drops.
+
+Spark gives no row for a file that has no bytes or whose name starts with a dot or an underscore.
+"""
 
 from __future__ import annotations
 

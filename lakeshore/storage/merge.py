@@ -2,14 +2,15 @@
 
 A scan of the key columns finds the partitions that hold an incoming key. They are rewritten along
 with those that receive a row, since a correction can move a row to another date. The incoming rows
-are read more than once, so stage them first.
+are read more than once, so stage them first if they are costly to compute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeshore.operators.keyed import matching, not_matching, upsert
 from lakeshore.storage.table import Table

@@ -190,8 +190,9 @@ class Table:
 
     def _within(self, partitions: Iterable) -> Column:
         wanted = set(partitions)
-        value = self.partitioning.value()
-        return F.when(value.isNull(), None in wanted).otherwise(value.isin(wanted - {None}))
+        name = self.partitioning.value().cast("string")
+        listed = name.isin([str(value) for value in wanted - {None}])
+        return F.when(name.isNull(), None in wanted).otherwise(listed)
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write the rows where no reader looks yet, and return their folders."""

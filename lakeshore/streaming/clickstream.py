@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshore.functions.times import utc_date
+from lakeshore.functions.times import date_literals, utc_date
 from lakeshore.operators import clickstream
 from lakeshore.operators.customers import customer_timeline
 from lakeshore.operators.frames import spread
@@ -132,7 +132,7 @@ def refresh_carts(house: Lakehouse) -> None:
     if backlog.dates:
         days = backlog.dates | shifted(backlog.dates, -1)
         abandoned = clickstream.abandoned_carts(backlog.read_source(days | shifted(days, 1)))
-        backlog.settle(abandoned.where(utc_date("added_at").isin(days)), days)
+        backlog.settle(abandoned.where(utc_date("added_at").isin(date_literals(days))), days)
 
 
 def sessions(house: Lakehouse) -> Table:
@@ -164,7 +164,7 @@ def refresh_sessions(house: Lakehouse) -> None:
 
     start, end = F.col("session_start"), F.col("session_end")
     reach = F.sequence(utc_date(start - SESSION_GAP), utc_date(end + SESSION_GAP))
-    is_reopened = F.arrays_overlap(reach, F.lit(sorted(backlog.dates)))
+    is_reopened = F.arrays_overlap(reach, F.array(date_literals(backlog.dates)))
     # The gap bounds how many sessions a visitor can have on one day.
     reopened = (
         view.read(version=backlog.view_version)

@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeshore.functions.times import date_literals
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.location import Location
 from lakeshore.storage.table import Table, Version
@@ -77,7 +78,8 @@ def refresh_totals(
     """
     backlog = Backlog.of(view, source)
     if backlog.dates:
-        kept = view.read(version=backlog.view_version).where(~day.isin(backlog.dates))
+        changed = day.isin(date_literals(backlog.dates))
+        kept = view.read(version=backlog.view_version).where(~changed)
         totals = kept.unionByName(compute(backlog.read_source(backlog.dates))).hint("rebalance")
         view.replace(totals, backlog.view_version, source_version=backlog.source_version.number)
 

@@ -156,6 +156,7 @@ def test_a_filter_on_the_lakes_date_skips_folders(spark, odd_data, house):
 def test_flattening_parses_each_body_once_and_stays_in_the_jvm(spark, odd_data):
     plan = final_plan(api.flatten_transactions(spark, odd_data))
     assert plan.count("parseJson") == 1
+    assert plan.count("as timestamp)") == 1
     assert "Python" not in plan and "Arrow" not in plan
 
 

@@ -1,14 +1,24 @@
 import numpy as np
 import pytest
 
+from lakeshore.functions.vectors import is_usable
 from lakeshore.jobs.vector_index import VectorIndex, relate_passages
 from lakeshore.models.embedding import QUERY_TASK, LazyModel
 from lakeshore.operators import retrieval
+from lakeshore.operators.pivots import divide_cells
 from lakeshore.operators.similarity import Limits, nearest, within
 from lakeshore.plans import search_sql
 from lakeshore.sources.exports import read_table
 from tests import expectations
-from tests.support import assert_matches_sql, final_plan, records, run_sql, tuples, write_table
+from tests.support import (
+    assert_matches_sql,
+    final_plan,
+    records,
+    run_sql,
+    sample_data,
+    tuples,
+    write_table,
+)
 
 TINY_TILES = Limits(broadcast_rows=3, tile_rows=16)
 
@@ -59,6 +69,13 @@ def test_a_range_join_over_tiles_misses_no_pair(inputs, odd_data):
     assert "FlatMapCoGroupsInArrow" in final_plan(pairs)
 
 
+def test_a_table_can_be_searched_against_itself_in_tiles(inputs):
+    passages = inputs[1].selectExpr("vector_id", "embedding", "vector_id % 2 AS cell")
+    queries = passages.withColumnRenamed("vector_id", "query_id")
+    tiled = nearest(queries, passages, limits=TINY_TILES)
+    assert tuples(tiled) == tuples(nearest(queries, passages))
+
+
 def test_hits_do_not_depend_on_how_passages_are_batched(inputs, odd_data, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert_matches_sql(retrieval.search_manuals(*inputs), search_sql.SEARCH_TOP_DOCUMENTS, odd_data)
@@ -105,3 +122,20 @@ def test_related_passages_keep_their_recall_with_a_hot_manual_and_a_hot_vector(
     data_dir = write_table(tmp_path, "doc_embeddings", rows)
     related = relate_passages(read_table(spark, data_dir, "doc_embeddings"), house.retrieval)
     expectations.related_passages(records(related), lambda sql: run_sql(sql, data_dir).to_pylist())
+
+
+def test_related_passages_keep_their_recall_when_cells_are_divided(spark, house):
+    data_dir = sample_data("sf0.01")
+    vectors = read_table(spark, data_dir, "doc_embeddings")
+    related = relate_passages(vectors, house.retrieval, crowded=24)
+    expectations.related_passages(records(related), lambda sql: run_sql(sql, data_dir).to_pylist())
+
+
+def test_dividing_a_crowded_cell_leaves_far_fewer_pairs_and_loses_no_row(spark):
+    vectors = read_table(spark, sample_data("sf0.01"), "doc_embeddings")
+    cell = vectors.where(is_usable("embedding")).selectExpr("vector_id", "embedding", "0 AS cell")
+    queries = cell.withColumnRenamed("vector_id", "query_id")
+    probes, passages = divide_cells(queries, cell, group_rows=8, k=5, recall=0.9)
+    assert tuples(passages, "vector_id") == tuples(cell, "vector_id")
+    assert tuples(probes.select("query_id").distinct()) == tuples(cell, "vector_id")
+    assert probes.join(passages, "cell").count() < 0.25 * cell.count() ** 2

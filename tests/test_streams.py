@@ -146,6 +146,25 @@ def test_late_events_join_and_split_sessions_and_settle_carts_across_days(
     assert_holds(clickstream.traffic(house), web_sql.STREAM_HOURLY_TRAFFIC)
 
 
+def test_placeholder_times_at_the_ends_of_the_calendar_stop_no_stream(spark, house, data_dir):
+    first, last = "0001-01-01T00:00:00", "9999-12-31T23:59:59.999999"
+    for part, times in enumerate([[first, first + "+01:00"], [last, last + "-01:00", first + "Z"]]):
+        cart = {"visitor_id": "V1", "event_type": "add_to_cart"}
+        payloads = (json.dumps(cart | {"event_id": time, "event_time": time}) for time in times)
+        messages = [
+            {"message_id": number, "published_at": at("2025-12-01"), "payload": payload}
+            for number, payload in enumerate(payloads, 10 * part)
+        ]
+        write_table(data_dir, "web_events", messages, part)
+        stream = stream_table(spark, data_dir, "web_events")
+        clickstream.maintain_events(stream, house, VIEWS).awaitTermination()
+    assert tuples(house.dead_letters.read(), "reason") == [("bad_event_time",)] * 2
+    sessions = clickstream.sessions(house).read()
+    assert tuples(sessions, "session_start", "n_events") == [(at(first), 2), (at(last), 1)]
+    assert tuples(clickstream.traffic(house).read(), "n_events") == [(1,), (2,)]
+    assert clickstream.carts(house).read().count() == 3
+
+
 def test_enriched_events(house, feed, assert_holds, still):
     dimension = still("dim_customers")
     feed("web_events", lambda rows: clickstream.enrich_events(rows, dimension, house))
