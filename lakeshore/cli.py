@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -18,7 +19,7 @@ from lakeshore.models.embedding import HashingModel
 from lakeshore.operators.retrieval import search_text
 from lakeshore.operators.similarity import TOP_K
 from lakeshore.plans.catalog import named_queries
-from lakeshore.session import build_session
+from lakeshore.session import build_session, local_session
 from lakeshore.sources.api import PagedApi
 from lakeshore.sources.exports import read_table
 from lakeshore.sources.files import read_landing
@@ -105,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False, parents=[stored])
     loading.add_argument(
         "--load-time",
-        type=datetime.fromisoformat,
+        type=_instant,
         help="ISO-8601 with an offset; give the same one again to finish a run that stopped",
     )
 
@@ -144,8 +145,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    if time.tzinfo is None:
+        raise argparse.ArgumentTypeError("needs an offset, as in 2026-01-01T00:00Z")
+    return time
+
+
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    # spark-submit sets this variable, and has then chosen the master and the resources already.
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.getActiveSession() or build_session()
+    return SparkSession.getActiveSession() or local_session(os.cpu_count())
 
 
 def _house(arguments: argparse.Namespace) -> Lakehouse:

@@ -30,7 +30,8 @@ def merge_items(
 ) -> None:
     """Upsert flat rows on transaction and sku. ``order`` tells all rows apart, and the last wins.
 
-    Null skus are equal, so replaying an itemless transaction does not insert it again.
+    Null skus are equal, so replaying an itemless transaction does not insert it again. The
+    table is created by its first rows and changes in one step.
     """
     with stage_winners(rows, order) as winners:
         together(

@@ -123,8 +123,8 @@ def _typed_lines(
     unconverted = {
         fault: F.col(name).isNull() & present[name] for name, fault in _CONVERSION_FAULTS.items()
     }
-    judged = computed_once(lines, **values).withColumn("reason", first_label(faults | unconverted))
-    return judged.selectExpr(
+    checked = computed_once(lines, **values).withColumn("reason", first_label(faults | unconverted))
+    return checked.selectExpr(
         "file_path",
         *DELIVERY_ORDER,
         *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in FLAT_FIELDS.names),

@@ -14,7 +14,7 @@ from lakeshore.functions.variants import coerce_integer, coerce_number, has_valu
 from lakeshore.operators.frames import computed_once
 
 # The declared record. A cast to one of these types is null unless the value is an object. Members
-# that are judged by their JSON type stay variants; other values in text fields become JSON text.
+# whose JSON type matters stay variants; other values in text fields become JSON text.
 RECORD = (
     "struct<transaction_id: variant, timestamp: string,"
     " customer: variant, items: variant, metadata: variant>"
@@ -32,7 +32,7 @@ _ITEM_COLUMNS = ("item.item_sku", "item.item_qty", "item.item_unit_price")
 
 
 def raw_records(records: DataFrame) -> DataFrame:
-    """Each ``record`` as JSON text, unjudged, with its ``transaction_id`` if that is a string."""
+    """Each ``record`` as JSON text, good or bad, with its ``transaction_id`` if a string."""
     transaction_id = string_only(F.try_variant_get("record", "$.transaction_id", "variant"))
     return records.withColumns({"transaction_id": transaction_id, "record": F.to_json("record")})
 

@@ -66,7 +66,7 @@ faults AS (
            bool_or(bad_qty) AS any_qty, bool_or(bad_price) AS any_price,
            min(item_pos) FILTER (bad_shape OR bad_qty OR bad_price) AS first_bad
     FROM items GROUP BY ALL),
-judged AS (
+checked AS (
     SELECT *, record ->> '$.transaction_id' AS transaction_id,
            {instant("record ->> '$.timestamp'")} AS event_ts,
            record ->> '$.customer.id' AS customer_id,
@@ -84,7 +84,7 @@ judged AS (
                 WHEN any_price THEN 'bad_price' END AS reason
     FROM records LEFT JOIN faults USING (response_id, record_pos)),
 flat AS (
-    SELECT * FROM judged LEFT JOIN items USING (response_id, record_pos) WHERE reason IS NULL)"""
+    SELECT * FROM checked LEFT JOIN items USING (response_id, record_pos) WHERE reason IS NULL)"""
 
 _ALL_FLAT = f"{ENVELOPES}, {_records('envelopes')}, {_CONVERTED}"
 
@@ -155,14 +155,14 @@ WITH {_ALL_FLAT}
 SELECT response_id, record_pos, reason,
        {string_member("record", "transaction_id")} AS transaction_id,
        coalesce(record::VARCHAR, 'null') AS raw, {LOAD_TIME} AS rejected_at
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 """
 
 SALVAGE_PARTIAL_RECORDS = f"""
 WITH {_ALL_FLAT}
 SELECT response_id, record_pos, item_pos, transaction_id, item_sku, item_qty, item_unit_price,
        (n_items - first_bad)::INTEGER AS n_lost
-FROM judged JOIN items USING (response_id, record_pos)
+FROM checked JOIN items USING (response_id, record_pos)
 WHERE reason IN ('bad_items', 'bad_qty', 'bad_price') AND item_pos < first_bad
 """
 

@@ -79,7 +79,7 @@ QUALIFY row_number() OVER (
 """
 
 STREAM_DROP_LEDGER = r"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE WHEN NOT regexp_matches(file_path, '\.(csv|json)\z') THEN 'ignored'
                    WHEN content IS NULL THEN 'unreadable'
                    WHEN content = '' THEN 'empty' END AS unusable
@@ -87,7 +87,7 @@ WITH judged AS (
 grouped AS (
     SELECT *, first_value(file_id) OVER (
         PARTITION BY unusable, sender, content ORDER BY landed_at, file_id) AS original
-    FROM judged)
+    FROM checked)
 SELECT file_id,
        coalesce(unusable, CASE WHEN original = file_id THEN 'accepted' ELSE 'duplicate' END)
            AS status,

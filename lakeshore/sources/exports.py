@@ -32,9 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, increment_bytes: int = 256 * 2**30
+    spark: SparkSession, data_dir: str, name: str, files_per_increment: int | None = None
 ) -> DataFrame:
-    """Read a table's files as a stream, in increments of at most ``increment_bytes``."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", increment_bytes)
+    """Read a table's files as a stream.
+
+    By default an increment takes all files that have landed, so a backlog is merged in one pass.
+    """
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_increment:
+        reader = reader.option("maxFilesPerTrigger", files_per_increment)
     # The file source takes a single file only if it is named by a pattern.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -80,6 +80,15 @@ def test_daily_revenue(house, feed, assert_holds):
     assert_holds(transactions.daily_revenue(house), items_sql.STREAM_DAILY_REVENUE)
 
 
+def test_one_run_can_take_several_increments(spark, house, odd_data):
+    stream = stream_table(spark, odd_data, "staged_items", files_per_increment=1)
+    query = transactions.track_revenue(stream, house)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    totals = transactions.daily_revenue(house).read()
+    assert_matches_sql(totals, items_sql.STREAM_DAILY_REVENUE, odd_data)
+
+
 def test_a_group_that_loses_its_last_row_is_removed(spark, house, data_dir):
     key = {"transaction_id": "T1", "item_sku": "S1"}
     sale = key | {"batch_id": 1, "ingested_at": at("2025-12-01")}
