@@ -1,24 +1,30 @@
 """Atomic keyed changes to stored tables that rewrite as few partitions as possible.
 
-A scan of the key columns finds the partitions that hold an incoming key. They are rewritten along
-with those that receive a row, since a correction can move a row to another date. The incoming rows
-are read more than once, so stage them first if they are costly to compute.
+A scan of the key columns finds the partitions that hold an incoming key, which after a correction
+need not be where the row now belongs. Only those are rewritten. Rows for any other partition are
+added beside its files, until it has so many folders that it is rewritten too. The incoming rows are
+read more than once, so stage them first if they are costly to compute.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.operators.keyed import matching, not_matching, upsert
-from lakeshore.storage.table import Table
+from lakeshore.storage.scratch import staged
+from lakeshore.storage.table import Table, Version
+
+# A partition that has gathered this many folders is rewritten as one.
+MAX_FOLDERS = 32
 
 
 def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Overwrite the stored rows that have a key of the batch, and insert its other rows."""
-    _rewrite(table, batch, batch.select(*keys), lambda stored: upsert(stored, batch, keys))
+    _rewrite(table, table.version(), batch.select(*keys), lambda rows: upsert(rows, batch, keys))
 
 
 def reduce_into(
@@ -26,43 +32,50 @@ def reduce_into(
 ) -> None:
     """Keep, of the stored and incoming rows with one key, the one that ``choose`` picks.
 
-    Stored rows compete like any other, so neither the order of arrival nor a repeat matters.
+    Stored rows compete like any other, so neither the order of arrival nor a repeat matters. Rows
+    that lose, or only repeat a stored one, cause no rewrite.
     """
     rows = rows.select(table.schema.names)
+    base = table.version()
+    if not base.number:
+        table.replace(choose(rows), base)
+        return
+    rivals = _holders(table, base, rows.select(*keys))
+    with staged(choose(rivals.union(rows)).exceptAll(rivals)) as winners:
+        replace_groups(table, winners, winners.select(*keys), base)
 
-    def merge(stored: DataFrame) -> DataFrame:
-        contested = matching(stored, rows, keys).union(rows)
-        return not_matching(stored, rows, keys).unionByName(choose(contested))
 
-    _rewrite(table, rows, rows.select(*keys), merge)
+def replace_groups(
+    table: Table, rows: DataFrame, groups: DataFrame, base: Version | None = None
+) -> None:
+    """Remove the stored rows whose key is a row of ``groups``, and add these rows instead."""
 
+    def merge(stored: DataFrame) -> DataFrame:
+        return not_matching(stored, groups, groups.columns).union(rows.select(stored.columns))
 
-def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
-    """Remove the stored rows whose key is a row of ``groups``, and add these rows instead."""
-    rows = rows.select(table.schema.names)
-    keys = groups.columns
-    _rewrite(table, rows, groups, lambda stored: not_matching(stored, groups, keys).union(rows))
+    _rewrite(table, base or table.version(), groups, merge)
 
 
 def _rewrite(
-    table: Table, rows: DataFrame, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    table: Table, base: Version, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]
 ) -> None:
-    base = table.version()
-    stored = table.read(version=base)
-    if table.partitioning and base.folders:
-        holders = matching(stored.where(_in_key_range(keys)), keys, keys.columns)
-        touched = table.partitions_of(holders, rows)
-        if touched:
-            table.replace_partitions(merge(table.read(touched, base)), touched, base)
-    elif not keys.isEmpty():
-        table.replace(merge(stored), base)
-
-
-def _in_key_range(keys: DataFrame) -> Column:
-    """Where ids grow with time, this lets Parquet statistics skip nearly all of the table."""
+    if keys.isEmpty():
+        return
+    if not (table.partitioning and base.folders):
+        table.replace(merge(table.read(version=base)), base)
+        return
+    n_folders = Counter(map(table.partitioning.of_folder, base.folders))
+    fragmented = {partition for partition, n in n_folders.items() if n >= MAX_FOLDERS}
+    rewritten = table.partitions_of(_holders(table, base, keys)) | fragmented
+    table.add(merge(table.read(rewritten, base)), rewritten, base)
+
+
+def _holders(table: Table, base: Version, keys: DataFrame) -> DataFrame:
+    """The stored rows with these keys."""
     leading = F.col(keys.columns[0])
     least, greatest, any_null = keys.agg(
         F.min(leading), F.max(leading), F.bool_or(leading.isNull())
     ).first()
-    in_range = leading.between(least, greatest)
-    return in_range | leading.isNull() if any_null else in_range
+    # Where ids grow with time, this lets Parquet statistics skip nearly all of the table.
+    in_range = leading.between(least, greatest) | (leading.isNull() & F.lit(any_null))
+    return matching(table.read(version=base).where(in_range), keys, keys.columns)

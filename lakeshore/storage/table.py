@@ -122,12 +122,9 @@ class Table:
             return self.partitions_of(self.read(version=current))
         return set(map(self.partitioning.of_folder, current.folders))
 
-    def partitions_of(self, *frames: DataFrame) -> set:
+    def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that these rows belong in; at most one value per folder is collected."""
-        values, *others = (rows.select(self.partitioning.value()) for rows in frames)
-        for other in others:
-            values = values.union(other)
-        return {row[0] for row in values.distinct().collect()}
+        return {row[0] for row in rows.select(self.partitioning.value()).distinct().collect()}
 
     def changed_between(self, earlier: Version, later: Version) -> set:
         """The partitions that were added, rewritten or emptied from one version to another."""
@@ -149,11 +146,12 @@ class Table:
         base = base or self.version()
         written = self._write(rows)
         replaced = {*cleared, *map(self.partitioning.of_folder, written)}
-        if base.adopted:
-            kept = self._write(self.read(version=base).where(~self._within(replaced)))
-        else:
-            kept = set(base.folders).difference(self._folders(base, replaced))
-        self._advance(base, [*kept, *written], marks)
+        self._advance(base, [*self._folders_without(base, replaced), *written], marks)
+
+    def add(self, rows: DataFrame, cleared: Iterable = (), base: Version | None = None) -> None:
+        """Empty the partitions in ``cleared``, and add the rows beside all that remains."""
+        base = base or self.version()
+        self._advance(base, [*self._folders_without(base, cleared), *self._write(rows)], {})
 
     def paths(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files directly."""
@@ -188,6 +186,12 @@ class Table:
         wanted = set(partitions)
         return [name for name in version.folders if self.partitioning.of_folder(name) in wanted]
 
+    def _folders_without(self, version: Version, partitions: Iterable) -> Iterable[str]:
+        """Folders that hold all other partitions. An adopted dataset is laid out for this."""
+        if version.adopted:
+            return self._write(self.read(version=version).where(~self._within(partitions)))
+        return set(version.folders).difference(self._folders(version, partitions))
+
     def _within(self, partitions: Iterable) -> Column:
         wanted = set(partitions)
         name = self.partitioning.value().cast("string")

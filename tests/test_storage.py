@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshore.operators.keyed import greatest_per_key
 from lakeshore.schemas import INSTANT, LONG, columns, optional, required
 from lakeshore.storage.append_only import AppendOnly, Load
 from lakeshore.storage.location import Location
-from lakeshore.storage.merge import upsert_into
+from lakeshore.storage.merge import reduce_into, upsert_into
 from lakeshore.storage.scratch import shared_folder, staged
 from lakeshore.storage.table import ConcurrentWriteError, Table, Version, by_day
 from tests.support import at, data_files, frame, tuples
@@ -79,6 +80,38 @@ def test_an_upsert_rewrites_only_the_dates_that_rows_leave_and_enter(table, rows
     assert not set(table.superseded_paths(keep_versions=1)) & set(table.paths())
 
 
+def test_new_keys_are_added_beside_a_dates_files_until_it_is_fragmented(table, rows, monkeypatch):
+    monkeypatch.setattr("lakeshore.storage.merge.MAX_FOLDERS", 3)
+    table.replace(rows((1, MONDAY)))
+    (first,) = table.paths()
+    for number in (2, 3):
+        upsert_into(table, rows((number, MONDAY)), ["id"])
+    assert len(table.paths()) == 3 and first in table.paths()
+
+    upsert_into(table, rows((4, MONDAY)), ["id"])
+    assert len(table.paths()) == 1
+    assert tuples(table.read(), "id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_rows_that_lose_or_repeat_leave_the_table_as_it_is(table, rows):
+    def latest(candidates):
+        return greatest_per_key(candidates, ["id"], ["seen"])
+
+    reduce_into(table, rows((1, TUESDAY), (2, TUESDAY)), ["id"], latest)
+    before = table.version()
+    reduce_into(table, rows((1, MONDAY), (2, TUESDAY), (2, None)), ["id"], latest)
+    assert table.version() == before
+
+    reduce_into(table, rows((1, MONDAY), (2, FRIDAY)), ["id"], latest)
+    assert tuples(table.read()) == [(1, TUESDAY), (2, FRIDAY)]
+
+
+def test_a_null_key_is_found_outside_the_range_of_the_others(table, rows):
+    table.replace(rows((1, None), (2, MONDAY)))
+    upsert_into(table, rows((3, None), (4, FRIDAY)), ["seen"])
+    assert tuples(table.read()) == [(2, MONDAY), (3, None), (4, FRIDAY)]
+
+
 def test_an_adopted_dataset_is_only_read(table, rows, tmp_path):
     export = tmp_path / "export"
     rows((1, MONDAY), (2, TUESDAY), (3, None)).write.parquet(str(export))
