@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakeshore.jobs.items import merge_items
+from lakeshore.jobs.items import merge_items, stage_winners
+from lakeshore.operators.frames import with_json
+from lakeshore.operators.keyed import matching, not_matching
 from lakeshore.operators.pages import page_records, responses_read
 from lakeshore.operators.records import convert_records, item_rows, rejected_records
+from lakeshore.schemas import ITEM_KEY
 from lakeshore.session import together
 from lakeshore.sources.api import PagedApi, crawl
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
+from lakeshore.storage.merge import upsert_into
 from lakeshore.storage.scratch import staged
 
 # The order in which item rows were delivered: by paging through runs, or response by response.
@@ -64,6 +69,23 @@ def quarantined_records(house: Lakehouse) -> DataFrame:
     )
 
 
+def replay_records(house: Lakehouse, repair: Callable[[Column], Column], load: Load) -> None:
+    """Load the quarantined records that convert once ``repair`` has corrected their JSON text.
+
+    Only items that the table lacks are added. So a replay overwrites no later delivery and can be
+    repeated, and the dead letters stay as they are.
+    """
+    letters = quarantined_records(house).select("response_id", "record_pos", "raw")
+    repaired = with_json(letters, "record", repair(F.col("raw"))).drop("raw")
+    items = item_rows(convert_records(repaired, require_id=True))
+    with stage_winners(items.withColumn("ingested_at", F.lit(load.time)), RESPONSE_ORDER) as found:
+        missing = not_matching(found, matching(house.items.read(), found, ITEM_KEY), ITEM_KEY)
+        with staged(missing) as recovered:
+            # The lake goes first: once the table has the items, a rerun finds none missing.
+            house.lake.append(recovered, load.step("replay"))
+            upsert_into(house.items, recovered, ITEM_KEY)
+
+
 def _ingest_pages(pages: DataFrame, house: Lakehouse, load: Load) -> None:
     with staged(convert_records(page_records(pages), require_id=True)) as converted:
         if converted.isEmpty():

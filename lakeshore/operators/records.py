@@ -111,6 +111,11 @@ def salvaged_items(converted: DataFrame) -> DataFrame:
     return items.select("*", *_ITEM_COLUMNS).drop("item")
 
 
+def empty_null_objects(raw: Column) -> Column:
+    """A repair for rejected records: a null ``customer`` or ``metadata`` becomes an empty one."""
+    return F.regexp_replace(raw, '"(customer|metadata)":null', '"$1":{}')
+
+
 def _convert_item(item: Column) -> Column:
     """An item's values, and what tells a failed conversion from a value that was never there."""
     return F.struct(

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.jobs.ingest import ingest_responses, quarantine_records, quarantined_records
+from lakeshore.jobs import ingest
 from lakeshore.jobs.warehouse import rebuild_from_responses
-from lakeshore.operators import pages
+from lakeshore.operators import pages, records
 from lakeshore.operators.drift import observed_paths
-from lakeshore.operators.records import convert_records, item_rows, raw_records, salvaged_items
 from lakeshore.plans.common import LOAD, lakehouse_over, read_spread
 from lakeshore.schemas import FLAT_FIELDS, ITEMS
 from lakeshore.sources.api import PagedApi, fetch_pages, play_back, recorded_pages
@@ -23,7 +22,7 @@ _POSITION = ("response_id", "record_pos", "item_pos")
 def ingest_api_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions table after ingesting every API run up to the page where it stopped."""
     house = lakehouse_over(spark, data_dir, "transaction_items")
-    ingest_responses(read_spread(spark, data_dir, "api_responses"), house, LOAD)
+    ingest.ingest_responses(read_spread(spark, data_dir, "api_responses"), house, LOAD)
     return house.items.read()
 
 
@@ -52,26 +51,34 @@ def fetch_pages_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwrap_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of each run, up to its first failed or empty page."""
     responses = pages.responses_read(read_spread(spark, data_dir, "api_responses"))
-    records = raw_records(pages.page_records(responses))
-    return records.select("run_id", "page", "record_pos", "transaction_id", "record")
+    raw = records.raw_records(pages.page_records(responses))
+    return raw.select("run_id", "page", "record_pos", "transaction_id", "record")
 
 
 def flatten_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per item of every record that can be converted."""
-    items = item_rows(convert_records(_records(spark, data_dir)))
+    items = records.item_rows(_converted(spark, data_dir))
     return items.select(*_POSITION, *FLAT_FIELDS.names, F.lit(LOAD.time).alias("ingested_at"))
 
 
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that cannot be converted, as read back from the dead-letter folder."""
     house = Lakehouse.scratch(spark)
-    quarantine_records(convert_records(_records(spark, data_dir)), house, LOAD)
-    return quarantined_records(house)
+    ingest.quarantine_records(_converted(spark, data_dir), house, LOAD)
+    return ingest.quarantined_records(house)
+
+
+def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items recovered from dead letters by reading a null customer or metadata as empty."""
+    house = lakehouse_over(spark, data_dir, "transaction_items")
+    ingest.quarantine_records(_converted(spark, data_dir), house, LOAD)
+    ingest.replay_records(house, records.empty_null_objects, LOAD)
+    return house.lake.read().select(ITEMS.names)
 
 
 def salvage_partial_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound items that come before the first bad item of a rejected record."""
-    items = salvaged_items(convert_records(_records(spark, data_dir)))
+    items = records.salvaged_items(_converted(spark, data_dir))
     return items.select(
         *_POSITION, "transaction_id", "item_sku", "item_qty", "item_unit_price", "n_lost"
     )
@@ -87,5 +94,6 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return observed_paths(read_spread(spark, data_dir, "api_responses"))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.page_records(read_spread(spark, data_dir, "api_responses"))
+def _converted(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = read_spread(spark, data_dir, "api_responses")
+    return records.convert_records(pages.page_records(responses))

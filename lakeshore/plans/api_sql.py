@@ -10,6 +10,7 @@ from lakeshore.plans.common_sql import (
     instant,
     json_or_null,
     merged,
+    same_item,
     string_member,
 )
 
@@ -158,6 +159,17 @@ SELECT response_id, record_pos, reason,
 FROM checked WHERE reason IS NOT NULL
 """
 
+REPLAY_DEAD_LETTERS = f"""
+WITH records AS (
+    SELECT response_id, record_pos,
+           replace(replace(raw, '"customer":null', '"customer":{{}}'),
+                   '"metadata":null', '"metadata":{{}}')::JSON AS record
+    FROM ({DEAD_LETTER_RECORDS})),
+{_CONVERTED}, {_kept("response_id DESC")}
+SELECT {FLAT}, {LOAD_TIME} AS ingested_at FROM kept
+WHERE NOT EXISTS (FROM transaction_items t WHERE {same_item("t", "kept")})
+"""
+
 SALVAGE_PARTIAL_RECORDS = f"""
 WITH {_ALL_FLAT}
 SELECT response_id, record_pos, item_pos, transaction_id, item_sku, item_qty, item_unit_price,

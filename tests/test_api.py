@@ -9,9 +9,9 @@ from email.message import Message
 
 import pytest
 
-from lakeshore.jobs.ingest import ingest_api, ingest_responses, quarantined_records
+from lakeshore.jobs.ingest import ingest_api, ingest_responses, quarantined_records, replay_records
 from lakeshore.operators.pages import fetch_outcomes, page_records
-from lakeshore.operators.records import convert_records, item_rows
+from lakeshore.operators.records import convert_records, empty_null_objects, item_rows
 from lakeshore.schemas import API_RESPONSES, FLAT_FIELDS
 from lakeshore.sources.api import PagedApi, Request, Response, fetch_pages, http_get
 from lakeshore.storage.append_only import Load
@@ -162,6 +162,17 @@ def test_an_ingest_fills_lake_table_and_dead_letters_and_can_be_repeated(spark,
     assert json.loads(letter["raw"]) == transaction(customer=None)
 
 
+def test_a_replay_recovers_repaired_records_and_overwrites_no_later_delivery(spark, house):
+    guests = [transaction(transaction_id=name, customer=None) for name in ("T1", "T2")]
+    hopeless = transaction(transaction_id="T3", customer=None, timestamp="soon")
+    ingest_responses(responses(spark, page(*guests, hopeless), page(transaction())), house, LOAD)
+    for _ in range(2):
+        replay_records(house, empty_null_objects, Load())
+        for rows in (house.items.read(), house.lake.read()):
+            assert tuples(rows, "transaction_id", "customer_id") == [("T1", "C1"), ("T2", None)]
+    assert quarantined_records(house).count() == 3
+
+
 def test_an_empty_batch_writes_nothing(spark, house):
     ingest_responses(responses(spark, page()), house, LOAD)
     assert not house.root.exists()
