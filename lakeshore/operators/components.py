@@ -7,59 +7,43 @@ component analysis", 2020).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from contextlib import ExitStack
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.operators.keyed import lookup
-from lakeshore.storage.scratch import checkpoint
+from lakeshore.storage.scratch import measured, staged
 
 
-def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of a two-column edge list. Loops and nulls are ignored.
 
-    A component is named after one of its nodes. Once a count shows that at most ``task_edges``
-    edges remain, one task finishes them instead of several more passes.
+    A component is named after one of its nodes. Every pass reads written tables, whose true sizes
+    let Spark broadcast the small ones and split the hot keys of the large ones.
     """
-    passes = []
-    while True:
-        ends = edges.toDF("a", "b").where("a != b")
-        edges = checkpoint(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.count() <= task_edges:
-            break
-        leaders = checkpoint(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = lookup(edges, leaders.toDF("a", "leader_a"), ["a"])
-        edges = lookup(edges, leaders.toDF("b", "leader_b"), ["b"]).select("leader_a", "leader_b")
+    with ExitStack() as tables:
+        passes = []
+        while not (edges := tables.enter_context(staged(_simplified(edges)))).isEmpty():
+            leaders = tables.enter_context(staged(_leaders(edges, seed=len(passes))))
+            passes.append(leaders)
+            edges = edges.join(leaders.toDF("a", "leader_a"), "a")
+            edges = edges.join(leaders.toDF("b", "leader_b"), "b").select("leader_a", "leader_b")
 
-    remainder = edges.toDF("node", "component")
-    components = remainder.coalesce(1).mapInArrow(_union_find, remainder.schema)
-    for leaders in reversed(passes):
-        found = lookup(leaders, components.toDF("leader", "component"), ["leader"])
-        components = found.selectExpr("node", "coalesce(component, leader) AS component")
-    return components
+        components = edges.toDF("node", "component").where("false")
+        for leaders in reversed(passes):
+            found = leaders.join(components.toDF("leader", "component"), "leader", "left")
+            components = found.selectExpr("node", "coalesce(component, leader) AS component")
+        return measured(components)
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    ends = edges.toDF("a", "b").where("a != b")
+    return ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+    # In every other pass no node may choose itself, so that all the tips of a star merge at once.
+    choices = "2, a, b, b, a" if seed % 2 else "4, a, b, b, a, a, a, b, b"
+    neighbours = edges.selectExpr(f"stack({choices}) AS (node, other)")
     leader = F.expr(f"min(struct(xxhash64({seed}, other), other)).other AS leader")
     return neighbours.groupBy("node").agg(leader)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    if parent:
-        yield pa.record_batch([list(parent), list(map(root, parent))], schema=batch.schema)
