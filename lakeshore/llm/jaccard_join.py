@@ -13,15 +13,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakeshore.llm.census import BLOCK_BYTES
+from lakeshore.llm.prefix_index import join_blocks
 from lakeshore.llm.shingles import Shingling
-from lakeshore.llm.workspace import Store, workspace
+from lakeshore.llm.workspace import Store, heavy_groups, workspace
 from lakeshore.operators.components import connected_components
+from lakeshore.operators.keyed import lookup
 from lakeshore.storage.scratch import measured
 
+# What a set counts for in a block beside its shingles, so that tiny sets are bounded in number too.
+_SHINGLES_PER_ROW = 32
+
 
 def near_duplicate_groups(
     documents: DataFrame,
@@ -34,7 +40,7 @@ def near_duplicate_groups(
 
     A group of near copies is never expanded into its pairs. Each set is first compared with the
     most typical holder of each shingle in its prefix, which connects most of a group. The full
-    join then skips the pairs that are connected already, and so loses no component.
+    join, block by block, then skips only the pairs that are connected already.
 
     A null, empty or blank text has no shingles and is its own component. Long texts are read
     whole, and a similarity equal to the threshold links. Rows that share an integer id each give
@@ -43,21 +49,16 @@ def near_duplicate_groups(
     """
     with workspace(documents.sparkSession) as store:
         members, join = _prepare(documents, shingling, id_column, text_column, block_bytes, store)
-        copies = members.select("id", "representative")
-        first_links = store(join.verified(join.candidates_among_leaders())).select("id", "other")
-        groups = store(connected_components(first_links.union(copies)).toDF("id", "group"))
-
-        further_links = store(join.verified(join.candidates_across(groups, store)))
-        bridges = further_links.select("group", "other_group")
-        merged = store(connected_components(bridges).toDF("group", "merged"))
-        labels = store(
-            groups.join(merged, "group", "full").selectExpr(
-                "coalesce(id, group) AS id", "coalesce(merged, group) AS label"
-            )
-        )
-        least = store(labels.groupBy("label").agg(F.min("id").alias("least")))
-        found = members.join(labels.join(least, "label"), "id", "left")
-        result = measured(found.select("id", "size", F.coalesce("least", "id").alias("least")))
+        first_links = store(join.links_to_leaders()).union(members.select("id", "representative"))
+        groups = connected_components(first_links).toDF("id", "group")
+        bridges = store(join.links_across(groups, store, spanning=True)).drop("similarity")
+        merged = connected_components(bridges).toDF("group", "merged")
+
+        labelled = _with_groups(members, groups).join(merged, "group", "left")
+        labelled = store(labelled.selectExpr("id", "size", "coalesce(merged, group) AS label"))
+        least = labelled.groupBy("label").agg(F.min("id").alias("least"))
+        found = labelled.join(store(least.where("least != label")), "label", "left")
+        result = measured(found.selectExpr("id", "size", "coalesce(least, label) AS least"))
     return result.toDF(id_column, "n_shingles", "component_id")
 
 
@@ -89,8 +90,10 @@ def similar_pairs(
     with workspace(documents.sparkSession) as store:
         members, join = _prepare(documents, shingling, id_column, text_column, block_bytes, store)
         ungrouped = members.selectExpr("id", "id AS group").where("false")
-        links = join.verified(join.candidates_across(ungrouped, store)).selectExpr(
-            "least(id, other) AS left_id", "greatest(id, other) AS right_id", "similarity"
+        links = join.links_across(ungrouped, store, spanning=False).selectExpr(
+            "least(group, other_group) AS left_id",
+            "greatest(group, other_group) AS right_id",
+            "similarity",
         )
         membership = members.select("id", "representative").toDF(id_column, "representative_id")
         return measured(links), measured(membership)
@@ -122,7 +125,7 @@ def _prepare(
 
 @dataclass(frozen=True)
 class PrefixJoin:
-    """Candidate search and verification over distinct sets, as :meth:`Shingling.sets` gives them.
+    """The search for links among distinct sets, as :meth:`Shingling.sets` gives them.
 
     An entry of a prefix has the ``token`` and the number of shingles ``after`` it in its set. Of
     two sets the larger one probes, so the index can hold shorter prefixes.
@@ -131,80 +134,97 @@ class PrefixJoin:
     sets: DataFrame
     shingling: Shingling
 
-    def candidates_among_leaders(self) -> DataFrame:
-        """Pairs of a set and the most typical sets in the index entries that it probes."""
-        holder = F.struct((-F.col("typicality")).alias("rank"), "other", "other_size")
+    def links_to_leaders(self) -> DataFrame:
+        """Links ``id, other`` from each set to the most typical sets among the entries it probes."""
+        holder = F.expr("struct(-typicality AS rank, id AS other, size AS other_size)")
         leaders = self._index(self.sets).groupBy("token").agg(F.min(holder).alias("leader"))
-        met = self._probes(self.sets).join(leaders.select("token", "leader.*"), "token")
-        return self._matched(met.where("id != other").where(self._in_reach("after", "other_size")))
-
-    def candidates_across(self, groups: DataFrame, store: Store) -> DataFrame:
-        """All candidate pairs but those within a ``group``. An unlisted ``id`` is its own group."""
-        sets = self.sets.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-        sets = store(sets)
-        index = self._index(sets).withColumnRenamed("group", "other_group")
-        # A probe first meets one summary per group, so it never runs through its own group.
-        summaries = index.groupBy("token", "other_group").agg(
-            F.min("other_size").alias("least_size"), F.max("other_after").alias("most_after")
+        needed = self.shingling.overlap(F.col("size"), F.col("other_size"))
+        candidates = (
+            lookup(self._probes(self.sets), leaders.select("token", "leader.*"), ["token"], "inner")
+            .where("id != other")
+            .where(F.expr("least(after + matches, length, other_size)") >= needed)
+            .groupBy("id", "other", "matches")
+            .count()
+            .where("count >= matches")
+        )
+        own = self.sets.select("id", "size", "shared")
+        both = candidates.join(own.toDF("other", "other_size", "other_shared"), "other")
+        overlap = F.array_size(F.array_intersect("shared", "other_shared"))
+        return both.join(own, "id").where(overlap >= needed).select("id", "other")
+
+    def links_across(self, groups: DataFrame, store: Store, spanning: bool) -> DataFrame:
+        """The links between different ``groups``, in which an unlisted ``id`` is its own group.
+
+        An entry meets one summary per block, never another entry. That shows which sets of two
+        blocks might link, and only those go to the task that joins the two.
+        """
+        sets = store(self.sets.join(self._blocks(groups, store), "id"))
+        probes, index = self._probes(sets), self._index(sets)
+        shingling = self.shingling
+
+        def tiles(entries: DataFrame, others: DataFrame, *names: str) -> GroupedData:
+            visits = self._visits(entries, others).toDF("id", *names)
+            # Aliases give the two sides' columns identities of their own.
+            own = (F.col(name).alias(name) for name in ("id", "size", "shared", "matches", "group"))
+            return heavy_groups(store(visits).join(sets.select(*own), "id"), "probing", "indexed")
+
+        def join_tile(probing: pa.Table, indexed: pa.Table) -> pa.Table:
+            return join_blocks(probing, indexed, shingling, spanning)
+
+        asking = tiles(probes, index, "probing", "indexed")
+        return asking.cogroup(tiles(index, probes, "indexed", "probing")).applyInArrow(
+            join_tile, "group bigint, other_group bigint, similarity double"
+        )
+
+    def _blocks(self, groups: DataFrame, store: Store) -> DataFrame:
+        """``id, group, block``. A large group has blocks of its own; other sets gather by MinHash."""
+        limit = self.shingling.block_shingles
+        signed = self.sets.groupBy("id").agg(
+            F.min(F.array_min(F.transform("shared", lambda x: F.xxhash64(x)))).alias("signature"),
+            F.sum(F.array_size("shared") + _SHINGLES_PER_ROW).alias("load"),
         )
-        visits = (
-            self._probes(sets)
-            .join(store(summaries), "token")
-            .where("group != other_group AND least_size <= size")
-            .where(self._in_reach("after", "least_size"))
-            .where(self._in_reach("most_after", "least_size"))
+        signed = store(_with_groups(signed, groups))
+        large = signed.groupBy("group").agg((F.sum("load") > limit / 16).alias("is_large"))
+        families = signed.join(store(large.where("is_large")), "group", "left").withColumn(
+            "family", F.expr("IF(is_large, xxhash64(group), signature)")
         )
-        met = (
-            store(visits.drop("least_size", "most_after"))
-            .join(index, ["token", "other_group"])
-            .where("other_size < size OR (other_size = size AND other < id)")
-            .where(self._in_reach("after", "other_size"))
-            .where(self._in_reach("other_after", "other_size"))
+        crowded = families.groupBy("family").agg(F.ceil(F.sum("load") / limit).alias("parts"))
+        return families.join(store(crowded.where("parts > 1")), "family", "left").selectExpr(
+            "id", "group", "xxhash64(family, pmod(xxhash64(id), coalesce(parts, 1))) AS block"
         )
-        return store(self._matched(met, "group", "other_group"))
 
-    def verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates ``id, other`` that link, with their ``similarity``."""
-        own = self.sets.select("id", "size", "shared")
-        both = candidates.join(own.toDF("other", "other_size", "other_shared"), "other")
-        overlap = F.array_size(F.array_intersect("shared", "other_shared")).cast("bigint")
-        both = both.join(own, "id").select("*", F.explode(F.array(overlap)).alias("overlap"))
-        similarity = F.expr("overlap / (size + other_size - overlap) AS similarity")
-        linked = both.where(F.col("overlap") >= self._overlap_with("other_size"))
-        return linked.select(*candidates.columns, similarity)
+    def _visits(self, entries: DataFrame, others: DataFrame) -> DataFrame:
+        """``id, block, other_block`` where an entry may match one of another group in that block."""
+        summaries = others.groupBy("token", F.col("block").alias("other_block")).agg(
+            F.min("group").alias("first_group"),
+            F.max("group").alias("last_group"),
+            F.min("size").alias("least_size"),
+            F.expr("max(least(after + matches, length)) AS most_room"),
+        )
+        needed = self.shingling.overlap(F.col("size"), F.col("least_size"))
+        return (
+            entries.join(summaries, "token")
+            .where("group != first_group OR group != last_group")
+            .where(F.expr("least(after + matches, length, most_room)") >= needed)
+            .select("id", "block", "other_block")
+            .distinct()
+        )
 
     def _probes(self, sets: DataFrame) -> DataFrame:
-        ratio = self.shingling.ratio
-        overlap = _ceiling(f"size * {ratio.numerator}", ratio.denominator)
-        return _prefixes(sets.drop("typicality"), overlap - F.col("matches"))
+        return _prefixes(sets, self.shingling.least_overlap(F.col("size")))
 
     def _index(self, sets: DataFrame) -> DataFrame:
-        left_out = self._overlap_with("size") - self.shingling.max_matches
-        names = {"id": "other", "size": "other_size", "after": "other_after"}
-        return _prefixes(sets.drop("matches"), left_out).withColumnsRenamed(names)
-
-    def _overlap_with(self, other_size: str) -> Column:
-        """The least overlap at which sets of ``size`` and of the other size link."""
-        part, whole = self.shingling.ratio.as_integer_ratio()
-        return _ceiling(f"(size + {other_size}) * {part}", part + whole)
-
-    def _in_reach(self, after: str, other_size: str) -> Column:
-        """Whether an entry is in the prefix for this pair of sizes and the probe's matches."""
-        return F.col(after) + F.col("matches") >= self._overlap_with(other_size)
-
-    def _matched(self, met: DataFrame, *carried: str) -> DataFrame:
-        fitting = met.where(F.least("size", "other_size") >= self._overlap_with("other_size"))
-        counted = fitting.groupBy("id", "other", "matches", *carried).count()
-        return counted.where("count >= matches").select("id", "other", *carried)
+        longest = sets.withColumn("matches", F.lit(self.shingling.max_matches))
+        return _prefixes(longest, self.shingling.overlap(F.col("size"), F.col("size")))
 
 
-def _prefixes(sets: DataFrame, left_out: Column) -> DataFrame:
-    """One row for each shared shingle but the last ``left_out`` of its set."""
-    length = F.array_size("shared")
-    prefix = F.slice("shared", 1, F.greatest(length - left_out, F.lit(0)).cast("int"))
-    entries = sets.withColumn("length", length).select("*", F.posexplode(prefix).alias("at", "token"))
-    return entries.withColumn("after", F.expr("length - at - 1")).drop("shared", "length", "at")
+def _prefixes(sets: DataFrame, overlap: Column) -> DataFrame:
+    """The entries among which a set has its first ``matches`` with any set of this overlap."""
+    able = sets.withColumn("length", F.array_size("shared")).where(F.col("length") >= overlap)
+    count = F.greatest(F.col("length") - overlap + F.col("matches"), F.lit(0)).cast("int")
+    entries = able.select("*", F.posexplode(F.slice("shared", 1, count)).alias("at", "token"))
+    return entries.withColumn("after", F.expr("length - at - 1")).drop("shared", "at")
 
 
-def _ceiling(dividend: str, divisor: int) -> Column:
-    return F.expr(f"({dividend} + {divisor - 1}) DIV {divisor}")
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))

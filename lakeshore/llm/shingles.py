@@ -6,10 +6,12 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeshore.llm.arrays import bounds_of, lists, mix, owners_of, ranges, run_bounds
 from lakeshore.llm.census import count_blocks, take_census
@@ -24,28 +26,35 @@ _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 class Shingling:
     """Sets of ``words``-word shingles, which link from a Jaccard similarity of ``threshold``.
 
-    The other two settings change the work but never the result. A prefix grows until it asks for
-    at most ``max_matches`` shared shingles, and ``verify_cost`` is the cost of verifying one
-    shingle of a candidate, against that of reading one entry of the prefix index.
+    The other settings change the work but never the result. A prefix grows until it asks for at
+    most ``max_matches`` shared shingles. ``verify_cost`` is the cost of verifying one shingle of a
+    candidate, against that of reading one entry of the prefix index. A task joins two blocks of
+    sets, each of about ``block_shingles`` at most.
     """
 
     words: int = 5
     threshold: float = 0.75
     max_matches: int = 8
     verify_cost: float = 0.1
+    block_shingles: int = 1 << 18
 
     def __post_init__(self):
         if self.words < 1 or self.max_matches < 1 or not 0 < self.ratio <= 1:
             raise ValueError("words and max_matches must be positive, and threshold in (0, 1]")
 
-    @property
+    @cached_property
     def ratio(self) -> Fraction:
         """The threshold as a fraction, so that all comparisons are between integers."""
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def least_overlap(self, sizes):
         """How many shingles a set must share with any set that it links to."""
-        return -(-sizes * self.ratio.numerator // self.ratio.denominator)
+        return _ceiling(sizes * self.ratio.numerator, self.ratio.denominator)
+
+    def overlap(self, sizes, other_sizes):
+        """The least overlap at which sets of these sizes link."""
+        part, whole = self.ratio.as_integer_ratio()
+        return _ceiling((sizes + other_sizes) * part, part + whole)
 
     def choose_matches(self, size: int, frequencies: np.ndarray) -> int:
         """The number of matches whose prefix has the least estimated cost.
@@ -129,3 +138,10 @@ class Shingling:
                 "fingerprint": pa.array(fingerprints, pa.binary()),
             }
         )
+
+
+def _ceiling(dividend, divisor: int):
+    """Integer division that rounds up, of a number, an array or a column."""
+    if isinstance(dividend, Column):
+        return F.call_function("div", dividend + (divisor - 1), F.lit(divisor))
+    return (dividend + (divisor - 1)) // divisor

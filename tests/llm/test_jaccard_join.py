@@ -4,14 +4,11 @@ from itertools import combinations
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lakeshore.llm.jaccard_join import (
-    PrefixJoin,
-    drop_near_duplicates,
-    near_duplicate_groups,
-    similar_pairs,
-)
+from lakeshore.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from lakeshore.llm.prefix_index import join_blocks
 from lakeshore.llm.shingles import Shingling
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, tuples
@@ -49,7 +46,8 @@ def test_groups_are_the_components_of_all_links(spark):
     while any(least[a] != least[b] for a, b, _ in links):
         for a, b, _ in links:
             least[a] = least[b] = min(least[a], least[b])
-    groups = near_duplicate_groups(documents(spark, texts, "id", "size"), block_bytes=20_000)
+    rows = documents(spark, texts, "id", "size")
+    groups = near_duplicate_groups(rows, Shingling(block_shingles=4_000), block_bytes=20_000)
     assert any(share == 0.75 for _, _, share in links)
     assert tuples(groups) == [(at, len(sets[at]), least[at]) for at in range(len(texts))]
 
@@ -77,16 +75,22 @@ def test_a_prefix_grows_while_its_next_shingle_is_cheap():
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
     passage, long = prose(0, 80), prose(1, 150_000)
     texts = [f"{passage} own{at}" for at in range(1_500)] + [passage] * 1_500 + [long, f"{long} end"]
-    verified, candidates = PrefixJoin.verified, []
 
-    def counting(join, pairs):
-        candidates.append(pairs.count())
-        return verified(join, pairs)
+    def never_needed(*blocks):
+        raise AssertionError("the leaders should have connected every group")
 
-    with patch.object(PrefixJoin, "verified", counting):
+    with patch("lakeshore.llm.jaccard_join.join_blocks", never_needed):
         groups = near_duplicate_groups(documents(spark, texts))
     assert tuples(groups.groupBy("component_id").count()) == [(0, 3_000), (3_000, 2)]
-    assert sum(candidates) < 2_000
+
+
+def test_a_block_of_equal_sets_gives_only_the_links_that_span_it():
+    ids = list(range(50))
+    sets = pa.table(
+        {"id": ids, "group": ids, "size": [3] * 50, "shared": [[1, 2, 3]] * 50, "matches": [2] * 50}
+    )
+    assert len(join_blocks(sets, sets, Shingling(), spanning=False)) == 50 * 49 // 2
+    assert len(join_blocks(sets, sets, Shingling(), spanning=True)) == 49
 
 
 def test_dropping_keeps_the_first_of_a_group_with_its_columns(spark):
