@@ -11,9 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.jobs.drops import load_drops
-from lakeshore.jobs.indexing import index_documents, publish_vectors
+from lakeshore.jobs.indexing import refresh_vectors
 from lakeshore.jobs.ingest import ingest_api
+from lakeshore.jobs.sources import load_sources
 from lakeshore.jobs.warehouse import refresh_warehouse
 from lakeshore.models.embedding import HashingModel
 from lakeshore.operators.retrieval import search_text
@@ -22,7 +22,7 @@ from lakeshore.plans.catalog import named_queries
 from lakeshore.session import build_session, local_session
 from lakeshore.sources.api import PagedApi
 from lakeshore.sources.exports import read_table
-from lakeshore.sources.files import read_landing
+from lakeshore.sources.files import read_documents, read_landing
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
 
@@ -62,14 +62,16 @@ def _ingest_api(arguments: argparse.Namespace) -> None:
     """Fetch a run of the paged API and merge it into the transactions table."""
     headers = json.loads(arguments.headers.read_text()) if arguments.headers else {}
     api = PagedApi(arguments.url, headers, concurrency=arguments.concurrency)
-    stop = ingest_api(api, arguments.run_id, _house(arguments), _load(arguments))
+    options = {"tries": arguments.tries, "lenient_times": arguments.lenient_times}
+    stop = ingest_api(api, arguments.run_id, _house(arguments), _load(arguments), **options)
     if stop.stop_reason != "end_of_data":
         raise SystemExit(f"stopped at page {stop.stop_page}: {stop.stop_reason}")
 
 
 def _load_drops(arguments: argparse.Namespace) -> None:
-    """Load the CSV and JSON files of a landing folder."""
-    load_drops(read_landing(_session(), arguments.landing), _house(arguments), _load(arguments))
+    """Merge the valid lines of a landing folder's new files into the transactions table."""
+    drops = read_landing(_session(), arguments.landing)
+    load_sources(_house(arguments), _load(arguments), drops=drops)
 
 
 def _nightly(arguments: argparse.Namespace) -> None:
@@ -80,20 +82,18 @@ def _nightly(arguments: argparse.Namespace) -> None:
 
 
 def _index(arguments: argparse.Namespace) -> None:
-    """Embed a folder of manuals with the offline model and publish the vector table."""
-    house = _house(arguments)
-    index_documents(arguments.documents, HashingModel(), house, _load(arguments))
-    publish_vectors(house)
+    """Embed a folder's new and changed manuals with the offline model, for searching."""
+    uploads = read_documents(_session(), arguments.documents)
+    refresh_vectors(uploads, HashingModel(), _house(arguments), _load(arguments), arguments.prune)
 
 
 def _search(arguments: argparse.Namespace) -> None:
-    """Find the passages nearest to some questions in the published vector table."""
+    """Find the passages nearest to some questions in the vector table."""
     questions = _session().createDataFrame(
         list(enumerate(arguments.questions)), "query_id bigint, content string"
     )
-    vectors = _house(arguments).vectors.read()
-    tie_break = ["source_uri", "chunk_index"]
-    hits = search_text(questions, vectors, HashingModel(), arguments.top, tie_break)
+    vectors = _house(arguments).loaded_vectors.read()
+    hits = search_text(questions, vectors, HashingModel(), arguments.top)
     _show(hits.select("query_id", "rank", "chunk_id", "distance", "content").orderBy(1, 2))
 
 
@@ -130,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--run-id", type=int, required=True, help="repeat one to resume its run")
     ingest.add_argument("--headers", type=Path, help="a JSON file of request headers")
     ingest.add_argument("--concurrency", type=int, default=PagedApi.concurrency)
+    ingest.add_argument("--tries", type=int, default=1, help="rounds of five attempts per page")
+    ingest.add_argument("--lenient-times", action="store_true", help="accept looser spellings")
 
     drops = command("load-drops", _load_drops, loading)
     drops.add_argument("--landing", required=True, help="a folder with a subfolder per sender")
@@ -137,7 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     nightly = command("nightly", _nightly, loading)
     nightly.add_argument("--data", required=True, help="has staged_items and country_regions")
 
-    command("index", _index, loading).add_argument("--documents", required=True)
+    index = command("index", _index, loading)
+    index.add_argument("--documents", required=True)
+    index.add_argument("--prune", action="store_true", help="remove manuals that the folder lacks")
 
     search = command("search", _search, stored)
     search.add_argument("questions", nargs="+")

@@ -13,12 +13,25 @@ SECONDS_PER_DAY = 86_400
 _DATE_AND_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
+# From the other spellings of a time to the strict one.
+_RESPELLINGS = (
+    (r"\A(.{10})\z", "$1T00:00"),
+    (r"\A(.{10}) ", "$1T"),
+    (r"(T\d\d:\d\d)(?=[Z+-]|\z)", "$1:00"),
+    (r"(T.*[+-]\d\d)(\d\d)\z", "$1:$2"),
+)
+
 # The microseconds just before the year 1 and just after the year 9999.
 _OFF_THE_CALENDAR = (-62_135_596_800_000_001, 253_402_300_800_000_000)
 
 
-def parse_instant(text: Column) -> Column:
-    """Read ``YYYY-MM-DDThh:mm:ss[.fraction][Z|±hh:mm]``, in UTC by default; otherwise null."""
+def parse_instant(text: Column, lenient: bool = False) -> Column:
+    """Read ``YYYY-MM-DDThh:mm:ss[.fraction][Z|±hh:mm]``, in UTC by default; otherwise null.
+
+    ``lenient`` also takes a bare date, a space for the T, no seconds and an offset without colon.
+    """
+    for pattern, replacement in _RESPELLINGS if lenient else ():
+        text = F.regexp_replace(text, pattern, replacement)
     with_offset = F.when(text.rlike(_DATE_AND_TIME + _OFFSET + r"\z"), text).when(
         text.rlike(_DATE_AND_TIME + r"\z"), F.concat(text, F.lit("Z"))
     )

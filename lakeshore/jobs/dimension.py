@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.functions.text import first_label
 from lakeshore.functions.times import utc_date, utc_midnight
-from lakeshore.operators.customers import latest_attributes
+from lakeshore.operators.customers import latest_attributes, repaired_versions
 from lakeshore.operators.scd2 import Tracking, apply_versions, new_versions
 from lakeshore.session import together
 from lakeshore.storage.append_only import Load
@@ -40,20 +41,49 @@ def load_dimension(
     )
 
 
-def replay_daily_loads(changes: DataFrame, table: Table, tracking: Tracking = Tracking()) -> None:
+def replay_daily_loads(
+    changes: DataFrame, house: Lakehouse, load: Load, tracking: Tracking = Tracking()
+) -> None:
     """Apply one load per UTC date of ``event_ts``, each at the following midnight.
 
     The last date applied is stored together with the dimension, so no day is ever applied twice.
+    Rows for such a day go to the dead letters, like those without a key or a time.
     """
+    table, day = house.customers, utc_date("event_ts")
     base = table.version()
-    day = utc_date("event_ts")
-    pending = changes.dropna(subset=[tracking.key, "event_ts"])
-    if "replayed_through" in base.marks:
-        pending = pending.where(day > F.lit(base.marks["replayed_through"]).cast("date"))
+    if base.marks.get("replayed_by") == load.name:
+        return
+    faults = {
+        f"no_{tracking.key}": F.col(tracking.key).isNull(),
+        "no_timestamp": day.isNull(),
+        "day_already_replayed": day <= F.lit(base.marks.get("replayed_through")).cast("date"),
+    }
+    checked = changes.withColumn("reason", first_label(faults))
+    house.dead_letters.append("dimension", checked.dropna(subset="reason"), load.step("replay"))
+    pending = checked.where("reason IS NULL").drop("reason")
     last_day = pending.agg(F.max(day)).first()[0]
     if last_day is not None:
-        midnight = utc_midnight(F.date_add(day, 1))
-        _apply(pending, table, base, midnight, tracking, replayed_through=last_day.isoformat())
+        marks = {"replayed_through": last_day.isoformat(), "replayed_by": load.name}
+        _apply(pending, table, base, utc_midnight(F.date_add(day, 1)), tracking, **marks)
+
+
+def repair_dimension(house: Lakehouse, load: Load) -> DataFrame:
+    """Mend every customer's history, and move the versions that it has no place for aside.
+
+    Returns the stored dimension with ``repaired``: whether a version's flag or end has changed.
+    """
+    base = house.customers.version()
+    before = house.customers.read(version=base)
+    with staged(repaired_versions(before)) as after:
+        set_aside = before.join(after, "customer_sk", "left_anti").withColumn(
+            "reason", F.expr("if(customer_id IS NULL, 'no_customer_id', 'same_start_date')")
+        )
+        # The dead letters go first: once the table is replaced, a rerun no longer finds them.
+        house.dead_letters.append("dimension", set_aside, load.step("repair"), ["customer_sk"])
+        house.customers.replace(after, base)
+    old = before.selectExpr("customer_sk", "is_active AS was_active", "end_date AS old_end")
+    repaired = "is_active != was_active OR end_date IS DISTINCT FROM old_end AS repaired"
+    return house.customers.read().join(old, "customer_sk").selectExpr(*before.columns, repaired)
 
 
 def _apply(

@@ -6,21 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.jobs.lake import archive_payloads
-from lakeshore.operators.drops import DELIVERY_ORDER, parse_drops
+from lakeshore.operators.drops import (
+    DELIVERY_ORDER,
+    SAME_DELIVERY,
+    ledger_entries,
+    mark_duplicates,
+    parse_drops,
+)
+from lakeshore.operators.keyed import matching
 from lakeshore.operators.merge_reports import winning_items
-from lakeshore.schemas import FLAT_FIELDS, INSTANT, INT, ITEM_KEY, LONG, columns, required
+from lakeshore.schemas import (
+    FILE_DROPS,
+    FLAT_FIELDS,
+    INSTANT,
+    ITEM_KEY,
+    LONG,
+    TEXT,
+    columns,
+    optional,
+    required,
+)
 from lakeshore.session import together
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
-from lakeshore.storage.merge import reduce_into
+from lakeshore.storage.merge import reduce_into, upsert_into
 from lakeshore.storage.scratch import staged
-from lakeshore.storage.table import Table, by_day
+from lakeshore.storage.table import Table, by_day, by_month
 
 DROPPED_ITEMS = columns(
     *FLAT_FIELDS,
     required("landed_at", INSTANT),
     required("file_id", LONG),
-    required("line_pos", INT),
+    required("line_pos", LONG),
 )
 
 
@@ -29,6 +46,34 @@ def dropped_items(house: Lakehouse) -> Table:
     return Table(house.silver / "dropped_items", DROPPED_ITEMS, by_day("event_ts"))
 
 
+def drop_ledger(house: Lakehouse) -> Table:
+    """Every landed file: accepted, or else why it is not to be loaded."""
+    schema = columns(
+        *(field for field in FILE_DROPS if field.name != "content"),
+        required("status", TEXT),
+        optional("duplicate_of", LONG),
+        optional("n_bytes", LONG),
+        optional("digest", TEXT),
+    )
+    return Table(house.silver / "drop_ledger", schema, by_month("landed_at"))
+
+
+def record_in_ledger(drops: DataFrame, house: Lakehouse) -> None:
+    """Enter files in :func:`drop_ledger`. An earlier copy that turns up late becomes the original."""
+    ledger = drop_ledger(house)
+    with staged(ledger_entries(drops)) as entries:
+        copies = matching(ledger.read().where("digest IS NOT NULL"), entries, SAME_DELIVERY)
+        affected = copies.join(entries, "file_id", "left_anti").unionByName(entries)
+        with staged(mark_duplicates(affected)) as marked:
+            upsert_into(ledger, marked, ["file_id"])
+
+
+def quarantine_lines(lines: DataFrame, house: Lakehouse, load: Load) -> None:
+    """Append the parsed lines that have a reason to the dead letters."""
+    origin = ["file_id", "file_path", "line_pos"]
+    house.dead_letters.append("drops", lines.where("reason IS NOT NULL"), load, origin)
+
+
 def load_drops(drops: DataFrame, house: Lakehouse, load: Load) -> None:
     """Archive the files, quarantine their bad lines, and store and merge the good ones.
 
@@ -43,13 +88,11 @@ def load_drops(drops: DataFrame, house: Lakehouse, load: Load) -> None:
 
 
 def _load_lines(drops: DataFrame, house: Lakehouse, load: Load) -> None:
-    parsed = parse_drops(drops).selectExpr("* EXCEPT (line)", "nvl2(reason, line, NULL) AS raw")
-    with staged(parsed) as lines:
-        invalid, valid = lines.where("reason IS NOT NULL"), lines.where("reason IS NULL")
-        origin = ["file_id", "file_path", "line_pos"]
+    with staged(parse_drops(drops)) as lines:
+        valid = lines.where("reason IS NULL")
         together(
             house.spark,
-            lambda: house.dead_letters.append("drops", invalid, load, origin),
+            lambda: quarantine_lines(lines, house, load),
             lambda: house.lake.append(valid.withColumn("ingested_at", F.lit(load.time)), load),
             lambda: reduce_into(dropped_items(house), valid, ITEM_KEY, _latest_lines),
         )

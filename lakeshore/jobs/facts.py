@@ -14,6 +14,7 @@ from lakeshore.schemas import SALES
 from lakeshore.session import together
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
+from lakeshore.storage.scratch import staged
 from lakeshore.storage.table import Table
 
 
@@ -51,10 +52,10 @@ def _load(
     load: Load,
     store: Callable[[DataFrame], None],
 ) -> None:
-    # Both sinks read the same versions of the inputs, which is cheaper than staging every row.
-    resolved = resolve_sales(items, house.customers.read(), regions)
-    together(
-        house.spark,
-        lambda: quarantine_unresolved(resolved, house, load),
-        lambda: store(conform(fact_rows(resolved), SALES, {"created_at": load.time})),
-    )
+    # Staging spares the second sink the largest shuffle of the run, that of all items by customer.
+    with staged(resolve_sales(items, house.customers.read(), regions)) as resolved:
+        together(
+            house.spark,
+            lambda: quarantine_unresolved(resolved, house, load),
+            lambda: store(conform(fact_rows(resolved), SALES, {"created_at": load.time})),
+        )

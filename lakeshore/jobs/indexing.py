@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeshore.models.embedding import QUERY_TASK, EmbeddingModel, embed
-from lakeshore.operators import passages
-from lakeshore.operators.vector_upkeep import PLACED, latest_vectors
+from lakeshore.operators import passages, vector_upkeep
+from lakeshore.operators.keyed import not_matching
 from lakeshore.schemas import LONG, TEXT, VECTOR, columns, optional, required
 from lakeshore.session import together
 from lakeshore.sources.files import read_documents
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.storage.scratch import staged
-from lakeshore.storage.table import Partitioning, Table
+from lakeshore.storage.table import Table
 
 _MODEL_VECTORS = columns(
     required("kind", TEXT), required("id", LONG), optional("embedding", VECTOR)
@@ -46,8 +44,8 @@ def index_documents(
 ) -> None:
     """Chunk and embed a table or a folder of documents, and store the records.
 
-    They replace the JSON Lines export and are appended to the records table. With both sinks on,
-    they are staged first, so the model sees each passage once.
+    They replace these manuals in the JSON Lines export, and are appended to the records table. With
+    both sinks on, they are staged first, so the model sees each passage once.
     """
     if not isinstance(documents, DataFrame):
         documents = read_documents(house.spark, documents)
@@ -56,18 +54,36 @@ def index_documents(
         with staged(records) as rows:
             together(
                 house.spark,
-                lambda: house.embedding_export.replace(rows),
+                lambda: _replace_exports(rows, documents, house),
                 lambda: _append_records(rows, house, load),
             )
     elif export:
-        house.embedding_export.replace(records)
+        _replace_exports(records, documents, house)
     elif append_records:
         _append_records(records, house, load)
 
 
-def split_by_output_name(export: Table) -> Table:
-    """The export with a folder for each manual's ``output_name``. This makes many small files."""
-    return replace(export, partitioning=Partitioning("output_name", parse=unquote))
+def refresh_vectors(
+    uploads: DataFrame, model: EmbeddingModel, house: Lakehouse, load: Load, prune: bool = True
+) -> None:
+    """Leave in the searched vector table, and in the export, one current edition of each manual.
+
+    Only new and changed manuals reach the model. An emptied manual is removed and so, unless
+    ``prune`` is off, is one without any upload. Repeating a refresh changes nothing.
+    """
+    table = house.loaded_vectors
+    base = table.version()
+    vectors = table.read(version=base)
+    plan = vector_upkeep.refresh_plan(uploads, vectors).where("action != 'none'")
+    with staged(plan if prune else plan.where("upload_id IS NOT NULL")) as affected:
+        changed = uploads.join(affected, ["upload_id", "source_uri"], "left_semi")
+        stamped = changed.withColumn("loaded_at", F.greatest("uploaded_at", F.lit(load.time)))
+        with staged(embedded_passages(stamped, model)) as fresh:
+            # The export goes first: once the table is replaced, a rerun finds nothing to do.
+            _replace_exports(passages.export_records(fresh), affected, house)
+            loads = not_matching(vector_upkeep.latest_loads(vectors), affected, ["source_uri"])
+            added = vector_upkeep.with_unused_ids(fresh, vectors).select(vectors.columns)
+            table.replace(vector_upkeep.in_loads(vectors, loads).union(added), base)
 
 
 def publish_vectors(house: Lakehouse) -> None:
@@ -81,12 +97,12 @@ def compact_vectors(house: Lakehouse, load: Load) -> None:
     table = house.loaded_vectors
     base = table.version()
     vectors = table.read(version=base)
-    unplaced = vectors.where(f"NOT ({PLACED})").selectExpr(
+    unplaced = vectors.where(f"NOT ({vector_upkeep.PLACED})").selectExpr(
         "*", "if(source_uri IS NULL, 'no_source_uri', 'no_chunk_index') AS reason"
     )
     # The dead letters go first: once the table is replaced, a rerun no longer finds them.
     house.dead_letters.append("vectors", unplaced, load, ["vector_id"])
-    table.replace(latest_vectors(vectors), base)
+    table.replace(vector_upkeep.latest_vectors(vectors), base)
 
 
 def embed_with_model(
@@ -103,3 +119,14 @@ def embed_with_model(
 def _append_records(records: DataFrame, house: Lakehouse, load: Load) -> None:
     house.embedding_records.create()
     house.embedding_records.append(passages.pack_metadata(records), load)
+
+
+def _replace_exports(records: DataFrame, manuals: DataFrame, house: Lakehouse) -> None:
+    """Swap these manuals' exported records, and rewrite no bucket that holds none of them."""
+    export, manuals = house.embedding_export, manuals.select("source_uri")
+    base = export.version()
+    named = manuals.selectExpr("struct(source_uri) AS metadata")
+    buckets = export.partitions_of(named) if base.folders else set()
+    stored = export.read(buckets, base).selectExpr("*", "metadata.source_uri")
+    others = not_matching(stored, manuals, ["source_uri"]).drop("source_uri")
+    export.replace_partitions(others.unionByName(records), buckets, base)

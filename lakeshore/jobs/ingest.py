@@ -3,47 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeshore.jobs.items import merge_items, stage_winners
 from lakeshore.operators.frames import with_json
-from lakeshore.operators.keyed import matching, not_matching
+from lakeshore.operators.keyed import lookup, matching, not_matching
 from lakeshore.operators.pages import page_records, responses_read
 from lakeshore.operators.records import convert_records, item_rows, rejected_records
-from lakeshore.schemas import ITEM_KEY
+from lakeshore.schemas import INT, ITEM_KEY, LONG, columns, required
 from lakeshore.session import together
 from lakeshore.sources.api import PagedApi, crawl
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.storage.merge import upsert_into
 from lakeshore.storage.scratch import staged
+from lakeshore.storage.table import Table
 
 # The order in which item rows were delivered: by paging through runs, or response by response.
 PAGING_ORDER = ("run_id", "page", "record_pos", "item_pos")
 RESPONSE_ORDER = ("response_id", "record_pos", "item_pos")
 
 
-def ingest_api(api: PagedApi, run_id: int, house: Lakehouse, load: Load, wave: int = 64) -> Row:
-    """Fetch one run of the API into bronze and ingest it. Returns where and why it stopped.
+def ingest_api(api: PagedApi, run_id: int, house: Lakehouse, load: Load, **options) -> Row:
+    """Ingest one run with :func:`ingest_runs`, and return its ``stop_page`` and ``stop_reason``."""
+    run = house.spark.range(run_id, run_id + 1).toDF("run_id")
+    stop = ingest_runs(api, run, house, load, **options).where("outcome != 'loaded'")
+    return stop.selectExpr("page AS stop_page", "outcome AS stop_reason").first()
+
+
+def ingest_runs(
+    api: PagedApi,
+    runs: DataFrame,
+    house: Lakehouse,
+    load: Load,
+    wave: int = 64,
+    tries: int = 1,
+    lenient_times: bool = False,
+) -> DataFrame:
+    """Fetch runs of the API into bronze and ingest them. Returns the pages that :func:`crawl` does.
 
     Pages before a failed one are loaded, and calling again with the same ``run_id`` resumes at
     that page. Each stretch of pages is noted before and after it is loaded, so that it reaches the
     lake exactly once however often the job is stopped.
     """
-    stop = crawl(api, run_id, house.fetch_log, wave)
-    progress = house.checkpoints / "api_runs" / str(run_id)
-    progress.publish(f"{stop.stop_page}.fetched", "")
-    notes = progress.names()
-    run = house.fetch_log.read().where(F.col("run_id") == run_id)
-    for first, end in pairwise(sorted({1, *(int(note.partition(".")[0]) for note in notes)})):
-        if f"{end}.loaded" not in notes:
-            pages = run.where(F.col("page").between(first, end - 1))
-            _ingest_pages(pages, house, Load(load.time, f"api-{run_id}-{end}"))
-            progress.publish(f"{end}.loaded", "")
-    return stop
+    schema = columns(required("run_id", LONG), required("first", INT), required("stop", INT))
+    progress = Table(house.checkpoints / "api_runs", schema)
+
+    def load_noted_stretches() -> None:
+        noted = progress.version()
+        if noted.marks.get("pending"):
+            stretches = progress.read(version=noted)
+            logged = lookup(house.fetch_log.read(), stretches.where("first < stop"), ["run_id"])
+            pages = logged.where("first <= page AND page < stop")
+            _ingest_pages(pages, house, Load(load.time, f"api-{noted.number}"), lenient_times)
+            progress.replace(stretches.withColumn("first", F.col("stop")), noted, pending=False)
+
+    load_noted_stretches()
+    reached = crawl(api, runs, house.fetch_log, wave, tries)
+    ends = progress.read().selectExpr("run_id", "stop AS first", "stop")
+    ends = ends.union(reached.selectExpr("run_id", "1", "page")).groupBy("run_id")
+    progress.replace(ends.agg(*(F.max(x).alias(x) for x in ("first", "stop"))), pending=True)
+    load_noted_stretches()
+    return reached
 
 
 def ingest_responses(responses: DataFrame, house: Lakehouse, load: Load) -> None:
@@ -86,8 +109,9 @@ def replay_records(house: Lakehouse, repair: Callable[[Column], Column], load: L
             upsert_into(house.items, recovered, ITEM_KEY)
 
 
-def _ingest_pages(pages: DataFrame, house: Lakehouse, load: Load) -> None:
-    with staged(convert_records(page_records(pages), require_id=True)) as converted:
+def _ingest_pages(pages: DataFrame, house: Lakehouse, load: Load, lenient: bool = False) -> None:
+    records = convert_records(page_records(pages), require_id=True, lenient_times=lenient)
+    with staged(records) as converted:
         if converted.isEmpty():
             return
         items = item_rows(converted).withColumn("ingested_at", F.lit(load.time))

@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.operators.frames import conform
 from lakeshore.operators.keyed import greatest_per_key, lookup, upsert
 from lakeshore.operators.merge_reports import touched_dates, winning_items
 from lakeshore.schemas import FLAT_FIELDS, ITEM_KEY, ITEMS, STAGING_ORDER
@@ -33,12 +34,14 @@ def merge_items(
     Null skus are equal, so replaying an itemless transaction does not insert it again. The
     table is created by its first rows and changes in one step.
     """
-    with stage_winners(rows, order) as winners:
-        together(
-            house.spark,
-            lambda: quarantine_losers(rows, winners, house, load, order),
-            lambda: upsert_into(house.items, winners, ITEM_KEY),
-        )
+
+    def merge() -> None:
+        winners = winning_items(rows.select(*ITEMS.names, *order), order)
+        with staged(conform(winners, ITEMS)) as batch:
+            upsert_into(house.items, batch, ITEM_KEY)
+
+    positions = winning_items(rows.select(*ITEM_KEY, *order), order)
+    together(house.spark, merge, lambda: quarantine_losers(rows, positions, house, load, order))
 
 
 def merge_items_by_date(rows: DataFrame, house: Lakehouse, load: Load) -> DataFrame:

@@ -35,6 +35,7 @@ def restore_payloads(house: Lakehouse, source: str, schema: StructType) -> DataF
     """A source's archived rows in the form they arrived in, ready to be loaded again."""
     own = dict(zip(PAYLOAD_COLUMNS[source], ("payload_id", "received_at", "payload")))
     archived = house.payloads.read().where(F.col("source") == source)
+    archived = archived.withColumn("payload", F.expr("coalesce(payload, string(payload_bytes))"))
     return archived.withColumn("attributes", F.from_json("attributes", schema)).select(
         *(F.col(own.get(name, f"attributes.{name}")).alias(name) for name in schema.names)
     )
@@ -82,5 +83,6 @@ def _as_payloads(source: str, rows: DataFrame) -> DataFrame:
         F.col(received_at).alias("received_at"),
         utc_date(received_at).alias("ingest_date"),
         F.to_json(attributes).alias("attributes"),
-        F.col(payload).alias("payload"),
+        F.try_validate_utf8(payload).alias("payload"),
+        F.when(~F.is_valid_utf8(payload), F.col(payload).cast("binary")).alias("payload_bytes"),
     )

@@ -1,7 +1,10 @@
-"""A stored inverted-file index for approximate search (Jégou, Douze and Schmid, 2011).
+"""A stored two-level inverted file for approximate search (Jégou, Douze and Schmid, 2011).
 
-Vectors are stored by cell, and a query scores only those in its nearest cells. How many cells that
-takes depends on how well the data clusters, so the build measures it.
+Vectors are stored by cell. Within a cell, one vector in ``group_rows`` is drawn as a pivot and every
+vector joins its nearest one, so a cell has as many groups as its own count calls for (Chierichetti
+et al., "Finding near neighbors through cluster pruning", 2007). A query goes to its nearest cells,
+there to its nearest groups, and scores only their vectors. How many of each that takes depends on
+how well the data clusters, so the build measures it.
 """
 
 from __future__ import annotations
@@ -10,48 +13,51 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeshore.functions.vectors import DIMENSIONS, is_usable, to_lists, to_matrix, unit_vectors
-from lakeshore.models.cells import Cells, closest, hash_sample, train_cells
-from lakeshore.operators.keyed import top_per_key
-from lakeshore.operators.pivots import divide_cells
+from lakeshore.functions.vectors import DIMENSIONS, is_usable, to_lists, to_matrix
+from lakeshore.models.cells import Cells, train_cells
+from lakeshore.operators.keyed import lookup, top_per_key
 from lakeshore.operators.similarity import TOP_K, Filter, nearest, other_scope
-from lakeshore.schemas import INT, VECTOR, columns, required
+from lakeshore.operators.vector_upkeep import in_loads, latest_loads
+from lakeshore.schemas import INSTANT, INT, LONG, TEXT, VECTOR, columns, required
 from lakeshore.session import together
 from lakeshore.storage.location import Location
-from lakeshore.storage.scratch import checkpoint
+from lakeshore.storage.merge import replace_groups
+from lakeshore.storage.scratch import checkpoint, measured, staged
 from lakeshore.storage.table import Partitioning, Table, Version
 
 _CENTROIDS = columns(required("cell", INT), required("centre", VECTOR), required("mean", VECTOR))
+_PIVOTS = columns(required("pivot", LONG), required("cell", INT), required("embedding", VECTOR))
+_EDITIONS = columns(required("source_uri", TEXT), required("loaded_at", INSTANT))
 _BY_CELL = Partitioning("cell", parse=int)
 
 # The share of true neighbours that each level of pruning aims to keep.
 RECALL = 0.98
-CROWDED_CELL = 16_384
+GROUP_ROWS = 64
 
 _MIN_PROBES = 4
-_CALIBRATION_QUERIES = 256
 
 
 class VectorIndex:
     """The index stored at a location, as it was when this object was made."""
 
     def __init__(self, location: Location):
+        self._location = location
         self._version: Version = _vector_table(location, StructType()).version()
         if not self._version.number:
             raise FileNotFoundError(f"no vector index has been built at {location}")
         marks = self._version.marks
         self._vectors = _vector_table(location, StructType.fromJson(marks["schema"]))
-        self.n_probes: int = marks["n_probes"]
+        self.n_probes, self.n_groups = marks["n_probes"], marks["n_groups"]
 
-        table = _centroid_table(location)
-        rows = table.read(version=table.version(marks["centroids"])).toArrow().sort_by("cell")
-        centres, means = (to_matrix(rows[name], marks["dimensions"]) for name in ("centre", "mean"))
-        self.cells = Cells(centres, means, marks["n_vectors"])
+        centroids, pivots = _model_tables(location)
+        self._pivots = pivots.read(version=pivots.version(marks["pivots"]))
+        rows = centroids.read(version=centroids.version(marks["centroids"])).toArrow()
+        rows = rows.sort_by("cell")
+        self.cells = Cells(*(to_matrix(rows[x], marks["dimensions"]) for x in ("centre", "mean")))
 
     @classmethod
     def build(
@@ -61,80 +67,124 @@ class VectorIndex:
         n_cells: int | None = None,
         recall: float | None = RECALL,
         dimensions: int = DIMENSIONS,
+        group_rows: int = GROUP_ROWS,
+        trial_queries: int = 256,
     ) -> VectorIndex:
         """Index all usable vectors, with their ``vector_id`` and any other columns.
 
-        A search will probe enough cells to have found ``recall`` of a sample's true neighbours.
-        None skips that measurement.
+        A search will probe enough cells and groups to have found ``recall`` of the true neighbours
+        of ``trial_queries`` of the vectors. None skips that measurement.
         """
-        usable = checkpoint(vectors.where(is_usable("embedding", dimensions)))
-        cells = train_cells(usable, n_cells, dimensions)
-        assigned = usable.withColumn("cell", cells.nearest(1)[0])
-
-        centroids = _centroid_table(location)
-        n_probes, _ = together(
-            location.spark,
-            lambda: _measure_probes(usable, cells, recall) if recall else _MIN_PROBES,
-            lambda: centroids.replace(_centroid_rows(location, cells)),
-        )
-        # Storing the vectors names their centroids, which switches both tables in one step.
-        _vector_table(location, assigned.schema).replace(
-            assigned,
-            schema=assigned.schema.jsonValue(),
-            centroids=centroids.version().number,
-            dimensions=dimensions,
-            n_vectors=cells.n_vectors,
-            n_probes=n_probes,
-        )
+        centroids, pivots = _model_tables(location)
+        with staged(vectors.where(is_usable("embedding", dimensions))) as usable:
+            cells = train_cells(usable, n_cells, dimensions)
+            centres = _centroid_rows(location, cells)
+            # Its centre is a pivot too, so that no cell is without one.
+            hubs = centres.selectExpr("bigint(cell) AS pivot", "cell", "centre AS embedding")
+            drawn = usable.where(F.pmod(F.xxhash64("vector_id"), F.lit(group_rows)) == 0)
+            drawn = drawn.select(F.xxhash64("vector_id"), cells.nearest(1)[0], "embedding")
+            together(
+                location.spark,
+                lambda: centroids.replace(centres.hint("rebalance")),
+                lambda: pivots.replace(_distinct_pivots(hubs.union(drawn))),
+            )
+            with staged(_placed(usable, cells, pivots.read())) as placed:
+                reach = {"n_probes": _MIN_PROBES, "n_groups": _MIN_PROBES}
+                if recall and len(cells.centres):
+                    reach = _measure_reach(placed, hubs, pivots.read(), recall, trial_queries)
+                # Storing the vectors names their model, which switches all tables in one step.
+                _vector_table(location, placed.schema).replace(
+                    placed,
+                    schema=placed.schema.jsonValue(),
+                    centroids=centroids.version().number,
+                    pivots=pivots.version().number,
+                    dimensions=dimensions,
+                    **reach,
+                )
         return cls(location)
 
+    def read(self) -> DataFrame:
+        """The indexed rows, each with its ``cell`` and ``pivot``."""
+        return self._vectors.read(version=self._version)
+
     def assignments(self) -> DataFrame:
         """Each indexed vector's cell and its distance from that cell's centroid."""
         distance = self.cells.distance_to_mean().alias("distance")
-        return self._vectors.read(version=self._version).select("vector_id", "cell", distance)
+        return self.read().select("vector_id", "cell", distance)
+
+    def update(self, added: DataFrame, removed: DataFrame) -> VectorIndex:
+        """Add the usable vectors that the index lacks and remove these ``vector_id``, in one step.
+
+        New vectors join the existing cells and groups, and only cells that lose a vector are
+        rewritten. An index that was built without any vector has no cells, and is built now.
+        """
+        stored, dimensions = self.read(), self.cells.dimensions
+        added = added.select(stored.drop("cell", "pivot").columns)
+        if not len(self.cells.centres):
+            return self.build(added, self._location, dimensions=dimensions)
+        fresh = added.where(is_usable("embedding", dimensions)).join(stored, "vector_id", "left_anti")
+        with staged(_placed(fresh, self.cells, self._pivots)) as placed:
+            changed = measured(removed.select("vector_id").union(placed.select("vector_id")))
+            replace_groups(self._vectors, placed, changed, self._version)
+        return VectorIndex(self._location)
 
     def search(
         self,
         queries: DataFrame,
         k: int = TOP_K,
         n_probes: int | None = None,
+        n_groups: int | None = None,
         allows: Filter | None = None,
-        crowded: int = CROWDED_CELL,
     ) -> DataFrame:
-        """Like :func:`nearest`, but reading and scoring only the cells near each query.
+        """Like :func:`nearest`, but scoring only ``n_groups`` groups from ``n_probes`` cells.
 
-        Where a cell has on average more than ``crowded`` vectors and as many queries, the cells are
-        divided first. A query that finds fewer than ``k`` passages looks at more cells, undivided,
-        and in the end at all of them.
+        A query that finds fewer than ``k`` passages looks at more of both, and in the end at all.
         """
-        n_cells, dimensions = self.cells.centres.shape
-        n_probes = n_probes or self.n_probes
-        queries = queries.where(is_usable("embedding", dimensions))
+        (n_cells, dimensions), n_pivots = self.cells.centres.shape, self._pivots.count()
+        n_probes, n_groups = n_probes or self.n_probes, n_groups or self.n_groups
+        asked = ["query_id", "embedding", *(["scope"] if allows else [])]
+        queries = queries.where(is_usable("embedding", dimensions)).select(asked)
+        if not n_cells:
+            return nearest(queries, self.read().drop("pivot"), k, dimensions=dimensions)
         results = []
-        while n_probes < n_cells:
+        while True:
             routed = checkpoint(queries.withColumn("cell", self.cells.nearest(n_probes)))
-            n_queries = routed.count()
             probes = routed.withColumn("cell", F.explode("cell"))
+            groups = _nearest_pivots(probes, self._pivots, n_groups, dimensions)
             passages = self._vectors.read(self._vectors.partitions_of(probes), self._version)
-            if not results and min(self.cells.n_vectors, n_queries * n_probes) > crowded * n_cells:
-                group_rows = max(crowded // 8, 1)
-                probes, passages = divide_cells(
-                    probes, passages, group_rows, k, RECALL, allows, dimensions
-                )
-            hits = checkpoint(nearest(probes, passages, k, allows=allows, dimensions=dimensions))
+            sides = (routed.join(groups.drop("rank"), "query_id"), passages)
+            by_group = (side.drop("cell").withColumnRenamed("pivot", "cell") for side in sides)
+            hits = checkpoint(nearest(*by_group, k, allows=allows, dimensions=dimensions))
             satisfied = hits.where(F.col("rank") == k).select("query_id")
-            if satisfied.count() == n_queries:
+            if (n_probes >= n_cells and n_groups >= n_pivots) or satisfied.count() == routed.count():
                 return reduce(DataFrame.unionByName, results, hits)
             results.append(hits.join(satisfied, "query_id", "left_semi"))
             queries = routed.drop("cell").join(satisfied, "query_id", "left_anti")
-            n_probes *= 4
-        passages = self._vectors.read(version=self._version)
-        hits = nearest(queries, passages, k, allows=allows, dimensions=dimensions)
-        return reduce(DataFrame.unionByName, results, hits)
+            n_probes, n_groups = 4 * n_probes, 8 * n_groups
+
+
+def index_editions(vectors: DataFrame, location: Location) -> VectorIndex:
+    """Build an index of each manual's latest load, and of all vectors that have no manual."""
+    editions = _edition_table(location)
+    editions.replace(latest_loads(vectors))
+    return VectorIndex.build(_scoped(in_loads(vectors, editions.read())), location)
+
+
+def update_editions(vectors: DataFrame, location: Location) -> VectorIndex:
+    """Add newly loaded vectors to such an index, and remove the loads that they replace.
+
+    The latest loads have a table of their own, because one without a usable vector leaves nothing
+    in the index to outrank an older one. Updates may so come in any order, or again.
+    """
+    index, editions = VectorIndex(location), _edition_table(location)
+    editions.replace(latest_loads(editions.read().union(vectors.select(_EDITIONS.names))))
+    stored = index.read().select("vector_id", *_EDITIONS.names).where("source_uri IS NOT NULL")
+    outdated = lookup(stored, editions.read(), _EDITIONS.names, "left_anti")
+    return index.update(_scoped(in_loads(vectors, editions.read())), outdated)
 
 
 def relate_passages(
-    vectors: DataFrame, location: Location, k: int = TOP_K, crowded: int = CROWDED_CELL
+    vectors: DataFrame, location: Location, k: int = TOP_K, group_rows: int = GROUP_ROWS
 ) -> DataFrame:
     """For every passage, approximately the ``k`` nearest passages of other manuals.
 
@@ -148,44 +198,70 @@ def relate_passages(
     copies = [F.xxhash64("embedding"), "embedding"]
     per_manual = top_per_key(passages, [*copies, "scope"], ["vector_id"], k)
     candidates = top_per_key(per_manual, copies, ["vector_id"], 2 * k).drop("rank")
-    index = VectorIndex.build(candidates, location)
-    queries = passages.withColumnRenamed("vector_id", "query_id")
-    hits = index.search(queries, k, allows=other_scope, crowded=crowded)
+    index = VectorIndex.build(candidates, location, group_rows=group_rows)
+    hits = index.search(passages.withColumnRenamed("vector_id", "query_id"), k, allows=other_scope)
     return hits.selectExpr("query_id AS vector_id", "rank", "vector_id AS neighbor_id", "distance")
 
 
 def _vector_table(location: Location, schema: StructType) -> Table:
-    return Table(location / "vectors", schema, _BY_CELL)
+    return Table(location / "vectors", schema, _BY_CELL, cluster_by=["pivot"])
 
 
-def _centroid_table(location: Location) -> Table:
-    return Table(location / "centroids", _CENTROIDS)
+def _model_tables(location: Location) -> tuple[Table, Table]:
+    return Table(location / "centroids", _CENTROIDS), Table(location / "pivots", _PIVOTS)
+
+
+def _edition_table(location: Location) -> Table:
+    return Table(location / "editions", _EDITIONS)
+
+
+def _scoped(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("scope", F.col("source_uri"))
 
 
 def _centroid_rows(location: Location, cells: Cells) -> DataFrame:
-    values = [np.arange(len(cells.centres)), to_lists(cells.centres), to_lists(cells.means)]
-    return location.spark.createDataFrame(pa.table(values, _CENTROIDS.names)).hint("rebalance")
+    numbers = np.arange(len(cells.centres), dtype=np.int32)
+    values = [numbers, to_lists(cells.centres), to_lists(cells.means)]
+    return location.spark.createDataFrame(pa.table(values, _CENTROIDS.names))
+
+
+def _distinct_pivots(pivots: DataFrame) -> DataFrame:
+    """Copies of one vector would be groups without members, which use up a query's probes."""
+    return pivots.groupBy("cell", "embedding").agg(F.min("pivot").alias("pivot"))
 
 
-def _measure_probes(vectors: DataFrame, cells: Cells, recall: float) -> int:
-    """Search exactly for a sample of the vectors, and see in which cells their neighbours lie.
+def _nearest_pivots(probes: DataFrame, pivots: DataFrame, k: int, dimensions: int) -> DataFrame:
+    return nearest(probes, pivots, k, tie_break=["pivot"], dimensions=dimensions).drop("distance")
+
+
+def _placed(vectors: DataFrame, cells: Cells, pivots: DataFrame) -> DataFrame:
+    """Add each usable vector's ``cell`` and its nearest ``pivot`` there."""
+    assigned = measured(vectors.withColumn("cell", cells.nearest(1)[0]))
+    probes = assigned.withColumnRenamed("vector_id", "query_id")
+    homes = _nearest_pivots(probes, pivots, 1, cells.dimensions)
+    return assigned.join(homes.selectExpr("query_id AS vector_id", "pivot"), "vector_id")
+
+
+def _measure_reach(
+    placed: DataFrame, hubs: DataFrame, pivots: DataFrame, recall: float, n_queries: int
+) -> dict[str, int]:
+    """Search exactly for some of the vectors, and see how far off their neighbours are stored.
 
     Neighbours within a vector's own ``scope``, if there is one, are too easy and do not count.
     """
-    scope = "scope" if "scope" in vectors.columns else "vector_id AS scope"
-    scoped = vectors.selectExpr("vector_id", "embedding", scope)
-    sample = hash_sample(scoped, cells.n_vectors, _CALIBRATION_QUERIES)
-    sample = sample.rename_columns({"vector_id": "query_id"})
-    if not sample.num_rows:
-        return _MIN_PROBES
-    passages = scoped.selectExpr("*", "embedding AS neighbour")
-    queries = vectors.sparkSession.createDataFrame(sample)
-    hits = nearest(queries, passages, allows=other_scope, dimensions=cells.dimensions).toArrow()
-    if not hits.num_rows:
-        return _MIN_PROBES
-
-    askers = sample["embedding"].take(pc.index_in(hits["query_id"], sample["query_id"]))
-    closeness = unit_vectors(askers, cells.dimensions)[1] @ cells.centres.T
-    homes = closest(unit_vectors(hits["neighbour"], cells.dimensions)[1], cells.centres)
-    probes_needed = (closeness >= np.take_along_axis(closeness, homes, axis=1)).sum(axis=1)
-    return max(int(np.quantile(probes_needed, recall, method="higher")), _MIN_PROBES)
+    scope = "scope" if "scope" in placed.columns else "vector_id AS scope"
+    trials = placed.selectExpr("vector_id AS query_id", "embedding", scope)
+    trials = checkpoint(trials.orderBy(F.xxhash64("query_id", F.lit("trial"))).limit(n_queries))
+    dimensions = len(trials.first().embedding)
+    stored = placed.selectExpr("vector_id", "embedding", scope, "cell AS home", "pivot")
+    wanted = measured(nearest(trials, stored, allows=other_scope, dimensions=dimensions))
+
+    def enough(ranked: DataFrame, column: str) -> int:
+        needed = ranked.join(wanted.select("query_id", column), ["query_id", column])
+        return max(needed.agg(F.percentile_approx("rank", recall)).first()[0] or 0, _MIN_PROBES)
+
+    cells = measured(_nearest_pivots(trials, hubs, hubs.count(), dimensions))
+    n_probes = enough(cells.withColumnRenamed("pivot", "home"), "home")
+    probed = cells.where(F.col("rank") <= n_probes).selectExpr("query_id", "int(pivot) AS cell")
+    groups = _nearest_pivots(trials.join(probed, "query_id"), pivots, pivots.count(), dimensions)
+    return {"n_probes": n_probes, "n_groups": enough(groups, "pivot")}

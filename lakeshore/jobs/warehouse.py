@@ -13,7 +13,8 @@ from lakeshore.jobs.dimension import load_dimension, stage_from_items
 from lakeshore.jobs.facts import rebuild_fact
 from lakeshore.jobs.ingest import RESPONSE_ORDER, quarantine_records
 from lakeshore.jobs.items import quarantine_losers, stage_winners
-from lakeshore.operators.customers import latest_attributes
+from lakeshore.jobs.sources import load_sources
+from lakeshore.operators.customers import STORED_TIE_BREAK, latest_attributes
 from lakeshore.operators.frames import empty
 from lakeshore.operators.pages import page_records
 from lakeshore.operators.records import convert_records, item_rows
@@ -43,6 +44,17 @@ def refresh_warehouse(
     return house.publish("daily_sales", daily_totals(house.sales.read()))
 
 
+def load_to_gold(
+    responses: DataFrame, drops: DataFrame, regions: DataFrame, house: Lakehouse, load: Load
+) -> DataFrame:
+    """From API responses and landed files through one silver table to the fact, which it returns."""
+    load = load.step("gold")
+    load_sources(house, load, responses, drops)
+    load_dimension(stage_from_items(house.items.read(), house, STORED_TIE_BREAK), house, load)
+    rebuild_fact(house, regions, load)
+    return house.sales.read()
+
+
 def rebuild_from_responses(
     responses: DataFrame, regions: DataFrame, house: Lakehouse, load: Load
 ) -> DataFrame:

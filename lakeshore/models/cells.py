@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,12 +15,10 @@ from pyspark.sql import functions as F
 from lakeshore.functions.vectors import DIMENSIONS, is_usable, normalized, to_lists, unit_vectors
 from lakeshore.models.sums import add_rows, sum_matrix
 
-# These bound the centroids that go to every task and the vectors that the seeds are picked from.
+# This bounds the centres that go to every task. An index divides each cell further by its size.
 MAX_CELLS = 2**14
-_MAX_SEED_VECTORS = 2**17
 
-_SEED_VECTORS_PER_CELL = 64
-_SEED_ITERATIONS = 10
+_SEEDING_ROUNDS = 6
 _SCORES_AT_ONCE = 2**20
 
 
@@ -32,7 +31,6 @@ class Cells:
 
     centres: np.ndarray
     means: np.ndarray
-    n_vectors: int
 
     @property
     def dimensions(self) -> int:
@@ -67,41 +65,31 @@ def train_cells(
     settled_share: float = 0.98,
     max_passes: int = 40,
 ) -> Cells:
-    """Learn at most ``n_cells`` cells; by default, as many as there will be vectors in each.
+    """Learn at most ``n_cells`` cells; by default, a quarter of the root of the vectors' number.
 
-    Seeds come from a bounded sample in hash order of ``vector_id``, so they do not depend on the
-    partitioning. Every pass then assigns all vectors and moves the centres to the cells' means,
-    until ``settled_share`` of the vectors would stay in their cell.
+    Every pass assigns all vectors and moves the centres to the cells' means, until ``settled_share``
+    of the vectors would stay in their cell. It warns if ``max_passes`` are not enough for that. The
+    cells do not depend on the partitioning.
     """
     usable = vectors.where(is_usable("embedding", dimensions)).select("vector_id", "embedding")
-    n_vectors = usable.count()
     if n_cells is None:
-        n_cells = min(max(math.isqrt(n_vectors), 1), MAX_CELLS)
+        n_cells = min(max(math.isqrt(usable.count()) // 4, 1), MAX_CELLS)
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"n_cells must be from 1 to {MAX_CELLS}, got {n_cells}")
-    n_sampled = min(n_cells * _SEED_VECTORS_PER_CELL, _MAX_SEED_VECTORS)
-    sample = hash_sample(usable, n_vectors, n_sampled)
-    _, seed_vectors = unit_vectors(sample["embedding"], dimensions)
-    if not len(seed_vectors):
-        return Cells(seed_vectors, seed_vectors, 0)
+    centres = _seed_centres(usable, n_cells, dimensions)
+    if not len(centres):
+        return Cells(centres, centres)
 
     embeddings = vectors.select("embedding")
-    centres = _seed_centres(seed_vectors, n_cells)
     means, _ = _assign_all(embeddings, centres)
     for _ in range(max_passes):
         next_means, stayed = _assign_all(embeddings, means, previous=centres)
         if stayed >= settled_share:
             break
         centres, means = means, next_means
-    return Cells(centres, means, n_vectors)
-
-
-def hash_sample(vectors: DataFrame, n_vectors: int, n_wanted: int) -> pa.Table:
-    """Up to ``n_wanted`` pseudo-random rows out of ``n_vectors``, the same on every run."""
-    draw = F.xxhash64("vector_id")
-    # Without the filter, every task would send its own first ``n_wanted`` rows to a single one.
-    candidates = vectors.where(F.pmod(draw, F.lit(max(n_vectors, 1))) < 2 * n_wanted)
-    return candidates.orderBy(draw).limit(n_wanted).toArrow()
+    else:
+        warnings.warn(f"the cells have not settled after {max_passes} passes", stacklevel=2)
+    return Cells(centres, means)
 
 
 def closest(matrix: np.ndarray, centres: np.ndarray, n_cells: int = 1) -> np.ndarray:
@@ -119,22 +107,30 @@ def closest(matrix: np.ndarray, centres: np.ndarray, n_cells: int = 1) -> np.nda
     return found
 
 
-def _seed_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007), refined on the sample."""
-    random = np.random.default_rng(0)
-    seeds, distances = [sample[0]], np.full(len(sample), 2.0)
-    while len(seeds) < n_cells:
-        distances = np.minimum(distances, 1 - sample @ seeds[-1])
-        weights = np.where(distances > 1e-9, distances, 0)
-        if not weights.any():
-            break
-        seeds.append(sample[random.choice(len(sample), p=weights / weights.sum())])
-    centres = np.array(seeds)
-    for _ in range(_SEED_ITERATIONS):
-        sums = np.zeros_like(centres)
-        add_rows(sums, closest(sample, centres)[:, 0], sample)
-        centres = _directions(sums, centres)
-    return centres
+def _seed_centres(vectors: DataFrame, n_cells: int, dimensions: int) -> np.ndarray:
+    """Draw seeds from all vectors in a few rounds (Bahmani et al., "Scalable k-means++", 2012).
+
+    In each round the vectors race: each waits a random time divided by its distance from the seeds
+    so far, and the first to finish become seeds.
+    """
+    seeds = np.empty((0, dimensions))
+    for rounds_left in range(min(_SEEDING_ROUNDS, n_cells), 0, -1):
+        wait = F.expr(f"-ln((pmod(xxhash64(vector_id, {rounds_left}), {2**40}) + 1) / {2**40}D)")
+        distance = _distance_from(seeds) if len(seeds) else F.lit(1.0)
+        racing = vectors.withColumn("distance", distance).where("distance > 0")
+        first = racing.orderBy(wait / F.col("distance"), "vector_id")
+        winners = first.limit((n_cells - len(seeds)) // rounds_left).toArrow()
+        drawn = unit_vectors(winners["embedding"], dimensions)[1]
+        seeds = np.vstack([seeds, normalized(np.unique(drawn.round(9), axis=0))])
+    return seeds
+
+
+def _distance_from(seeds: np.ndarray) -> Column:
+    def distances(vectors: pa.Array) -> pa.Array:
+        _, matrix = unit_vectors(vectors, seeds.shape[1])
+        return pa.array((1 - (matrix * seeds[closest(matrix, seeds)[:, 0]]).sum(axis=1)).round(9))
+
+    return F.arrow_udf(distances, "double").asNondeterministic()("embedding")
 
 
 def _assign_all(

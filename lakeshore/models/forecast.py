@@ -1,12 +1,16 @@
 """Forecasting the daily number of sales of each region and segment.
 
 All series share one calendar pattern, a weekday factor times a trend, which their sum reveals far
-better than any one of them. Each series then needs only its level against that pattern. The fact
-is reduced to daily counts first, so a series is never longer than the calendar.
+better than any one of them. Each series then needs only its level against that pattern. Where
+series are so large that their own last week says more, a backtest within the history finds that
+out and blends it in. The fact is reduced to daily counts first, so a series is never longer than
+the calendar.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,19 +20,47 @@ from lakeshore.storage.scratch import checkpoint
 
 _SERIES = ["region_id", "customer_segment"]
 
-# The spans, in days, over which a level may be measured.
-_LEVEL_SPANS = (4, 7, 14, 28, 56)
-_TREND_WEEKS = 26
+# The weights that the last week's counts may get.
+_BLENDS = np.linspace(0, 1, 11)
+
+
+@dataclass(frozen=True)
+class Memory:
+    """The spans of days over which a level may be measured, and the weeks that give the trend."""
+
+    level_spans: tuple[int, ...] = (4, 7, 14, 28, 56)
+    trend_weeks: int = 26
 
 
-def backtest_daily_sales(fact: DataFrame, horizon: int = 14) -> DataFrame:
+def backtest_daily_sales(fact: DataFrame, horizon: int = 14, memory: Memory = Memory()) -> DataFrame:
     """Forecast the last ``horizon`` days from all earlier ones, beside what really happened."""
     daily = checkpoint(fact.groupBy(*_SERIES, F.unix_date("sale_date").alias("day")).count())
     totals = daily.groupBy("day").agg(F.sum("count").alias("count")).toArrow().to_pandas()
     end = int(totals["day"].max()) + 1 if len(totals) else 0
     split = end - horizon
     start = min(int(totals["day"].min()), split) if len(totals) else split
-    pattern = _calendar_pattern(_on_days(totals, start, split), horizon)
+    rehearsals = range(split - start - horizon, 4 * 7, -7)
+    patterns = {
+        n_days: _calendar_pattern(_on_days(totals, start, start + n_days), horizon, memory)
+        for n_days in (*rehearsals, split - start)
+    }
+
+    def blended(history: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
+        past, ahead = np.split(patterns[len(history)], [len(history)])
+        last_week = np.resize(np.pad(history, (7, 0))[-7:], horizon)
+        return weights * last_week + (1 - weights) * _level(history, past, memory) * ahead
+
+    def rehearse(counts: pd.DataFrame) -> pd.DataFrame:
+        history, errors = _on_days(counts, start, split), np.zeros(len(_BLENDS))
+        for n_days in rehearsals:
+            guesses = blended(history[:n_days], _BLENDS[:, None])
+            errors += np.abs(guesses - history[n_days : n_days + horizon]).sum(axis=1)
+        # Integers add up alike in any order.
+        return pd.DataFrame({"weight": _BLENDS, "error": np.rint(1000 * errors).astype(np.int64)})
+
+    errors = daily.groupBy(*_SERIES).applyInPandas(rehearse, "weight double, error bigint")
+    best = errors.groupBy("weight").agg(F.sum("error").alias("error")).orderBy("error", "weight")
+    weight = next((row.weight for row in best.take(1)), 0.0)
 
     def forecast(counts: pd.DataFrame) -> pd.DataFrame:
         history = _on_days(counts, start, split)
@@ -39,7 +71,7 @@ def backtest_daily_sales(fact: DataFrame, horizon: int = 14) -> DataFrame:
                 **counts[_SERIES].iloc[0],
                 "day": np.arange(split, end),
                 "actual": _on_days(counts, split, end),
-                "forecast": _level(history, pattern[:-horizon]) * pattern[-horizon:],
+                "forecast": blended(history, weight),
             }
         )
 
@@ -53,7 +85,7 @@ def _on_days(counts: pd.DataFrame, start: int, end: int) -> np.ndarray:
     return counts.set_index("day")["count"].reindex(range(start, end), fill_value=0).to_numpy()
 
 
-def _calendar_pattern(totals: np.ndarray, horizon: int) -> np.ndarray:
+def _calendar_pattern(totals: np.ndarray, horizon: int, memory: Memory) -> np.ndarray:
     """The relative volume of each day of the history and the horizon."""
     n_days, n_weeks = len(totals), len(totals) // 7
     weeks = totals[n_days - 7 * n_weeks :].reshape(n_weeks, 7)
@@ -61,9 +93,8 @@ def _calendar_pattern(totals: np.ndarray, horizon: int) -> np.ndarray:
         return np.ones(n_days + horizon)
     ahead = np.arange(-n_days, horizon)
     weekday = weeks.sum(axis=0) / weeks.sum() * 7
-    return weekday[ahead % 7] * _weekly_growth(weeks.sum(axis=1)[-_TREND_WEEKS:]) ** (
-        np.maximum(ahead, -7 * _TREND_WEEKS) / 7
-    )
+    growth = _weekly_growth(weeks.sum(axis=1)[-memory.trend_weeks :])
+    return weekday[ahead % 7] * growth ** (np.maximum(ahead, -7 * memory.trend_weeks) / 7)
 
 
 def _weekly_growth(volumes: np.ndarray) -> float:
@@ -74,17 +105,17 @@ def _weekly_growth(volumes: np.ndarray) -> float:
     return float(np.median(volumes[lag:] / volumes[:-lag]) ** (1 / lag))
 
 
-def _level(history: np.ndarray, pattern: np.ndarray) -> float:
+def _level(history: np.ndarray, pattern: np.ndarray, memory: Memory) -> float:
     """The median level over the longest recent span that agrees with all shorter ones.
 
     A long span averages out noise, and a disagreement beyond the noise reveals a shift, such as a
     large customer moving to another segment (Lepski, 1991). The median ignores one-off orders.
     """
     trading = pattern > 0
-    levels = (history[trading] / pattern[trading])[-_LEVEL_SPANS[-1] :]
+    levels = (history[trading] / pattern[trading])[-memory.level_spans[-1] :]
     noise = np.abs(np.diff(levels)).mean() if len(levels) > 1 else 0.0
     low, high, level = -np.inf, np.inf, 0.0
-    for span in _LEVEL_SPANS:
+    for span in memory.level_spans:
         estimate = float(np.median(levels[-span:]))
         margin = 2 * noise / np.sqrt(span)
         low, high = max(low, estimate - margin), min(high, estimate + margin)

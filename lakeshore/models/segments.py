@@ -10,14 +10,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.vectors import to_matrix
 from lakeshore.operators.customers import current_versions
-from lakeshore.storage.scratch import checkpoint
+from lakeshore.operators.keyed import lookup
+from lakeshore.storage.scratch import measured
 
-MAX_SEGMENTS = 1_000
+# A task scores about this many customers under this many segments, however many there are of each.
+_TILE_CUSTOMERS = 50_000
+_TILE_SEGMENTS = 256
 
 # Each segment's Gaussian is pulled toward that of all customers as if by this many of them.
 _PRIOR_CUSTOMERS = 2.0
@@ -30,56 +33,75 @@ def _mean_log(column: str) -> str:
 _FEATURES = (
     _mean_log("double(quantity)"),
     _mean_log("unit_price"),
+    _mean_log("total_amount"),
+    _mean_log("sku_sales"),
     "avg(int(weekday(sale_date) >= 5))",
     "ln(count(*))",
 )
+_SIZE = len(_FEATURES) + 1
 
 
 def predict_segments(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """``known_segment`` and ``predicted_segment`` of every active customer who has bought."""
-    customers = checkpoint(
-        _behaviour(fact).join(current_versions(dimension, "segment"), "customer_id")
+    active = current_versions(dimension, "segment")
+    customers = measured(_behaviour(fact).join(active, "customer_id"))
+    segments = measured(customers.dropna(subset="segment").groupBy("segment").agg(_moments()))
+    n_customers, summed = customers.agg(F.count("*"), _moments()).first()
+    everyone = np.array(summed, float).reshape(_SIZE, _SIZE)
+
+    def predict(buyers: pa.Table, classes: pa.Table) -> pa.Table:
+        return _best_segments(buyers, classes.sort_by("segment"), everyone)
+
+    n_rows, n_columns = n_customers // _TILE_CUSTOMERS + 1, segments.count() // _TILE_SEGMENTS + 1
+    buyers = customers.selectExpr(
+        "*",
+        f"pmod(hash(customer_id), {n_rows}) AS tile_row",
+        f"explode(sequence(0, {n_columns - 1})) AS tile_column",
     )
-    segments, moments, everyone = _moments_by_segment(customers)
-
-    def predict(features: pa.Array, known: pa.Array) -> pa.Array:
-        if not len(segments):
-            return pa.nulls(len(known), pa.string())
-        points = to_matrix(features, len(everyone))
-        own = pc.index_in(known, segments).fill_null(-1).to_numpy()
-        scores = np.empty((len(points), len(segments)))
-        for number, summed in enumerate(moments):
-            members = points[own == number]
-            without_self = summed - members[:, :, None] * members[:, None, :]
-            scores[:, number] = _log_posterior(points, summed[None], everyone)
-            scores[own == number, number] = _log_posterior(members, without_self, everyone)
-        return segments.take(pa.array(scores.argmax(axis=1), mask=np.isinf(scores).all(axis=1)))
-
-    return customers.select(
-        "customer_id",
-        F.col("segment").alias("known_segment"),
-        F.arrow_udf(predict, "string")("features", "segment").alias("predicted_segment"),
+    classes = segments.selectExpr(
+        "*",
+        f"explode(sequence(0, {n_rows - 1})) AS tile_row",
+        f"pmod(hash(segment), {n_columns}) AS tile_column",
     )
+    tile = ["tile_row", "tile_column"]
+    tiles = buyers.groupBy(tile).cogroup(classes.groupBy(tile))
+    schema = "customer_id string, known_segment string, loss double, segment string"
+    by_customer = tiles.applyInArrow(predict, schema).groupBy("customer_id", "known_segment")
+    return by_customer.agg(F.expr("min(struct(loss, segment)).segment AS predicted_segment"))
 
 
 def _behaviour(fact: DataFrame) -> DataFrame:
-    """Features after a leading 1, so that their outer products hold count, sums and products."""
+    """Features after a leading 1, so that their outer products hold count, sums and products.
+
+    A sku enters by how often it sells, which tells buyers of staples from those of the long tail.
+    """
+    popularity = measured(fact.groupBy("product_sku").agg(F.count("*").alias("sku_sales")))
     # Multiples of 2**-10 add up exactly, which makes the model independent of the row order.
     features = (f"coalesce(rint(1024 * {feature}) / 1024, 0)" for feature in _FEATURES)
-    return fact.groupBy("customer_id").agg(F.expr(f"array(1D, {', '.join(features)}) AS features"))
-
-
-def _moments_by_segment(customers: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The segments in order, their summed outer products, and those of all customers."""
-    size = len(_FEATURES) + 1
-    products = (f"sum(features[{i}] * features[{j}])" for i in range(size) for j in range(size))
-    sums = customers.groupBy("segment").agg(F.expr(f"array({', '.join(products)}) AS moments"))
-    found = sums.limit(MAX_SEGMENTS + 1).toArrow().sort_by("segment")
-    if found.num_rows > MAX_SEGMENTS:
-        raise ValueError(f"more than {MAX_SEGMENTS} distinct segments are no set of classes")
-    moments = to_matrix(found["moments"], size * size).reshape(-1, size, size)
-    segments = found["segment"].combine_chunks().drop_null()
-    return segments, moments[: len(segments)], moments.sum(axis=0)
+    customers = lookup(fact, popularity, ["product_sku"]).groupBy("customer_id")
+    return customers.agg(F.expr(f"array(1D, {', '.join(features)}) AS features"))
+
+
+def _moments() -> Column:
+    products = (f"sum(features[{i}] * features[{j}])" for i in range(_SIZE) for j in range(_SIZE))
+    return F.expr(f"array({', '.join(products)}) AS moments")
+
+
+def _best_segments(buyers: pa.Table, classes: pa.Table, everyone: np.ndarray) -> pa.Table:
+    """Each buyer's likeliest of these segments, without their own terms; null if none has others."""
+    points = to_matrix(buyers["features"], _SIZE)
+    own = pc.index_in(buyers["segment"], classes["segment"].combine_chunks()).fill_null(-1).to_numpy()
+    best, chosen = np.full(len(points), -np.inf), np.zeros(len(points), np.int64)
+    for number, summed in enumerate(to_matrix(classes["moments"], _SIZE**2)):
+        summed, members = summed.reshape(1, _SIZE, _SIZE), points[own == number]
+        scores = _log_posterior(points, summed, everyone)
+        without_self = summed - members[:, :, None] * members[:, None, :]
+        scores[own == number] = _log_posterior(members, without_self, everyone)
+        chosen[scores > best] = number
+        best = np.maximum(best, scores)
+    segments = classes["segment"].take(pa.array(chosen, mask=np.isinf(best)))
+    columns = [buyers["customer_id"], buyers["segment"], -best, segments]
+    return pa.table(columns, ["customer_id", "known_segment", "loss", "segment"])
 
 
 def _log_posterior(points: np.ndarray, moments: np.ndarray, everyone: np.ndarray) -> np.ndarray:

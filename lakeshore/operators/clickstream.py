@@ -234,7 +234,7 @@ def visitor_identities(events: DataFrame) -> DataFrame:
     )
     devices = logins.groupBy("visitor_id").agg(F.min("customer_id").alias("node"))
     shared = lookup(logins, devices, ["visitor_id"]).select("node", "customer_id")
-    components = checkpoint(connected_components(shared))
+    components = connected_components(shared)
 
     members = lookup(devices, components, ["node"]).selectExpr(
         "visitor_id", "coalesce(component, node) AS component"

@@ -17,6 +17,9 @@ from lakeshore.operators.timeline import Timeline
 # Of several versions that apply, the greatest in this order counts.
 PRECEDENCE = ("start_date", "customer_sk")
 
+# What settles a tie between stored item rows, which no longer have a position.
+STORED_TIE_BREAK = ("transaction_id", "customer_segment", "customer_country")
+
 ABSENT = "(absent)"
 UNKNOWN = "(unknown)"
 
@@ -88,6 +91,24 @@ def audit_versions(dimension: DataFrame) -> DataFrame:
     )
 
 
+def repaired_versions(dimension: DataFrame) -> DataFrame:
+    """One unbroken history per customer, in which :func:`audit_versions` finds nothing.
+
+    Of versions that start together the active one stays, and then the greatest key. Each ends where
+    the next starts. The last is open, unless it was properly closed.
+    """
+    known = dimension.where("customer_id IS NOT NULL")
+    kept = greatest_per_key(known, ["customer_id", "start_date"], ["is_active", "customer_sk"])
+    history = in_order(kept, ["customer_id"], ["start_date"])
+    closed_at = "if(NOT is_active AND end_date > start_date, end_date, NULL)"
+    return (
+        history.least_after("next_start", F.col("start_date"))
+        .rows.withColumn("end_date", F.expr(f"coalesce(next_start, {closed_at})"))
+        .withColumn("is_active", F.col("end_date").isNull())
+        .select(dimension.columns)
+    )
+
+
 def segment_migrations(dimension: DataFrame, first: date, last: date) -> DataFrame:
     """Count customers by their segment at the start of each month and of the next one.
 

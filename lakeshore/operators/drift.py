@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import json
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.operators.pages import open_envelopes
+from lakeshore.operators.pages import page_records
+from lakeshore.storage.scratch import measured
 
 # The ten leaves of the declared record.
 DECLARED_LEAVES = (
@@ -27,56 +26,65 @@ DECLARED_LEAVES = (
     "$.metadata.ip_address",
 )
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_LEVELS_PER_PASS = 6
+_TOTALS = ("n_values", "first_seen", "last_seen")
+
+_JSON_TYPE = """CASE WHEN value IS NULL THEN json_type
+    WHEN members IS NOT NULL THEN 'object'
+    WHEN elements IS NOT NULL THEN 'array'
+    ELSE decode(schema_of_variant(value),
+        'VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'number') END"""
+_CHILDREN = """coalesce(
+    transform(map_entries(members), m -> struct(path || '.' || m.key AS path, m.value AS value)),
+    transform(elements, element -> struct(path || '[]' AS path, element AS value)),
+    array())"""
 
 
 def observed_paths(responses: DataFrame, leaves: Iterable[str] = DECLARED_LEAVES) -> DataFrame:
     """Per path and JSON type: how many values, when first and last seen, and whether declared.
 
-    Each response is reduced to its counts where it is read. Exploding it level by level instead
-    would make a row of every value, and could only go to a depth fixed in advance.
+    A pass opens several levels and counts their values where they are read. Only what lies deeper
+    is stored for another pass, until nothing is left.
     """
-    pages = open_envelopes(responses).where("data IS NOT NULL").select("fetched_at", "body")
-    schema = "fetched_at timestamp, path string, json_type string, n bigint"
-    totals = pages.mapInArrow(_count_batches, schema).groupBy("path", "json_type")
-    return totals.agg(
-        F.sum("n").alias("n_values"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-    ).withColumn("declared", F.col("path").isin(sorted(_with_ancestors(leaves))))
-
-
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = [
-            (page, path.encode(errors="replace").decode(), _JSON_TYPES[kind], n)
-            for page, body in enumerate(batch["body"])
-            for (path, kind), n in Counter(_values(body.as_py())).items()
-        ]
-        if counts:
-            pages, paths, json_types, n = zip(*counts)
-            fetched_at = batch["fetched_at"].take(list(pages))
-            yield pa.record_batch(
-                {"fetched_at": fetched_at, "path": paths, "json_type": json_types, "n": n}
-            )
-
-
-def _values(body: str) -> Iterator[tuple[str, type]]:
-    pending = [("$", record) for record in json.loads(body, parse_int=float)["data"]]
-    while pending:
-        path, value = pending.pop()
-        yield path, type(value)
-        if isinstance(value, dict):
-            pending += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", element) for element in value]
+    pending = page_records(responses).selectExpr(
+        "'$' AS path",
+        "string(NULL) AS json_type",
+        "record AS value",
+        "1L AS n_values",
+        "fetched_at AS first_seen",
+        "fetched_at AS last_seen",
+    )
+    counted = []
+    while not counted or not pending.isEmpty():
+        for _ in range(_LEVELS_PER_PASS):
+            pending = _open_level(pending)
+        # Variants cannot be grouped, so the unopened values go through their JSON text.
+        found = measured(_totals(pending.withColumn("rest", F.to_json("value")), "rest"))
+        counted.append(found.where("rest IS NULL"))
+        pending = found.where("rest IS NOT NULL").withColumn("value", F.try_parse_json("rest"))
+    totals = _totals(reduce(DataFrame.union, counted))
+    return totals.withColumn("declared", F.col("path").isin(sorted(_with_ancestors(leaves))))
+
+
+def _open_level(values: DataFrame) -> DataFrame:
+    """Replace each ``value`` by its ``json_type``, and add a row for each of its children."""
+    containers = values.selectExpr(
+        "*",
+        "try_cast(value AS map<string, variant>) AS members",
+        "try_cast(value AS array<variant>) AS elements",
+    )
+    family = containers.withColumn("json_type", F.expr(_JSON_TYPE)).selectExpr(
+        "json_type", *_TOTALS, f"inline(array(struct(path, NULL AS value)) || {_CHILDREN})"
+    )
+    return family.withColumn("json_type", F.expr("IF(value IS NULL, json_type, NULL)"))
+
+
+def _totals(values: DataFrame, *keys: str) -> DataFrame:
+    return values.groupBy("path", "json_type", *keys).agg(
+        F.sum("n_values").alias("n_values"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def _with_ancestors(leaves: Iterable[str]) -> set[str]:

@@ -1,7 +1,7 @@
 """Nightly CSV and JSON Lines files, read line by line under the declared flat schema.
 
 A malformed line stays in the result with a ``reason`` and null fields, so nothing fails and
-nothing is lost.
+nothing is lost. A file is one row, or several rows of whole lines that a ``part`` column numbers.
 """
 
 from __future__ import annotations
@@ -70,24 +70,36 @@ def parse_json_drops(drops: DataFrame) -> DataFrame:
 
 
 def parse_drops(drops: DataFrame) -> DataFrame:
-    """The lines of both formats. A line without an id or a time gets a ``reason`` too."""
+    """The lines of both formats. A line without an id or a time gets a ``reason`` too.
+
+    Only a line with a reason keeps its text, as ``raw``.
+    """
     lines = parse_csv_drops(drops).unionByName(parse_json_drops(drops))
     unusable = {"no_transaction_id": "transaction_id IS NULL", "no_timestamp": "event_ts IS NULL"}
-    return lines.withColumn("reason", F.coalesce("reason", first_label(unusable)))
+    lines = lines.withColumn("reason", F.coalesce("reason", first_label(unusable)))
+    return lines.selectExpr("* EXCEPT (line)", "nvl2(reason, line, NULL) AS raw")
 
 
 def ledger_entries(drops: DataFrame) -> DataFrame:
     """One narrow row per file. A file that could be loaded has a ``digest`` and no ``status``."""
+    part_digests = "sort_array(collect_list(struct(part, sha2(content, 256) AS digest))).digest"
+    files = (
+        _in_parts(drops)
+        .groupBy("file_id", "sender", "file_path", "landed_at")
+        .agg(
+            F.expr("sum(octet_length(content)) AS n_bytes"),
+            F.expr(f"sha2(array_join({part_digests}, ''), 256) AS digest"),
+        )
+    )
     unusable = {
         "ignored": "NOT (endswith(file_path, '.csv') OR endswith(file_path, '.json'))",
-        "unreadable": "content IS NULL",
-        "empty": "content = ''",
+        "unreadable": "n_bytes IS NULL",
+        "empty": "n_bytes = 0",
     }
-    return drops.withColumn("status", first_label(unusable)).selectExpr(
-        "* EXCEPT (content)",
+    return files.withColumn("status", first_label(unusable)).selectExpr(
+        "* EXCEPT (digest)",
         "bigint(NULL) AS duplicate_of",
-        "bigint(octet_length(content)) AS n_bytes",
-        "if(status IS NULL, sha2(content, 256), NULL) AS digest",
+        "if(status IS NULL, digest, NULL) AS digest",
     )
 
 
@@ -102,14 +114,23 @@ def mark_duplicates(entries: DataFrame) -> DataFrame:
     return marked.drop("_original")
 
 
+def _in_parts(drops: DataFrame) -> DataFrame:
+    return drops if "part" in drops.columns else drops.withColumn("part", F.lit(0))
+
+
 def _lines(drops: DataFrame, suffix: str) -> DataFrame:
-    """The non-empty lines of the files with this suffix, numbered from 0 by ``line_pos``."""
-    without_byte_order_mark = F.when(
-        F.col("content").startswith("\ufeff"), F.expr("substr(content, 2)")
-    ).otherwise(F.col("content"))
-    lines = F.array_remove(F.split(without_byte_order_mark, r"\r?\n"), "")
-    return drops.where(F.col("file_path").endswith(suffix)).select(
-        "file_id", "file_path", "landed_at", F.posexplode(lines).alias("line_pos", "line")
+    """The non-empty lines of the files with this suffix.
+
+    ``line_pos`` numbers them from 0 in a file's first part, and from ``part * 2**32`` in the others.
+    """
+    content = "if(part = 0 AND startswith(content, '\ufeff'), substr(content, 2), content)"
+    # Splitting would mend bytes that are not UTF-8. Read as Latin-1, they reach their line intact.
+    lines = rf"""if(is_valid_utf8(content), split({content}, '\r?\n'), transform(
+        split(decode(binary({content}), 'ISO-8859-1'), '\r?\n'),
+        line -> string(encode(line, 'ISO-8859-1'))))"""
+    files = _in_parts(drops).where(F.col("file_path").endswith(suffix))
+    return files.selectExpr("*", f"posexplode(array_remove({lines}, '')) AS (at, line)").selectExpr(
+        "file_id", "file_path", "landed_at", "shiftleft(bigint(part), 32) + at AS line_pos", "line"
     )
 
 
@@ -123,11 +144,12 @@ def _typed_lines(
     unconverted = {
         fault: F.col(name).isNull() & present[name] for name, fault in _CONVERSION_FAULTS.items()
     }
-    checked = computed_once(lines, **values).withColumn("reason", first_label(faults | unconverted))
+    reasons = {"bad_encoding": "NOT is_valid_utf8(line)", **faults, **unconverted}
+    checked = computed_once(lines, **values).withColumn("reason", first_label(reasons))
     return checked.selectExpr(
         "file_path",
         *DELIVERY_ORDER,
         *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in FLAT_FIELDS.names),
-        "line",
+        "make_valid_utf8(line) AS line",
         "reason",
     )

@@ -48,14 +48,18 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_json(rows: DataFrame, name: str, text: Column, data_type: str = "variant") -> DataFrame:
+def with_json(
+    rows: DataFrame, name: str, text: Column, data_type: str = "variant", retry: Column | None = None
+) -> DataFrame:
     """Add a column with the parsed text, null unless it is one JSON value of ``data_type``.
 
-    JSON allows an object to repeat a member, and the last one counts. Spark has only a session
-    setting for that, so it is switched on here.
+    ``retry`` is a second text, which is made and parsed only where the first fails. JSON allows an
+    object to repeat a member, and the last one counts. Spark has only a session setting for that,
+    so it is switched on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return computed_once(rows, **{name: parse_whole_json(text, data_type)})
+    tries = (parse_whole_json(each, data_type) for each in (text, retry) if each is not None)
+    return computed_once(rows, **{name: F.coalesce(*tries)})
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -75,6 +75,16 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def overwrite(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's rows, each with the values of the one batch row that has its key, if any."""
+    values = [name for name in target.columns if name not in keys]
+    updates = batch.select(*keys, F.struct(*values).alias("_update"))
+    return lookup(target, updates, keys).selectExpr(
+        *(f"`{key}`" for key in keys),
+        *(f"if(_update IS NULL, `{name}`, _update.`{name}`) AS `{name}`" for name in values),
+    )
+
+
 def upsert(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], nulls_equal: bool = True
 ) -> DataFrame:
@@ -86,12 +96,7 @@ def upsert(
     """
     batch = batch.select(target.columns)
     comparable = batch if nulls_equal else batch.dropna(subset=list(keys))
-    values = [name for name in target.columns if name not in keys]
-    updates = comparable.select(*keys, F.struct(*values).alias("_update"))
-    updated = lookup(target, updates, keys).selectExpr(
-        *(f"`{key}`" for key in keys),
-        *(f"if(_update IS NULL, `{name}`, _update.`{name}`) AS `{name}`" for name in values),
-    )
     # Where the batch is small enough to broadcast, Spark moves this join before the shuffle.
     present = lookup(target.select(*keys).distinct(), comparable.select(*keys), keys, "left_semi")
-    return lookup(batch, present, keys, "left_anti").unionByName(updated)
+    inserts = lookup(batch, present, keys, "left_anti")
+    return inserts.unionByName(overwrite(target, comparable, keys))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.functions.oversized import fence_oversized
 from lakeshore.operators.frames import with_json
 from lakeshore.operators.keyed import lookup
 from lakeshore.storage.scratch import checkpoint
@@ -21,7 +22,8 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     """Add ``answered``, ``succeeded`` and ``data``, the records of a success."""
     usable_body = F.expr("if(http_status < 400, body, NULL)")
     succeeded = "try_variant_get(_envelope, '$.status', 'string') <=> 'success'"
-    return with_json(responses, "_envelope", usable_body).selectExpr(
+    fenced = fence_oversized(r"if(http_status < 400 AND body RLIKE r'\}\s*+\z', body, NULL)")
+    return with_json(responses, "_envelope", usable_body, retry=fenced).selectExpr(
         "* EXCEPT (_envelope)",
         "_envelope IS NOT NULL AS answered",
         f"{succeeded} AS succeeded",
@@ -55,17 +57,30 @@ def page_answers(responses: DataFrame) -> DataFrame:
     )
 
 
-def run_stops(pages: DataFrame, first_page: int = 1) -> DataFrame:
-    """Each run's ``stop_page`` and ``stop_reason``, from :func:`page_answers`.
+def attempt_results(responses: DataFrame) -> DataFrame:
+    """One narrow row per attempt: its ``response_id`` if answered, and why it would stop a run."""
+    return open_envelopes(responses).selectExpr(
+        "run_id",
+        "page",
+        "attempt",
+        "if(answered, response_id, NULL) AS response_id",
+        """CASE WHEN NOT answered THEN 'fetch_failed'
+                WHEN NOT succeeded THEN 'bad_status'
+                WHEN coalesce(array_size(data), 0) = 0 THEN 'end_of_data' END AS ends_run""",
+    )
+
+
+def run_stops(pages: DataFrame) -> DataFrame:
+    """Each run's ``stop_page`` and ``stop_reason``, from rows of ``run_id, page, ends_run``.
 
     A missing page stops a run too. Every page therefore names its successor and the first page as
     expected, which finds the gap by aggregation instead of by sorting a run in one task.
     """
-    expected = pages.where(F.col("page") >= first_page).selectExpr(
+    expected = pages.where("page >= 1").selectExpr(
         "run_id",
         "stack(2, page, true, ends_run, try_add(page, 1), false, NULL) AS (page, seen, ends_run)",
     )
-    starts = pages.selectExpr("run_id", f"{int(first_page)} AS page", "false", "NULL")
+    starts = pages.selectExpr("run_id", "1 AS page", "false", "NULL")
     return (
         expected.union(starts)
         .groupBy("run_id", "page")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.functions.oversized import OVERSIZED
 from lakeshore.functions.text import first_label
 from lakeshore.functions.times import parse_instant
 from lakeshore.functions.variants import coerce_integer, coerce_number, has_value, string_only
@@ -17,7 +18,7 @@ from lakeshore.operators.frames import computed_once
 # whose JSON type matters stay variants; other values in text fields become JSON text.
 RECORD = (
     "struct<transaction_id: variant, timestamp: string,"
-    " customer: variant, items: variant, metadata: variant>"
+    f" customer: variant, items: variant, metadata: variant, {OVERSIZED}: string>"
 )
 CUSTOMER = "struct<id: string, segment: string, country: string>"
 ITEM = "struct<sku: string, qty: variant, unit_price: variant>"
@@ -34,24 +35,29 @@ _ITEM_COLUMNS = ("item.item_sku", "item.item_qty", "item.item_unit_price")
 def raw_records(records: DataFrame) -> DataFrame:
     """Each ``record`` as JSON text, good or bad, with its ``transaction_id`` if a string."""
     transaction_id = string_only(F.try_variant_get("record", "$.transaction_id", "variant"))
-    return records.withColumns({"transaction_id": transaction_id, "record": F.to_json("record")})
+    text = F.coalesce(F.try_variant_get("record", f"$.{OVERSIZED}", "string"), F.to_json("record"))
+    return records.withColumns({"transaction_id": transaction_id, "record": text})
 
 
-def convert_records(records: DataFrame, require_id: bool = False) -> DataFrame:
+def convert_records(
+    records: DataFrame, require_id: bool = False, lenient_times: bool = False
+) -> DataFrame:
     """Replace the ``record`` variant by typed header columns and an ``items`` array.
 
     A bad record has the first ``reason`` that applies and its ``raw`` JSON text. Keyed loads set
-    ``require_id``, which also rejects records without a transaction id.
+    ``require_id``, which also rejects records without a transaction id. For ``lenient_times`` see
+    :func:`parse_instant`.
     """
     member = F.col("_members")
     parts = computed_once(
         computed_once(records, _members=F.col("record").try_cast(RECORD)),
         _customer=member["customer"].try_cast(CUSTOMER),
         _metadata=member["metadata"].try_cast(METADATA),
-        event_ts=parse_instant(member["timestamp"]),
+        event_ts=parse_instant(member["timestamp"], lenient_times),
         items=F.transform(member["items"].try_cast(f"array<{ITEM}>"), _convert_item),
     )
     faults = {
+        "oversized": f"_members.{OVERSIZED} IS NOT NULL",
         "not_object": "_members IS NULL",
         "bad_customer": "_members.customer IS NOT NULL AND _customer IS NULL",
         "bad_metadata": "_members.metadata IS NOT NULL AND _metadata IS NULL",
@@ -75,7 +81,7 @@ def convert_records(records: DataFrame, require_id: bool = False) -> DataFrame:
         "items",
         "reason",
         F.when(rejected, string_only(member["transaction_id"])).alias("rejected_id"),
-        F.when(rejected, F.to_json("record")).alias("raw"),
+        F.when(rejected, F.coalesce(member[OVERSIZED], F.to_json("record"))).alias("raw"),
     )
 
 

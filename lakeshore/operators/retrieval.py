@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeshore.models.embedding import QUERY_TASK, EmbeddingModel, embed
 from lakeshore.operators.customers import current_versions
 from lakeshore.operators.keyed import lookup, matching
-from lakeshore.operators.similarity import TOP_K, nearest, same_scope, scope_not_later
+from lakeshore.operators.similarity import TOP_K, nearest, scope_not_later
 from lakeshore.storage.scratch import measured
 
 # What a hit shows of its passage.
@@ -57,10 +57,10 @@ def search_with_zero_vectors(
 
 def search_area(questions: DataFrame, vectors: DataFrame, k: int = TOP_K, **options) -> DataFrame:
     """Search the manuals under ``<root>/<area>/``, or all for a question without an ``area``."""
-    area = "get(split(source_uri, '/'), 1) AS scope"
-    passages = vectors.selectExpr(*HIT_COLUMNS, "embedding", area)
-    scoped = questions.withColumnRenamed("area", "scope")
-    return nearest(scoped, passages, k, allows=same_scope, **options)
+    passages = vectors.selectExpr(*HIT_COLUMNS, "embedding", "get(split(source_uri, '/'), 1) AS cell")
+    chosen = questions.where("area IS NOT NULL").withColumnRenamed("area", "cell")
+    in_area = nearest(chosen, passages.where("cell IS NOT NULL"), k, **options)
+    return in_area.union(nearest(questions.where("area IS NULL"), passages, k, **options))
 
 
 def search_as_asked(

@@ -1,8 +1,9 @@
 """Exact cosine search as blocked matrix products. Only the hits ever become rows.
 
 Queries have ``query_id`` and ``embedding``. Passages have ``embedding`` and whatever the hits
-should carry. If both have a ``cell`` column, a query row meets only the passages of its cell.
-Unusable vectors take no part, and distances are rounded to six decimals before they are compared.
+should show; only ids and vectors are scored, and the rest is joined to the final hits. If both have
+a ``cell`` column, a query row meets only the passages of its cell. Unusable vectors take no part,
+and distances are rounded to six decimals before they are compared.
 
 A batch of queries that measures small is broadcast, and the passages are scanned once where they
 lie. Any other is cut into tiles of bounded size, so neither side has to fit anywhere.
@@ -38,11 +39,6 @@ _NOT_CARRIED = ("embedding", "cell", "scope")
 Filter = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def same_scope(query: np.ndarray, passage: np.ndarray) -> np.ndarray:
-    """Passages of the query's scope; all of them if it has none."""
-    return (query == passage) | (query == 0)
-
-
 def other_scope(query: np.ndarray, passage: np.ndarray) -> np.ndarray:
     return query != passage
 
@@ -79,11 +75,18 @@ def nearest(
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     scorer = _Scorer(dimensions, tie_break, allows, k=k, one_per=one_per)
-    hits = _score(queries, passages, scorer, limits)
+    ids = list(dict.fromkeys([*tie_break, *([one_per] if one_per else [])]))
+    details = [name for name in _carried(passages.columns) if name not in ids]
+    hits, n_queries = _score(queries, passages.drop(*details), scorer, limits)
     order = ["distance", *tie_break]
     if one_per:
         hits = least_per_key(hits, ["query_id", one_per], order)
-    return top_per_key(hits, ["query_id"], order, k).select("query_id", "rank", *hits.columns[1:])
+    hits = top_per_key(hits, ["query_id"], order, k)
+    if details:
+        few = n_queries * k <= limits.broadcast_rows * TOP_K
+        hits = F.broadcast(hits) if few else hits
+        hits = lookup(passages.select(*tie_break, *details), hits, tie_break, "inner")
+    return hits.select("query_id", "rank", *_carried(passages.columns), "distance")
 
 
 def within(
@@ -99,7 +102,7 @@ def within(
     The tiles are smaller here, since every pair in one may be a hit.
     """
     scorer = _Scorer(dimensions, ["vector_id"], max_distance=max_distance)
-    return _score(queries, passages, scorer, limits)
+    return _score(queries, passages, scorer, limits)[0]
 
 
 @dataclass(frozen=True)
@@ -121,7 +124,7 @@ class _Scorer:
     one_per: str | None = None
     max_distance: float | None = None
 
-    def by_cell(self, rows: pa.Table) -> dict[int, _Block]:
+    def by_cell(self, rows: pa.Table) -> dict[object, _Block]:
         usable, matrix = unit_vectors(rows["embedding"], self.dimensions)
         rows = rows.drop_columns("embedding").take(usable)
         cells = rows["cell"].to_numpy()
@@ -130,7 +133,7 @@ class _Scorer:
         members = zip(names, np.split(order, starts[1:]))
         return {cell: _Block(rows.take(some), matrix[some]) for cell, some in members}
 
-    def hits(self, queries: dict[int, _Block], passages: pa.Table) -> Iterator[pa.RecordBatch]:
+    def hits(self, queries: dict[object, _Block], passages: pa.Table) -> Iterator[pa.RecordBatch]:
         in_tie_order = passages.sort_by([(name, "ascending") for name in self.tie_break])
         for cell, block in self.by_cell(in_tie_order).items():
             if cell not in queries:
@@ -191,7 +194,10 @@ def _carried(names: Sequence[str]) -> list[str]:
     return [name for name in names if name not in _NOT_CARRIED]
 
 
-def _score(queries: DataFrame, passages: DataFrame, scorer: _Scorer, limits: Limits) -> DataFrame:
+def _score(
+    queries: DataFrame, passages: DataFrame, scorer: _Scorer, limits: Limits
+) -> tuple[DataFrame, int]:
+    """Every task's hits, and the number of query rows. The queries are computed only once."""
     if "cell" not in queries.columns or "cell" not in passages.columns:
         queries, passages = (rows.withColumn("cell", F.lit(0)) for rows in (queries, passages))
     queries = queries.where(is_usable("embedding", scorer.dimensions)).select(
@@ -203,20 +209,21 @@ def _score(queries: DataFrame, passages: DataFrame, scorer: _Scorer, limits: Lim
         optional("distance", DOUBLE),
     ).toNullable()
 
-    first_rows = [row.asDict() for row in queries.take(limits.broadcast_rows + 1)]
-    leading = pa.Table.from_pylist(first_rows, to_arrow_schema(queries.schema))
-    if leading.num_rows == 0:
-        return empty(queries.sparkSession, schema)
-    if leading.num_rows > limits.broadcast_rows or leading.nbytes > limits.broadcast_bytes:
-        return _score_tiles(checkpoint(queries), passages, scorer, schema, limits.tile_rows)
-    shared = queries.sparkSession.sparkContext.broadcast(leading)
+    queries = checkpoint(queries)
+    labels = F.octet_length(F.concat_ws("", *queries.drop("embedding").columns))
+    n_rows, n_bytes = queries.agg(F.count("*"), F.sum(labels + 8 * scorer.dimensions)).first()
+    if n_rows == 0:
+        return empty(queries.sparkSession, schema), n_rows
+    if n_rows > limits.broadcast_rows or n_bytes > limits.broadcast_bytes:
+        return _score_tiles(queries, passages, scorer, schema, limits.tile_rows), n_rows
+    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = scorer.by_cell(shared.value)
         for batch in batches:
             yield from scorer.hits(blocks, pa.Table.from_batches([batch]))
 
-    return passages.mapInArrow(scan, schema)
+    return passages.mapInArrow(scan, schema), n_rows
 
 
 def _score_tiles(

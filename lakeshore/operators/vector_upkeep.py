@@ -10,13 +10,37 @@ from lakeshore.operators.keyed import lookup
 
 PLACED = "source_uri IS NOT NULL AND chunk_index IS NOT NULL"
 
+_ID_DRAWS = 16
+
+
+def latest_loads(vectors: DataFrame) -> DataFrame:
+    """Each manual's ``source_uri`` and latest ``loaded_at``."""
+    manuals = vectors.where("source_uri IS NOT NULL").groupBy("source_uri")
+    return manuals.agg(F.max("loaded_at").alias("loaded_at"))
+
+
+def in_loads(vectors: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of these loads, and those that belong to no manual."""
+    listed = lookup(vectors, loads.withColumn("_listed", F.lit(True)), loads.columns)
+    return listed.where("_listed OR source_uri IS NULL").drop("_listed")
+
+
+def with_unused_ids(passages: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Give stored passages a ``vector_id`` that no other has, and that a rerun gives them again."""
+    for salt in range(_ID_DRAWS):
+        vector_id = F.xxhash64("source_uri", "upload_id", "chunk_index", F.lit(salt))
+        numbered = passages.withColumn("vector_id", F.shiftrightunsigned(vector_id, 1))
+        ids = numbered.select("vector_id").union(vectors.select("vector_id").distinct())
+        if ids.groupBy("vector_id").count().where("count > 1").isEmpty():
+            return numbered
+    raise ValueError("the passages cannot be told apart; is an upload repeated?")
+
 
 def latest_vectors(vectors: DataFrame) -> DataFrame:
     """One row per chunk of each manual's latest load. The choice reads no text and no vector."""
     placed = vectors.where(PLACED)
-    loads = placed.groupBy("source_uri").agg(F.max("loaded_at").alias("loaded_at"))
     kept = (
-        lookup(placed, loads, ["source_uri", "loaded_at"], "left_semi")
+        lookup(placed, latest_loads(placed), ["source_uri", "loaded_at"], "left_semi")
         .groupBy("source_uri", "chunk_index")
         .agg(F.max("vector_id").alias("vector_id"))
     )

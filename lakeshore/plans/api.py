@@ -10,9 +10,10 @@ from lakeshore.jobs.warehouse import rebuild_from_responses
 from lakeshore.operators import pages, records
 from lakeshore.operators.drift import observed_paths
 from lakeshore.plans.common import LOAD, lakehouse_over, read_spread
-from lakeshore.schemas import FLAT_FIELDS, ITEMS
-from lakeshore.sources.api import PagedApi, fetch_pages, play_back, recorded_pages
+from lakeshore.schemas import API_RESPONSES, FLAT_FIELDS, ITEMS, columns
+from lakeshore.sources.api import fetch_pages, recorded_api
 from lakeshore.sources.exports import read_table, stream_table
+from lakeshore.storage.daily_lake import DailyLake
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.streaming.transactions import paged_items, upsert_pages
 
@@ -43,11 +44,27 @@ def replay_bronze_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_pages_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's attempts and pauses when the fetcher is run against the recorded traffic."""
     log = Lakehouse.scratch(spark).fetch_log
-    api = PagedApi("recorded:", transport=play_back, sleep=lambda seconds: None, concurrency=None)
-    fetch_pages(recorded_pages(read_table(spark, data_dir, "api_responses")), api, log)
+    responses = read_table(spark, data_dir, "api_responses")
+    fetch_pages(responses.select("run_id", "page").distinct(), recorded_api(responses), log)
     return pages.fetch_outcomes(log.read())
 
 
+def resume_api_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page that the runs reach if they resume once at a failed page, with what it stored."""
+    house, responses = Lakehouse.scratch(spark), read_table(spark, data_dir, "api_responses")
+    traceable = columns(*ITEMS, API_RESPONSES["response_id"])
+    house.lake = DailyLake(house.lake.folder.location, traceable)
+    api = recorded_api(responses, 2 * pages.MAX_ATTEMPTS)
+    reached = ingest.ingest_runs(api, responses.select("run_id").distinct(), house, LOAD, tries=2)
+
+    counted, stored = reached, {"n_rows": house.lake.read()}
+    stored["n_rejected"] = ingest.quarantined_records(house)
+    for name, rows in stored.items():
+        counts = rows.groupBy("response_id").agg(F.count("*").alias(name))
+        counted = counted.join(counts, "response_id", "left").fillna({name: 0})
+    return counted.select(*reached.columns, *stored)
+
+
 def unwrap_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of each run, up to its first failed or empty page."""
     responses = pages.responses_read(read_spread(spark, data_dir, "api_responses"))

@@ -123,6 +123,9 @@ WHERE item_sku IS NOT NULL AND segment IS NOT NULL
 GROUP BY region_id, segment
 """
 
+_REPLIES = """(FROM envelopes
+    QUALIFY row_number() OVER (PARTITION BY run_id, page, attempt ORDER BY response_id) = 1)"""
+
 FETCH_PAGES_WITH_RETRY = f"""
 WITH {ENVELOPES},
 tries AS (
@@ -132,13 +135,38 @@ tries AS (
                CASE WHEN regexp_full_match(retry_after, '[0-9]{{1,9}}')
                     THEN TRY_CAST(retry_after AS BIGINT) ELSE 10 END END) AS pause
     FROM (SELECT DISTINCT run_id, page, unnest(range(1, 6)) AS attempt FROM api_responses)
-    LEFT JOIN envelopes USING (run_id, page, attempt))
+    LEFT JOIN {_REPLIES} USING (run_id, page, attempt))
 SELECT run_id, page, tried::INTEGER AS attempts, coalesce(bool_or(answered), false) AS fetched,
        min(response_id) FILTER (answered AND attempt = tried) AS response_id,
        coalesce(sum(pause) FILTER (attempt < tried), 0)::BIGINT AS wait_seconds
 FROM tries GROUP BY run_id, page, tried
 """
 
+RESUME_API_RUN = f"""
+WITH {_ALL_FLAT}, replies AS (FROM {_REPLIES} WHERE answered),
+walk AS (
+    SELECT run_id, unnest(range(1, count(*) + 2))::INTEGER AS page FROM api_responses GROUP BY 1),
+first_tries AS (
+    SELECT w.*, attempt, NOT coalesce(succeeded, false) AS resumed
+    FROM walk w LEFT JOIN replies r ON r.run_id = w.run_id AND r.page = w.page
+        AND attempt BETWEEN 1 AND 5
+    QUALIFY row_number() OVER (PARTITION BY w.run_id, w.page ORDER BY attempt) = 1),
+last_tries AS (
+    SELECT f.run_id, f.page,
+           CASE WHEN response_id IS NULL THEN 'fetch_failed' WHEN NOT succeeded THEN 'bad_status'
+                WHEN len(data) > 0 THEN 'loaded' ELSE 'end_of_data' END AS outcome,
+           resumed, response_id
+    FROM first_tries f LEFT JOIN replies r ON r.run_id = f.run_id AND r.page = f.page
+        AND r.attempt - IF(resumed, coalesce(f.attempt, 5), 0) BETWEEN 1 AND 5
+    QUALIFY row_number() OVER (PARTITION BY f.run_id, f.page ORDER BY r.attempt) = 1)
+SELECT *,
+       (SELECT count(transaction_id) FROM flat WHERE response_id = t.response_id) AS n_rows,
+       (SELECT count(*) FROM checked WHERE response_id = t.response_id
+           AND (reason IS NOT NULL OR transaction_id IS NULL)) AS n_rejected
+FROM last_tries t
+QUALIFY page <= min(page) FILTER (outcome != 'loaded') OVER (PARTITION BY run_id)
+"""
+
 UNWRAP_PAGE_RECORDS = f"""
 WITH {ENVELOPES}, {_STOPS}, {_records("pages_read")}
 SELECT run_id, page, record_pos, {string_member("record", "transaction_id")} AS transaction_id,

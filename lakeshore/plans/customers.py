@@ -6,7 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.jobs.dimension import load_dimension, replay_daily_loads, stage_from_items
+from lakeshore.jobs.dimension import (
+    load_dimension,
+    repair_dimension,
+    replay_daily_loads,
+    stage_from_items,
+)
 from lakeshore.models.segments import predict_segments
 from lakeshore.operators import customers, scd2
 from lakeshore.plans.common import LOAD, lakehouse_over
@@ -33,7 +38,7 @@ def refresh_dimension_from_transactions(spark: SparkSession, data_dir: str) -> D
 def replay_customer_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after catching up on the staged changes one day at a time."""
     house = lakehouse_over(spark, data_dir, "dim_customers")
-    replay_daily_loads(read_table(spark, data_dir, "stg_customers"), house.customers)
+    replay_daily_loads(read_table(spark, data_dir, "stg_customers"), house, LOAD)
     return house.customers.read()
 
 
@@ -62,8 +67,7 @@ def scd2_new_or_changed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer staging table, filled with the latest attributes in the transactions table."""
     items = read_table(spark, data_dir, "transaction_items")
-    tie_break = ["transaction_id", "customer_segment", "customer_country"]
-    return stage_from_items(items, Lakehouse.scratch(spark), tie_break)
+    return stage_from_items(items, Lakehouse.scratch(spark), customers.STORED_TIE_BREAK)
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +82,11 @@ def audit_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.audit_versions(read_table(spark, data_dir, "dim_customers"))
 
 
+def repair_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dimension with one unbroken history per customer, and which versions changed."""
+    return repair_dimension(lakehouse_over(spark, data_dir, "dim_customers"), LOAD)
+
+
 def monthly_segment_migrations(
     spark: SparkSession,
     data_dir: str,

@@ -74,6 +74,8 @@ QUALIFY row_number() OVER (
     ORDER BY event_ts DESC, transaction_id DESC, customer_segment DESC, customer_country DESC) = 1
 """
 
+DIMENSION_AFTER_TRANSACTIONS = _loaded(STAGE_CUSTOMERS, _DIFFERS)
+
 CURRENT_CUSTOMERS = f"""
 WITH {CURRENT}
 SELECT customer_id, customer_sk, segment, country, start_date, n_active FROM current_versions
@@ -97,6 +99,23 @@ FROM (SELECT customer_sk, unnest([
 WHERE problem IS NOT NULL
 """
 
+REPAIR_CUSTOMER_DIMENSION = """
+WITH kept AS (
+    FROM dim_customers WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, start_date ORDER BY is_active DESC, customer_sk DESC) = 1),
+mended AS (
+    SELECT *, lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date) AS next_start,
+           coalesce(NOT is_active AND end_date > start_date, false) AS closed,
+           next_start IS NULL AND NOT closed AS now_active,
+           CASE WHEN next_start IS NULL AND closed THEN end_date ELSE next_start END AS new_end
+    FROM kept)
+SELECT customer_sk, customer_id, segment, country, now_active AS is_active, start_date,
+       new_end AS end_date,
+       now_active != m.is_active OR new_end IS DISTINCT FROM m.end_date AS repaired
+FROM mended m
+"""
+
 MONTHLY_SEGMENT_MIGRATIONS = f"""
 WITH months AS (SELECT (DATE '2024-01-01' + to_months(n))::DATE AS month FROM range(25) r(n)),
 states AS (

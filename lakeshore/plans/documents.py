@@ -115,3 +115,13 @@ def plan_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which manuals to index, index again or delete, so that no model call is wasted."""
     uploads = read_table(spark, data_dir, "support_docs")
     return vector_upkeep.refresh_plan(uploads, read_table(spark, data_dir, "doc_embeddings"))
+
+
+def apply_index_refresh(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel | None = None
+) -> DataFrame:
+    """The stored vector table after embedding only the new and changed manuals."""
+    house = lakehouse_over(spark, data_dir, "doc_embeddings")
+    uploads = read_spread(spark, data_dir, "support_docs")
+    indexing.refresh_vectors(uploads, model or HashingModel(), house, LOAD)
+    return house.loaded_vectors.read()

@@ -1,6 +1,7 @@
 """The results of the document queries, stated in DuckDB SQL."""
 
 from lakeshore.plans.api_sql import ENVELOPES
+from lakeshore.plans.common_sql import LOAD_TIME
 
 LATEST_UPLOADS = """(
     FROM support_docs
@@ -146,3 +147,16 @@ SELECT source_uri, upload_id, coalesce(n, 0) AS n_vectors,
             ELSE 'reindex' END AS action
 FROM {LATEST_UPLOADS} FULL JOIN indexed USING (source_uri)
 """
+
+# The vector table after the plan is carried out. A new row's id may be anything, so it is null here.
+VECTORS_AFTER_REFRESH = f"""
+WITH plan AS ({PLAN_INDEX_REFRESH}),
+changed AS (FROM support_docs SEMI JOIN (FROM plan WHERE action LIKE '%index') USING (upload_id)),
+{chunks("changed", 800, 100)}
+FROM (FROM doc_embeddings ANTI JOIN (FROM plan WHERE action != 'none') USING (source_uri)
+      QUALIFY source_uri IS NULL OR loaded_at = max(loaded_at) OVER (PARTITION BY source_uri))
+UNION ALL
+SELECT NULL, chunk_id, doc_id, source_uri, chunk_index, content, {hashed("content")},
+       greatest(uploaded_at, {LOAD_TIME})
+FROM chunks JOIN changed USING (upload_id, source_uri)
+"""

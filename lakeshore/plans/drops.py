@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.jobs.drops import dropped_items, load_drops
+from lakeshore.jobs.drops import drop_ledger, dropped_items, load_drops
 from lakeshore.jobs.lake import archive_payloads
 from lakeshore.operators.drops import parse_csv_drops, parse_json_drops
 from lakeshore.plans.common import LOAD, read_spread
 from lakeshore.schemas import FLAT_FIELDS
 from lakeshore.sources.exports import read_table, stream_table
 from lakeshore.storage.lakehouse import Lakehouse
-from lakeshore.streaming.transactions import drop_ledger, keep_ledger
+from lakeshore.streaming.transactions import keep_ledger
 
 _LINE_COLUMNS = ("file_id", *FLAT_FIELDS.names, "nvl2(reason, line, NULL) AS malformed_line")
 

@@ -69,10 +69,11 @@ READ_CSV_DROPS = _typed_or_malformed("csv_lines")
 
 READ_JSON_DROPS = _typed_or_malformed("json_lines")
 
+SOUND_LINES = f"WITH {_LINES} FROM (FROM csv_lines UNION ALL BY NAME FROM json_lines) WHERE sound"
+
 LOAD_NIGHTLY_DROPS = f"""
-WITH {_LINES}
-SELECT {FLAT}, file_id FROM (FROM csv_lines UNION ALL BY NAME FROM json_lines)
-WHERE sound AND transaction_id IS NOT NULL AND event_ts IS NOT NULL
+SELECT {FLAT}, file_id FROM ({SOUND_LINES})
+WHERE transaction_id IS NOT NULL AND event_ts IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY transaction_id, item_sku
     ORDER BY landed_at DESC, file_id DESC, line_number DESC) = 1

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.jobs.facts import quarantine_unresolved, read_sales, rebuild_fact, refresh_fact
-from lakeshore.jobs.warehouse import refresh_warehouse
+from lakeshore.jobs.warehouse import load_to_gold, refresh_warehouse
 from lakeshore.models.forecast import backtest_daily_sales
 from lakeshore.operators import facts, sales_reports
 from lakeshore.operators.baskets import product_pairs
-from lakeshore.plans.common import LOAD, lakehouse_over
+from lakeshore.plans.common import LOAD, lakehouse_over, read_spread
 from lakeshore.sources.exports import read_table
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.storage.scratch import checkpoint
@@ -32,6 +32,14 @@ def nightly_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_warehouse(staged, read_table(spark, data_dir, "country_regions"), house, LOAD)
 
 
+def load_all_sources_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after API pages and nightly files have passed one gate into silver."""
+    house = lakehouse_over(spark, data_dir, "transaction_items", "dim_customers")
+    responses, drops = (read_spread(spark, data_dir, x) for x in ("api_responses", "file_drops"))
+    regions = read_table(spark, data_dir, "country_regions")
+    return load_to_gold(responses, drops, regions, house, LOAD)
+
+
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after replacing only the days on which the transactions give a sale."""
     house = lakehouse_over(spark, data_dir, "dim_customers")

@@ -1,7 +1,9 @@
 """The results of the sales queries, stated in DuckDB SQL."""
 
+from lakeshore.plans.api_sql import FLATTEN_TRANSACTIONS
 from lakeshore.plans.common_sql import (
     CURRENT,
+    FLAT,
     ITEM_TOTALS,
     LOAD_TIME,
     WINNERS,
@@ -9,6 +11,8 @@ from lakeshore.plans.common_sql import (
     merged,
     midnight,
 )
+from lakeshore.plans.customers_sql import DIMENSION_AFTER_TRANSACTIONS
+from lakeshore.plans.drops_sql import SOUND_LINES, STREAM_DROP_LEDGER
 
 _MONTH = "date_trunc('month', sale_date)::DATE"
 _TOTALS = "count(*) AS n_sales, sum(quantity)::BIGINT AS units, sum(total_amount) AS revenue"
@@ -43,6 +47,37 @@ FROM items JOIN segments USING (customer_id) JOIN country_regions ON country = c
 WHERE {_COMPLETE} AND segment IS NOT NULL GROUP BY 1, 2, 3
 """
 
+
+def _after(table: str, rows: str, query: str) -> str:
+    """A query's result once a table has been replaced by these rows."""
+    return f"""WITH new_{table} AS MATERIALIZED ({rows})
+    FROM (WITH {table} AS (FROM new_{table}) FROM ({query}))"""
+
+
+TRANSACTIONS_AFTER_ALL_SOURCES = f"""
+WITH arrivals AS (
+    SELECT {FLAT}, (fetched_at, 0, response_id, record_pos::BIGINT, item_pos) AS arrival
+    FROM ({FLATTEN_TRANSACTIONS}) JOIN api_responses USING (response_id)
+    UNION ALL
+    SELECT {FLAT}, (landed_at, 1, file_id, line_number, 0)
+    FROM ({SOUND_LINES}) JOIN ({STREAM_DROP_LEDGER}) USING (file_id) WHERE status = 'accepted'),
+winners AS (
+    SELECT *, {LOAD_TIME} AS ingested_at FROM arrivals
+    WHERE transaction_id IS NOT NULL AND event_ts IS NOT NULL AND customer_id IS NOT NULL
+      AND (item_qty >= 1 AND item_unit_price >= 0
+           AND regexp_full_match(customer_country, '[A-Z][A-Z]')
+           AND customer_segment IN ('CONSUMER', 'SMALL_BIZ', 'MIDMARKET', 'PUBLIC_BODY', 'CORPORATE')
+          ) IS NOT false
+    QUALIFY row_number() OVER (PARTITION BY transaction_id, item_sku ORDER BY arrival DESC) = 1)
+{merged("winners")}
+"""
+
+LOAD_ALL_SOURCES_TO_GOLD = _after(
+    "transaction_items",
+    TRANSACTIONS_AFTER_ALL_SOURCES,
+    _after("dim_customers", DIMENSION_AFTER_TRANSACTIONS, LOAD_FACT_SALES),
+)
+
 REFRESH_FACT_INCREMENTALLY = f"""
 WITH fresh AS ({LOAD_FACT_SALES})
 FROM fresh UNION ALL FROM fact_sales ANTI JOIN fresh USING (sale_date)

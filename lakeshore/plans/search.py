@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.jobs.indexing import index_documents, publish_vectors
-from lakeshore.jobs.vector_index import VectorIndex, relate_passages
+from lakeshore.jobs.vector_index import (
+    VectorIndex,
+    index_editions,
+    relate_passages,
+    update_editions,
+)
 from lakeshore.models.answers import AnswerModel, quote_passages, write_answers
 from lakeshore.models.corpus import CorpusModel, train_corpus_model
 from lakeshore.models.embedding import QUERY_TASK, EmbeddingModel, HashingModel, embed
@@ -99,7 +106,8 @@ def generate_support_answers(
 ) -> DataFrame:
     """An answer to every question from its context, by the caller's model or else by quotation."""
     answered = write_answers(retrieval_context(spark, data_dir), model)
-    return answered.select("query_id", "question", "answer", "grounded", "n_passages")
+    shown = answered.select("query_id", "question", "answer", "grounded", "n_passages")
+    return Lakehouse.scratch(spark).publish("support_answers", shown)
 
 
 def stream_question_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +129,20 @@ def vector_topk_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return VectorIndex(location).search(questions.select("query_id", "embedding"))
 
 
+def update_vector_index(
+    spark: SparkSession,
+    data_dir: str,
+    built_at: datetime = datetime(2025, 9, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Each question's five nearest passages in an older index, updated with the later loads."""
+    location = _new_location(spark, "index")
+    vectors = read_spread(spark, data_dir, "doc_embeddings")
+    vectors = vectors.select("vector_id", "source_uri", "loaded_at", "embedding")
+    index_editions(vectors.where(vectors["loaded_at"] < built_at), location)
+    index = update_editions(vectors.where(vectors["loaded_at"] >= built_at), location)
+    return index.search(read_table(spark, data_dir, "support_questions"))
+
+
 def train_vector_cells(spark: SparkSession, data_dir: str, n_cells: int = 16) -> DataFrame:
     """Every usable vector's cell in a stored index, and its distance from the cell's centroid."""
     vectors = read_spread(spark, data_dir, "doc_embeddings").select("vector_id", "embedding")

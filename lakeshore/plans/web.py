@@ -19,7 +19,7 @@ def stream_clean_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The low-latency feed of valid messages, from which a watermark drops redeliveries."""
+    """The low-latency feed of valid messages, each once however often or late it is delivered."""
     house = Lakehouse.scratch(spark)
     messages = stream_table(spark, data_dir, "web_events")
     streams.append_recent_events(messages, house).awaitTermination()

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -90,6 +91,8 @@ PAYLOADS = columns(
     required("ingest_date", DATE),
     optional("attributes", TEXT),
     optional("payload", TEXT),
+    # A payload that is not UTF-8 is kept here instead, since other engines refuse such a text.
+    optional("payload_bytes", BinaryType()),
 )
 
 DEAD_LETTERS = columns(

@@ -14,18 +14,20 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeshore import schemas
-from lakeshore.operators.pages import MAX_ATTEMPTS, page_answers, run_stops
+from lakeshore.operators.pages import MAX_ATTEMPTS, attempt_results, run_stops
 from lakeshore.storage.append_only import AppendOnly, Load
+from lakeshore.storage.scratch import measured, staged
 
 # The retry policy in seconds: the request timeout, the pauses after attempts 1 to 4, and the
 # pause after a 429 whose Retry-After header is not a plain number.
@@ -34,6 +36,10 @@ PAUSES = (2, 2, 4, 8)
 RATE_LIMIT_PAUSE = 10
 
 _BODIES_PER_BATCH = 256
+_PAGE = ["run_id", "page"]
+
+# A run's waves grow with the pages that it has read, to this many times the first.
+_WAVE_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -78,6 +84,7 @@ class PagedApi:
     """An API that serves ``?page=1, 2, …``.
 
     ``concurrency`` bounds the requests in flight, for its rate limit; None leaves that to Spark.
+    ``prepare`` may add columns to the wanted pages, which the transport finds in each request.
     """
 
     url: str
@@ -85,65 +92,109 @@ class PagedApi:
     transport: Callable[[Request], Response] = http_get
     sleep: Callable[[float], object] = time.sleep
     concurrency: int | None = 8
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
 
 def fetch_pages(wanted: DataFrame, api: PagedApi, log: AppendOnly) -> None:
     """Fetch each wanted ``(run_id, page)`` that has no answer in the log, and log each attempt."""
-    logged = log.read().join(wanted, ["run_id", "page"], "left_semi")
-    known = page_answers(logged).select("run_id", "page", "n_requests", "response_id")
-    missing = wanted.join(known, ["run_id", "page"], "left").where("response_id IS NULL")
-    if api.concurrency:
-        missing = missing.repartition(api.concurrency)
-    arrow_schema = to_arrow_schema(schemas.FETCH_LOG)
+    known = _page_states(log.read().join(wanted, _PAGE, "left_semi"), tries=0)
+    log.append(_fetch(wanted.join(known, _PAGE, "left").where("response_id IS NULL"), api), Load())
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (page for batch in batches for page in batch.to_pylist())
-        entries = (entry for page in pages for entry in _attempts(api, page))
-        for some in batched(entries, _BODIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    log.append(missing.mapInArrow(fetch, schemas.FETCH_LOG), Load())
+def crawl(
+    api: PagedApi, runs: DataFrame, log: AppendOnly, wave: int = 64, tries: int = 1
+) -> DataFrame:
+    """Fetch these runs (``run_id``) to their ends, each going on from what the log holds.
 
+    A run's length is unknown until a page ends it, so all runs fetch their next pages together, at
+    first ``wave`` each. A page that failed or did not report success is tried again, with its next
+    five attempts, and the new answer replaces the old. A run stays stopped at a page that has had
+    ``tries`` in this call. Returns ``run_id, page, outcome, resumed, response_id`` for every page
+    up to each run's stop.
+    """
+    # A page 0 makes a run that has no page yet expect its first.
+    starts = runs.selectExpr("run_id", "0 AS page", "string(NULL) AS ends_run").distinct()
+    with ExitStack() as tables:
+        states = _page_states(log.read().join(runs, "run_id", "left_semi"), tries=0)
+        states = states.unionByName(starts, allowMissingColumns=True)
+        while True:
+            states = tables.enter_context(staged(states))
+            stops = tables.enter_context(staged(run_stops(states)))
+            fetched = tables.enter_context(staged(_fetch(_next_wave(states, stops, wave, tries), api)))
+            if fetched.isEmpty():
+                break
+            log.append(fetched, Load())
+            states = _latest(states.union(_page_states(fetched, tries=1)))
+
+        reached = states.join(stops, "run_id").where("page BETWEEN 1 AND stop_page")
+        resumed = f"attempt > {MAX_ATTEMPTS} OR n_answers > int(response_id IS NOT NULL) AS resumed"
+        outcome = "coalesce(ends_run, 'loaded') AS outcome"
+        return measured(reached.selectExpr(*_PAGE, outcome, resumed, "response_id"))
+
+
+def recorded_api(responses: DataFrame, n_attempts: int = MAX_ATTEMPTS) -> PagedApi:
+    """An API that replays each page's first attempts from a response log, and never pauses."""
+    attempts = [
+        F.expr(f"min(if(attempt = {n}, struct(response_id, http_status, retry_after, body), NULL))")
+        for n in range(1, n_attempts + 1)
+    ]
 
-def crawl(api: PagedApi, run_id: int, log: AppendOnly, wave: int = 64) -> Row:
-    """Fetch a run to its end, or resume it, and return its ``stop_page`` and ``stop_reason``.
+    def attach(wanted: DataFrame) -> DataFrame:
+        asked = responses.join(wanted, _PAGE, "left_semi").groupBy(*_PAGE)
+        return wanted.join(asked.agg(F.array(*attempts).alias("recording")), _PAGE, "left")
 
-    The number of pages is unknown until one ends the run, so they are fetched ``wave`` at a time.
-    """
+    def play_back(request: Request) -> Response:
+        recording = dict(enumerate(request.wanted["recording"] or [], 1))
+        # An attempt that was not recorded times out.
+        return Response(**recording.get(request.attempt) or {"response_id": -1})
 
-    def stop_from(first_page: int) -> Row | None:
-        pages = log.read().where((F.col("run_id") == run_id) & (F.col("page") >= first_page))
-        return run_stops(page_answers(pages), first_page).first()
+    return PagedApi("recorded:", {}, play_back, lambda seconds: None, None, attach)
 
-    stop = stop_from(1)
-    next_page = stop.stop_page if stop else 1
-    while stop is None or (stop.stop_page == next_page and stop.stop_reason == "fetch_failed"):
-        numbers = log.location.spark.range(next_page, next_page + wave)
-        fetch_pages(numbers.selectExpr(f"{int(run_id)}L AS run_id", "int(id) AS page"), api, log)
-        stop = stop_from(next_page)
-        next_page += wave
-    return stop
 
+def _page_states(responses: DataFrame, tries: int) -> DataFrame:
+    results = attempt_results(responses).selectExpr("*", "int(response_id IS NOT NULL) AS n_answers")
+    return _latest(results.withColumn("tries", F.lit(0))).withColumn("tries", F.lit(tries))
 
-def recorded_pages(responses: DataFrame) -> DataFrame:
-    """The pages of a response log, each with its attempts for :func:`play_back` to answer from."""
-    attempts = (
-        F.expr(f"min(if(attempt = {n}, struct(response_id, http_status, retry_after, body), NULL))")
-        for n in range(1, MAX_ATTEMPTS + 1)
+
+def _latest(states: DataFrame) -> DataFrame:
+    """A try ends at its first answer, so a page's last attempt tells how it stands."""
+    return states.groupBy(*_PAGE).agg(
+        F.max("attempt").alias("attempt"),
+        *(F.max_by(name, "attempt").alias(name) for name in ("response_id", "ends_run")),
+        *(F.sum(name).alias(name) for name in ("n_answers", "tries")),
     )
-    return responses.groupBy("run_id", "page").agg(F.array(*attempts).alias("recording"))
 
 
-def play_back(request: Request) -> Response:
-    """A transport that replays recorded traffic. An attempt that was not recorded times out."""
-    return Response(**(request.wanted["recording"][request.attempt - 1] or {}))
+def _next_wave(states: DataFrame, stops: DataFrame, wave: int, tries: int) -> DataFrame:
+    is_open = f"attempt IS NULL OR ends_run != 'end_of_data' AND tries < {tries}"
+    going = stops.selectExpr("run_id", "stop_page AS page").join(states, _PAGE, "left").where(is_open)
+    width = f"least(greatest(page - 1, {wave}), {_WAVE_GROWTH * wave})"
+    ahead = going.selectExpr("run_id", f"explode(sequence(page, page + {width} - 1)) AS page")
+    return ahead.join(states, _PAGE, "left").where(is_open).select(*_PAGE, "attempt")
+
+
+def _fetch(wanted: DataFrame, api: PagedApi) -> DataFrame:
+    """The log entries of trying each page once more. Store them before reading them twice."""
+    if api.prepare:
+        wanted, api = api.prepare(wanted), replace(api, prepare=None)
+    if api.concurrency:
+        wanted = wanted.repartition(api.concurrency)
+    arrow_schema = to_arrow_schema(schemas.FETCH_LOG)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (page for batch in batches for page in batch.to_pylist())
+        entries = (entry for page in pages for entry in _attempts(api, page))
+        for some in batched(entries, _BODIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return wanted.mapInArrow(fetch, schemas.FETCH_LOG)
 
 
 def _attempts(api: PagedApi, wanted: Mapping[str, object]) -> Iterator[dict]:
-    """Request a page until it is answered or its attempts are used up."""
-    run_id, page = wanted["run_id"], wanted["page"]
+    """Request a page until it is answered or its next five attempts are used up."""
+    run_id, page, earlier = wanted["run_id"], wanted["page"], wanted["attempt"] or 0
     pause = 0
-    for attempt in range(1, MAX_ATTEMPTS + 1):
+    for attempt in range(earlier + 1, earlier + MAX_ATTEMPTS + 1):
         request = Request(api.url, {"page": page}, api.headers, TIMEOUT, attempt, wanted)
         try:
             response = api.transport(request)
@@ -151,7 +202,7 @@ def _attempts(api: PagedApi, wanted: Mapping[str, object]) -> Iterator[dict]:
             response = Response()
         response_id = response.response_id
         if response_id is None:
-            response_id = _response_id(run_id, page, (wanted["n_requests"] or 0) + attempt)
+            response_id = _response_id(run_id, page, attempt)
         yield {
             **vars(response),
             "response_id": response_id,
@@ -161,9 +212,9 @@ def _attempts(api: PagedApi, wanted: Mapping[str, object]) -> Iterator[dict]:
             "fetched_at": datetime.now(timezone.utc),
             "waited_seconds": pause,
         }
-        if _answered(response) or attempt == MAX_ATTEMPTS:
+        if _answered(response) or attempt == earlier + MAX_ATTEMPTS:
             return
-        pause = _pause_after(attempt, response)
+        pause = _pause_after(attempt - earlier, response)
         api.sleep(pause)
 
 
@@ -179,9 +230,12 @@ def _answered(response: Response) -> bool:
         return False
     try:
         # NaN and Infinity are not JSON, and int() refuses them.
-        json.loads(response.body, parse_constant=int)
-    except (ValueError, RecursionError):
+        json.loads(response.body, parse_constant=int, parse_int=str)
+    except ValueError:
         return False
+    except RecursionError:
+        # Asking again would not help. The record that is too deep is set aside when it is read.
+        return True
     return True
 
 

@@ -1,23 +1,43 @@
-"""Whole files as rows: manuals, and the senders' nightly drops.
+"""Files as rows: manuals, and the senders' nightly drops.
 
-Spark gives no row for a file that has no bytes or whose name starts with a dot or an underscore.
+Spark's own readers pass over a file that has no bytes or whose name starts with a dot or an
+underscore. So tasks list and read the folder through PyArrow, which reaches local and mounted
+folders, HDFS, S3 and GCS. Only Hadoop's ``.<name>.crc`` checksums are not taken for files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from io import BufferedReader
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.text import file_name
+from lakeshore.operators.frames import shuffle_width
 from lakeshore.storage.location import Location
+from lakeshore.storage.scratch import measured
+
+PART_BYTES = 16 * 2**20
 
+_ENTRIES = "path string, is_file boolean, size bigint, millis bigint"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder as one UTF-8 text: ``source_uri, uploaded_at, body``."""
-    return _whole_files(spark.read, folder).selectExpr(
-        "path AS source_uri", "modificationTime AS uploaded_at", "text AS body"
+    """Every file below a folder as an upload: ``upload_id, source_uri, uploaded_at, body``.
+
+    Bytes that are not UTF-8 become U+FFFD, and then ``is_utf8`` is false.
+    """
+    return _read_files(spark, folder, part_bytes=2**62).selectExpr(
+        "xxhash64(path, modificationTime) AS upload_id",
+        "path AS source_uri",
+        "modificationTime AS uploaded_at",
+        "make_valid_utf8(string(content)) AS body",
+        "is_valid_utf8(string(content)) AS is_utf8",
     )
 
 
@@ -31,27 +51,89 @@ def describe_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def read_landing(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The files below ``folder/<sender>/`` as file drops.
+def read_landing(
+    spark: SparkSession, folder: str, streaming: bool = False, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The files below ``folder/<sender>/`` as file drops, byte for byte even if they are not UTF-8.
 
-    ``file_id`` is a hash of path and modification time, so it is the same on every reading.
+    A large file comes as several rows of whole lines, numbered by ``part``, so that many tasks
+    share it. ``file_id`` is a hash of path and modification time, the same on every reading. A
+    stream has whole files and, as it needs Spark's reader, not those that Spark passes over.
     """
-    files = _whole_files(spark.readStream if streaming else spark.read, folder)
+    if streaming:
+        reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        files = reader.load(str(folder), recursiveFileLookup=True).withColumn("part", F.lit(0))
+    else:
+        files = _read_files(spark, folder, part_bytes)
+    below_folder = F.substr("path", F.lit(len(Location(spark, folder).qualified()) + 2))
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        _first_folder_below(spark, folder, "path").alias("sender"),
+        F.substring_index(below_folder, "/", 1).alias("sender"),
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("landed_at"),
-        F.col("text").alias("content"),
+        F.col("content").cast("string"),
+        "part",
     )
 
 
-def _whole_files(reader, folder: str) -> DataFrame:
-    """Adds ``text``, byte for byte, or null for a file that is not UTF-8."""
-    reader = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", "true")
-    return reader.load(str(folder)).withColumn("text", F.expr("try_validate_utf8(string(content))"))
-
-
-def _first_folder_below(spark: SparkSession, folder: str, path: str) -> Column:
-    prefix = Location(spark, folder).qualified() + "/"
-    return F.substring_index(F.substr(path, F.lit(len(prefix) + 1)), "/", 1)
+def _read_files(spark: SparkSession, folder: str, part_bytes: int) -> DataFrame:
+    width = shuffle_width(spark)
+    root = spark.range(1, numPartitions=1).select(
+        F.lit(Location(spark, folder).qualified()).alias("path"), F.lit(False).alias("is_file")
+    )
+    top = root.mapInArrow(lambda batches: _list(batches, recursive=False), _ENTRIES)
+    # The stored listing makes every sink see the same files, whatever lands meanwhile.
+    files = measured(top.repartition(width).mapInArrow(_list, _ENTRIES))
+    last_part = f"int(greatest(size - 1, 0) DIV {part_bytes})"
+    parts = files.selectExpr("path", "millis", f"explode(sequence(0, {last_part})) AS part")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for position, row in enumerate(batch.to_pylist()):
+                content = _lines_from(row["path"], row["part"] * part_bytes, part_bytes)
+                yield batch.slice(position, 1).append_column("content", pa.array([content]))
+
+    schema = "path string, millis bigint, part int, content binary"
+    contents = parts.repartition(width).mapInArrow(read, schema)
+    return contents.withColumn("modificationTime", F.timestamp_millis("millis"))
+
+
+def _list(batches: Iterator[pa.RecordBatch], recursive: bool = True) -> Iterator[pa.RecordBatch]:
+    """Pass on the files, and replace each folder by its entries or by all files below it."""
+    for batch in batches:
+        if batch["is_file"].true_count:
+            yield batch.filter(batch["is_file"])
+        for uri in (row["path"] for row in batch.to_pylist() if not row["is_file"]):
+            file_system, path = _resolve(uri)
+            entries = [
+                {
+                    "path": uri + entry.path.removeprefix(path),
+                    "is_file": entry.is_file,
+                    "size": entry.size or 0,
+                    "millis": (entry.mtime_ns or 0) // 10**6,
+                }
+                for entry in file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
+                if (entry.is_file or not recursive)
+                and not (entry.base_name.startswith(".") and entry.extension == "crc")
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+
+def _lines_from(uri: str, start: int, length: int) -> bytes:
+    """The whole lines that begin within this range of a file's bytes."""
+    file_system, path = _resolve(uri)
+    with file_system.open_input_file(path) as source:
+        end, file = min(start + length, source.size()), BufferedReader(source)
+        if start:
+            file.seek(start - 1)
+            start += len(file.readline()) - 1
+        return file.read(end - start - 1) + file.readline() if start < end else b""
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """From a path as Hadoop spells it, which is not percent-encoded."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")

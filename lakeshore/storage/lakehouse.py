@@ -10,7 +10,10 @@ from lakeshore.storage.daily_lake import LAKE_NAME, DailyLake
 from lakeshore.storage.dead_letters import DeadLetters
 from lakeshore.storage.location import FreshPath, Location
 from lakeshore.storage.scratch import shared_folder
-from lakeshore.storage.table import Partitioning, Table, by_day
+from lakeshore.storage.table import Partitioning, Table, by_day, by_hash
+
+# Indexing a manual again rewrites the one bucket of the export that holds it.
+_EXPORT_BUCKETS = 16
 
 
 class Lakehouse:
@@ -31,7 +34,9 @@ class Lakehouse:
         self.payloads = AppendOnly(bronze / "payloads", schemas.PAYLOADS, ["source", "ingest_date"])
 
         self.lake = DailyLake(silver / LAKE_NAME)
-        self.items = Table(silver / "transaction_items", schemas.ITEMS, by_day("event_ts"))
+        self.items = Table(
+            silver / "transaction_items", schemas.ITEMS, by_day("event_ts"), ["transaction_id"]
+        )
         self.staged_customers = Table(silver / "stg_customers", schemas.STAGED_CUSTOMERS)
         self.events = Table(silver / "events", schemas.EVENTS, by_day("event_ts"))
 
@@ -46,6 +51,7 @@ class Lakehouse:
         self.embedding_export = Table(
             retrieval / "embeddings",
             schemas.EXPORTED_RECORDS,
+            by_hash("metadata.source_uri", _EXPORT_BUCKETS),
             file_format="json",
             options={"ignoreNullFields": "false", "mode": "FAILFAST"},
         )
@@ -78,4 +84,4 @@ class Lakehouse:
 
     def _warehouse_tables(self) -> list[Table]:
         silver = [self.items, self.staged_customers, self.events]
-        return [*silver, self.customers, self.sales, self.vectors]
+        return [*silver, self.customers, self.sales, self.vectors, self.loaded_vectors]

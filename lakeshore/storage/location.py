@@ -97,3 +97,6 @@ class FreshPath(Location):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)

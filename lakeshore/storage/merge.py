@@ -1,30 +1,45 @@
-"""Atomic keyed changes to stored tables that rewrite as few partitions as possible.
+"""Atomic keyed changes to stored tables, whose cost follows the batch and not the table.
 
-A scan of the key columns finds the partitions that hold an incoming key, which after a correction
-need not be where the row now belongs. Only those are rewritten. Rows for any other partition are
-added beside its files, until it has so many folders that it is rewritten too. The incoming rows are
-read more than once, so stage them first if they are costly to compute.
+One scan of the stored keys finds the rows that the batch hits, which after a correction need not
+lie where their keys now belong. The hits are staged, and all else is derived from them. Only their
+partitions are rewritten. Rows for any other partition are added beside its files, until it has so
+many folders that it is rewritten too. The incoming rows are read more than once, so stage them
+first if they are costly to compute.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.operators.keyed import matching, not_matching, upsert
+from lakeshore.operators.keyed import lookup, matching, not_matching, overwrite
 from lakeshore.storage.scratch import staged
 from lakeshore.storage.table import Table, Version
 
 # A partition that has gathered this many folders is rewritten as one.
 MAX_FOLDERS = 32
 
+# The most ranges of ids in the filter of a scan. More are joined with their neighbours.
+_MAX_RANGES = 32
+
 
 def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Overwrite the stored rows that have a key of the batch, and insert its other rows."""
-    _rewrite(table, table.version(), batch.select(*keys), lambda rows: upsert(rows, batch, keys))
+    batch, base = batch.select(table.schema.names), table.version()
+    if batch.isEmpty():
+        return
+    if not base.number:
+        table.replace(batch, base)
+        return
+    stored = _near(table, base, batch, keys[0], _partition(table)).select(*keys, _partition(table))
+    with staged(lookup(stored, batch, keys, "inner").distinct()) as hits:
+        updates, inserts = hits.drop("_partition").distinct(), not_matching(batch, hits, keys)
+        _rewrite(table, base, hits, lambda rows: overwrite(rows, updates, keys).unionByName(inserts))
 
 
 def reduce_into(
@@ -35,47 +50,62 @@ def reduce_into(
     Stored rows compete like any other, so neither the order of arrival nor a repeat matters. Rows
     that lose, or only repeat a stored one, cause no rewrite.
     """
-    rows = rows.select(table.schema.names)
-    base = table.version()
+    rows, base = rows.select(table.schema.names), table.version()
     if not base.number:
         table.replace(choose(rows), base)
         return
-    rivals = _holders(table, base, rows.select(*keys))
-    with staged(choose(rivals.union(rows)).exceptAll(rivals)) as winners:
-        replace_groups(table, winners, winners.select(*keys), base)
+    with (
+        staged(matching(_near(table, base, rows, keys[0], _partition(table)), rows, keys)) as rivals,
+        staged(choose(rivals.union(rows)).exceptAll(rivals)) as winners,
+    ):
+        if not winners.isEmpty():
+            beaten = matching(rivals, winners, keys).select(*keys, _partition(table))
+            _swap(table, base, beaten, winners)
 
 
 def replace_groups(
     table: Table, rows: DataFrame, groups: DataFrame, base: Version | None = None
 ) -> None:
     """Remove the stored rows whose key is a row of ``groups``, and add these rows instead."""
+    base, keys = base or table.version(), groups.columns
+    if groups.isEmpty():
+        return
+    holders = matching(_near(table, base, groups, keys[0]), groups, keys)
+    with staged(holders.select(*keys, _partition(table)).distinct()) as hits:
+        _swap(table, base, hits, rows)
 
-    def merge(stored: DataFrame) -> DataFrame:
-        return not_matching(stored, groups, groups.columns).union(rows.select(stored.columns))
 
-    _rewrite(table, base or table.version(), groups, merge)
+def _swap(table: Table, base: Version, hits: DataFrame, rows: DataFrame) -> None:
+    keys, rows = hits.drop("_partition").columns, rows.select(table.schema.names)
+    _rewrite(table, base, hits, lambda stored: not_matching(stored, hits, keys).union(rows))
 
 
 def _rewrite(
-    table: Table, base: Version, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    table: Table, base: Version, hits: DataFrame, merge: Callable[[DataFrame], DataFrame]
 ) -> None:
-    if keys.isEmpty():
-        return
     if not (table.partitioning and base.folders):
         table.replace(merge(table.read(version=base)), base)
         return
     n_folders = Counter(map(table.partitioning.of_folder, base.folders))
     fragmented = {partition for partition, n in n_folders.items() if n >= MAX_FOLDERS}
-    rewritten = table.partitions_of(_holders(table, base, keys)) | fragmented
+    rewritten = {row[0] for row in hits.select("_partition").distinct().collect()} | fragmented
     table.add(merge(table.read(rewritten, base)), rewritten, base)
 
 
-def _holders(table: Table, base: Version, keys: DataFrame) -> DataFrame:
-    """The stored rows with these keys."""
-    leading = F.col(keys.columns[0])
-    least, greatest, any_null = keys.agg(
-        F.min(leading), F.max(leading), F.bool_or(leading.isNull())
-    ).first()
-    # Where ids grow with time, this lets Parquet statistics skip nearly all of the table.
-    in_range = leading.between(least, greatest) | (leading.isNull() & F.lit(any_null))
-    return matching(table.read(version=base).where(in_range), keys, keys.columns)
+def _partition(table: Table) -> Column:
+    return (table.partitioning.value() if table.partitioning else F.lit("all")).alias("_partition")
+
+
+def _near(table: Table, base: Version, rows: DataFrame, name: str, *apart: Column) -> DataFrame:
+    """The stored rows within the incoming rows' range of a column, or one range per ``apart``.
+
+    Where ids grow with time, each date of a batch has a narrow range, and a few late rows do not
+    keep Parquet statistics from skipping everything in between.
+    """
+    key = F.col(name)
+    found = rows.groupBy(*apart).agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
+    ranges = sorted(row[-3:-1] for row in found if row[-2] is not None)
+    in_range = key.isNull() & F.lit(any(row[-1] for row in found))
+    for some in batched(ranges, math.ceil(len(ranges) / _MAX_RANGES) or 1):
+        in_range |= key.between(some[0][0], max(greatest for _, greatest in some))
+    return table.read(version=base).where(in_range)

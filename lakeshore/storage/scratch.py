@@ -40,9 +40,14 @@ def measured(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, for the side of a join that may well be small.
 
     A checkpoint keeps Spark's earlier guess at its size, so the other side would be shuffled in
-    any case. A written table has a true size, and is broadcast if that is below the threshold.
+    any case. A written table has a true size, and is broadcast if that is below the threshold. It
+    lasts until the application ends.
     """
-    return _written(rows, FreshPath(shared_folder(rows.sparkSession), "measured-"))
+    folder = FreshPath(shared_folder(rows.sparkSession), "measured-")
+    try:
+        return _written(rows, folder)
+    finally:
+        folder.remove_at_exit()
 
 
 @contextmanager

@@ -56,6 +56,11 @@ def by_month(instant: str) -> Partitioning:
     return Partitioning("month", lambda: F.trunc(utc_date(instant), "month"))
 
 
+def by_hash(column: str, buckets: int) -> Partitioning:
+    """A fixed number of folders, of which one holds all rows with the same value of a column."""
+    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)), int)
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. ``marks`` hold a job's progress, stored together with its rows."""

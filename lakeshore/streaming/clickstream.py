@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshore.functions.times import date_literals, utc_date
+from lakeshore.functions.times import date_literals, utc_date, utc_midnight
 from lakeshore.operators import clickstream
 from lakeshore.operators.customers import customer_timeline
 from lakeshore.operators.frames import spread
@@ -44,6 +44,8 @@ from lakeshore.streaming.increments import (
 
 SESSION_GAP = timedelta(minutes=30)
 
+_MARGIN = timedelta(days=2) + SESSION_GAP
+
 
 def message_backup(house: Lakehouse) -> AppendOnly:
     schema = columns(*WEB_MESSAGES, required("ingest_date", DATE))
@@ -64,25 +66,29 @@ def recent_events(house: Lakehouse) -> AppendOnly:
 
 
 def append_recent_events(
-    messages: DataFrame,
-    house: Lakehouse,
-    redelivery_window: str = "1 hour",
-    trigger: Trigger = CATCH_UP,
+    messages: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Append valid messages to :func:`recent_events` without their redeliveries.
+    """Append valid messages to :func:`recent_events` without their redeliveries, however late.
 
-    This is the low-latency feed: it rewrites nothing and a watermark bounds its state. In return
-    it keeps an event that was published again, and drops a message that is delivered further
-    behind the newest than ``redelivery_window``. The backup has those.
+    This is the low-latency feed: it rewrites nothing, and so keeps an event that was published
+    again. A redelivery repeats its time of publication, so an increment is compared only with the
+    stored messages of its own span of time.
     """
-    events = (
-        clickstream.parse_messages(messages)
-        .where("reason IS NULL")
-        .select(*EVENTS.names, utc_date("published_at").alias("ingest_date"))
-        .withWatermark("published_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["message_id"])
-    )
-    return _to_files(events, recent_events(house), house.checkpoints / "recent_events", trigger)
+    feed = recent_events(house)
+
+    def handle(increment: DataFrame, load: Load) -> None:
+        events = clickstream.parse_messages(spread(increment)).where("reason IS NULL")
+        with staged(events.select(EVENTS.names).distinct()) as delivered:
+            instant = F.unix_micros("published_at")
+            ends = delivered.agg(F.min(instant), F.max(instant)).first()
+            span = [F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends]
+            stored = feed.read().where(F.col("ingest_date").between(*map(utc_date, span)))
+            stored = stored.where(F.col("published_at").between(*span))
+            fresh = delivered.join(stored, "message_id", "left_anti")
+            dated = fresh.withColumn("ingest_date", utc_date("published_at"))
+            feed.append(dated.hint("rebalance", "ingest_date"), load)
+
+    return for_each_increment(messages, house.checkpoints / "recent_events", handle, trigger)
 
 
 def maintain_events(
@@ -165,9 +171,13 @@ def refresh_sessions(house: Lakehouse) -> None:
     start, end = F.col("session_start"), F.col("session_end")
     reach = F.sequence(utc_date(start - SESSION_GAP), utc_date(end + SESSION_GAP))
     is_reopened = F.arrays_overlap(reach, F.array(date_literals(backlog.dates)))
+    # Plain bounds reach the scan, which then skips the files of all other days.
+    first, last = map(utc_midnight, date_literals([min(backlog.dates), max(backlog.dates)]))
+    is_near = (end >= first - _MARGIN) & (start <= last + _MARGIN)
     # The gap bounds how many sessions a visitor can have on one day.
     reopened = (
         view.read(version=backlog.view_version)
+        .where(is_near)
         .where(is_reopened)
         .withColumn("day", F.explode(F.sequence(utc_date(start), utc_date(end))))
         .groupBy("visitor_id", "day")

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore import schemas
 from lakeshore.functions.times import utc_date
+from lakeshore.jobs.drops import record_in_ledger
 from lakeshore.jobs.ingest import RESPONSE_ORDER, quarantine_records
-from lakeshore.operators.drops import SAME_DELIVERY, ledger_entries, mark_duplicates
+from lakeshore.jobs.sources import load_sources
 from lakeshore.operators.frames import spread
-from lakeshore.operators.keyed import matching
 from lakeshore.operators.merge_reports import winning_items
 from lakeshore.operators.pages import page_records
 from lakeshore.operators.records import convert_records, item_rows
@@ -19,9 +19,9 @@ from lakeshore.schemas import DATE, DOUBLE, INT, ITEM_KEY, LONG, TEXT, columns,
 from lakeshore.session import together
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
-from lakeshore.storage.merge import reduce_into, upsert_into
+from lakeshore.storage.merge import reduce_into
 from lakeshore.storage.scratch import staged
-from lakeshore.storage.table import Table, by_day, by_month
+from lakeshore.storage.table import Table, by_day
 from lakeshore.streaming.increments import CATCH_UP, Trigger, for_each_increment, refresh_totals
 
 
@@ -55,6 +55,17 @@ def upsert_pages(
     return for_each_increment(responses, house.checkpoints / "pages", handle, trigger)
 
 
+def admit_pages(
+    responses: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
+    """Send each increment of responses through the quality gate into the table the fact reads."""
+
+    def handle(increment: DataFrame, load: Load) -> None:
+        load_sources(house, load, responses=spread(increment))
+
+    return for_each_increment(responses, house.checkpoints / "admitted_pages", handle, trigger)
+
+
 def daily_revenue(house: Lakehouse) -> Table:
     schema = columns(
         required("event_date", DATE),
@@ -83,27 +94,11 @@ def track_revenue(
     return for_each_increment(staged_items, house.checkpoints / "revenue", handle, trigger)
 
 
-def drop_ledger(house: Lakehouse) -> Table:
-    schema = columns(
-        *(field for field in schemas.FILE_DROPS if field.name != "content"),
-        required("status", TEXT),
-        optional("duplicate_of", LONG),
-        optional("n_bytes", LONG),
-        optional("digest", TEXT),
-    )
-    return Table(house.silver / "drop_ledger", schema, by_month("landed_at"))
-
-
 def keep_ledger(drops: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-    """Keep :func:`drop_ledger` current. An earlier copy that turns up late becomes the original."""
-    ledger = drop_ledger(house)
+    """Keep the ledger of landed files current."""
 
     def handle(increment: DataFrame, load: Load) -> None:
-        with staged(ledger_entries(increment)) as entries:
-            copies = matching(ledger.read().where("digest IS NOT NULL"), entries, SAME_DELIVERY)
-            affected = copies.join(entries, "file_id", "left_anti").unionByName(entries)
-            with staged(mark_duplicates(affected)) as marked:
-                upsert_into(ledger, marked, ["file_id"])
+        record_in_ledger(increment, house)
 
     return for_each_increment(drops, house.checkpoints / "ledger", handle, trigger)
 
