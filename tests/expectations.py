@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lakeshore.models.answers import NO_ANSWER
-from lakeshore.plans import customers_sql, items_sql, sales_sql, search_sql
+from lakeshore.plans import customers_sql, documents_sql, items_sql, sales_sql, search_sql
 from lakeshore.plans.common_sql import CURRENT
 from lakeshore.plans.documents_sql import USABLE
 from tests.support import assert_matches_sql, assert_same_rows, at, records, run_sql
@@ -148,6 +148,23 @@ def vector_topk_indexed(rows, sql):
         assert all(row[name] == passage[name] for name in ("doc_id", "chunk_id", "content"))
 
 
+def update_vector_index(rows, sql):
+    questions, asked = _usable(sql, "support_questions")
+    latest = "loaded_at = max(loaded_at) OVER (PARTITION BY source_uri)"
+    passages, stored = _usable(sql, f"(FROM doc_embeddings QUALIFY source_uri IS NULL OR {latest})")
+    hits = _ranked_hits(rows, "query_id", "vector_id")
+    _assert_recall(hits, [row["query_id"] for row in questions], passages, 1 - asked @ stored.T)
+    by_id = _by_key(passages, "vector_id")
+    for row in rows:
+        passage = by_id[(row["vector_id"],)]
+        assert all(row[name] == passage[name] for name in ("source_uri", "loaded_at"))
+
+
+def apply_index_refresh(rows, sql):
+    expected = sql(documents_sql.VECTORS_AFTER_REFRESH)
+    _assert_but_for_new_keys(rows, expected, "vector_id", sql("FROM doc_embeddings"))
+
+
 def related_passages(rows, sql):
     passages, stored = _usable(sql, "(FROM doc_embeddings WHERE source_uri IS NOT NULL)")
     manuals = np.unique([row["source_uri"] for row in passages], return_inverse=True)[1]
@@ -196,10 +213,14 @@ def _assert_estimate(estimate, truth):
 
 
 def _assert_dimension(rows, expected, sql):
-    """Equal but for the keys of new versions, which need only be present and unique."""
-    assert (None,) not in _by_key(rows, "customer_sk")
-    old = {row["customer_sk"] for row in sql("FROM dim_customers")}
-    masked = [row if row["customer_sk"] in old else row | {"customer_sk": None} for row in rows]
+    _assert_but_for_new_keys(rows, expected, "customer_sk", sql("FROM dim_customers"))
+
+
+def _assert_but_for_new_keys(rows, expected, key, before):
+    """Equal but for the keys of new rows, which need only be present and unique."""
+    assert (None,) not in _by_key(rows, key)
+    old = {row[key] for row in before}
+    masked = [row if row[key] in old else row | {key: None} for row in rows]
     assert_same_rows(*([tuple(row.values()) for row in side] for side in (masked, expected)))
 
 

@@ -72,6 +72,22 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, on exit, holds the final plans of all the actions run meanwhile."""
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(store.executionsCount() - 50, 0), 50)
+        return {run.executionId(): run for run in map(recent.apply, range(recent.size()))}
+
+    plans, earlier = [], max(executions(), default=-1)
+    yield plans
+    texts = (run.physicalPlanDescription() for key, run in executions().items() if key > earlier)
+    plans += [text.partition("== Initial Plan ==")[0] for text in texts]
+
+
 @contextmanager
 def failing_once(table_name: str) -> Iterator[None]:
     """Stop a job just before it publishes its next version of the table in this folder."""

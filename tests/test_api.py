@@ -9,13 +9,14 @@ from email.message import Message
 
 import pytest
 
+from lakeshore.functions.times import parse_instant
 from lakeshore.jobs.ingest import ingest_api, ingest_responses, quarantined_records, replay_records
 from lakeshore.operators.pages import fetch_outcomes, page_records
 from lakeshore.operators.records import convert_records, empty_null_objects, item_rows
 from lakeshore.schemas import API_RESPONSES, FLAT_FIELDS
 from lakeshore.sources.api import PagedApi, Request, Response, fetch_pages, http_get
 from lakeshore.storage.append_only import Load
-from tests.support import at, data_files, frame, records, tuples
+from tests.support import at, data_files, failing_once, frame, records, tuples
 
 URL = "https://sales.example/transactions"
 HEADERS = {"X-Api-Key": "made-up"}
@@ -75,6 +76,26 @@ def test_only_one_whole_json_value_is_a_body_and_a_repeated_member_counts_last(s
     assert tuples(result, "response_id", "transaction_id") == [(1, "T2"), (2, "T1")]
 
 
+def test_a_record_beyond_the_parsers_limits_is_set_aside_and_its_page_is_kept(spark):
+    good = json.dumps(transaction(transaction_id='T"],{\\', note="x" * 2_000))
+    huge, deep = '{"items": [{"qty": ' + "9" * 1_200 + "}]}", "[" * 1_100 + "]" * 1_100
+    body = f'{{"status": "success", "data": [{good},{huge},{deep},{good}]}}'
+    result = convert_records(page_records(responses(spark, body, body.replace(good, "{", 1))))
+    assert tuples(result, "response_id", "record_pos", "transaction_id", "reason", "raw") == [
+        (1, 0, 'T"],{\\', None, None),
+        (1, 1, None, "oversized", huge),
+        (1, 2, None, "oversized", deep),
+        (1, 3, 'T"],{\\', None, None),
+    ]
+
+
+def test_looser_spellings_of_a_time_are_read_only_on_request(spark):
+    loose = ["2025-01-01", "2025-01-01 00:00:00", "2025-01-01T00:00Z", "2025-01-01 01:30+0130"]
+    rows = spark.createDataFrame([(text,) for text in [*loose, "2025-13-01", "soon"]], "text string")
+    times = rows.select(parse_instant(rows["text"]), parse_instant(rows["text"], lenient=True))
+    assert tuples(times) == [(None, None)] * 2 + [(None, at("2025-01-01"))] * 4
+
+
 def test_the_fetcher_retries_pauses_and_asks_for_no_answered_page_again(spark, house, tmp_path):
     def transport(request):
         assert (request.url, request.headers, request.timeout) == (URL, HEADERS, 10)
@@ -108,20 +129,26 @@ def test_the_fetcher_retries_pauses_and_asks_for_no_answered_page_again(spark, h
     assert log.select("response_id").distinct().count() == 14
 
 
-def test_a_run_loads_up_to_a_failed_page_and_resumes_there(house):
+@pytest.mark.parametrize(
+    ("failure", "reason"),
+    [(Response(503), "fetch_failed"), (Response(200, '{"status": "busy"}'), "bad_status")],
+)
+def test_a_run_loads_up_to_a_failed_page_and_resumes_there(house, failure, reason):
     def serve(broken=(), forbidden=()):
         def transport(request):
             number = request.params["page"]
             assert number not in forbidden
             data = [transaction(transaction_id=f"T{number}")] if number <= 6 else []
-            return Response(503) if number in broken else Response(200, page(*data))
+            return failure if number in broken else Response(200, page(*data))
 
         return api_with(transport)
 
     stop = ingest_api(serve(broken=[5]), 1, house, LOAD, wave=3)
-    assert (stop.stop_page, stop.stop_reason, house.items.read().count()) == (5, "fetch_failed", 4)
+    assert (stop.stop_page, stop.stop_reason, house.items.read().count()) == (5, reason, 4)
 
-    stop = ingest_api(serve(forbidden=[1, 2, 3, 4, 6]), 1, house, LOAD, wave=2)
+    with failing_once("transaction_items"), pytest.raises(InterruptedError):
+        ingest_api(serve(forbidden=[1, 2, 3, 4, 6]), 1, house, LOAD, wave=2)
+    stop = ingest_api(serve(forbidden=range(100)), 1, house, LOAD)
     assert (stop.stop_page, stop.stop_reason) == (7, "end_of_data")
     loaded = [(f"T{number}",) for number in range(1, 7)]
     assert tuples(house.items.read(), "transaction_id") == loaded

@@ -1,5 +1,4 @@
 from lakeshore.cli import main
-from lakeshore.jobs.drops import dropped_items
 from lakeshore.plans import customers_sql
 from lakeshore.plans.catalog import named_queries
 from tests.support import assert_matches_sql, tuples
@@ -26,19 +25,24 @@ def test_manuals_are_indexed_once_per_load_time_and_searched(house, tmp_path, ca
     root = ["--root", house.root.uri]
     for _ in range(2):
         main(["index", *root, "--documents", str(manuals), "--load-time", "2026-01-01T00:00Z"])
-    assert house.vectors.read().count() == 2
+    assert house.loaded_vectors.read().count() == 2
+
+    (manuals / "lamp.txt").write_text("Unscrew the bulb.")
+    main(["index", *root, "--documents", str(manuals)])
 
     main(["search", *root, "--top", "1", "Which bulb?"])
     shown = capsys.readouterr().out
     assert "lamp.txt_chunk_0" in shown and "pump" not in shown
+    assert "Unscrew" in shown and house.loaded_vectors.read().count() == 2
 
 
-def test_landed_files_are_loaded(house, tmp_path):
+def test_landed_files_reach_the_table_that_the_fact_reads(house, tmp_path):
     sender = tmp_path / "landing" / "north"
     sender.mkdir(parents=True)
-    (sender / "a.json").write_text('{"transaction_id": "T1", "event_ts": "2025-11-01T10:00:00"}')
+    sale = '{"transaction_id": "T1", "event_ts": "2025-11-01T10:00:00", "customer_id": "C1"}'
+    (sender / "a.json").write_text(sale)
     main(["load-drops", "--root", house.root.uri, "--landing", str(sender.parent)])
-    assert tuples(dropped_items(house).read(), "transaction_id") == [("T1",)]
+    assert tuples(house.items.read(), "transaction_id") == [("T1",)]
 
 
 def test_the_nightly_run_fills_new_tables_that_sql_can_read(house, odd_data, capsys):

@@ -1,6 +1,5 @@
 """What the batch jobs store besides their results, and how they behave when run again."""
 
-import dataclasses
 import json
 from datetime import date
 
@@ -13,13 +12,13 @@ from lakeshore.jobs import dimension, drops, facts, indexing, items, lake, quali
 from lakeshore.jobs.ingest import ingest_responses
 from lakeshore.models.embedding import HashingModel
 from lakeshore.operators.drops import parse_drops
-from lakeshore.operators.passages import export_records
 from lakeshore.operators.quality import in_range, not_null, unique
 from lakeshore.operators.scd2 import Tracking
 from lakeshore.plans import drops_sql, items_sql, sales_sql
 from lakeshore.sources.exports import read_table, table_path
 from lakeshore.sources.files import read_documents, read_landing
 from lakeshore.storage.append_only import AppendOnly, Load
+from lakeshore.storage.lakehouse import Lakehouse
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -172,13 +171,16 @@ def test_only_tracked_columns_open_a_version_and_the_others_come_along(spark, ho
 
 def test_no_day_of_a_replay_is_applied_twice(filled, odd):
     changes = odd("stg_customers")
-    at_once = dataclasses.replace(filled.customers, location=filled.gold / "at_once")
-    at_once.replace(odd("dim_customers"))
-    dimension.replay_daily_loads(changes, at_once)
+    at_once = Lakehouse.scratch(filled.spark)
+    at_once.customers.replace(odd("dim_customers"))
+    dimension.replay_daily_loads(changes, at_once, LOAD)
 
-    for pending in (changes.where(F.col("event_ts") < at("2025-11-03")), changes, changes):
-        dimension.replay_daily_loads(pending, filled.customers)
-    assert tuples(filled.customers.read()) == tuples(at_once.read())
+    early = changes.where(F.col("event_ts") < at("2025-11-03")).dropna(subset="customer_id")
+    for name, pending in [("early", early), ("all", changes), ("all", changes)]:
+        dimension.replay_daily_loads(pending, filled, LOAD.step(name))
+    assert tuples(filled.customers.read()) == tuples(at_once.customers.read())
+    late = filled.dead_letters.read("dimension").where("reason = 'day_already_replayed'")
+    assert late.count() == early.count()
 
 
 @pytest.mark.parametrize("stopped_at", ["dim_customers", "fact_sales"])
@@ -233,14 +235,48 @@ def test_indexing_a_folder_replaces_the_export_and_appends_the_records(house, tm
     assert stored == [record["metadata"]] * 2
 
 
-def test_an_export_can_have_a_folder_per_manual(house, odd):
-    exported = export_records(odd("doc_embeddings"))
-    export = indexing.split_by_output_name(house.embedding_export)
-    export.replace(exported)
-    name = "embeddings/guía v1_2_txt_embeddings.jsonl"
-    assert name in export.partitions()
-    expected = exported.where(F.col("output_name") == name)
-    assert tuples(export.read([name]), "output_name", "id") == tuples(expected, "output_name", "id")
+def test_indexing_some_manuals_keeps_the_exports_of_the_others(spark, house):
+    def index(*manuals):
+        documents = spark.createDataFrame(manuals, "source_uri string, body string")
+        indexing.index_documents(documents, HashingModel(), house, Load(), append_records=False)
+        return set(house.embedding_export.paths())
+
+    manuals = [(f"{folder:02}/notes.txt", "old") for folder in range(40)]
+    before, after = index(*manuals), index(("00/notes.txt", "new"), ("01/notes.txt", ""))
+    exported = tuples(house.embedding_export.read(), "metadata.source_uri", "text")
+    assert exported == [("00/notes.txt", "new"), *manuals[2:]]
+    assert len(before) <= 16 and len(before - after) <= 2
+
+
+def test_a_refresh_embeds_only_changed_manuals_and_survives_a_stop(spark, house):
+    class Watchful(HashingModel):
+        def __call__(self, texts, task):
+            assert set(texts) <= {"edited", "added"}
+            return super().__call__(texts, task)
+
+    def uploads(day, **bodies):
+        fixed = {"uploaded_at": at(f"2026-02-0{day}")}
+        rows = (
+            fixed | {"upload_id": 10 * day + n, "source_uri": name, "body": bodies[name]}
+            for n, name in enumerate(bodies)
+        )
+        return frame(spark, schemas.UPLOADS, rows)
+
+    first = uploads(1, same="kept", changed="old", emptied="old", gone="old")
+    indexing.refresh_vectors(first, HashingModel(), house, LOAD)
+    later = uploads(2, same="kept", changed="edited", emptied="", new="added")
+    both = first.where("source_uri != 'gone'").union(later)
+    with failing_once("doc_embeddings"), pytest.raises(InterruptedError):
+        indexing.refresh_vectors(both, Watchful(), house, LOAD)
+    states = []
+    for _ in range(2):
+        indexing.refresh_vectors(both, Watchful(), house, LOAD)
+        states.append(tuples(house.loaded_vectors.read()))
+
+    current = [("changed", "edited"), ("new", "added"), ("same", "kept")]
+    assert states[0] == states[1]
+    assert tuples(house.loaded_vectors.read(), "source_uri", "content") == current
+    assert tuples(house.embedding_export.read(), "metadata.source_uri", "text") == current
 
 
 def test_a_document_without_a_name_is_refused(spark, house):
@@ -254,11 +290,14 @@ def test_files_are_read_whole_and_byte_for_byte(spark, tmp_path):
     (tmp_path / "north shop" / "day").mkdir(parents=True)
     (tmp_path / "north shop" / "day" / "guía 100%.csv").write_bytes(text.encode())
     (tmp_path / "north shop" / "latin.csv").write_bytes(b"\xe9")
+    (tmp_path / "north shop" / "_empty").touch()
 
     assert tuples(read_documents(spark, tmp_path), "body", "source_uri") == [
-        (None, f"file:{tmp_path}/north shop/latin.csv"),
+        ("", f"file:{tmp_path}/north shop/_empty"),
         (text, f"file:{tmp_path}/north shop/day/guía 100%.csv"),
+        ("\ufffd", f"file:{tmp_path}/north shop/latin.csv"),
     ]
     landed = read_landing(spark, tmp_path)
-    assert landed.columns == schemas.FILE_DROPS.names
-    assert tuples(landed, "sender", "content") == [("north shop", None), ("north shop", text)]
+    assert landed.columns == [*schemas.FILE_DROPS.names, "part"]
+    contents = [("north shop", content) for content in (b"", b"\xe9", text.encode())]
+    assert tuples(landed.selectExpr("sender", "binary(content)")) == contents

@@ -37,6 +37,35 @@ def test_a_forecast_follows_the_weekdays_and_a_recent_shift_in_level(spark):
         assert day["forecast"] == pytest.approx(day["actual"])
 
 
+def test_a_forecast_keeps_up_with_last_weeks_counts_at_a_hundred_times_the_volume(spark):
+    # At this volume noise no longer hides that each series has a week of its own.
+    dice = np.random.default_rng(0)
+    weeks = 100 * np.array(WEEK) * dice.uniform(0.85, 1.15, (30, 7))
+    counts = dice.poisson(np.tile(weeks, 14))
+    days = [(region, MONDAY + timedelta(day), int(n)) for (region, day), n in np.ndenumerate(counts)]
+    daily = spark.createDataFrame(days, "region_id bigint, sale_date date, n int")
+    fact = daily.selectExpr("*", "'A' AS customer_segment", "explode(sequence(1, n))")
+    error = sum(abs(day["forecast"] - day["actual"]) for day in records(backtest_daily_sales(fact)))
+    assert error <= np.abs(counts[:, -14:] - np.tile(counts[:, -21:-14], 2)).sum()
+
+
+def test_a_column_of_a_thousand_stray_segments_still_gives_predictions(spark):
+    buyers = spark.range(1_400).selectExpr("*", "string(id) AS customer_id")
+    fact = buyers.selectExpr(
+        "customer_id",
+        "if(id < 200, 1, 500) + id % 3 AS quantity",
+        "1D AS unit_price",
+        "2D AS total_amount",
+        "'S1' AS product_sku",
+        "DATE '2025-01-06' AS sale_date",
+    )
+    segment = "if(id < 200, 'SMALL', 'stray ' || id) AS segment"
+    versions = buyers.selectExpr("*", segment, "true is_active", "0 start_date", "id customer_sk")
+    predicted = predict_segments(fact, versions)
+    assert predicted.dropna().count() == 1_400
+    assert predicted.where("predicted_segment = known_segment").count() == 200
+
+
 def test_no_test_day_influences_the_forecast(spark):
     quiet = sales(spark, [WEEK * 4 + [1] * 14])
     busy = sales(spark, [WEEK * 4 + [0] * 13 + [50], [0] * 30 + [5]])

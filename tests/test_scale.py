@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -12,14 +13,18 @@ from pyspark.sql import functions as F
 from lakeshore.operators.baskets import product_pairs
 from lakeshore.operators.components import connected_components
 from lakeshore.operators.keyed import greatest_per_key, lookup, upsert
+from lakeshore.operators.merge_reports import winning_items
 from lakeshore.operators.ordered import in_order
+from lakeshore.operators.retrieval import search_area
 from lakeshore.operators.timeline import Timeline
 from lakeshore.plans import api, customers, documents, items, sales, search, web
-from lakeshore.schemas import CUSTOMERS
+from lakeshore.schemas import CUSTOMERS, ITEM_KEY, STAGED_ITEMS
 from lakeshore.sources.exports import read_table
 from lakeshore.storage.append_only import Load
+from lakeshore.storage.merge import reduce_into, upsert_into
+from lakeshore.storage.table import Table, by_day
 from tests.expectations import verify
-from tests.support import assert_same_rows, at, final_plan, frame, records, tuples
+from tests.support import assert_same_rows, at, executed_plans, final_plan, frame, records, tuples
 
 MANY_SLICES = {
     "spark.sql.shuffle.partitions": "13",
@@ -117,7 +122,7 @@ def test_components_of_long_chains_and_a_hub_are_found_by_contraction(spark):
     groups = [range(0, 400), range(400, 402), range(500, 700)]
     chains = [pair for group in groups[:2] for pair in itertools.pairwise(group)]
     edges = chains + [(500, spoke) for spoke in groups[2]] + [(900, 900), (901, None)]
-    found = connected_components(spark.createDataFrame(edges, "a int, b int"), task_edges=40)
+    found = connected_components(spark.createDataFrame(edges, "a int, b int"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert tuples(members, "nodes") == [(list(group),) for group in groups]
 
@@ -155,7 +160,8 @@ def test_a_filter_on_the_lakes_date_skips_folders(spark, odd_data, house):
 
 def test_flattening_parses_each_body_once_and_stays_in_the_jvm(spark, odd_data):
     plan = final_plan(api.flatten_transactions(spark, odd_data))
-    assert plan.count("parseJson") == 1
+    # One operator parses. Its other two parsers run only for a body that the first one refuses.
+    assert [line.count("parseJson") for line in plan.splitlines() if "parseJson" in line] == [3]
     assert plan.count("as timestamp)") == 1
     assert "Python" not in plan and "Arrow" not in plan
 
@@ -165,7 +171,42 @@ def test_chunking_stays_in_the_jvm_and_needs_no_keyed_shuffle(spark, odd_data):
     assert "Python" not in plan and "hashpartitioning" not in plan
 
 
-def test_a_search_joins_nothing_and_limits_its_hits_before_the_shuffle(spark, odd_data):
+def test_a_search_scores_no_text_and_limits_its_hits_before_the_shuffle(spark, odd_data):
     plan = final_plan(search.vector_topk(spark, odd_data))
-    assert "Join" not in plan and "Cartesian" not in plan
+    (scorer,) = [line for line in plan.splitlines() if "MapInArrow" in line]
+    assert "embedding" in scorer and "content" not in scorer
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1 and "Cartesian" not in plan
     assert "row_number(), 5, Partial" in plan
+
+
+def test_questions_with_an_area_are_scored_area_by_area(spark, odd_data):
+    questions = read_table(spark, odd_data, "support_questions").dropna(subset="area")
+    plan = final_plan(search_area(questions, read_table(spark, odd_data, "doc_embeddings")))
+    assert plan.count("MapInArrow") == 1 and "[1] AS cell" in plan
+
+
+def test_drift_is_counted_in_the_jvm(spark, odd_data):
+    with executed_plans(spark) as plans:
+        api.payload_schema_drift(spark, odd_data).collect()
+    own = [plan for plan in plans if "json_type" in plan]
+    assert len(own) > 2 and not any("Python" in plan or "InArrow" in plan for plan in own)
+
+
+@pytest.mark.parametrize("merge", [upsert_into, partial(reduce_into, choose=winning_items)])
+def test_a_merge_scans_the_stored_keys_once_and_only_near_its_own(spark, house, configure, merge):
+    configure(NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "9000"})
+    table = Table(house.silver / "merged", STAGED_ITEMS, by_day("event_ts"))
+
+    def sales(batch_id, *days):
+        fixed = {"batch_id": batch_id, "row_id": 0, "ingested_at": at("2025-12-01")}
+        dated = ({"transaction_id": f"T{day}", "event_ts": at(f"2025-11-0{day}")} for day in days)
+        return frame(spark, STAGED_ITEMS, [fixed | row for row in dated])
+
+    table.replace(sales(1, *range(1, 9)))
+    with executed_plans(spark) as plans:
+        merge(table, sales(2, 1, 8, 9), ITEM_KEY)
+    lines = (line for plan in plans for line in plan.splitlines())
+    (scan,) = [line for line in lines if "event_date=2025-11-05" in line]
+    assert "LessThanOrEqual(transaction_id,T1)" in scan
+    assert "GreaterThanOrEqual(transaction_id,T8)" in scan
+    assert tuples(table.read().groupBy("batch_id").count()) == [(1, 6), (2, 3)]

@@ -2,17 +2,24 @@ import numpy as np
 import pytest
 
 from lakeshore.functions.vectors import is_usable
-from lakeshore.jobs.vector_index import VectorIndex, relate_passages
+from lakeshore.jobs.vector_index import (
+    VectorIndex,
+    index_editions,
+    relate_passages,
+    update_editions,
+)
 from lakeshore.models.embedding import QUERY_TASK, LazyModel
 from lakeshore.operators import retrieval
-from lakeshore.operators.pivots import divide_cells
 from lakeshore.operators.similarity import Limits, nearest, within
 from lakeshore.plans import search_sql
+from lakeshore.schemas import LOADED_VECTORS
 from lakeshore.sources.exports import read_table
 from tests import expectations
 from tests.support import (
     assert_matches_sql,
+    at,
     final_plan,
+    frame,
     records,
     run_sql,
     sample_data,
@@ -102,7 +109,8 @@ def test_an_index_probed_everywhere_is_exact_and_a_short_result_widens(inputs, o
         VectorIndex(location)
     VectorIndex.build(vectors.select(*retrieval.HIT_COLUMNS, "embedding"), location, n_cells=60)
     index = VectorIndex(location)
-    assert_matches_sql(index.search(questions, n_probes=60), search_sql.VECTOR_TOPK, odd_data)
+    everywhere = index.search(questions, n_probes=60, n_groups=200)
+    assert_matches_sql(everywhere, search_sql.VECTOR_TOPK, odd_data)
     sizes = index.search(questions, k=30, n_probes=1).groupBy("query_id").count()
     assert tuples(sizes.select("count").distinct()) == [(30,)]
 
@@ -124,18 +132,33 @@ def test_related_passages_keep_their_recall_with_a_hot_manual_and_a_hot_vector(
     expectations.related_passages(records(related), lambda sql: run_sql(sql, data_dir).to_pylist())
 
 
-def test_related_passages_keep_their_recall_when_cells_are_divided(spark, house):
+def test_related_passages_keep_their_recall_with_many_groups_in_each_cell(spark, house):
     data_dir = sample_data("sf0.01")
     vectors = read_table(spark, data_dir, "doc_embeddings")
-    related = relate_passages(vectors, house.retrieval, crowded=24)
+    related = relate_passages(vectors, house.retrieval, group_rows=3)
     expectations.related_passages(records(related), lambda sql: run_sql(sql, data_dir).to_pylist())
 
 
-def test_dividing_a_crowded_cell_leaves_far_fewer_pairs_and_loses_no_row(spark):
+def test_dividing_a_crowded_cell_leaves_far_fewer_pairs_and_loses_no_row(spark, house):
     vectors = read_table(spark, sample_data("sf0.01"), "doc_embeddings")
-    cell = vectors.where(is_usable("embedding")).selectExpr("vector_id", "embedding", "0 AS cell")
-    queries = cell.withColumnRenamed("vector_id", "query_id")
-    probes, passages = divide_cells(queries, cell, group_rows=8, k=5, recall=0.9)
-    assert tuples(passages, "vector_id") == tuples(cell, "vector_id")
-    assert tuples(probes.select("query_id").distinct()) == tuples(cell, "vector_id")
-    assert probes.join(passages, "cell").count() < 0.25 * cell.count() ** 2
+    usable = vectors.where(is_usable("embedding")).select("vector_id", "embedding")
+    index = VectorIndex.build(usable, house.retrieval, n_cells=1, recall=0.9, group_rows=8)
+    assert tuples(index.read(), "vector_id") == tuples(usable, "vector_id")
+    sizes = [size for (size,) in tuples(index.read().groupBy("pivot").count(), "count")]
+    assert sum(sizes[-index.n_groups :]) < 0.25 * sum(sizes)
+
+
+def test_updates_leave_each_manuals_latest_load_in_any_order_and_again(spark, house):
+    def loads(*rows):
+        dice = np.random.default_rng(rows[0][0])
+        names = ("vector_id", "source_uri", "loaded_at", "embedding")
+        values = [(n, uri, at(f"2025-0{month}-01"), dice.random(size)) for n, uri, month, size in rows]
+        return frame(spark, LOADED_VECTORS, [dict(zip(names, row)) for row in values]).select(*names)
+
+    first = loads((1, "a", 1, 64), (2, "b", 1, 64), (3, None, 1, 64), (4, "c", 1, 64))
+    built = index_editions(first, house.retrieval)
+    newer = loads((5, "a", 3, 64), (6, "b", 3, 0), (7, None, 3, 64))
+    for update in (newer, loads((8, "b", 2, 64)).union(newer)):
+        index = update_editions(update, house.retrieval)
+        assert tuples(index.read(), "vector_id") == [(3,), (4,), (5,), (7,)]
+    np.testing.assert_array_equal(index.cells.centres, built.cells.centres)

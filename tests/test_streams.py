@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lakeshore.jobs.drops import drop_ledger
 from lakeshore.models.embedding import HashingModel
 from lakeshore.plans import (
     api_sql,
@@ -104,7 +105,7 @@ def test_a_group_that_loses_its_last_row_is_removed(spark, house, data_dir):
 
 def test_drop_ledger(house, feed, assert_holds):
     feed("file_drops", lambda rows: transactions.keep_ledger(rows, house), "drop_ledger")
-    assert_holds(transactions.drop_ledger(house), drops_sql.STREAM_DROP_LEDGER)
+    assert_holds(drop_ledger(house), drops_sql.STREAM_DROP_LEDGER)
 
 
 def test_the_ledger_can_watch_a_folder(spark, house, tmp_path):
@@ -113,7 +114,7 @@ def test_the_ledger_can_watch_a_folder(spark, house, tmp_path):
     for name in ("a.csv", "b.csv", "c.csv.tmp"):
         (landing / "north" / name).write_text("header\n")
     transactions.keep_ledger(read_landing(spark, landing, streaming=True), house).awaitTermination()
-    statuses = tuples(transactions.drop_ledger(house).read(), "status")
+    statuses = tuples(drop_ledger(house).read(), "status")
     assert statuses == [("accepted",), ("duplicate",), ("ignored",)]
 
 
@@ -185,8 +186,8 @@ def test_raw_backup(house, feed, assert_holds):
     assert_holds(clickstream.message_backup(house), web_sql.STREAM_RAW_BACKUP)
 
 
-def test_the_recent_feed_drops_redeliveries_within_its_window(house, feed, assert_holds):
-    feed("web_events", lambda rows: clickstream.append_recent_events(rows, house, "10 days"))
+def test_the_recent_feed_drops_redeliveries_and_no_late_message(house, feed, assert_holds):
+    feed("web_events", lambda rows: clickstream.append_recent_events(rows, house))
     assert_holds(clickstream.recent_events(house), web_sql.STREAM_CLEAN_EVENTS)
 
 
