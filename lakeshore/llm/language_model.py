@@ -45,6 +45,9 @@ _SEATING = "cell bigint, tables binary, by_context binary, by_word binary, evide
 _STRIPES = """stripe bigint, contexts binary, root binary, totals array<bigint>,
     evidence array<double>"""
 
+# Log probabilities travel as multiples of this unit, which pack well and add up exactly.
+_LOG_UNIT = -(2.0**-32)
+
 
 @dataclass(frozen=True)
 class Sampler:
@@ -274,55 +277,70 @@ def _reseat_root(
 def _in_lanes(pairs: DataFrame, model: DataFrame, crowded: DataFrame) -> DataFrame:
     """Deal each cell's pairs to its lanes, and give every lane the cell's model."""
     lanes = F.coalesce("lanes", F.lit(1))
-    one_lane, each_lane = F.pmod(F.xxhash64("pairs"), lanes), F.sequence(F.lit(0), lanes - 1)
+    one_lane, each_lane = F.pmod(F.xxhash64("block"), lanes), F.sequence(F.lit(0), lanes - 1)
     return _stacked(
-        pairs.join(crowded, "cell", "left").select("cell", "pairs", one_lane.alias("lane")),
-        model.join(crowded, "cell", "left").withColumn("lane", F.explode(each_lane)).drop("lanes"),
+        pairs.join(crowded, "cell", "left").withColumn("lane", one_lane),
+        model.join(crowded, "cell", "left").withColumn("lane", F.explode(each_lane)),
     )
 
 
-def _score(cells: DataFrame, grid: Grid, samples: Sequence[_Totals], root: Prior) -> DataFrame:
-    def score_lane(parts: pa.Table) -> pa.Table:
-        model = parts.drop_columns("pairs").sort_by("sample")
-        cell = _Cell.of(model, grid)
-        own = np.zeros(len(cell.keys) + 1)
-        backoff, parent = np.empty((2, grid.places, len(samples)))
-        states = zip(samples, *(unpack_each(model[x]) for x in ("tables", "contexts", "root")))
-        for position, (totals, (tables,), (counts, context_tables), in_root) in enumerate(states):
-            own[:-1] += totals.prior.own_share(cell.customers, tables, counts[cell.contexts])
-            backoff[:, position] = totals.prior.parent_share(counts, context_tables)
+class _Predictor:
+    """One cell's predictive probabilities, averaged over the samples."""
+
+    def __init__(self, parts: pa.Table, grid: Grid, samples: Sequence[_Totals], root: Prior):
+        self._cell = cell = _Cell.of(parts, grid)
+        self._keys, self._own = np.append(cell.keys, -1), np.zeros(len(cell.keys) + 1)
+        self._backoff, self._parent = np.empty((2, grid.places, len(samples)))
+        states = zip(samples, *(unpack_each(parts[x]) for x in ("tables", "contexts", "root")))
+        for position, (totals, (tables,), (counts, all_tables), in_root) in enumerate(states):
+            self._own[:-1] += totals.prior.own_share(cell.customers, tables, counts[cell.contexts])
+            self._backoff[:, position] = totals.prior.parent_share(counts, all_tables)
             fresh = root.parent_share(totals.root_customers, totals.root_tables)
             seen = root.own_share(*in_root, totals.root_customers)
-            parent[:, position] = seen + fresh / (totals.words + 1)
-
-        known_keys, sums = np.append(cell.keys, -1), []
-        for part in Pairs.each(parts["pairs"]):
-            keys = part.contexts * grid.places + part.words
-            dish = np.searchsorted(cell.keys, keys)
-            inherited = np.einsum("ts,ts->t", backoff[part.contexts], parent[part.words])
-            chance = (own[dish] * (known_keys[dish] == keys) + inherited) / len(samples)
+            self._parent[:, position] = seen + fresh / (totals.words + 1)
+        self.context_counts = counts
+
+    def chances(self, pairs: Pairs) -> np.ndarray:
+        keys = pairs.contexts * self._cell.places + pairs.words
+        dish = np.searchsorted(self._cell.keys, keys)
+        backoff, parent = self._backoff.take(pairs.contexts, 0), self._parent.take(pairs.words, 0)
+        own = self._own[dish] * (self._keys[dish] == keys)
+        return (own + np.einsum("ts,ts->t", backoff, parent)) / parent.shape[1]
+
+
+def _score(cells: DataFrame, grid: Grid, samples: Sequence[_Totals], root: Prior) -> DataFrame:
+    tokens = samples[0].tokens
+    base_mass = tokens + 0.5 * (samples[0].words + 1)
+
+    def score_lane(parts: pa.Table) -> pa.Table:
+        predictor = _Predictor(parts.drop_columns("pairs").sort_by("sample"), grid, samples, root)
+        sums = []
+        for pairs in Pairs.each(parts["pairs"]):
             # A text's contexts are its tokens in another order, so they can stand in for them.
-            frequency, starts = counts[part.contexts], bounds_of(part.lengths)[:-1]
-            columns = {
-                "id": part.ids,
-                "n_tokens": part.lengths,
-                "n_known": np.add.reduceat(np.minimum(frequency, 1), starts),
-                "base_score": np.add.reduceat(np.log10((frequency + 0.5) / base_mass), starts),
-                "score": np.add.reduceat(np.log10(chance), starts),
-            }
-            sums.append(pa.record_batch(columns))
-        return pa.Table.from_batches(sums) if sums else pa.table({})
-
-    tokens, words = samples[0].tokens, samples[0].words
-    base_mass = tokens + 0.5 * (words + 1)
-    partial_sums = heavy_groups(cells, "cell", "lane").applyInArrow(
-        score_lane, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+            counts, starts = predictor.context_counts[pairs.contexts], bounds_of(pairs.lengths)[:-1]
+            logs = np.log10([(counts + 0.5) / base_mass, predictor.chances(pairs)])
+            units = np.rint(np.add.reduceat(logs, starts, axis=1) / _LOG_UNIT).astype(np.int64)
+            unknown = np.add.reduceat(counts == 0, starts, dtype=np.int64)
+            sums.append(pack(gaps(pairs.ids), pairs.lengths, unknown, *units))
+        return pa.table({"block": parts["block"].drop_null(), "sums": pa.array(sums, pa.binary())})
+
+    def add_up_block(parts: pa.Table) -> pa.Table:
+        sums = [(steps.cumsum(), *rest) for steps, *rest in unpack_each(parts["sums"])]
+        ids, *columns = np.concatenate(sums, axis=1)
+        ids, rows = np.unique(ids, return_inverse=True)
+        totals = [np.bincount(rows, column) for column in columns]
+        return pa.table([ids, *totals], ["id", "tokens", "unknown", "base", "model"])
+
+    sums = heavy_groups(cells, "cell", "lane").applyInArrow(score_lane, "block bigint, sums binary")
+    by_document = heavy_groups(sums, "block").applyInArrow(
+        add_up_block, "id bigint, tokens double, unknown double, base double, model double"
     )
-    return partial_sums.groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
+    score = F.sum("model") * _LOG_UNIT
+    return by_document.groupBy("id").agg(
+        F.expr("bigint(sum(tokens)) AS n_tokens"),
+        F.expr("bigint(sum(tokens - unknown)) AS n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"),
-        F.sum("score").alias("score"),
-        F.pow(10.0, -F.sum("score") / F.sum("n_tokens")).alias("perplexity"),
+        (F.sum("base") * _LOG_UNIT).alias("base_score"),
+        score.alias("score"),
+        F.pow(10.0, -score / F.sum("tokens")).alias("perplexity"),
     )

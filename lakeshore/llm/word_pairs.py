@@ -63,10 +63,10 @@ class Pairs:
 
 
 def deal_pairs(documents: DataFrame, store: Store, block_bytes: int) -> tuple[DataFrame, Grid]:
-    """Turn ``id, text, learn`` into ``cell, n_tokens, pairs``, with about one block per cell."""
+    """Turn ``id, text, learn`` into ``cell, block, n_tokens, pairs``, about a block per cell."""
     blocks = count_blocks(documents, block_bytes)
     side = math.isqrt(blocks)
-    schema = "cell bigint, n_tokens bigint, places bigint, pairs binary"
+    schema = "cell bigint, block bigint, n_tokens bigint, places bigint, pairs binary"
     pairs = store(
         take_census(documents, _describe, partial(_deal, side), schema, blocks, block_bytes)
     )
@@ -94,7 +94,7 @@ def _deal(side: int, _totals: np.ndarray, numbers: np.ndarray, notes: Sequence)
     # Every text ends in a boundary, so rolling puts one before each text's first word.
     contexts, cells = np.roll(places, 1), np.roll(stripes, 1) * side + stripes
     by_cell = np.argsort(cells.astype(np.min_scalar_type(side * side)), kind="stable")
-    owners, width = owners_of(lengths), int(places.max()) + 1
+    owners, block = owners_of(lengths), {"block": ids[0], "places": places.max() + 1}
 
     messages = []
     for cell, extent in runs(cells[by_cell]):
@@ -104,5 +104,5 @@ def _deal(side: int, _totals: np.ndarray, numbers: np.ndarray, notes: Sequence)
         pairs = pack(
             contexts[tokens], places[tokens], gaps(ids[rows]), np.diff(edges), learned[rows]
         )
-        messages.append({"cell": cell, "n_tokens": len(tokens), "places": width, "pairs": pairs})
+        messages.append(block | {"cell": cell, "n_tokens": len(tokens), "pairs": pairs})
     return pa.Table.from_pylist(messages)
