@@ -9,17 +9,28 @@ token. It is the one piece ending there that is compatible with the last token b
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from functools import cache, lru_cache
+from collections.abc import Callable, Mapping
+from functools import partial
 
 import ahocorasick
 
 _NEVER = -math.inf
-_REMEMBERED_PAIRS = 200_000
+_REMEMBERED_PAIRS = 500_000
+
+
+class Memo(dict):
+    """A function's results by argument, in a fraction of the memory that ``functools`` takes."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, argument):
+        self[argument] = result = self._function(argument)
+        return result
 
 
 class PrefixTable:
-    """Splits text as merging does: always the neighbours that form the best piece, leftmost first."""
+    """Splits text as merging does: always the two that form the best piece, leftmost first."""
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
@@ -27,14 +38,19 @@ class PrefixTable:
         for piece in scores:
             self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
-        self._history = cache(self._merge_history)
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._history = Memo(self._merge_history)
+        self._may_follow = Memo(lambda right: Memo(partial(self._stay_apart, right=right)))
+
+    def forget(self) -> None:
+        """Drop the remembered compatibility tests, if they have become too many."""
+        if sum(map(len, self._may_follow.values())) > _REMEMBERED_PAIRS:
+            self._may_follow.clear()
 
     def split(self, text: str) -> list[str]:
         """The text's pieces. A character that is in no piece stands alone."""
-        last, compatible = [""] * (len(text) + 1), self._compatible
+        last, may_follow = [""] * (len(text) + 1), self._may_follow
         for index, piece in self._automaton.iter(text):
-            if not last[index + 1] and compatible(last[index + 1 - len(piece)], piece):
+            if not last[index + 1] and may_follow[piece][last[index + 1 - len(piece)]]:
                 last[index + 1] = piece
 
         pieces, end = [], len(text)
@@ -60,9 +76,9 @@ class PrefixTable:
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Replay both pieces' merges in order, and see that none across their seam comes first."""
-        if not left or not self._history(right):
-            return bool(self._history(right))
-        lefts, rights = iter(self._history(left)), iter(self._history(right))
+        if not left or not self._history[right]:
+            return bool(self._history[right])
+        lefts, rights = iter(self._history[left]), iter(self._history[right])
         (left_score, _, left_edge), (right_score, right_edge, _) = next(lefts), next(rights)
         while True:
             across = self._scores.get(left_edge + right_edge, _NEVER)

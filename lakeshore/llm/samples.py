@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.storage.scratch import staged
@@ -42,37 +42,32 @@ def draw_sample(
 ) -> Sample:
     """Sample the documents that have a non-null label in ``labels``: two columns, id and label.
 
-    Labels take turns, each in the order of its ids' hashes, so a rare label is kept whole and the
+    Labels are drawn about equally often, by their ids' hashes, so a rare label is kept whole and the
     sample does not depend on partitioning. A text that no longer fits the bound is passed over. An
     id with several labels has the greatest. Only ids and sizes are shuffled, never texts.
     """
     rows = documents.select(id_column, F.coalesce(text_column, F.lit(""))).toDF("id", "text")
     sizes = rows.groupBy("id").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("size"))
     known = labels.toDF("id", "label").dropna().groupBy("id").agg(F.max("label").alias("label"))
-    with staged(sizes.join(known, "id").withColumn("lot", F.xxhash64("id"))) as labelled:
-        census = dict(labelled.groupBy("label").count().collect())
-        drawn = _first_turns(labelled, bound.documents).toArrow()
+    with (
+        staged(sizes.join(known, "id")) as labelled,
+        staged(labelled.groupBy("label").count()) as census,
+    ):
+        # A hash scaled to the label's count stands for a rank, and needs no sorting of the label.
+        turn = F.pmod(F.xxhash64("id"), F.lit(2**53)) / 2**53 * F.col("count")
+        drawn = labelled.join(census, "label").orderBy(turn, "id").limit(bound.documents).toArrow()
 
     room, fits = bound.text_bytes, []
     for size in drawn["size"].to_pylist():
         fits.append(size <= room)
         room -= size * fits[-1]
-    chosen = drawn.filter(pa.array(fits, pa.bool_())).select(["id", "label"])
+    chosen = drawn.filter(pa.array(fits, pa.bool_()))
     table = rows.join(F.broadcast(rows.sparkSession.createDataFrame(chosen)), "id").toArrow()
     table = table.sort_by([("id", "ascending"), ("text", "ascending")])
+    texts, table = table["text"].combine_chunks(), table.drop_columns("text")
+    pa.default_memory_pool().release_unused()
 
     names = pc.unique(table["label"]).sort()
     classes = pc.index_in(table["label"], names).to_numpy()
-    shares = np.array([census[name] for name in names.to_pylist()], float)
-    weights = (shares / shares.sum() / np.bincount(classes))[classes] * len(classes)
-    return Sample(table["text"].combine_chunks(), classes, names.to_pylist(), weights)
-
-
-def _first_turns(labelled: DataFrame, limit: int) -> DataFrame:
-    def turn(*keys: str):
-        return F.row_number().over(Window.partitionBy(*keys).orderBy("lot", "id"))
-
-    # Each of a label's heaps passes on at most the limit, so no task sorts a whole label.
-    heaps = labelled.withColumn("heap", F.pmod("lot", F.lit(256)))
-    shortlist = heaps.withColumn("turn", turn("label", "heap")).where(F.col("turn") <= limit)
-    return shortlist.withColumn("turn", turn("label")).orderBy("turn", "label").limit(limit)
+    stands_for = table["count"].to_numpy() / np.bincount(classes)[classes]
+    return Sample(texts, classes, names.to_pylist(), stands_for / stands_for.sum() * len(texts))

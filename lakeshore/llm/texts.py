@@ -113,6 +113,8 @@ def map_slices(
         for batch in batches:
             for extent in slices(batch):
                 yield function(batch[extent])
+        # Workers are kept for later tasks, and Arrow's pool would stay at its largest meanwhile.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, data_type)(column)
 

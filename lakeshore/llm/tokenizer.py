@@ -11,7 +11,6 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from lakeshore.llm.arrays import bounds_of, lists, ranges
-from lakeshore.llm.prefix_table import PrefixTable
+from lakeshore.llm.prefix_table import Memo, PrefixTable
 from lakeshore.llm.texts import Texts, map_slices, struct_of, with_fields
 
 # SentencePiece's sign for a space, and its text for the unknown id.
@@ -111,11 +110,11 @@ def decode(rows: DataFrame, model: PieceModel, ids_column: str = "ids") -> DataF
 
 
 class Encoder:
-    """Encodes Arrow columns, and remembers the segments that it has met most recently."""
+    """Encodes Arrow columns, and remembers a bounded number of the segments that it meets."""
 
     def __init__(self, model: PieceModel):
         self._model, self._table = model, PrefixTable(model.scores)
-        self._segment_ids = lru_cache(_REMEMBERED_SEGMENTS)(self._encode_segment)
+        self._segment_ids = Memo(self._encode_segment)
         # For each two bytes, whether a token can hold both: within a character or within a piece.
         self._joinable = np.zeros((256, 256), bool)
         self._joinable[:, 0x80:0xC0] = True
@@ -123,6 +122,10 @@ class Encoder:
         self._joinable[spelled[:-1], spelled[1:]] = True
 
     def encode(self, column: pa.Array) -> pa.ListArray:
+        if len(self._segment_ids) > _REMEMBERED_SEGMENTS:
+            self._segment_ids.clear()
+        self._table.forget()
+
         # The space before each text is its dummy prefix.
         texts = Texts.of(pc.replace_substring(column, _SPACE_MARK, " "))
         octets = texts.octets[: texts.bounds[-1] + 1].astype(np.uint16)
@@ -132,7 +135,7 @@ class Encoder:
 
         segments = _binaries(cuts, texts.data).dictionary_encode()
         distinct = segments.dictionary.to_numpy(zero_copy_only=False)
-        by_segment = pa.array(list(map(self._segment_ids, distinct)), pa.binary())
+        by_segment = pa.array([self._segment_ids[segment] for segment in distinct], pa.binary())
         tokens = _unpacked(by_segment.take(segments.indices))
 
         firsts = tokens.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from lakeshore.llm.arrays import mix
 from lakeshore.llm.linear import Bags, logistic_loss, minimise, sigmoid
 from lakeshore.llm.samples import Sample, SampleBound, draw_sample
-from lakeshore.llm.texts import NON_ALPHANUMERIC, Texts, map_slices, struct_of, with_fields
+from lakeshore.llm.texts import NON_ALPHANUMERIC, Texts, map_slices, slices, struct_of, with_fields
 
 # English words for groups of people. The words of one list can replace each other in a sentence.
 IDENTITY_TERMS = (
@@ -61,9 +61,10 @@ class Counterfactuals:
         def swap(found: re.Match) -> str:
             return choices[found[0]][random.integers(len(choices[found[0]]))]
 
-        sentences = pc.split_pattern_regex(pc.utf8_lower(texts), r"[.!?\n]+").flatten()
-        for sentence in sentences.filter(pc.match_substring_regex(sentences, any_term)).to_pylist():
-            if mention.search(sentence):
+        for extent in slices(texts):
+            sentences = pc.split_pattern_regex(pc.utf8_lower(texts[extent]), r"[.!?\n]+").flatten()
+            likely = sentences.filter(pc.match_substring_regex(sentences, any_term))
+            for sentence in filter(mention.search, likely.to_pylist()):
                 yield from ((sentence, mention.sub(swap, sentence)) for _ in range(self.swaps))
 
 
@@ -134,7 +135,7 @@ def _paired_bags(pairs: Iterable[tuple[str, str]]) -> list[Bags]:
 
 def _spreads(bags: Bags, toxic: np.ndarray) -> np.ndarray:
     """Wide for a feature that is far likelier in toxic texts, and 0 for one that is not likelier."""
-    present = replace(bags, values=np.ones_like(bags.values))
+    present = replace(bags, values=np.broadcast_to(np.float32(1), bags.values.shape))
     in_toxic, in_clean = present.weighted_sum(toxic * 1.0), present.weighted_sum(~toxic * 1.0)
     share = (in_toxic.sum() + 1) / (len(bags.values) + 2)
     lift = (in_toxic / share + _SMOOTHING_TEXTS) / (in_clean / (1 - share) + _SMOOTHING_TEXTS)
