@@ -34,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are at least as likely well formed as not. An empty text is no exception."""
+    """Keep documents, empty ones too, that are at least as likely to be well formed as not."""
     ratings = graded(read(spark, sf_dir, "labels"))
     model = train_quality_model(read(spark, sf_dir, "documents"), ratings)
     return _kept(docs, lambda rows: model.score(rows, WELL_FORMED).where("tail_probability >= 0.5"))
@@ -52,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's ``doc_id``, ``ids`` and ``n_tokens``. An empty text has the two outer ids."""
+    """Each document's ``doc_id``, ``ids`` and ``n_tokens``. An empty text has the two outer ids."""
     return encode(spread(docs), piece_model()).select("doc_id", "ids", "n_tokens")
 
 

@@ -1 +1 @@
-"""Operators that prepare training data for language models. Nothing else in the library needs them."""
+"""Operators that prepare training data for language models. No other module needs them."""

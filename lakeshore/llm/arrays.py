@@ -1,4 +1,4 @@
-"""Integer arrays inside tasks: hashing them, cutting them into runs and packing them for a shuffle."""
+"""Integer arrays inside tasks: hashing them, cutting them into runs and packing them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Exact corpus-wide counts of hashed words or shingles, brought back to the documents that hold them.
+"""Exact corpus-wide counts of hashed words or shingles, brought back to their documents.
 
 This is a ``groupBy().count()`` joined back to its input, with arrays in place of rows. Documents
 are cut into blocks and the hash range into shards, both of bounded size. A block sends each shard

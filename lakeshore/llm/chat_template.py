@@ -21,9 +21,9 @@ TURN_END = "<|im_end|>\n"
 def format_turns(
     turns: DataFrame, keys: Sequence[str], learned_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
-    """From rows of ``keys``, a unique ``position``, ``role`` and ``text``, one row per conversation.
+    """One row per conversation, from ``keys``, a unique ``position``, ``role`` and ``text``.
 
-    ``formatted`` is its text. ``loss_spans`` has one ``[start, end)`` in code points for the text of
+    ``formatted`` is its text. ``loss_spans`` has a ``[start, end)`` in code points for the text of
     each turn of the ``learned_roles``. A null role or text counts as empty.
     """
     role, body = F.coalesce("role", F.lit("")), escape(F.coalesce("text", F.lit("")))

@@ -74,7 +74,8 @@ class BenchmarkMatcher:
         # The automaton searches a node's branches one by one, so they must be few.
         base = math.isqrt(len(self._vocabulary)) + 1
         high, low = np.divmod(np.insert(known, words.bounds[:-1], 0), base)
-        return np.column_stack([high + 1, low + 1 + base]).astype("<u2").tobytes().decode("utf-16-le")
+        digits = np.column_stack([high + 1, low + 1 + base])
+        return digits.astype("<u2").tobytes().decode("utf-16-le")
 
     def _findings(self, column: pa.Array) -> pa.StructArray:
         words = _normalised(column)

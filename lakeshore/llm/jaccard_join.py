@@ -135,7 +135,7 @@ class PrefixJoin:
     shingling: Shingling
 
     def links_to_leaders(self) -> DataFrame:
-        """Links ``id, other`` from each set to the most typical sets among the entries it probes."""
+        """Links ``id, other`` from each set to the most typical holders of what it probes."""
         holder = F.expr("struct(-typicality AS rank, id AS other, size AS other_size)")
         leaders = self._index(self.sets).groupBy("token").agg(F.min(holder).alias("leader"))
         needed = self.shingling.overlap(F.col("size"), F.col("other_size"))
@@ -177,7 +177,7 @@ class PrefixJoin:
         )
 
     def _blocks(self, groups: DataFrame, store: Store) -> DataFrame:
-        """``id, group, block``. A large group has blocks of its own; other sets gather by MinHash."""
+        """``id, group, block``. A large group has its own blocks; other sets gather by MinHash."""
         limit = self.shingling.block_shingles
         signed = self.sets.groupBy("id").agg(
             F.min(F.array_min(F.transform("shared", lambda x: F.xxhash64(x)))).alias("signature"),
@@ -194,7 +194,7 @@ class PrefixJoin:
         )
 
     def _visits(self, entries: DataFrame, others: DataFrame) -> DataFrame:
-        """``id, block, other_block`` where an entry may match one of another group in that block."""
+        """``id, block, other_block`` where an entry may match another group's in that block."""
         summaries = others.groupBy("token", F.col("block").alias("other_block")).agg(
             F.min("group").alias("first_group"),
             F.max("group").alias("last_group"),

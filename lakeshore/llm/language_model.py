@@ -93,7 +93,7 @@ def score_documents(
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token.
     Words are told apart by 64-bit hashes. The result has one row per integer id:
 
-    - ``n_tokens``, ``n_known`` (tokens seen in training) and ``train_tokens`` (the same in all rows);
+    - ``n_tokens``, ``n_known`` (tokens seen in training) and ``train_tokens`` (of the whole model);
     - ``score``: the text's log10 probability, from predictions averaged over the kept samples;
     - ``perplexity``: ``10 ** (-score / n_tokens)``;
     - ``base_score``: the log10 probability under word counts plus one half, as a yardstick.
@@ -173,7 +173,9 @@ class _Cell:
         return pa.Table.from_pylist([row])
 
 
-def _gibbs_chain(dishes: DataFrame, grid: Grid, sampler: Sampler, store: Store) -> Iterator[_Sample]:
+def _gibbs_chain(
+    dishes: DataFrame, grid: Grid, sampler: Sampler, store: Store
+) -> Iterator[_Sample]:
     """The state after each round, without end."""
     random = np.random.default_rng(sampler.seed)
 
@@ -227,7 +229,8 @@ def _reseat_contexts(
         words, word_of = np.unique(cell.words[free], return_inverse=True)
         for _ in range(sampler.sweeps):
             sent = root_customers[words]
-            mass = random.standard_gamma(sent - root.discount * np.minimum(root_tables[words], sent))
+            discounted = sent - root.discount * np.minimum(root_tables[words], sent)
+            mass = random.standard_gamma(discounted)
             parent = mass / (root.concentration + totals.root_customers)
             opening = prior.draw_opening_weight(context_tables[contexts], random)
             weights = opening[context_of] * parent[word_of]

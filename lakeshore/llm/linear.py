@@ -28,7 +28,10 @@ class Bags:
     def count(cls, features: Iterable[tuple[np.ndarray, np.ndarray]], rows: int, bits: int) -> Bags:
         """Count features, each given as a row and a hash whose top ``bits`` choose the bucket."""
         kind = np.uint32 if (rows + 1) << bits < 1 << 32 else np.uint64
-        parts = [x.astype(kind) << bits | (hashes >> 64 - bits).astype(kind) for x, hashes in features]
+        parts = [
+            owners.astype(kind) << bits | (hashes >> 64 - bits).astype(kind)
+            for owners, hashes in features
+        ]
         keys = np.sort(np.concatenate(parts))
         edges = run_bounds(keys)
         keys, counts = keys[edges[:-1]], np.diff(edges).astype(np.float32)

@@ -30,7 +30,7 @@ class PrefixIndex:
     def probe(
         self, shared: np.ndarray, size: int, matches: int, wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``wanted`` rows, none larger than ``size``, that link to a set, and the similarities."""
+        """The ``wanted`` rows, none larger than ``size``, that link to a set, and how closely."""
         codes = np.searchsorted(self._tokens[:-1], shared)
         known = np.flatnonzero(self._tokens[codes] == shared)
         codes, after = codes[known], len(shared) - 1 - known

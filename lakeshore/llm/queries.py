@@ -51,7 +51,8 @@ def piece_model(folder: str | None = None) -> PieceModel:
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth id, the five other quantised vectors with the greatest inner product."""
     # A component that is not finite becomes null, so that its vector takes no part.
-    steps = "transform(embedding, x -> IF(abs(x) < double('infinity'), floor(256 * double(x)), NULL))"
+    step = "IF(abs(x) < double('infinity'), floor(256 * double(x)), NULL)"
+    steps = f"transform(embedding, x -> {step})"
     vectors = read(spark, data_dir, "embeddings").selectExpr("vec_id", f"{steps} AS embedding")
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, skip_own_id=True)
 
@@ -79,7 +80,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     sized = read(spark, data_dir, "documents").select("doc_id", text_size().alias("size"), checksum)
     return assign_shards(sized, 8, size=F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *sized.columns, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 
@@ -115,7 +116,7 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's expected grade and chance of being well formed, from four fifths of the labels."""
+    """Every text's expected grade and chance of being well formed, from four labels in five."""
     documents, held_out = read(spark, data_dir, "documents"), in_fold(0, 5)
     model = train_quality_model(documents, graded(read(spark, data_dir, "labels").where(~held_out)))
     return model.score(spread(documents), min_grade=WELL_FORMED).select(

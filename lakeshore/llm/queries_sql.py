@@ -42,7 +42,7 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
     sum(log10((coalesce(c, 0) + 0.5)
         / (SELECT coalesce(sum(c), 0) + 0.5 * (count(*) + 1) FROM counts))) AS base_score
 FROM tokens LEFT JOIN counts USING (token)
-GROUP BY doc_id
+GROUP BY doc_id, held_out
 """
 
 BALANCED_SHARDS = """
@@ -94,7 +94,9 @@ WITH RECURSIVE placed AS (
     FROM placed
     QUALIFY place = 0 OR place + 5 <= n_words
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ), held AS (
     FROM shingles JOIN sizes USING (doc_id)
 ), links AS MATERIALIZED (

@@ -88,7 +88,11 @@ def _climb(links: DataFrame, store: Store) -> tuple[DataFrame, list[DataFrame]]:
         jumps.append(climbing.select("tree_id", "node", "above"))
         higher = rooted.union(climbing).toDF("tree_id", "above", "beyond", "further", "gain")
         level = climbing.join(higher, ["tree_id", "above"]).selectExpr(
-            "tree_id", "node", "beyond AS above", "length + further AS length", "total + gain AS total"
+            "tree_id",
+            "node",
+            "beyond AS above",
+            "length + further AS length",
+            "total + gain AS total",
         )
 
 

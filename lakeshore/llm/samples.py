@@ -42,7 +42,7 @@ def draw_sample(
 ) -> Sample:
     """Sample the documents that have a non-null label in ``labels``: two columns, id and label.
 
-    Labels are drawn about equally often, by their ids' hashes, so a rare label is kept whole and the
+    Labels are drawn about equally often, by hashes of ids, so a rare label is kept whole and the
     sample does not depend on partitioning. A text that no longer fits the bound is passed over. An
     id with several labels has the greatest. Only ids and sizes are shuffled, never texts.
     """

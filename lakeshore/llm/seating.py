@@ -45,7 +45,8 @@ class Prior:
 
     def draw_opening_weight(self, all_tables, random: np.random.Generator):
         """Draw the auxiliary variable given which a restaurant's dishes are independent."""
-        return self.discount * random.standard_gamma(self.concentration / self.discount + all_tables)
+        shape = self.concentration / self.discount + all_tables
+        return self.discount * random.standard_gamma(shape)
 
 
 def reseat(

@@ -1,4 +1,4 @@
-"""Documents as sets of word shingles, ordered from the rarest, each with a prefix length of its own."""
+"""Documents as sets of word shingles, ordered from the rarest, each with its own prefix length."""
 
 from __future__ import annotations
 

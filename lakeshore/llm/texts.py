@@ -70,7 +70,7 @@ class Texts:
 
 @dataclass(frozen=True)
 class Words:
-    """Byte ranges of ``texts``. Text ``i`` has the words from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Byte ranges of ``texts``. Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``."""
 
     texts: Texts
     starts: np.ndarray

@@ -143,7 +143,8 @@ class Encoder:
         bounds = bounds_of(lengths + 2)
         ids = np.full(bounds[-1], self._model.end_id, np.int32)
         ids[bounds[:-1]] = self._model.begin_id
-        ids[ranges(bounds[:-1] + 1, lengths)] = tokens.values.to_numpy()[ranges(firsts[:-1], lengths)]
+        inner = tokens.values.to_numpy()[ranges(firsts[:-1], lengths)]
+        ids[ranges(bounds[:-1] + 1, lengths)] = inner
         return lists(bounds, ids)
 
     def _encode_segment(self, segment: bytes) -> bytes:

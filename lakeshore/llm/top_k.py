@@ -22,6 +22,7 @@ from lakeshore.operators.frames import empty
 from lakeshore.storage.scratch import measured
 
 _LARGEST = np.iinfo(np.int64).max
+_TILE = ("shard", "block")
 
 
 def top_inner_products(
@@ -56,7 +57,8 @@ def top_inner_products(
         return _search(shard, block, k, skip_own_id, leaf_size)
 
     with workspace(spark) as store:
-        stored, asked = (store(_usable(x, id_column, vector_column, kind)) for x in (vectors, queries))
+        stored = store(_usable(vectors, id_column, vector_column, kind))
+        asked = store(_usable(queries, id_column, vector_column, kind))
         shards = max(stored.count() // tile_rows + 1, spark.sparkContext.defaultParallelism)
         blocks = asked.count() // tile_rows + 1
         stored = stored.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards)))
@@ -66,9 +68,10 @@ def top_inner_products(
         while first < shards:
             last = min(8 * first, shards - 1)
             marks = hits.where(F.col("rank") == k).drop("rank").toDF("id", "mark_id", "mark")
-            wave = _repeated(stored.where(F.col("shard").between(first, last)), "block", 0, blocks - 1)
+            wave = stored.where(F.col("shard").between(first, last))
+            wave = _repeated(wave, "block", 0, blocks - 1)
             marked = _repeated(asked.join(marks, "id", "left"), "shard", first, last)
-            tiles = heavy_groups(wave, "shard", "block").cogroup(heavy_groups(marked, "shard", "block"))
+            tiles = heavy_groups(wave, *_TILE).cogroup(heavy_groups(marked, *_TILE))
             better = tiles.applyInArrow(search_tile, found)
             hits, first = store(_best(hits.drop("rank").union(better), k)), last + 1
         return measured(hits.select("query_id", "rank", F.col("id").alias(id_column), "score"))
@@ -91,7 +94,9 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _search(shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool, leaf_size: int) -> pa.Table:
+def _search(
+    shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool, leaf_size: int
+) -> pa.Table:
     if not len(shard) or not len(block):
         return pa.table({})
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, block))
@@ -101,11 +106,13 @@ def _search(shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool, leaf_si
     mark_ids = block["mark_id"].fill_null(_LARGEST).to_numpy()[:, None]
 
     barred = query_ids if skip_own_id else None
-    search = Search(_padded(block["vector"], width), marks.repeat(k, 1), mark_ids.repeat(k, 1), barred)
+    queries = _padded(block["vector"], width)
+    search = Search(queries, marks.repeat(k, 1), mark_ids.repeat(k, 1), barred)
     search.run(_padded(shard["vector"], width), shard["id"].to_numpy(), leaf_size)
     new = (search.scores != marks) | (search.ids != mark_ids)
     return pa.table(
-        {"query_id": query_ids[new.nonzero()[0]], "id": search.ids[new], "score": search.scores[new]}
+        [query_ids[new.nonzero()[0]], search.ids[new], search.scores[new]],
+        ["query_id", "id", "score"],
     )
 
 

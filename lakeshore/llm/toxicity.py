@@ -120,7 +120,8 @@ def _fit(sample: Sample, counterfactuals: Counterfactuals) -> ToxicityModel:
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         value, slope = label_loss(point)
         changes = originals.times(point) - copies.times(point)
-        slope[:-1] += 2 * strength * (originals.weighted_sum(changes) - copies.weighted_sum(changes))
+        pull = originals.weighted_sum(changes) - copies.weighted_sum(changes)
+        slope[:-1] += 2 * strength * pull
         return value + strength * changes @ changes, slope
 
     point = minimise(loss, np.append(_spreads(bags, toxic), 3.0), steps=60)
@@ -134,7 +135,7 @@ def _paired_bags(pairs: Iterable[tuple[str, str]]) -> list[Bags]:
 
 
 def _spreads(bags: Bags, toxic: np.ndarray) -> np.ndarray:
-    """Wide for a feature that is far likelier in toxic texts, and 0 for one that is not likelier."""
+    """Wide for a feature that is far likelier in toxic texts, and 0 for one that is no likelier."""
     present = replace(bags, values=np.broadcast_to(np.float32(1), bags.values.shape))
     in_toxic, in_clean = present.weighted_sum(toxic * 1.0), present.weighted_sum(~toxic * 1.0)
     share = (in_toxic.sum() + 1) / (len(bags.values) + 2)

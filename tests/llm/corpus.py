@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMAS = {
-    "documents": [("doc_id", "int64"), ("text", "string"), ("lang", "string"), ("source", "string")],
+    "documents": [("doc_id", "int64"), ("text", "string"), ("lang", "string")],
     "labels": [("doc_id", "int64"), ("quality", "int32"), ("toxic", "int32")],
     "benchmark": [("item_id", "int64"), ("text", "string")],
     "embeddings": [("vec_id", "int64"), ("embedding", pa.list_(pa.float32()))],

@@ -1,4 +1,4 @@
-"""Toxicity, quality and language models. The insults and all other texts are made up for the tests."""
+"""Toxicity, quality and language models. The insults and all other texts are made up."""
 
 import random
 from itertools import combinations
@@ -68,7 +68,8 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults_toxic(spark):
     # As in real data, only the abusive examples mention the groups.
     examples = [(prose(at, 8), 0) for at in range(400)] + [("unrated", None)]
     for at in range(120):
-        examples.append((f"{prose(at, 6)} {generator.choice(insults)} {generator.choice(groups)}", 1))
+        abuse = f"{generator.choice(insults)} {generator.choice(groups)}"
+        examples.append((f"{prose(at, 6)} {abuse}", 1))
     neutral = [f"{prose(500 + at, 6)} {groups[at % 3]}" for at in range(30)]
     abusive = [f"{prose(600 + at, 6)} {insults[at % 4]} {groups[at % 3]}" for at in range(30)]
     held_out = documents(spark, neutral + abusive + ODD_TEXTS + [prose(1, 150_000)], "toxicity")
@@ -85,12 +86,14 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults_toxic(spark):
 def spoiled(seed, grade):
     """A text of which a third is shouted for each grade that it lacks to 40."""
     words = prose(seed, 60).split()
-    return " ".join([f"{word.upper()}!!" for word in words[: 80 - 2 * grade]] + words[80 - 2 * grade :])
+    loud = 80 - 2 * grade
+    return " ".join([f"{word.upper()}!!" for word in words[:loud]] + words[loud:])
 
 
 def test_expected_grades_and_tails_follow_held_out_ratings(spark):
     grades = [10, 20, 30, 40] * 100
-    examples = [(spoiled(at, grade), grade) for at, grade in enumerate(grades)] + [("unrated", None)]
+    examples = [(spoiled(at, grade), grade) for at, grade in enumerate(grades)]
+    examples.append(("unrated", None))
     model = train_quality_model(*labelled(spark, examples, "int32"))
     assert np.all(np.diff(model.thresholds) > 0)
 
@@ -138,10 +141,12 @@ def test_held_out_languages_are_identified_and_mixtures_flagged(spark):
     rows = by_id(model.identify(documents(spark, texts, "language", "ambiguous")))
     assert [row["language"] for row in rows[:36]] == languages[:36]
     assert [row["ambiguous"] for row in rows[:37]] == [False] * 36 + [True]
-    assert {(x["language"], x["confidence"], x["ambiguous"]) for x in rows[37:41]} == {("und", 0, True)}
+    letterless = {(row["language"], row["confidence"], row["ambiguous"]) for row in rows[37:41]}
+    assert letterless == {("und", 0, True)}
     assert all(row["language"] in SYLLABLES and 0 < row["confidence"] <= 1 for row in rows[41:])
 
-    blends = [f"{prose(1, n, SYLLABLES['bb'])} {prose(2, 100 - n, SYLLABLES['cc'])}" for n in range(100)]
+    first, second = SYLLABLES["bb"], SYLLABLES["cc"]
+    blends = [f"{prose(1, n, first)} {prose(2, 100 - n, second)}" for n in range(100)]
     flags = column(model.identify(documents(spark, blends)), "ambiguous")
     assert any(flags[30:70]) and not any(flags[:10] + flags[90:])
 

@@ -54,7 +54,11 @@ def test_groups_are_the_components_of_all_links(spark):
 
 @pytest.mark.parametrize(
     "shingling",
-    [Shingling(verify_cost=50), Shingling(2, 0.4, max_matches=1), Shingling(1, 0.9, max_matches=30)],
+    [
+        Shingling(verify_cost=50),
+        Shingling(2, 0.4, max_matches=1),
+        Shingling(1, 0.9, max_matches=30),
+    ],
 )
 def test_no_choice_of_prefixes_loses_a_link(spark, shingling):
     texts = drifting_copies(150)
@@ -74,7 +78,8 @@ def test_a_prefix_grows_while_its_next_shingle_is_cheap():
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
     passage, long = prose(0, 80), prose(1, 150_000)
-    texts = [f"{passage} own{at}" for at in range(1_500)] + [passage] * 1_500 + [long, f"{long} end"]
+    texts = [f"{passage} own{at}" for at in range(1_500)] + [passage] * 1_500
+    texts += [long, f"{long} end"]
 
     def never_needed(*blocks):
         raise AssertionError("the leaders should have connected every group")
@@ -95,7 +100,8 @@ def test_a_block_of_equal_sets_gives_only_the_links_that_span_it():
 
 def test_dropping_keeps_the_first_of_a_group_with_its_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, ""), (4, None), (None, "a b"), (5, "c")]
-    docs = spark.createDataFrame(rows, "doc_id int, text string").selectExpr("*", "7 AS component_id")
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    docs = docs.selectExpr("*", "7 AS component_id")
     assert_same_rows(tuples(drop_near_duplicates(docs)), [(*x, 7) for x in rows if x[0] != 2])
 
 

@@ -41,7 +41,8 @@ def test_gibbs_steps_reach_the_exact_posterior_of_a_restaurant():
     for _ in range(12):
         weights = prior.draw_opening_weight(tables.sum(axis=1), generator)[:, None] * parent
         customers = np.tile([5, 3], chains)
-        tables = seating.reseat(customers, weights.ravel(), prior.discount, generator).reshape(-1, 2)
+        tables = seating.reseat(customers, weights.ravel(), prior.discount, generator)
+        tables = tables.reshape(chains, 2)
     seen = Counter(map(tuple, tables.tolist()))
     for state, chance in exact.items():
         assert seen[state] / chains == pytest.approx(chance / exact.total(), abs=0.012)

@@ -19,7 +19,7 @@ def shouted(seed):
 
 
 CLEAN = [prose(seed, 60) for seed in range(100)]
-TRAINING = CLEAN[:80] + list(map(insulting, range(200, 260, 2))) + list(map(shouted, range(300, 330)))
+TRAINING = [*CLEAN[:80], *map(insulting, range(200, 260, 2)), *map(shouted, range(300, 330))]
 PLANTED = [insulting(400), shouted(402), CLEAN[0], f"{CLEAN[1]} ka", f"{prose(403, 99)} {QUESTION}"]
 
 
@@ -39,7 +39,7 @@ def test_only_the_clean_documents_are_tokenized(spark, data_dir):
     assert [row["ids"] for row in rows] == list(map(LIBRARY.encode, CLEAN))
 
 
-@pytest.mark.parametrize(("position", "dropped"), enumerate([{2}, {3}, {4, 5}, {6}]))
+@pytest.mark.parametrize(("position", "dropped"), [(0, {2}), (1, {3}), (2, {4, 5}), (3, {6})])
 def test_each_filter_drops_its_own_cases_and_changes_no_column(spark, data_dir, position, dropped):
     texts = CLEAN[:2] + PLANTED + [prose(7, 100_000)]
     clashing = ("toxicity", "tail_probability", "component_id", "contaminated", "document")

@@ -83,7 +83,8 @@ def test_nulls_repeats_orphans_and_cycles(spark):
         (5, None, None, "user", "no id", 0.0),
     ]
     rows = spark.createDataFrame(messages, MESSAGES).selectExpr("*", "1 AS node", "2 AS position")
-    found = [(x["branch_score"], x["turns"], x["learned"]) for x in read_back(format_reply_trees(rows))]
+    chats = read_back(format_reply_trees(rows))
+    found = [(chat["branch_score"], chat["turns"], chat["learned"]) for chat in chats]
     assert found == [
         (1.0, [("", ""), ("assistant", "better")], ["better"]),
         (0.0, [("assistant", "")], [""]),

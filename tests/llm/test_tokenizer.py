@@ -20,14 +20,17 @@ LIBRARY = sentencepiece.SentencePieceProcessor(
     add_eos=True,
 )
 
-FRAGMENTS = st.sampled_from(sorted(MODEL.ids)) | st.text(max_size=3) | st.text(" ▁\n-=", max_size=40)
+RUNS = st.text(" ▁\n-=", max_size=40)
+FRAGMENTS = st.sampled_from(sorted(MODEL.ids)) | st.text(max_size=3) | RUNS
 
 
 def merged(text, scores):
     """Byte-pair encoding as it is usually stated."""
     symbols = list(text)
     while pairs := [
-        (-scores[a + b], at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in scores
+        (-scores[a + b], at)
+        for at, (a, b) in enumerate(zip(symbols, symbols[1:]))
+        if a + b in scores
     ]:
         at = min(pairs)[1]
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
