@@ -30,8 +30,8 @@ def fence_oversized(body: str) -> Column:
             struct(1 AS at, 0 AS depth, 1 AS first, false AS suspect, '' AS done),
             (s, token) -> IF(s.depth < 2 OR s.depth = 2 AND token IN (',', ']', '}}'),
                 struct(s.at + 1 AS at, {depth} AS depth, s.at + 1 AS first, false AS suspect,
-                    s.done || IF({refused}, to_json(map('{OVERSIZED}', {record})), {record}) || token
-                    AS done),
+                    s.done || IF({refused}, to_json(map('{OVERSIZED}', {record})), {record})
+                    || token AS done),
                 struct(s.at + 1 AS at, {depth} AS depth, s.first AS first,
                     s.suspect OR greatest(s.depth, octet_length(token)) > {_SUSPECT} AS suspect,
                     s.done AS done))

@@ -59,7 +59,7 @@ def drop_ledger(house: Lakehouse) -> Table:
 
 
 def record_in_ledger(drops: DataFrame, house: Lakehouse) -> None:
-    """Enter files in :func:`drop_ledger`. An earlier copy that turns up late becomes the original."""
+    """Enter files in :func:`drop_ledger`. An earlier copy that lands late becomes the original."""
     ledger = drop_ledger(house)
     with staged(ledger_entries(drops)) as entries:
         copies = matching(ledger.read().where("digest IS NOT NULL"), entries, SAME_DELIVERY)

@@ -68,7 +68,8 @@ def load_sources(
         )
     # This goes last, so that a run that stopped finds the same inputs again.
     ids = responses.selectExpr("response_id", "NULL AS file_id")
-    loaded_inputs(house).append(ids.union(drops.selectExpr("NULL", "file_id")).hint("rebalance"), load)
+    ids = ids.union(drops.selectExpr("NULL", "file_id"))
+    loaded_inputs(house).append(ids.hint("rebalance"), load)
 
 
 def _arrivals(records: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """A stored two-level inverted file for approximate search (Jégou, Douze and Schmid, 2011).
 
-Vectors are stored by cell. Within a cell, one vector in ``group_rows`` is drawn as a pivot and every
+Vectors are stored by cell. Within a cell, one vector in ``group_rows`` is drawn as a pivot and each
 vector joins its nearest one, so a cell has as many groups as its own count calls for (Chierichetti
 et al., "Finding near neighbors through cluster pruning", 2007). A query goes to its nearest cells,
 there to its nearest groups, and scores only their vectors. How many of each that takes depends on
@@ -122,7 +122,8 @@ class VectorIndex:
         added = added.select(stored.drop("cell", "pivot").columns)
         if not len(self.cells.centres):
             return self.build(added, self._location, dimensions=dimensions)
-        fresh = added.where(is_usable("embedding", dimensions)).join(stored, "vector_id", "left_anti")
+        usable = added.where(is_usable("embedding", dimensions))
+        fresh = usable.join(stored, "vector_id", "left_anti")
         with staged(_placed(fresh, self.cells, self._pivots)) as placed:
             changed = measured(removed.select("vector_id").union(placed.select("vector_id")))
             replace_groups(self._vectors, placed, changed, self._version)
@@ -156,7 +157,8 @@ class VectorIndex:
             by_group = (side.drop("cell").withColumnRenamed("pivot", "cell") for side in sides)
             hits = checkpoint(nearest(*by_group, k, allows=allows, dimensions=dimensions))
             satisfied = hits.where(F.col("rank") == k).select("query_id")
-            if (n_probes >= n_cells and n_groups >= n_pivots) or satisfied.count() == routed.count():
+            everywhere = n_probes >= n_cells and n_groups >= n_pivots
+            if everywhere or satisfied.count() == routed.count():
                 return reduce(DataFrame.unionByName, results, hits)
             results.append(hits.join(satisfied, "query_id", "left_semi"))
             queries = routed.drop("cell").join(satisfied, "query_id", "left_anti")

@@ -47,7 +47,7 @@ def refresh_warehouse(
 def load_to_gold(
     responses: DataFrame, drops: DataFrame, regions: DataFrame, house: Lakehouse, load: Load
 ) -> DataFrame:
-    """From API responses and landed files through one silver table to the fact, which it returns."""
+    """From API responses and landed files through one silver table to the stored fact."""
     load = load.step("gold")
     load_sources(house, load, responses, drops)
     load_dimension(stage_from_items(house.items.read(), house, STORED_TIE_BREAK), house, load)

@@ -67,7 +67,7 @@ def train_cells(
 ) -> Cells:
     """Learn at most ``n_cells`` cells; by default, a quarter of the root of the vectors' number.
 
-    Every pass assigns all vectors and moves the centres to the cells' means, until ``settled_share``
+    Each pass assigns all vectors and moves the centres to the cells' means, until ``settled_share``
     of the vectors would stay in their cell. It warns if ``max_passes`` are not enough for that. The
     cells do not depend on the partitioning.
     """

@@ -32,7 +32,9 @@ class Memory:
     trend_weeks: int = 26
 
 
-def backtest_daily_sales(fact: DataFrame, horizon: int = 14, memory: Memory = Memory()) -> DataFrame:
+def backtest_daily_sales(
+    fact: DataFrame, horizon: int = 14, memory: Memory = Memory()
+) -> DataFrame:
     """Forecast the last ``horizon`` days from all earlier ones, beside what really happened."""
     daily = checkpoint(fact.groupBy(*_SERIES, F.unix_date("sale_date").alias("day")).count())
     totals = daily.groupBy("day").agg(F.sum("count").alias("count")).toArrow().to_pandas()

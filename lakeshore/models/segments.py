@@ -88,9 +88,10 @@ def _moments() -> Column:
 
 
 def _best_segments(buyers: pa.Table, classes: pa.Table, everyone: np.ndarray) -> pa.Table:
-    """Each buyer's likeliest of these segments, without their own terms; null if none has others."""
+    """Each buyer's likeliest segment here, without their own terms; null if none has others."""
     points = to_matrix(buyers["features"], _SIZE)
-    own = pc.index_in(buyers["segment"], classes["segment"].combine_chunks()).fill_null(-1).to_numpy()
+    names = classes["segment"].combine_chunks()
+    own = pc.index_in(buyers["segment"], names).fill_null(-1).to_numpy()
     best, chosen = np.full(len(points), -np.inf), np.zeros(len(points), np.int64)
     for number, summed in enumerate(to_matrix(classes["moments"], _SIZE**2)):
         summed, members = summed.reshape(1, _SIZE, _SIZE), points[own == number]

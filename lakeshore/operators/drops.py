@@ -121,7 +121,7 @@ def _in_parts(drops: DataFrame) -> DataFrame:
 def _lines(drops: DataFrame, suffix: str) -> DataFrame:
     """The non-empty lines of the files with this suffix.
 
-    ``line_pos`` numbers them from 0 in a file's first part, and from ``part * 2**32`` in the others.
+    ``line_pos`` numbers them from 0 in a file's first part, and from ``part * 2**32`` in others.
     """
     content = "if(part = 0 AND startswith(content, '\ufeff'), substr(content, 2), content)"
     # Splitting would mend bytes that are not UTF-8. Read as Latin-1, they reach their line intact.

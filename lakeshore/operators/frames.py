@@ -49,7 +49,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_json(
-    rows: DataFrame, name: str, text: Column, data_type: str = "variant", retry: Column | None = None
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    data_type: str = "variant",
+    retry: Column | None = None,
 ) -> DataFrame:
     """Add a column with the parsed text, null unless it is one JSON value of ``data_type``.
 

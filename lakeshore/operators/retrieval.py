@@ -57,7 +57,8 @@ def search_with_zero_vectors(
 
 def search_area(questions: DataFrame, vectors: DataFrame, k: int = TOP_K, **options) -> DataFrame:
     """Search the manuals under ``<root>/<area>/``, or all for a question without an ``area``."""
-    passages = vectors.selectExpr(*HIT_COLUMNS, "embedding", "get(split(source_uri, '/'), 1) AS cell")
+    area = "get(split(source_uri, '/'), 1) AS cell"
+    passages = vectors.selectExpr(*HIT_COLUMNS, "embedding", area)
     chosen = questions.where("area IS NOT NULL").withColumnRenamed("area", "cell")
     in_area = nearest(chosen, passages.where("cell IS NOT NULL"), k, **options)
     return in_area.union(nearest(questions.where("area IS NULL"), passages, k, **options))

@@ -148,7 +148,7 @@ SELECT source_uri, upload_id, coalesce(n, 0) AS n_vectors,
 FROM {LATEST_UPLOADS} FULL JOIN indexed USING (source_uri)
 """
 
-# The vector table after the plan is carried out. A new row's id may be anything, so it is null here.
+# The vector table after the plan is carried out. A new row's id is open, and null here.
 VECTORS_AFTER_REFRESH = f"""
 WITH plan AS ({PLAN_INDEX_REFRESH}),
 changed AS (FROM support_docs SEMI JOIN (FROM plan WHERE action LIKE '%index') USING (upload_id)),

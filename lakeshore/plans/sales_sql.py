@@ -66,7 +66,8 @@ winners AS (
     WHERE transaction_id IS NOT NULL AND event_ts IS NOT NULL AND customer_id IS NOT NULL
       AND (item_qty >= 1 AND item_unit_price >= 0
            AND regexp_full_match(customer_country, '[A-Z][A-Z]')
-           AND customer_segment IN ('CONSUMER', 'SMALL_BIZ', 'MIDMARKET', 'PUBLIC_BODY', 'CORPORATE')
+           AND customer_segment IN
+               ('CONSUMER', 'SMALL_BIZ', 'MIDMARKET', 'PUBLIC_BODY', 'CORPORATE')
           ) IS NOT false
     QUALIFY row_number() OVER (PARTITION BY transaction_id, item_sku ORDER BY arrival DESC) = 1)
 {merged("winners")}

@@ -120,7 +120,8 @@ def crawl(
         while True:
             states = tables.enter_context(staged(states))
             stops = tables.enter_context(staged(run_stops(states)))
-            fetched = tables.enter_context(staged(_fetch(_next_wave(states, stops, wave, tries), api)))
+            wanted = _next_wave(states, stops, wave, tries)
+            fetched = tables.enter_context(staged(_fetch(wanted, api)))
             if fetched.isEmpty():
                 break
             log.append(fetched, Load())
@@ -152,7 +153,8 @@ def recorded_api(responses: DataFrame, n_attempts: int = MAX_ATTEMPTS) -> PagedA
 
 
 def _page_states(responses: DataFrame, tries: int) -> DataFrame:
-    results = attempt_results(responses).selectExpr("*", "int(response_id IS NOT NULL) AS n_answers")
+    answered = "int(response_id IS NOT NULL) AS n_answers"
+    results = attempt_results(responses).selectExpr("*", answered)
     return _latest(results.withColumn("tries", F.lit(0))).withColumn("tries", F.lit(tries))
 
 
@@ -167,7 +169,8 @@ def _latest(states: DataFrame) -> DataFrame:
 
 def _next_wave(states: DataFrame, stops: DataFrame, wave: int, tries: int) -> DataFrame:
     is_open = f"attempt IS NULL OR ends_run != 'end_of_data' AND tries < {tries}"
-    going = stops.selectExpr("run_id", "stop_page AS page").join(states, _PAGE, "left").where(is_open)
+    stopping = stops.selectExpr("run_id", "stop_page AS page")
+    going = stopping.join(states, _PAGE, "left").where(is_open)
     width = f"least(greatest(page - 1, {wave}), {_WAVE_GROWTH * wave})"
     ahead = going.selectExpr("run_id", f"explode(sequence(page, page + {width} - 1)) AS page")
     return ahead.join(states, _PAGE, "left").where(is_open).select(*_PAGE, "attempt")

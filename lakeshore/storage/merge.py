@@ -39,7 +39,7 @@ def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     stored = _near(table, base, batch, keys[0], _partition(table)).select(*keys, _partition(table))
     with staged(lookup(stored, batch, keys, "inner").distinct()) as hits:
         updates, inserts = hits.drop("_partition").distinct(), not_matching(batch, hits, keys)
-        _rewrite(table, base, hits, lambda rows: overwrite(rows, updates, keys).unionByName(inserts))
+        _rewrite(table, base, hits, lambda old: overwrite(old, updates, keys).unionByName(inserts))
 
 
 def reduce_into(
@@ -54,8 +54,9 @@ def reduce_into(
     if not base.number:
         table.replace(choose(rows), base)
         return
+    stored = _near(table, base, rows, keys[0], _partition(table))
     with (
-        staged(matching(_near(table, base, rows, keys[0], _partition(table)), rows, keys)) as rivals,
+        staged(matching(stored, rows, keys)) as rivals,
         staged(choose(rivals.union(rows)).exceptAll(rivals)) as winners,
     ):
         if not winners.isEmpty():

@@ -91,7 +91,7 @@ def test_a_record_beyond_the_parsers_limits_is_set_aside_and_its_page_is_kept(sp
 
 def test_looser_spellings_of_a_time_are_read_only_on_request(spark):
     loose = ["2025-01-01", "2025-01-01 00:00:00", "2025-01-01T00:00Z", "2025-01-01 01:30+0130"]
-    rows = spark.createDataFrame([(text,) for text in [*loose, "2025-13-01", "soon"]], "text string")
+    rows = spark.createDataFrame(zip([*loose, "2025-13-01", "soon"]), "text string")
     times = rows.select(parse_instant(rows["text"]), parse_instant(rows["text"], lenient=True))
     assert tuples(times) == [(None, None)] * 2 + [(None, at("2025-01-01"))] * 4
 

@@ -42,7 +42,7 @@ def test_a_forecast_keeps_up_with_last_weeks_counts_at_a_hundred_times_the_volum
     dice = np.random.default_rng(0)
     weeks = 100 * np.array(WEEK) * dice.uniform(0.85, 1.15, (30, 7))
     counts = dice.poisson(np.tile(weeks, 14))
-    days = [(region, MONDAY + timedelta(day), int(n)) for (region, day), n in np.ndenumerate(counts)]
+    days = [(row, MONDAY + timedelta(day), int(n)) for (row, day), n in np.ndenumerate(counts)]
     daily = spark.createDataFrame(days, "region_id bigint, sale_date date, n int")
     fact = daily.selectExpr("*", "'A' AS customer_segment", "explode(sequence(1, n))")
     error = sum(abs(day["forecast"] - day["actual"]) for day in records(backtest_daily_sales(fact)))

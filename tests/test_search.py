@@ -152,8 +152,8 @@ def test_updates_leave_each_manuals_latest_load_in_any_order_and_again(spark, ho
     def loads(*rows):
         dice = np.random.default_rng(rows[0][0])
         names = ("vector_id", "source_uri", "loaded_at", "embedding")
-        values = [(n, uri, at(f"2025-0{month}-01"), dice.random(size)) for n, uri, month, size in rows]
-        return frame(spark, LOADED_VECTORS, [dict(zip(names, row)) for row in values]).select(*names)
+        values = [(n, uri, at(f"2025-01-0{day}"), dice.random(size)) for n, uri, day, size in rows]
+        return frame(spark, LOADED_VECTORS, [dict(zip(names, x)) for x in values]).select(*names)
 
     first = loads((1, "a", 1, 64), (2, "b", 1, 64), (3, None, 1, 64), (4, "c", 1, 64))
     built = index_editions(first, house.retrieval)

@@ -67,7 +67,8 @@ def test_every_landed_byte_reaches_bronze_and_every_line_silver_or_the_dead_lett
 def test_an_earlier_copy_that_lands_a_night_later_is_not_loaded_again(spark, house):
     file = {"sender": "north", "file_path": "a.csv", "content": csv(("T1", 1))}
     for file_id, day in enumerate(["2025-11-05", "2025-11-01"]):
-        drops = frame(spark, schemas.FILE_DROPS, [file | {"file_id": file_id, "landed_at": at(day)}])
+        landed = file | {"file_id": file_id, "landed_at": at(day)}
+        drops = frame(spark, schemas.FILE_DROPS, [landed])
         load_sources(house, LOAD.step(file_id), drops=drops)
     assert (house.lake.read().count(), house.payloads.read().count()) == (1, 2)
 

@@ -1,4 +1,4 @@
-"""Made-up inputs with results worked out by hand, for queries that otherwise only have their SQL."""
+"""Made-up inputs with results worked out by hand, for queries that otherwise have only SQL."""
 
 import json
 
@@ -92,7 +92,8 @@ def test_load_volumes_and_a_callers_model(spark, tmp_path):
     uploads = [{"upload_id": 1, "body": "x" * 801}, {"upload_id": 2, "body": None}]
     write_table(tmp_path, "support_docs", uploads)
     write_table(tmp_path, "support_questions", [{"query_id": 1, "content": "why?"}])
-    vectors = [{"vector_id": n, "source_uri": "m", "content": x} for n, x in enumerate(["so", None])]
+    texts = enumerate(["so", None])
+    vectors = [{"vector_id": n, "source_uri": "m", "content": text} for n, text in texts]
     folder = write_table(tmp_path, "doc_embeddings", vectors)
     assert tuples(documents.load_counts(spark, folder)) == [
         ("chunks", "1", 2),
