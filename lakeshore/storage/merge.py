@@ -103,6 +103,9 @@ def _near(table: Table, base: Version, rows: DataFrame, name: str, *apart: Colum
     Where ids grow with time, each date of a batch has a narrow range, and a few late rows do not
     keep Parquet statistics from skipping everything in between.
     """
+    if not (table.partitioning and base.folders):
+        # All of such a table is about to be rewritten, so narrowing the scan gains little.
+        return table.read(version=base)
     key = F.col(name)
     found = rows.groupBy(*apart).agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
     ranges = sorted(row[-3:-1] for row in found if row[-2] is not None)
