@@ -2,12 +2,14 @@
 
 Each self-join doubles the stretch of ancestors that a message has summed up, so a tree of depth
 ``d`` takes ``log2(d)`` joins. The same joins, taken backwards, list the messages on the chosen
-paths. Only ids and scores go through them; the texts are joined once, at the end.
+paths. Only ids and scores go through them; the texts are joined once, at the end, and a very long
+conversation is formatted in parts by many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +18,17 @@ from lakeshore.llm.chat_template import format_turns
 from lakeshore.llm.workspace import Store, workspace
 from lakeshore.storage.scratch import measured
 
-_BRANCH = ("tree_id", "leaf_id", "branch_rank", "branch_score")
+_BRANCH = ("tree_id", "leaf_id", "branch_rank", "branch_score", "n_parts")
+
+# Spark's increasing ids hold the partition above this many bits, and the row's place in it below.
+_PLACE_BITS = 33
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int | None = 1, learned_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame,
+    branches: int | None = 1,
+    learned_roles: Sequence[str] = ("assistant",),
+    part_turns: int = 1024,
 ) -> DataFrame:
     """Format the best ``branches`` of each tree, or all of them for None.
 
@@ -29,11 +37,16 @@ def format_reply_trees(
     ``loss_spans`` as :func:`format_turns` gives them. A branch's score is the mean over its
     messages. Ties go to the longer branch, and then to the smaller leaf id.
 
+    A row holds at most ``part_turns`` turns. A longer conversation has ``n_parts`` rows, whose
+    texts make it up in order of ``part``, counted from 0. Spans refer to their own row's text.
+
     A null or NaN score counts as 0, and a null role or text as empty. A message whose parent is
     null or absent is a root. Messages without a tree or id, and those in or below a cycle, are left
-    out. Of rows that share an id the one with the greatest score counts. Texts are kept whole, so
-    a conversation must fit in one row. An empty table gives an empty result.
+    out. Of rows that share an id the one with the greatest score counts. Texts are kept whole. An
+    empty table gives an empty result.
     """
+    if part_turns < 1:
+        raise ValueError("a part needs at least one turn")
     known = messages.where("tree_id IS NOT NULL AND message_id IS NOT NULL")
     scored = known.withColumn("score", F.expr("coalesce(nanvl(double(score), 0D), 0D)"))
 
@@ -45,23 +58,35 @@ def format_reply_trees(
     with workspace(messages.sparkSession) as store:
         links = store(one_per_id())
         rooted, jumps = _climb(links, store)
-        chosen = store(_ranked_leaves(links, rooted, branches))
+        n_parts = F.expr(f"(length + {part_turns - 1}) DIV {part_turns}")
+        chosen = store(_ranked_leaves(links, rooted, branches).withColumn("n_parts", n_parts))
         paths = measured(_enumerate(chosen, jumps))
     turns = paths.join(one_per_id("role", "text"), ["tree_id", "node"])
-    return format_turns(turns, _BRANCH, learned_roles)
+    turns = turns.withColumn("part", F.expr(f"position DIV {part_turns}"))
+    return format_turns(turns, (*_BRANCH, "part"), learned_roles)
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Linear chats ``conv_id, turn, role, text`` as messages that each reply to the one before.
 
     Every row is kept, also a repeated one. Rows are ordered by turn, role and text, nulls last.
+    They are numbered in range slices, of which a long chat spans many. The parent of a chat's first
+    message is null or lies in another chat, and either makes it a root.
     """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(order).alias("number"))
-    return numbered.selectExpr(
+    order = [*map(F.asc_nulls_last, ("conv_id", "turn", "role", "text"))]
+    in_order = turns.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
+    number = F.monotonically_increasing_id().alias("number")
+    # Range bounds come from a sample; writing the numbers makes every reader see the same ones.
+    numbered = measured(in_order.select("conv_id", "role", "text", number))
+
+    slices = numbered.groupBy(F.shiftright("number", _PLACE_BITS))
+    ends = sorted(slices.agg(F.min("number").alias("low"), F.max("number").alias("high")).collect())
+    seams = [(later.low, earlier.high) for earlier, later in pairwise(ends)]
+    one_per_slice = turns.sparkSession.createDataFrame(seams, "number bigint, previous bigint")
+    return numbered.join(F.broadcast(one_per_slice), "number", "left").selectExpr(
         "conv_id AS tree_id",
         "number AS message_id",
-        "nullif(number - 1, 0) AS parent_id",
+        "coalesce(previous, nullif(number, 0) - 1) AS parent_id",
         "role",
         "text",
         "0D AS score",

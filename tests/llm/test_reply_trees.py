@@ -2,6 +2,7 @@
 
 import math
 import random
+from operator import itemgetter
 
 from lakeshore.llm.chat_template import learned_texts, parse_turns
 from lakeshore.llm.reply_trees import as_reply_chains, format_reply_trees
@@ -16,7 +17,7 @@ def read_back(formatted):
     )
     return [
         row | {"turns": [(turn["role"], turn["text"]) for turn in row["turns"]]}
-        for row in sorted(records(rows), key=lambda row: (row["tree_id"], row["branch_rank"]))
+        for row in sorted(records(rows), key=itemgetter("tree_id", "branch_rank", "part"))
     ]
 
 
@@ -32,6 +33,8 @@ def test_the_best_branch_is_formatted_with_its_answers_masked(spark):
         "leaf_id": 3,
         "branch_rank": 1,
         "branch_score": 2.0,
+        "n_parts": 1,
+        "part": 0,
         "formatted": "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n",
         "loss_spans": [{"start": 54, "end": 59}],
     }
@@ -68,6 +71,29 @@ def test_no_text_or_role_can_forge_a_turn(spark):
         assert row["learned"] == [text] and row["formatted"].count("<|") == 4
 
 
+def test_a_chat_with_most_rows_spans_slices_and_comes_in_bounded_parts(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "7",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    long = [(["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(120)]
+    turns = [(5, turn, *said) for turn, said in enumerate(long)]
+    turns += [(chat, 0, "user", "alone") for chat in (4, 6)]
+    random.Random(2).shuffle(turns)
+    chats = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    chains = as_reply_chains(chats.selectExpr("*", "1 AS number", "2 AS previous"))
+    assert chains.where("tree_id = 5 AND parent_id != message_id - 1").count() >= 5
+
+    first, *parts, last = read_back(format_reply_trees(chains, part_turns=50))
+    assert first["turns"] == last["turns"] == [("user", "alone")]
+    sizes = [(row["part"], row["n_parts"], len(row["turns"])) for row in parts]
+    assert sizes == [(0, 3, 50), (1, 3, 50), (2, 3, 20)]
+    assert [turn for row in parts for turn in row["turns"]] == long
+    assert [text for row in parts for text in row["learned"]] == [text for _, text in long[1::2]]
+
+
 def test_nulls_repeats_orphans_and_cycles(spark):
     messages = [
         (1, 1, None, None, None, None),
