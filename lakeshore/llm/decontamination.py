@@ -4,13 +4,18 @@ Both sides are normalised to words: runs of ASCII letters, digits and non-ASCII
 to Z in lower case. The automaton holds every window of the benchmark's questions and answers, and
 reads each document once. It runs over two symbols per word rather than over characters, which
 keeps it a third of the size, and its matches are mapped back to offsets in the original text.
+
+A collection too large for a task's memory is cut into parts, each with an automaton and a scan of
+its own. All scans but the last store only their hits, and the last one adds them to what it finds.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import chain
 
@@ -18,18 +23,72 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeshore.llm.arrays import bounds_of, lists
+from lakeshore.llm.arrays import bounds_of, lists, owners_of
+from lakeshore.llm.sharding import assign_shards
 from lakeshore.llm.texts import NON_ALPHANUMERIC, Texts, Words, map_slices, struct_of, with_fields
+from lakeshore.operators.frames import empty
+from lakeshore.storage.scratch import measured
 
-_FINDINGS = """struct<n_words: bigint, n_hit: bigint, items: array<string>,
-    spans: array<struct<start: bigint, end: bigint>>>"""
+_RANGES = "array<struct<start: bigint, end: bigint>>"
+_FINDINGS = f"""struct<n_words: bigint, n_hit: bigint, items: array<string>, spans: {_RANGES},
+    hit_words: {_RANGES}>"""
+_HITS = f"digest string, items array<string>, hit_words {_RANGES}"
 
 
+@dataclass(frozen=True)
 class BenchmarkMatcher:
-    """The windows of benchmark texts. Build one with :func:`compile_benchmark`."""
+    """Benchmark texts, in ``parts`` of bounded size. Build one with :func:`compile_benchmark`."""
+
+    parts: Sequence[DataFrame]
+    window: int
+
+    def scan(
+        self, documents: DataFrame, min_share: float = 0.05, text_column: str = "text"
+    ) -> DataFrame:
+        """Add what each whole text holds of the benchmark.
+
+        - ``n_words``, and ``n_hit``: the words inside any occurrence of a window;
+        - ``items``: the ids of the items whose windows occur, sorted as strings;
+        - ``spans``: the stretches of hit words, as ``[start, end)`` in code points of the original;
+        - ``hit_words``: the same stretches, as ``[start, end)`` in words;
+        - ``contaminated``: whether some words, and at least ``min_share`` of all, are hit.
+
+        A null or empty text has no words and is clean. Every row is scanned on its own, so repeated
+        rows stay and agree. Columns that already have these names are replaced.
+        """
+        text, name = F.col(text_column), f"earlier_{uuid.uuid4().hex}"
+        hits = self._earlier_hits(documents.select(text.alias("text")))
+        same_text = F.sha2(text, 256) == F.col(f"{name}.digest")
+        rows = documents.join(hits.select(F.struct("*").alias(name)), same_text, "left")
+        last = self._automaton(self.parts[-1])
+        found = with_fields(rows, last.findings(text, earlier=F.col(name))).drop(name)
+
+        part, whole = Fraction(min_share).limit_denominator(1_000_000).as_integer_ratio()
+        tainted = F.expr(f"n_hit > 0 AND n_hit * {whole} >= n_words * {part}")
+        return found.withColumn("contaminated", tainted)
+
+    def _earlier_hits(self, texts: DataFrame) -> DataFrame:
+        """What all parts but the last find, with one row for each distinct text that they hit."""
+        hits = empty(texts.sparkSession, StructType.fromDDL(_HITS))
+        nothing = F.lit(None).cast(hits.schema)
+        merged = [F.flatten(F.collect_set(name)).alias(name) for name in ("items", "hit_words")]
+        for part in self.parts[:-1]:
+            found = with_fields(texts, self._automaton(part).findings(F.col("text"), nothing))
+            found = found.where("n_hit > 0").select(F.sha2("text", 256), "items", "hit_words")
+            hits = measured(hits.union(found).groupBy("digest").agg(*merged))
+        return hits
+
+    def _automaton(self, part: DataFrame) -> _Automaton:
+        items, texts = part.toArrow().columns
+        return _Automaton(items.combine_chunks(), texts.combine_chunks(), self.window)
+
+
+class _Automaton:
+    """The windows of some benchmark texts, with the items that hold each."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, window: int):
         words = _normalised(texts)
@@ -50,23 +109,10 @@ class BenchmarkMatcher:
         self._lengths = np.array([len(pattern) // 2 for pattern in holders], np.int64)
         self._holders = pa.array(map(sorted, holders.values()), pa.list_(pa.int64()))
 
-    def scan(
-        self, documents: DataFrame, min_share: float = 0.05, text_column: str = "text"
-    ) -> DataFrame:
-        """Add what each whole text holds of the benchmark.
-
-        - ``n_words``, and ``n_hit``: the words inside any occurrence of a window;
-        - ``items``: the ids of the items whose windows occur, sorted as strings;
-        - ``spans``: the stretches of hit words, as ``[start, end)`` in code points of the original;
-        - ``contaminated``: whether some words, and at least ``min_share`` of all, are hit.
-
-        A null or empty text has no words and is clean. Every row is scanned on its own, so repeated
-        rows stay and agree. Columns that already have these names are replaced.
-        """
-        part, whole = Fraction(min_share).limit_denominator(1_000_000).as_integer_ratio()
-        found = with_fields(documents, map_slices(text_column, lambda: self._findings, _FINDINGS))
-        tainted = F.expr(f"n_hit > 0 AND n_hit * {whole} >= n_words * {part}")
-        return found.withColumn("contaminated", tainted)
+    def findings(self, text: Column, earlier: Column) -> Column:
+        """Each text's hits, together with the ``items`` and ``hit_words`` of an earlier scan."""
+        known = (earlier[name].alias(name) for name in ("items", "hit_words"))
+        return map_slices(F.struct(text.alias("text"), *known), lambda: self._findings, _FINDINGS)
 
     def _symbols(self, words: Words) -> str:
         """Two symbols per word. Foreign words, and a place before each text, match nothing."""
@@ -77,20 +123,26 @@ class BenchmarkMatcher:
         digits = np.column_stack([high + 1, low + 1 + base])
         return digits.astype("<u2").tobytes().decode("utf-16-le")
 
-    def _findings(self, column: pa.Array) -> pa.StructArray:
-        words = _normalised(column)
+    def _findings(self, rows: pa.StructArray) -> pa.StructArray:
+        texts, earlier_items, earlier_hits = rows.flatten()
+        words = _normalised(texts)
         matches = self._automaton.iter(self._symbols(words)) if len(self._lengths) else ()
         last_symbols, windows = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
         ends, firsts = last_symbols // 2 + 1, _first_places(words)
-
-        places = firsts[-1] + 1
-        opened = np.bincount(ends - self._lengths[windows], minlength=places)
-        is_hit = np.cumsum(opened - np.bincount(ends, minlength=places)) > 0
+        items = self._items(np.searchsorted(firsts, ends) - 1, windows, len(rows))
+
+        known = np.array([edge.to_numpy() for edge in earlier_hits.flatten().flatten()])
+        known += firsts[_owners(earlier_hits)]
+        edges = np.hstack([[ends - self._lengths[windows], ends], known])
+        opened, closed = (np.bincount(edge, minlength=firsts[-1] + 1) for edge in edges)
+        is_hit = np.cumsum(opened - closed) > 0
+        spans, hit_words = _stretches(words, is_hit)
         return struct_of(
             n_words=words.counts,
             n_hit=np.diff(bounds_of(is_hit)[firsts]),
-            items=self._items(np.searchsorted(firsts, ends) - 1, windows, len(column)),
-            spans=_spans(words, is_hit),
+            items=_sorted_union(items, earlier_items),
+            spans=spans,
+            hit_words=hit_words,
         )
 
     def _items(self, rows: np.ndarray, windows: np.ndarray, count: int) -> pa.ListArray:
@@ -113,18 +165,21 @@ def compile_benchmark(
 
     A text of fewer words is one window, and a null or wordless one is none. An item without an id
     hits words but is not listed, and repeated items count once. The automaton goes to every task
-    and takes about 200 times the size of the texts, so more than ``max_bytes`` are refused; scan
-    for a larger collection one benchmark at a time.
+    and takes about 200 times the size of its texts. So the texts are cut into parts of at most
+    ``max_bytes`` plus one text. Each part costs a scan, and the results do not depend on the cuts.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
+    if window < 1 or max_bytes < 1:
+        raise ValueError("window and max_bytes must be positive")
     items = benchmark.select(F.col(id_column).cast("string"), F.explode(F.array(*text_columns)))
     items = items.toDF("item", "text").where("text != ''").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item", "text")))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes, more than max_bytes = {max_bytes}")
-    table = items.toArrow()
-    return BenchmarkMatcher(table["item"].combine_chunks(), table["text"].combine_chunks(), window)
+    size = F.octet_length(F.concat_ws("", "item", "text"))
+    count = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / max_bytes)
+    if count == 1:
+        return BenchmarkMatcher([items], window)
+    keyed = items.withColumn("key", F.xxhash64("item", "text"))
+    dealt = measured(assign_shards(keyed, count, ["key"], size))
+    parts = [dealt.where(F.col("shard") == at).select("item", "text") for at in range(count)]
+    return BenchmarkMatcher(parts, window)
 
 
 def _normalised(column: pa.Array) -> Words:
@@ -142,8 +197,21 @@ def _first_places(words: Words) -> np.ndarray:
     return words.bounds + np.arange(1, len(words.bounds) + 1)
 
 
-def _spans(words: Words, is_hit: np.ndarray) -> pa.ListArray:
-    """Runs of hit places, mapped to words, then to bytes, then to code points of their text."""
+def _owners(column: pa.ListArray) -> np.ndarray:
+    return owners_of(column.value_lengths().fill_null(0).to_numpy())
+
+
+def _sorted_union(*columns: pa.ListArray) -> pa.ListArray:
+    """For each row, the distinct strings of all its lists in order."""
+    entries = [pa.table({"row": _owners(x), "item": x.flatten().cast("string")}) for x in columns]
+    distinct = pa.concat_tables(entries).group_by(["row", "item"], use_threads=False).aggregate([])
+    distinct = distinct.sort_by([("row", "ascending"), ("item", "ascending")])
+    bounds = np.searchsorted(distinct["row"].to_numpy(), np.arange(len(columns[0]) + 1))
+    return lists(bounds, distinct["item"].combine_chunks())
+
+
+def _stretches(words: Words, is_hit: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """Each text's runs of hit places, in code points of the original and in words."""
     before, last = np.flatnonzero(is_hit[1:] != is_hit[:-1]).reshape(-1, 2).T
     rows = np.searchsorted(_first_places(words), last, side="right") - 1
     first_word, last_word = before - rows, last - rows - 1
@@ -151,4 +219,7 @@ def _spans(words: Words, is_hit: np.ndarray) -> pa.ListArray:
     offsets = np.array([words.texts.bounds[rows] + 1, words.starts[first_word], ends])
     offsets -= np.searchsorted(np.flatnonzero(words.texts.octets & 0xC0 == 0x80), offsets)
     spans = struct_of(start=offsets[1] - offsets[0], end=offsets[2] - offsets[0])
-    return lists(np.searchsorted(rows, np.arange(len(words.bounds))), spans)
+    origins = words.bounds[rows]
+    hit_words = struct_of(start=first_word - origins, end=last_word + 1 - origins)
+    bounds = np.searchsorted(rows, np.arange(len(words.bounds)))
+    return lists(bounds, spans), lists(bounds, hit_words)

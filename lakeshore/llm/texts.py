@@ -97,7 +97,12 @@ class Words:
 
 
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column of texts or lists into runs of whole rows, of about this total length."""
+    """Cut a column of texts or lists into runs of whole rows, of about this total length.
+
+    A column of structs is measured by its first field.
+    """
+    if pa.types.is_struct(column.type):
+        column = column.field(0)
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
     lengths = measure(column).fill_null(0).to_numpy()
     return (extent for _, extent in runs(bounds_of(lengths + 1)[:-1] // size))

@@ -25,19 +25,20 @@ def test_questions_and_answers_are_found_at_their_original_offsets(spark):
     assert (row["n_words"], row["n_hit"], row["items"]) == (14, 10, ["10", "9"])
 
 
-def test_hits_are_those_of_comparing_every_window(spark):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 50], ids=["one automaton", "in parts"])
+def test_hits_are_those_of_comparing_every_window(spark, max_bytes):
     items = [(at, prose(at, length, "a b")) for at, length in enumerate([2, 3, 3, 4, 9, 30])]
     items += [items[4], (40, items[4][1]), (None, "again"), (41, None), (42, "?!"), (43, "ÄPFEL")]
     texts = [prose(100 + seed, 3 * seed, "a b") for seed in range(40)] + ODD_TEXTS
     texts.append(prose(7, 200_000) + " " + items[5][1])
-    matcher = compile_benchmark(benchmark_of(spark, items), window=4)
+    matcher = compile_benchmark(benchmark_of(spark, items), window=4, max_bytes=max_bytes)
 
     windows = {}
     for item, text in items:
         words = words_of(text, SEPARATORS)
         for at in range(max(len(words) - 3, min(len(words), 1))):
             windows.setdefault(tuple(words[at : at + 4]), set()).add(item)
-    rows = by_id(matcher.scan(documents(spark, texts, "items", "n_hit", "contaminated")))
+    rows = by_id(matcher.scan(documents(spark, texts, "items", "n_hit", "contaminated", "digest")))
     for row, text in zip(rows, texts, strict=True):
         words, hit, found = words_of(text, SEPARATORS), set(), set()
         for length in range(1, 5):
@@ -48,6 +49,8 @@ def test_hits_are_those_of_comparing_every_window(spark):
         assert (row["n_words"], row["n_hit"]) == (len(words), len(hit))
         assert row["items"] == sorted(map(str, found - {None}))
         assert row["contaminated"] == (0 < len(hit) and 20 * len(hit) >= len(words))
+        stretches = (range(span["start"], span["end"]) for span in row["hit_words"])
+        assert [at for stretch in stretches for at in stretch] == sorted(hit)
         quoted = " ".join(text[span["start"] : span["end"]] for span in row["spans"])
         assert words_of(quoted, SEPARATORS) == [words[at] for at in sorted(hit)]
 
@@ -59,9 +62,26 @@ def test_exactly_a_twentieth_is_contaminated_and_no_match_spans_two_texts(spark)
     assert [row["contaminated"] for row in rows] == [True, False, False, False, False]
 
 
-def test_empty_tables_and_oversized_benchmarks(spark):
+def test_parts_are_bounded_and_their_overlapping_hits_count_once(spark):
+    words = [f"w{at:02}" for at in range(20)]
+    items = [(at, " ".join(words[2 * at : 2 * at + 4])) for at in range(9)]
+    matcher = compile_benchmark(benchmark_of(spark, items), max_bytes=48)
+    assert [part.count() for part in matcher.parts] == [3, 3, 3]
+    first, copy, clean = by_id(matcher.scan(documents(spark, [" ".join(words)] * 2 + [None])))
+    assert first | {"doc_id": 1} == copy and not clean["contaminated"]
+    assert (first["n_hit"], first["spans"]) == (20, [{"start": 0, "end": 79}])
+    assert first["items"] == list("012345678")
+
+
+def test_a_benchmark_that_fits_one_automaton_moves_no_document(spark):
+    matcher = compile_benchmark(benchmark_of(spark, [(1, "red tea")]))
+    plan = matcher.scan(documents(spark, ODD_TEXTS))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan and "sha2" not in plan
+
+
+def test_empty_tables_and_invalid_bounds(spark):
     matcher = compile_benchmark(benchmark_of(spark, []))
     assert not any(row["n_hit"] for row in by_id(matcher.scan(documents(spark, ODD_TEXTS))))
     assert by_id(matcher.scan(documents(spark, []))) == []
     with pytest.raises(ValueError, match="max_bytes"):
-        compile_benchmark(benchmark_of(spark, [(1, "too long by far")]), max_bytes=10)
+        compile_benchmark(benchmark_of(spark, [(1, "too long by far")]), max_bytes=0)
