@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lakeshore.functions.variants import parse_whole_json
+from lakeshore.session import REPEATED_MEMBERS
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -57,11 +58,11 @@ def with_json(
 ) -> DataFrame:
     """Add a column with the parsed text, null unless it is one JSON value of ``data_type``.
 
-    ``retry`` is a second text, which is made and parsed only where the first fails. JSON allows an
-    object to repeat a member, and the last one counts. Spark has only a session setting for that,
-    so it is switched on here.
+    ``retry`` is a second text, which is made and parsed only where the first fails. A session that
+    would take an object with a repeated member for broken is refused, since it would lose rows.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_MEMBERS).lower() != "true":
+        raise RuntimeError(f"set {REPEATED_MEMBERS} to true, as session.prepare_for_json does")
     tries = (parse_whole_json(each, data_type) for each in (text, retry) if each is not None)
     return computed_once(rows, **{name: F.coalesce(*tries)})
 

@@ -9,10 +9,11 @@ from lakeshore.jobs import ingest
 from lakeshore.jobs.warehouse import rebuild_from_responses
 from lakeshore.operators import pages, records
 from lakeshore.operators.drift import observed_paths
-from lakeshore.plans.common import LOAD, lakehouse_over, read_spread
+from lakeshore.plans.common import LOAD, lakehouse_over, read_payloads, stream_payloads
 from lakeshore.schemas import API_RESPONSES, FLAT_FIELDS, ITEMS, columns
+from lakeshore.session import prepare_for_json
 from lakeshore.sources.api import fetch_pages, recorded_api
-from lakeshore.sources.exports import read_table, stream_table
+from lakeshore.sources.exports import read_table
 from lakeshore.storage.daily_lake import DailyLake
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.streaming.transactions import paged_items, upsert_pages
@@ -23,26 +24,27 @@ _POSITION = ("response_id", "record_pos", "item_pos")
 def ingest_api_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions table after ingesting every API run up to the page where it stopped."""
     house = lakehouse_over(spark, data_dir, "transaction_items")
-    ingest.ingest_responses(read_spread(spark, data_dir, "api_responses"), house, LOAD)
+    ingest.ingest_responses(read_payloads(spark, data_dir, "api_responses"), house, LOAD)
     return house.items.read()
 
 
 def stream_page_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions table that results from streaming all successful pages into an empty one."""
     house = Lakehouse.scratch(spark)
-    upsert_pages(stream_table(spark, data_dir, "api_responses"), house).awaitTermination()
+    upsert_pages(stream_payloads(spark, data_dir, "api_responses"), house).awaitTermination()
     return paged_items(house).read().select(ITEMS.names)
 
 
 def replay_bronze_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by region and segment, with every table rebuilt from the raw responses alone."""
-    responses = read_spread(spark, data_dir, "api_responses")
+    responses = read_payloads(spark, data_dir, "api_responses")
     regions = read_table(spark, data_dir, "country_regions")
     return rebuild_from_responses(responses, regions, Lakehouse.scratch(spark), LOAD)
 
 
 def fetch_pages_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's attempts and pauses when the fetcher is run against the recorded traffic."""
+    prepare_for_json(spark)
     log = Lakehouse.scratch(spark).fetch_log
     responses = read_table(spark, data_dir, "api_responses")
     fetch_pages(responses.select("run_id", "page").distinct(), recorded_api(responses), log)
@@ -51,6 +53,7 @@ def fetch_pages_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_api_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page that the runs reach if they resume once at a failed page, with what it stored."""
+    prepare_for_json(spark)
     house, responses = Lakehouse.scratch(spark), read_table(spark, data_dir, "api_responses")
     traceable = columns(*ITEMS, API_RESPONSES["response_id"])
     house.lake = DailyLake(house.lake.folder.location, traceable)
@@ -67,7 +70,7 @@ def resume_api_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of each run, up to its first failed or empty page."""
-    responses = pages.responses_read(read_spread(spark, data_dir, "api_responses"))
+    responses = pages.responses_read(read_payloads(spark, data_dir, "api_responses"))
     raw = records.raw_records(pages.page_records(responses))
     return raw.select("run_id", "page", "record_pos", "transaction_id", "record")
 
@@ -103,14 +106,14 @@ def salvage_partial_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each run loaded, why it stopped and where a restart must go on."""
-    return pages.run_outcomes(read_spread(spark, data_dir, "api_responses"))
+    return pages.run_outcomes(read_payloads(spark, data_dir, "api_responses"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and JSON type that the API has sent, declared or not."""
-    return observed_paths(read_spread(spark, data_dir, "api_responses"))
+    return observed_paths(read_payloads(spark, data_dir, "api_responses"))
 
 
 def _converted(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = read_spread(spark, data_dir, "api_responses")
+    responses = read_payloads(spark, data_dir, "api_responses")
     return records.convert_records(pages.page_records(responses))

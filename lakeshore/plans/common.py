@@ -7,7 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.operators.frames import spread
-from lakeshore.sources.exports import read_table, table_path
+from lakeshore.session import prepare_for_json
+from lakeshore.sources.exports import read_table, stream_table, table_path
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
 
@@ -20,6 +21,16 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose JSON will be parsed, and prepare the session for that."""
+    return read_spread(prepare_for_json(spark), data_dir, name)
+
+
+def stream_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_payloads`, as a stream."""
+    return stream_table(prepare_for_json(spark), data_dir, name)
+
+
 def lakehouse_over(spark: SparkSession, data_dir: str, *names: str) -> Lakehouse:
     """A new lakehouse in which the named tables start out as their exports."""
     house = Lakehouse.scratch(spark)

@@ -8,7 +8,7 @@ from lakeshore.jobs import indexing
 from lakeshore.models.embedding import EmbeddingModel, HashingModel, embed
 from lakeshore.operators import passages, vector_upkeep
 from lakeshore.operators.volumes import load_volumes
-from lakeshore.plans.common import LOAD, lakehouse_over, read_spread
+from lakeshore.plans.common import LOAD, lakehouse_over, read_payloads, read_spread
 from lakeshore.sources.exports import read_table, stream_table
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.streaming.retrieval import current_vectors, index_uploads
@@ -84,7 +84,7 @@ def embed_chunks_with_model(
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per API response, chunks per upload and vectors per manual."""
     return load_volumes(
-        read_spread(spark, data_dir, "api_responses"),
+        read_payloads(spark, data_dir, "api_responses"),
         read_spread(spark, data_dir, "support_docs"),
         read_table(spark, data_dir, "doc_embeddings"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshore.jobs.drops import drop_ledger, dropped_items, load_drops
 from lakeshore.jobs.lake import archive_payloads
 from lakeshore.operators.drops import parse_csv_drops, parse_json_drops
-from lakeshore.plans.common import LOAD, read_spread
+from lakeshore.plans.common import LOAD, read_payloads, read_spread
 from lakeshore.schemas import FLAT_FIELDS
 from lakeshore.sources.exports import read_table, stream_table
 from lakeshore.storage.lakehouse import Lakehouse
@@ -19,7 +19,7 @@ _LINE_COLUMNS = ("file_id", *FLAT_FIELDS.names, "nvl2(reason, line, NULL) AS mal
 def load_nightly_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after archiving, parsing, validating and merging all landed files."""
     house = Lakehouse.scratch(spark)
-    load_drops(read_spread(spark, data_dir, "file_drops"), house, LOAD)
+    load_drops(read_payloads(spark, data_dir, "file_drops"), house, LOAD)
     return dropped_items(house).read().select(*FLAT_FIELDS.names, "file_id")
 
 
@@ -30,7 +30,7 @@ def read_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the JSON Lines files, as typed fields or else as ``malformed_line``."""
-    return parse_json_drops(read_spread(spark, data_dir, "file_drops")).selectExpr(*_LINE_COLUMNS)
+    return parse_json_drops(read_payloads(spark, data_dir, "file_drops")).selectExpr(*_LINE_COLUMNS)
 
 
 def stream_drop_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

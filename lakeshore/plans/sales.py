@@ -12,7 +12,7 @@ from lakeshore.jobs.warehouse import load_to_gold, refresh_warehouse
 from lakeshore.models.forecast import backtest_daily_sales
 from lakeshore.operators import facts, sales_reports
 from lakeshore.operators.baskets import product_pairs
-from lakeshore.plans.common import LOAD, lakehouse_over, read_spread
+from lakeshore.plans.common import LOAD, lakehouse_over, read_payloads
 from lakeshore.sources.exports import read_table
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.storage.scratch import checkpoint
@@ -35,7 +35,7 @@ def nightly_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_all_sources_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after API pages and nightly files have passed one gate into silver."""
     house = lakehouse_over(spark, data_dir, "transaction_items", "dim_customers")
-    responses, drops = (read_spread(spark, data_dir, x) for x in ("api_responses", "file_drops"))
+    responses, drops = (read_payloads(spark, data_dir, x) for x in ("api_responses", "file_drops"))
     regions = read_table(spark, data_dir, "country_regions")
     return load_to_gold(responses, drops, regions, house, LOAD)
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.operators import clickstream
-from lakeshore.plans.common import read_spread
+from lakeshore.plans.common import read_payloads, stream_payloads
 from lakeshore.sources.exports import read_table, stream_table
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.streaming import clickstream as streams
@@ -21,7 +21,7 @@ def stream_clean_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low-latency feed of valid messages, each once however often or late it is delivered."""
     house = Lakehouse.scratch(spark)
-    messages = stream_table(spark, data_dir, "web_events")
+    messages = stream_payloads(spark, data_dir, "web_events")
     streams.append_recent_events(messages, house).awaitTermination()
     return streams.recent_events(house).read().drop("ingest_date")
 
@@ -51,7 +51,7 @@ def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed event with the customer version that was valid when it happened."""
     house = Lakehouse.scratch(spark)
-    messages = stream_table(spark, data_dir, "web_events")
+    messages = stream_payloads(spark, data_dir, "web_events")
     dimension = read_table(spark, data_dir, "dim_customers")
     streams.enrich_events(messages, dimension, house).awaitTermination()
     return streams.enriched_events(house).read().drop("message_id")
@@ -75,13 +75,13 @@ def stitch_visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return clickstream.clean_events(read_spread(spark, data_dir, "web_events"), *columns)
+    return clickstream.clean_events(read_payloads(spark, data_dir, "web_events"), *columns)
 
 
 def _stream_events(
     spark: SparkSession, data_dir: str, *views: Callable[[Lakehouse], None]
 ) -> Lakehouse:
     house = Lakehouse.scratch(spark)
-    messages = stream_table(spark, data_dir, "web_events")
+    messages = stream_payloads(spark, data_dir, "web_events")
     streams.maintain_events(messages, house, views).awaitTermination()
     return house

@@ -8,8 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# JSON allows an object to repeat a member, and the last one counts. Spark's parser must be told so.
+REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    REPEATED_MEMBERS: "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs the next step a shuffle.
@@ -55,6 +59,12 @@ def local_session(
     return build_session({**resources, **LOCAL_SETTINGS, **(settings or {})})
 
 
+def prepare_for_json(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the one setting that parsing JSON requires."""
+    spark.conf.set(REPEATED_MEMBERS, "true")
+    return spark
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

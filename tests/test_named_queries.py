@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lakeshore.plans.catalog import named_queries
+from lakeshore.session import REPEATED_MEMBERS
 from lakeshore.sources.exports import TABLES
 from tests.expectations import verify
 from tests.support import sample_data, write_table
@@ -37,8 +38,12 @@ def outcomes(request, spark, odd_data, tmp_path_factory):
     folders = {"odd": odd_data, "empty": str(empty)}
 
     def check(name, data):
-        data_dir = folders.get(data) or sample_data(data)
-        verify(QUERIES[name], QUERIES[name](spark, data_dir), data_dir)
+        data_dir, session = folders.get(data) or sample_data(data), spark
+        if data == "odd":
+            # A named query must also work in a session that nothing has prepared for JSON.
+            session = spark.newSession()
+            session.conf.set(REPEATED_MEMBERS, "false")
+        verify(QUERIES[name], QUERIES[name](session, data_dir), data_dir)
 
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
