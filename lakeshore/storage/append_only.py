@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -74,9 +75,18 @@ class AppendOnly:
 
 
 def _move_contents(source: Location, target: Location) -> None:
-    for name in source.names():
-        entry, place = source / name, target / name
-        if not place.exists() and entry.move_to(place):
-            continue
-        if "=" in name:
-            _move_contents(entry, place)
+    """Each rename waits for the file system, so those of one level are made side by side."""
+    pending = _moves_into(source, target)
+    with ThreadPoolExecutor() as pool:
+        while pending:
+            pending = [move for left in pool.map(_move, *zip(*pending)) for move in left]
+
+
+def _move(entry: Location, place: Location) -> list[tuple[Location, Location]]:
+    """Move a file or partition. If the partition exists already, return its entries' moves."""
+    moved = not place.exists() and entry.move_to(place)
+    return [] if moved or "=" not in entry.name else _moves_into(entry, place)
+
+
+def _moves_into(source: Location, target: Location) -> list[tuple[Location, Location]]:
+    return [(source / name, target / name) for name in source.names()]
