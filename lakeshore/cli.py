@@ -62,7 +62,7 @@ def _ingest_api(arguments: argparse.Namespace) -> None:
     """Fetch a run of the paged API and merge it into the transactions table."""
     headers = json.loads(arguments.headers.read_text()) if arguments.headers else {}
     api = PagedApi(arguments.url, headers, concurrency=arguments.concurrency)
-    options = {"tries": arguments.tries, "lenient_times": arguments.lenient_times}
+    options = {name: getattr(arguments, name) for name in ("tries", "lenient_times", "validate")}
     stop = ingest_api(api, arguments.run_id, _house(arguments), _load(arguments), **options)
     if stop.stop_reason != "end_of_data":
         raise SystemExit(f"stopped at page {stop.stop_page}: {stop.stop_reason}")
@@ -132,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--concurrency", type=int, default=PagedApi.concurrency)
     ingest.add_argument("--tries", type=int, default=1, help="rounds of five attempts per page")
     ingest.add_argument("--lenient-times", action="store_true", help="accept looser spellings")
+    ingest.add_argument("--validate", action="store_true", help="set aside rows that break a rule")
 
     drops = command("load-drops", _load_drops, loading)
     drops.add_argument("--landing", required=True, help="a folder with a subfolder per sender")

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakeshore.jobs.items import merge_items, stage_winners
+from lakeshore.jobs.items import stage_winners, store_items
+from lakeshore.jobs.quality import admit_items
 from lakeshore.operators.frames import with_json
 from lakeshore.operators.keyed import lookup, matching, not_matching
 from lakeshore.operators.pages import page_records, responses_read
@@ -41,12 +42,14 @@ def ingest_runs(
     wave: int = 64,
     tries: int = 1,
     lenient_times: bool = False,
+    validate: bool = False,
 ) -> DataFrame:
     """Fetch runs of the API into bronze and ingest them. Returns the pages that :func:`crawl` does.
 
     Pages before a failed one are loaded, and calling again with the same ``run_id`` resumes at
     that page. Each stretch of pages is noted before and after it is loaded, so that it reaches the
-    lake exactly once however often the job is stopped.
+    lake exactly once however often the job is stopped. With ``validate`` the rows pass the quality
+    gate of :func:`admit_items` first.
     """
     schema = columns(required("run_id", LONG), required("first", INT), required("stop", INT))
     progress = Table(house.checkpoints / "api_runs", schema)
@@ -57,7 +60,8 @@ def ingest_runs(
             stretches = progress.read(version=noted)
             logged = lookup(house.fetch_log.read(), stretches.where("first < stop"), ["run_id"])
             pages = logged.where("first <= page AND page < stop")
-            _ingest_pages(pages, house, Load(load.time, f"api-{noted.number}"), lenient_times)
+            stretch = Load(load.time, f"api-{noted.number}")
+            _ingest_pages(pages, house, stretch, lenient_times, validate)
             progress.replace(stretches.withColumn("first", F.col("stop")), noted, pending=False)
 
     load_noted_stretches()
@@ -109,15 +113,15 @@ def replay_records(house: Lakehouse, repair: Callable[[Column], Column], load: L
             upsert_into(house.items, recovered, ITEM_KEY)
 
 
-def _ingest_pages(pages: DataFrame, house: Lakehouse, load: Load, lenient: bool = False) -> None:
+def _ingest_pages(
+    pages: DataFrame, house: Lakehouse, load: Load, lenient: bool = False, validate: bool = False
+) -> None:
     records = convert_records(page_records(pages), require_id=True, lenient_times=lenient)
+    store = admit_items if validate else store_items
     with staged(records) as converted:
-        if converted.isEmpty():
-            return
-        items = item_rows(converted).withColumn("ingested_at", F.lit(load.time))
-        together(
-            house.spark,
-            lambda: quarantine_records(converted, house, load),
-            lambda: house.lake.append(items, load),
-            lambda: merge_items(items, house, load, PAGING_ORDER),
-        )
+        if not converted.isEmpty():
+            together(
+                house.spark,
+                lambda: quarantine_records(converted, house, load),
+                lambda: store(item_rows(converted), house, load, PAGING_ORDER),
+            )

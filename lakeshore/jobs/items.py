@@ -44,6 +44,16 @@ def merge_items(
     together(house.spark, merge, lambda: quarantine_losers(rows, positions, house, load, order))
 
 
+def store_items(rows: DataFrame, house: Lakehouse, load: Load, order: Sequence[str]) -> None:
+    """Stamp flat rows with the load's time, append them to the daily lake and merge them."""
+    rows = rows.withColumn("ingested_at", F.lit(load.time))
+    together(
+        house.spark,
+        lambda: house.lake.append(rows, load),
+        lambda: merge_items(rows, house, load, order),
+    )
+
+
 def merge_items_by_date(rows: DataFrame, house: Lakehouse, load: Load) -> DataFrame:
     """Merge like :func:`merge_items`, and return the row counts of the dates it rewrote."""
     base = house.items.version()

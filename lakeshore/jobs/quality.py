@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.jobs.items import store_items
 from lakeshore.operators import quality
 from lakeshore.operators.frames import conform
 from lakeshore.operators.keyed import lookup
@@ -14,6 +15,7 @@ from lakeshore.schemas import DOUBLE, INSTANT, ITEM_KEY, LONG, TEXT, columns, op
 from lakeshore.session import together
 from lakeshore.storage.append_only import AppendOnly, Load
 from lakeshore.storage.dead_letters import DeadLetters
+from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.storage.scratch import checkpoint, measured
 
 # The customer segments in use.
@@ -48,6 +50,24 @@ def item_rules() -> list[quality.Rule]:
     ]
 
 
+def admit_items(
+    rows: DataFrame, house: Lakehouse, load: Load, order: Sequence[str], origin: Sequence[str] = ()
+) -> None:
+    """Store the flat rows that keep the standard rules, and dead-letter the others.
+
+    ``order`` decides between rows of one key. A dead letter is traced by its ``origin`` columns,
+    which by default are the same.
+    """
+    # A repeated key is no fault here: it is a resend, which the merge settles.
+    checked = quality.check_rules(rows, [rule for rule in item_rules() if not rule.repeated])
+    invalid = checked.where("NOT is_valid").selectExpr(*rows.columns, "failed_rules AS reason")
+    together(
+        house.spark,
+        lambda: house.dead_letters.append("validation", invalid, load, origin or order),
+        lambda: store_items(checked.where("is_valid").select(rows.columns), house, load, order),
+    )
+
+
 def route_by_rules(
     rows: DataFrame,
     rules: Sequence[quality.Rule],

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakeshore.jobs.drops import drop_ledger, quarantine_lines, record_in_ledger
 from lakeshore.jobs.ingest import quarantine_records
-from lakeshore.jobs.items import merge_items
 from lakeshore.jobs.lake import archive_payloads
-from lakeshore.jobs.quality import item_rules
+from lakeshore.jobs.quality import admit_items
 from lakeshore.operators.drops import SAME_DELIVERY, parse_drops
 from lakeshore.operators.frames import empty
 from lakeshore.operators.keyed import not_matching
 from lakeshore.operators.pages import page_records
-from lakeshore.operators.quality import check_rules
 from lakeshore.operators.records import convert_records, item_rows
 from lakeshore.schemas import API_RESPONSES, FILE_DROPS, FLAT_FIELDS, LONG, columns, optional
 from lakeshore.session import together
@@ -60,11 +57,12 @@ def load_sources(
         staged(convert_records(page_records(responses))) as records,
         staged(parse_drops(drops.join(accepted, "file_id", "left_semi"))) as lines,
     ):
+        arrivals = _arrivals(records, lines)
         together(
             house.spark,
             lambda: quarantine_records(records, house, load),
             lambda: quarantine_lines(lines, house, load),
-            lambda: _admit(_arrivals(records, lines), house, load),
+            lambda: admit_items(arrivals, house, load, ARRIVAL_ORDER, origin=ARRIVAL_ORDER[1:]),
         )
     # This goes last, so that a run that stopped finds the same inputs again.
     ids = responses.selectExpr("response_id", "NULL AS file_id")
@@ -80,17 +78,3 @@ def _arrivals(records: DataFrame, lines: DataFrame) -> DataFrame:
         *FLAT_FIELDS.names, "landed_at", "true", "file_id", "line_pos", "NULL"
     )
     return from_api.union(from_files).toDF(*FLAT_FIELDS.names, *ARRIVAL_ORDER)
-
-
-def _admit(rows: DataFrame, house: Lakehouse, load: Load) -> None:
-    # A repeated key is no fault here: it is a resend, which the merge settles.
-    rules = [rule for rule in item_rules() if not rule.repeated]
-    checked = check_rules(rows.withColumn("ingested_at", F.lit(load.time)), rules)
-    valid = checked.where("is_valid").drop("is_valid", "failed_rules")
-    invalid = checked.where("NOT is_valid").selectExpr(*rows.columns, "failed_rules AS reason")
-    together(
-        house.spark,
-        lambda: house.dead_letters.append("validation", invalid, load, ARRIVAL_ORDER[1:]),
-        lambda: house.lake.append(valid, load),
-        lambda: merge_items(valid, house, load, ARRIVAL_ORDER),
-    )

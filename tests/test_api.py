@@ -14,6 +14,7 @@ from lakeshore.jobs.ingest import ingest_api, ingest_responses, quarantined_reco
 from lakeshore.operators.pages import fetch_outcomes, page_records
 from lakeshore.operators.records import convert_records, empty_null_objects, item_rows
 from lakeshore.schemas import API_RESPONSES, FLAT_FIELDS
+from lakeshore.session import REPEATED_MEMBERS
 from lakeshore.sources.api import PagedApi, Request, Response, fetch_pages, http_get
 from lakeshore.storage.append_only import Load
 from tests.support import at, data_files, failing_once, frame, records, tuples
@@ -76,6 +77,13 @@ def test_only_one_whole_json_value_is_a_body_and_a_repeated_member_counts_last(s
     assert tuples(result, "response_id", "transaction_id") == [(1, "T2"), (2, "T1")]
 
 
+def test_parsing_refuses_a_session_that_would_lose_rows_and_leaves_it_unchanged(spark, configure):
+    configure({REPEATED_MEMBERS: "false"})
+    with pytest.raises(RuntimeError, match=REPEATED_MEMBERS):
+        page_records(responses(spark, page(transaction())))
+    assert spark.conf.get(REPEATED_MEMBERS) == "false"
+
+
 def test_a_record_beyond_the_parsers_limits_is_set_aside_and_its_page_is_kept(spark):
     good = json.dumps(transaction(transaction_id='T"],{\\', note="x" * 2_000))
     huge, deep = '{"items": [{"qty": ' + "9" * 1_200 + "}]}", "[" * 1_100 + "]" * 1_100
@@ -155,6 +163,17 @@ def test_a_run_loads_up_to_a_failed_page_and_resumes_there(house, failure, reaso
     assert tuples(house.lake.read(), "transaction_id") == loaded
 
 
+def test_a_validated_run_keeps_rule_breakers_out_of_lake_and_table(house):
+    resent = transaction(items=[{"sku": "S1", "qty": 0}])
+    bodies = {1: page(transaction(), resent, transaction(transaction_id="T2", customer={}))}
+    api = api_with(lambda request: Response(200, bodies.get(request.params["page"], page())))
+    ingest_api(api, 1, house, LOAD, wave=2, validate=True)
+    for rows in (house.items.read(), house.lake.read()):
+        assert tuples(rows, "transaction_id", "item_qty") == [("T1", 2)]
+    first, second = tuples(house.dead_letters.read("validation"), "origin.record_pos", "reason")
+    assert first == ("1", "qty_range") and second[0] == "2" and "missing_customer" in second[1]
+
+
 @pytest.mark.parametrize("status", [200, 429])
 def test_the_http_transport_reports_what_came_back(monkeypatch, status):
     def urlopen(request, timeout):
