@@ -63,7 +63,9 @@ def format_reply_trees(
         paths = measured(_enumerate(chosen, jumps))
     turns = paths.join(one_per_id("role", "text"), ["tree_id", "node"])
     turns = turns.withColumn("part", F.expr(f"position DIV {part_turns}"))
-    return format_turns(turns, (*_BRANCH, "part"), learned_roles)
+    # Spark does not reuse a partitioning that has a floating-point key, such as the score.
+    gathered = turns.repartition("tree_id", "leaf_id", "part")
+    return format_turns(gathered, (*_BRANCH, "part"), learned_roles)
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -122,8 +124,9 @@ def _climb(links: DataFrame, store: Store) -> tuple[DataFrame, list[DataFrame]]:
 
 
 def _ranked_leaves(links: DataFrame, rooted: DataFrame, branches: int | None) -> DataFrame:
-    answered = links.selectExpr("tree_id", "parent_id AS node").distinct()
-    leaves = rooted.join(answered, ["tree_id", "node"], "left_anti")
+    answered = links.selectExpr("tree_id", "parent_id AS node", "true AS has_reply").distinct()
+    # Spark would repeat an anti join for each of the levels that ``rooted`` is the union of.
+    leaves = rooted.join(answered, ["tree_id", "node"], "left").where("has_reply IS NULL")
     leaves = leaves.withColumn("branch_score", F.col("total") / F.col("length"))
     order = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("length"), "node")
     ranked = leaves.withColumn("branch_rank", F.row_number().over(order))
