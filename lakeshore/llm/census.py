@@ -3,11 +3,17 @@
 This is a ``groupBy().count()`` joined back to its input, with arrays in place of rows. Documents
 are cut into blocks and the hash range into shards, both of bounded size. A block sends each shard
 its distinct keys once, so even a key that every document holds weighs only one entry per block.
+
+Both grow in number with the corpus, so that in the end a message would hold a single key. A block
+therefore writes at most ``fan_out`` messages, each for a span of shards. A relay merges a block's
+worth of the messages for one span, and asks on their behalf just as a block does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +21,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.arrays import bounds_of, gaps, pack, run_bounds, runs, unpack_each
+from lakeshore.llm.arrays import bounds_of, gaps, owners_of, pack, run_bounds, runs, unpack_each
 from lakeshore.llm.texts import slices
-from lakeshore.llm.workspace import heavy_groups
+from lakeshore.llm.workspace import Store, heavy_groups
 
 Describe = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, Sequence[np.ndarray]]]
 Finish = Callable[[np.ndarray, np.ndarray, Sequence[np.ndarray]], pa.Table]
 
 BLOCK_BYTES = 6 << 20
 
+# A block has about a million words, so its messages keep over a hundred each.
+FAN_OUT = 8192
+
 _MESSAGES = "shard bigint, block bigint, arrays binary"
 
 
@@ -33,68 +42,115 @@ def count_blocks(documents: DataFrame, block_bytes: int) -> int:
     return (documents.agg(F.sum(size)).first()[0] or 0) // block_bytes + 1
 
 
-def take_census(
-    documents: DataFrame,
-    describe: Describe,
-    finish: Finish,
-    schema: str,
-    shards: int,
-    block_bytes: int,
-    min_count: int = 1,
-) -> DataFrame:
-    """Count the keys of documents ``(id, text, ...)`` and let each block use the totals.
-
-    ``describe(block)`` returns the block's distinct keys in signed order, their counts, and notes
-    for later. ``finish(totals, numbers, notes)`` makes the block's result. It gets each key's total
-    count and a corpus-wide number; numbers are nearly dense, and small for frequent keys. Both are
-    zero for a key that is rarer than ``min_count``.
+def hop_spans(destinations: int, fan_out: int) -> list[int]:
+    """How many destinations a message stands for on each hop of the shortest way to them.
+
+    Each span divides the one before into at most ``fan_out`` parts, and the last span is 1.
     """
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
+    hops = next(n for n in count(1) if fan_out**n >= destinations)
+    parts = next(n for n in count(1) if n**hops >= destinations)
+    return [parts**hop for hop in reversed(range(hops))]
+
+
+@dataclass(frozen=True)
+class Census:
+    """Counts keys in ``shards`` ranges. A key that is rarer than ``min_count`` counts as absent."""
+
+    shards: int
+    block_bytes: int = BLOCK_BYTES
+    fan_out: int = FAN_OUT
+    min_count: int = 1
+
+    def take(
+        self, documents: DataFrame, describe: Describe, finish: Finish, schema: str, store: Store
+    ) -> DataFrame:
+        """Count the keys of documents ``(id, text, ...)`` and let each block use the totals.
+
+        ``describe(block)`` returns the block's distinct keys in signed order, their counts, and
+        notes for later. ``finish(totals, numbers, notes)`` makes the block's result. It gets each
+        key's total count and a corpus-wide number; numbers are nearly dense, and small for frequent
+        keys. Both are zero for a key that is too rare, and neither depends on ``fan_out``.
+        """
+        spans = hop_spans(self.shards, self.fan_out)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (x[part] for x in batches for part in slices(x["text"], self.block_bytes))
+            for block, rows in enumerate(blocks, TaskContext.get().partitionId() << 32):
+                yield self._questions(block, *describe(rows), spans[0])
+
+        # Sorting makes a task that is run again cut the same blocks.
+        asked = documents.sortWithinPartitions(*documents.columns).mapInArrow(ask, _MESSAGES)
+        return _conclude(self._answers(asked, spans, store), finish, schema)
+
+    def _questions(
+        self, block: int, keys: np.ndarray, counts: np.ndarray, notes: Sequence, span: int
+    ) -> pa.RecordBatch:
+        # The notes travel under a negative shard number of their own.
+        messages = {~block: pack(*notes)}
+        for shard, part in runs((((keys >> 32) + (1 << 31)) * self.shards >> 32) // span):
+            messages[shard] = pack(gaps(keys[part]), counts[part])
+        columns = [list(messages), [block] * len(messages), list(messages.values())]
+        return pa.record_batch(columns, ["shard", "block", "arrays"])
+
+    def _answers(self, asked: DataFrame, spans: Sequence[int], store: Store) -> DataFrame:
+        """The same messages, with totals and numbers in place of keys and counts."""
+        span, *narrower = spans
+
+        def answer(messages: pa.Table) -> pa.Table:
+            return messages if messages["shard"][0].as_py() < 0 else self._tally(messages)
+
+        def forward(messages: pa.Table) -> pa.Table:
+            relay = messages["relay"][0].as_py()
+            return pa.table(self._questions(relay, *_merge(messages), narrower[0]))
+
+        if not narrower:
+            return heavy_groups(asked, "shard").applyInArrow(answer, _MESSAGES)
+        asked = store(asked)
+        relay = F.expr(f"shard * {span} + pmod(xxhash64(block), {span})")
+        questions = asked.where("shard >= 0").withColumn("relay", relay)
+        forwarded = heavy_groups(questions, "relay").applyInArrow(forward, _MESSAGES)
+        replies = _conclude(self._answers(forwarded, narrower, store), _replies, _MESSAGES)
+        return store(replies).union(asked.where("shard < 0"))
+
+    def _tally(self, messages: pa.Table) -> pa.Table:
+        """Answer one shard's messages, numbering its keys by falling total."""
+        _, totals, senders = _merge(messages)
+        totals[totals < self.min_count] = 0
+        counted = np.flatnonzero(totals)
+        ranked = counted[np.argsort(-totals[counted], kind="stable")]
+        numbers = np.zeros_like(totals)
+        numbers[ranked] = np.arange(len(ranked)) * self.shards + messages["shard"][0].as_py()
+        return _replies(totals, numbers, senders)
+
+
+def _merge(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The messages' distinct keys, their summed counts, and notes of who asked for which."""
+    parts = unpack_each(messages["arrays"])
+    keys, counts = zip(*((steps.cumsum(), counts) for steps, counts in parts))
+    bounds = bounds_of(np.array([len(part) for part in keys]))
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+
+    order = np.argsort(keys)
+    edges = run_bounds(keys[order])
+    slots = np.empty_like(order)
+    slots[order] = owners_of(np.diff(edges))
+    senders = [messages["shard"].to_numpy(), messages["block"].to_numpy(), bounds, slots]
+    return keys[order[edges[:-1]]], np.add.reduceat(counts[order], edges[:-1]), senders
+
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[part] for batch in batches for part in slices(batch["text"], block_bytes))
-        for block, rows in enumerate(blocks, TaskContext.get().partitionId() << 32):
-            keys, counts, notes = describe(rows)
-            # The notes travel under a negative shard number of their own.
-            messages = {~block: pack(*notes)}
-            for shard, part in runs(((keys >> 32) + (1 << 31)) * shards >> 32):
-                messages[shard] = pack(gaps(keys[part]), counts[part])
-            columns = [list(messages), [block] * len(messages), list(messages.values())]
-            yield pa.record_batch(columns, ["shard", "block", "arrays"])
-
-    def answer(messages: pa.Table) -> pa.Table:
-        shard = messages["shard"][0].as_py()
-        if shard < 0:
-            return messages
-        bounds, totals, ranks = _tally(messages["arrays"], min_count)
-        numbers = np.where(totals > 0, ranks * shards + shard, 0)
-        replies = [pack(totals[a:b], numbers[a:b]) for a, b in zip(bounds, bounds[1:])]
-        return messages.set_column(2, "arrays", pa.array(replies, pa.binary()))
+def _replies(totals: np.ndarray, numbers: np.ndarray, senders: Sequence[np.ndarray]) -> pa.Table:
+    """One reply to each message that :func:`_merge` took in."""
+    shards, blocks, bounds, slots = senders
+    arrays = [pack(totals[slots[a:b]], numbers[slots[a:b]]) for a, b in pairwise(bounds)]
+    return pa.table({"shard": shards, "block": blocks, "arrays": pa.array(arrays, pa.binary())})
 
+
+def _conclude(answered: DataFrame, finish: Finish, schema: str) -> DataFrame:
     def conclude(messages: pa.Table) -> pa.Table:
         notes, *replies = unpack_each(messages.sort_by("shard")["arrays"])
         totals, numbers = np.concatenate([np.empty((2, 0), np.int64), *replies], axis=1)
         return finish(totals, numbers, notes)
 
-    # Sorting makes a task that is run again cut the same blocks.
-    asked = documents.sortWithinPartitions(*documents.columns).mapInArrow(ask, _MESSAGES)
-    answered = heavy_groups(asked, "shard").applyInArrow(answer, _MESSAGES)
     return heavy_groups(answered, "block").applyInArrow(conclude, schema)
-
-
-def _tally(messages: pa.ChunkedArray, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bounds of the messages, and each entry's total and rank by falling total."""
-    keys, counts = zip(*((steps.cumsum(), counts) for steps, counts in unpack_each(messages)))
-    bounds = bounds_of(np.array([len(part) for part in keys]))
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-
-    order = np.argsort(keys)
-    edges = run_bounds(keys[order])
-    totals = np.add.reduceat(counts[order], edges[:-1])
-    totals[totals < min_count] = 0
-    counted = np.flatnonzero(totals)
-    ranks = np.zeros_like(totals)
-    ranks[counted[np.argsort(-totals[counted], kind="stable")]] = np.arange(len(counted))
-
-    slots = np.empty_like(order)
-    slots[order] = np.repeat(np.arange(len(totals)), np.diff(edges))
-    return bounds, totals[slots], ranks[slots]

@@ -109,7 +109,7 @@ def _prepare(
 ) -> tuple[DataFrame, PrefixJoin]:
     """``id, size, representative`` for every row, and the join of the distinct sets."""
     rows = documents.select(F.col(id_column).cast("bigint"), text_column).toDF("id", "text")
-    sets = store(shingling.sets(rows.where("id IS NOT NULL"), block_bytes))
+    sets = store(shingling.sets(rows.where("id IS NOT NULL"), block_bytes, store))
     copied = sets.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     firsts = copied.agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = sets.select("id", "size", "fingerprint").join(store(firsts), "fingerprint", "left")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshore.llm.arrays import bounds_of, gaps, owners_of, pack, run_bounds, unpack_each
-from lakeshore.llm.census import BLOCK_BYTES
+from lakeshore.llm.census import BLOCK_BYTES, FAN_OUT
 from lakeshore.llm.seating import (
     DISCOUNTS,
     Prior,
@@ -87,6 +87,7 @@ def score_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the rows where ``learn_from`` is true (by default all), and score every row.
 
@@ -101,13 +102,14 @@ def score_documents(
     A null or empty text is the end token alone, and a long text is scored whole. Rows that share an
     id are all learned and their results added up; rows without an id are left out, and other
     columns are ignored. With nothing to learn from, every token is the one unknown word and both
-    scores are 0. An empty table gives an empty result. Partitioning does not change the samples.
+    scores are 0. An empty table gives an empty result. Neither partitioning nor ``fan_out``, the
+    most messages that a block of text is cut into, changes the samples.
     """
     learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     rows = documents.select(F.col(id_column).cast("bigint"), text_column, learn)
     rows = rows.toDF("id", "text", "learn").where("id IS NOT NULL")
     with workspace(rows.sparkSession) as store:
-        pairs, grid = deal_pairs(rows, store, block_bytes)
+        pairs, grid = deal_pairs(rows, store, block_bytes, fan_out)
         if grid.places:
             dishes = store(_count_dishes(pairs, grid))
             chain = _gibbs_chain(dishes, grid, sampler, store)

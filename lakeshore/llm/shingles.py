@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.arrays import bounds_of, lists, mix, owners_of, ranges, run_bounds
-from lakeshore.llm.census import count_blocks, take_census
+from lakeshore.llm.census import FAN_OUT, Census, count_blocks
 from lakeshore.llm.texts import WHITESPACE, Texts, Words, slices
+from lakeshore.llm.workspace import Store
 
 _SETS = """id bigint, size bigint, shared array<bigint>, matches bigint, typicality double,
     fingerprint binary"""
@@ -29,7 +30,7 @@ class Shingling:
     The other settings change the work but never the result. A prefix grows until it asks for at
     most ``max_matches`` shared shingles. ``verify_cost`` is the cost of verifying one shingle of a
     candidate, against that of reading one entry of the prefix index. A task joins two blocks of
-    sets, each of about ``block_shingles`` at most.
+    sets, each of about ``block_shingles`` at most. ``fan_out`` is that of the shingles' census.
     """
 
     words: int = 5
@@ -37,6 +38,7 @@ class Shingling:
     max_matches: int = 8
     verify_cost: float = 0.1
     block_shingles: int = 1 << 18
+    fan_out: int = FAN_OUT
 
     def __post_init__(self):
         if self.words < 1 or self.max_matches < 1 or not 0 < self.ratio <= 1:
@@ -68,7 +70,7 @@ class Shingling:
         candidates = entries / np.arange(1, len(entries) + 1)
         return 1 + int(np.argmin(entries + self.verify_cost * size * candidates))
 
-    def sets(self, documents: DataFrame, block_bytes: int) -> DataFrame:
+    def sets(self, documents: DataFrame, block_bytes: int, store: Store) -> DataFrame:
         """One row for each ``id, text``, with the ``size`` of its set.
 
         ``shared`` lists the shingles that other documents have too, rarest first. The rest come
@@ -77,9 +79,8 @@ class Shingling:
         ``typicality`` its mean log frequency. Equal sets have the same non-null ``fingerprint``.
         """
         shards = count_blocks(documents, block_bytes)
-        return take_census(
-            documents, self._describe, self._finish, _SETS, shards, block_bytes, min_count=2
-        )
+        census = Census(shards, block_bytes, self.fan_out, min_count=2)
+        return census.take(documents, self._describe, self._finish, _SETS, store)
 
     def _hash(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each shingle, and the number of shingles in each text."""

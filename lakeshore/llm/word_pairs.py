@@ -18,13 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.arrays import gaps, owners_of, pack, run_bounds, runs, unpack_each
-from lakeshore.llm.census import count_blocks, take_census
+from lakeshore.llm.census import Census, count_blocks, hop_spans
 from lakeshore.llm.texts import WHITESPACE, Texts, slices
-from lakeshore.llm.workspace import Store
+from lakeshore.llm.workspace import Store, heavy_groups
 
 # The hash that stands for the end of a text. As a context it stands for the start of one.
 _BOUNDARY = 0
 
+# About how many bytes of text make a token.
+_TOKEN_BYTES = 6
+
+_DEALT = "cell bigint, block bigint, n_tokens bigint, places bigint, pairs binary, offsets binary"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -61,16 +66,29 @@ class Pairs:
         for contexts, words, id_gaps, lengths, learned in unpack_each(column):
             yield cls(contexts, words, id_gaps.cumsum(), lengths, learned > 0)
 
+    @classmethod
+    def joined(cls, column: pa.ChunkedArray) -> Pairs:
+        """The tokens of all of a column's values, end to end."""
+        parts = ((x.contexts, x.words, x.ids, x.lengths, x.learned) for x in cls.each(column))
+        return cls(*map(np.concatenate, zip(*parts)))
+
+
+def deal_pairs(
+    documents: DataFrame, store: Store, block_bytes: int, fan_out: int
+) -> tuple[DataFrame, Grid]:
+    """Turn ``id, text, learn`` into ``cell, block, n_tokens, pairs``, about a block per cell.
 
-def deal_pairs(documents: DataFrame, store: Store, block_bytes: int) -> tuple[DataFrame, Grid]:
-    """Turn ``id, text, learn`` into ``cell, block, n_tokens, pairs``, about a block per cell."""
+    A block has at most ``fan_out`` rows. To reach more cells than that, it deals its pairs to spans
+    of cells, and the pairs of each span are gathered into new blocks and dealt further.
+    """
     blocks = count_blocks(documents, block_bytes)
     side = math.isqrt(blocks)
-    schema = "cell bigint, block bigint, n_tokens bigint, places bigint, pairs binary"
-    pairs = store(
-        take_census(documents, _describe, partial(_deal, side), schema, blocks, block_bytes)
-    )
-    return pairs.drop("places"), Grid(side, pairs.agg(F.max("places")).first()[0] or 0)
+    widest, *narrower = hop_spans(side * side, fan_out)
+    census = Census(blocks, block_bytes, fan_out)
+    pairs = store(census.take(documents, _describe, partial(_deal, side, widest), _DEALT, store))
+    for span in narrower:
+        pairs = store(_deal_further(pairs, span, block_bytes, store))
+    return pairs.drop("places", "offsets"), Grid(side, pairs.agg(F.max("places")).first()[0] or 0)
 
 
 def _describe(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -88,21 +106,46 @@ def _describe(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.nd
     return keys[order], np.bincount(codes)[order], notes
 
 
-def _deal(side: int, _totals: np.ndarray, numbers: np.ndarray, notes: Sequence) -> pa.Table:
+def _deal(
+    side: int, span: int, _totals: np.ndarray, numbers: np.ndarray, notes: Sequence
+) -> pa.Table:
     codes, order, ids, lengths, learned = notes
     places, stripes = (part[codes] for part in np.divmod(numbers[np.argsort(order)], side))
     # Every text ends in a boundary, so rolling puts one before each text's first word.
     contexts, cells = np.roll(places, 1), np.roll(stripes, 1) * side + stripes
-    by_cell = np.argsort(cells.astype(np.min_scalar_type(side * side)), kind="stable")
-    owners, block = owners_of(lengths), {"block": ids[0], "places": places.max() + 1}
-
-    messages = []
-    for cell, extent in runs(cells[by_cell]):
-        tokens = by_cell[extent]
+    block = {"block": ids[0], "places": places.max() + 1}
+    return _messages(Pairs(contexts, places, ids, lengths, learned), cells, span, block)
+
+
+def _deal_further(pairs: DataFrame, span: int, block_bytes: int, store: Store) -> DataFrame:
+    def deal_block(parts: pa.Table) -> pa.Table:
+        offsets = unpack_each(parts["offsets"])
+        cells = [first + steps for first, (steps,) in zip(parts["cell"].to_pylist(), offsets)]
+        block = {"block": parts["block"][0].as_py(), "places": parts["places"].to_numpy().max()}
+        return _messages(Pairs.joined(parts["pairs"]), np.concatenate(cells), span, block)
+
+    # A span with a frequent pair fills more blocks than the others.
+    filled = F.ceil(F.sum("n_tokens") * _TOKEN_BYTES / block_bytes).alias("blocks")
+    sized = pairs.join(store(pairs.groupBy("cell").agg(filled)), "cell")
+    gathered = sized.withColumn("block", F.expr("xxhash64(cell, pmod(xxhash64(block), blocks))"))
+    return heavy_groups(gathered, "block").applyInArrow(deal_block, _DEALT)
+
+
+def _messages(pairs: Pairs, cells: np.ndarray, span: int, block: dict) -> pa.Table:
+    """A row for each span of cells: its first ``cell``, and each pair's offset from that."""
+    targets = cells // span
+    in_order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
+    owners, messages = owners_of(pairs.lengths), []
+    for target, extent in runs(targets[in_order]):
+        tokens = in_order[extent]
         edges = run_bounds(owners[tokens])
         rows = owners[tokens[edges[:-1]]]
-        pairs = pack(
-            contexts[tokens], places[tokens], gaps(ids[rows]), np.diff(edges), learned[rows]
-        )
-        messages.append(block | {"cell": cell, "n_tokens": len(tokens), "pairs": pairs})
+        by_document = gaps(pairs.ids[rows]), np.diff(edges), pairs.learned[rows]
+        message = {
+            "cell": target * span,
+            "n_tokens": len(tokens),
+            "pairs": pack(pairs.contexts[tokens], pairs.words[tokens], *by_document),
+            "offsets": pack(cells[tokens] % span) if span > 1 else b"",
+        }
+        messages.append(block | message)
     return pa.Table.from_pylist(messages)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lakeshore.llm.census import FAN_OUT
 from lakeshore.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from lakeshore.llm.prefix_index import join_blocks
 from lakeshore.llm.shingles import Shingling
@@ -39,7 +40,8 @@ def brute_force(texts, shingling):
     return sets, [(a, b, float(share)) for a, b, share in scored if share >= shingling.ratio]
 
 
-def test_groups_are_the_components_of_all_links(spark):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 3])
+def test_groups_are_the_components_of_all_links(spark, fan_out):
     texts = drifting_copies(400)
     sets, links = brute_force(texts, Shingling())
     least = list(range(len(texts)))
@@ -47,7 +49,8 @@ def test_groups_are_the_components_of_all_links(spark):
         for a, b, _ in links:
             least[a] = least[b] = min(least[a], least[b])
     rows = documents(spark, texts, "id", "size")
-    groups = near_duplicate_groups(rows, Shingling(block_shingles=4_000), block_bytes=20_000)
+    shingling = Shingling(block_shingles=4_000, fan_out=fan_out)
+    groups = near_duplicate_groups(rows, shingling, block_bytes=20_000)
     assert any(share == 0.75 for _, _, share in links)
     assert tuples(groups) == [(at, len(sets[at]), least[at]) for at in range(len(texts))]
 

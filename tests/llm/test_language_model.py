@@ -99,6 +99,16 @@ def test_held_out_text_is_predicted_from_its_contexts_on_any_partitioning(spark)
     assert scores[-2]["perplexity"] > 40
 
 
+def test_pairs_that_reach_their_cells_in_several_hops_give_the_same_scores(spark):
+    texts = [chained(seed, 150) for seed in range(40)] + ["la " * 300] * 10 + ODD_TEXTS
+    rows, learn = documents(spark, texts), F.expr("doc_id % 4 > 0")
+    direct, relayed = (
+        by_id(score_documents(rows, learn, QUICK, block_bytes=2_000, fan_out=fan_out))
+        for fan_out in (1_000, 2)
+    )
+    assert relayed == direct
+
+
 def test_scores_follow_the_predictive_rule_when_only_one_seating_is_possible(spark):
     rows = documents(spark, ["a b", "b", "new"])
     scores = [row["score"] for row in by_id(score_documents(rows, F.expr("doc_id = 0"), QUICK))]
