@@ -42,6 +42,24 @@ class Ordered:
         """Add the least non-null value among the key's later rows."""
         return self._running(name, value, forward=False)
 
+    def numbered(self, name: str) -> Ordered:
+        """Add each row's place among the rows of its key, counted from 1."""
+        key = F.struct(*self.keys)
+        counts = self.sliced.groupBy("_slice", key.alias("_key")).count()
+        so_far = F.sum("count").over(Window.partitionBy("_key").orderBy("_slice"))
+        carried = counts.select("_slice", "_key", (so_far - F.col("count")).alias("_carried"))
+        one_per_slice = carried.where("_carried > 0")
+
+        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        in_other_slices = F.when(key == F.col("_key"), F.col("_carried")).otherwise(0)
+        sliced = (
+            self.sliced.withColumn(name, F.row_number().over(in_slice))
+            .join(F.broadcast(one_per_slice), "_slice", "left")
+            .withColumn(name, F.col(name) + in_other_slices)
+            .drop("_key", "_carried")
+        )
+        return replace(self, sliced=sliced)
+
     def _running(self, name: str, value: Column, forward: bool) -> Ordered:
         first, last = (F.min, F.max) if forward else (F.max, F.min)
         direction, combine = (F.asc, F.greatest) if forward else (F.desc, F.least)

@@ -78,6 +78,14 @@ def test_running_aggregates_carry_over_the_slices_of_a_hot_key(skewed, configure
     assert tuples(result.rows) == tuples(expected)
 
 
+def test_places_carry_over_the_slices_of_a_hot_key_even_if_it_is_null(skewed, configure):
+    configure(MANY_SLICES)
+    rows = skewed.where("id < 3000").selectExpr("id", "nullif(key, 0) AS key")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    numbered = in_order(rows, ["key"], ["id"]).numbered("place").rows
+    assert tuples(numbered) == tuples(rows.withColumn("place", place))
+
+
 @pytest.mark.parametrize(
     "query",
     [
