@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.chat_template import format_turns
 from lakeshore.llm.workspace import Store, workspace
+from lakeshore.operators.keyed import top_per_key
+from lakeshore.operators.ordered import in_order
 from lakeshore.storage.scratch import measured
 
 _BRANCH = ("tree_id", "leaf_id", "branch_rank", "branch_score", "n_parts")
@@ -23,6 +25,9 @@ _BRANCH = ("tree_id", "leaf_id", "branch_rank", "branch_score", "n_parts")
 # Spark's increasing ids hold the partition above this many bits, and the row's place in it below.
 _PLACE_BITS = 33
 
+# Up to this many rows per key, Spark drops the others before it shuffles them to be ranked.
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def format_reply_trees(
     messages: DataFrame,
@@ -35,7 +40,8 @@ def format_reply_trees(
     ``messages`` has ``tree_id, message_id, parent_id, role, text, score``; other columns are
     ignored. The result has ``tree_id, leaf_id, branch_rank, branch_score``, and ``formatted`` and
     ``loss_spans`` as :func:`format_turns` gives them. A branch's score is the mean over its
-    messages. Ties go to the longer branch, and then to the smaller leaf id.
+    messages. Ties go to the longer branch, and then to the smaller leaf id. No task has to hold
+    all the leaves of a tree to rank them.
 
     A row holds at most ``part_turns`` turns. A longer conversation has ``n_parts`` rows, whose
     texts make it up in order of ``part``, counted from 0. Spans refer to their own row's text.
@@ -76,10 +82,10 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     message is null or lies in another chat, and either makes it a root.
     """
     order = [*map(F.asc_nulls_last, ("conv_id", "turn", "role", "text"))]
-    in_order = turns.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
+    ranged = turns.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
     number = F.monotonically_increasing_id().alias("number")
     # Range bounds come from a sample; writing the numbers makes every reader see the same ones.
-    numbered = measured(in_order.select("conv_id", "role", "text", number))
+    numbered = measured(ranged.select("conv_id", "role", "text", number))
 
     slices = numbered.groupBy(F.shiftright("number", _PLACE_BITS))
     ends = sorted(slices.agg(F.min("number").alias("low"), F.max("number").alias("high")).collect())
@@ -128,11 +134,16 @@ def _ranked_leaves(links: DataFrame, rooted: DataFrame, branches: int | None) ->
     # Spark would repeat an anti join for each of the levels that ``rooted`` is the union of.
     leaves = rooted.join(answered, ["tree_id", "node"], "left").where("has_reply IS NULL")
     leaves = leaves.withColumn("branch_score", F.col("total") / F.col("length"))
-    order = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("length"), "node")
-    ranked = leaves.withColumn("branch_rank", F.row_number().over(order))
-    if branches is not None:
-        ranked = ranked.where(F.col("branch_rank") <= branches)
-    return ranked.withColumn("leaf_id", F.col("node"))
+    leaves = leaves.selectExpr("*", "-branch_score AS worse", "-length AS shorter")
+    order = ["worse", "shorter", "node"]
+    if branches is not None and branches <= int(links.sparkSession.conf.get(_EARLY_LIMIT)):
+        ranked = top_per_key(leaves, ["tree_id"], order, branches)
+    else:
+        ranked = in_order(leaves, ["tree_id"], order).numbered("rank").rows
+        ranked = ranked if branches is None else ranked.where(F.col("rank") <= branches)
+    return ranked.selectExpr(
+        "* EXCEPT (worse, shorter, rank)", "node AS leaf_id", "bigint(rank) AS branch_rank"
+    )
 
 
 def _enumerate(leaves: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:

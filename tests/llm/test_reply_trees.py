@@ -4,9 +4,11 @@ import math
 import random
 from operator import itemgetter
 
+import pytest
+
 from lakeshore.llm.chat_template import learned_texts, parse_turns
 from lakeshore.llm.reply_trees import as_reply_chains, format_reply_trees
-from tests.support import records
+from tests.support import records, tuples
 
 MESSAGES = "tree_id int, message_id int, parent_id int, role string, text string, score double"
 
@@ -58,6 +60,20 @@ def test_all_branches_of_deep_and_wide_trees_are_ranked(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("branches", [3, 1_200, None])
+def test_a_tree_with_most_leaves_is_ranked_alike_under_any_limit(spark, configure, branches):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    messages, expected = [], []
+    for tree, replies in enumerate([2, 1_500, 4]):
+        leaves = range(1, replies + 1)
+        messages.append((tree, 0, None, "user", "question", 0.0))
+        messages += [(tree, leaf, 0, "assistant", "answer", leaf % 5 - 2.0) for leaf in leaves]
+        best = sorted(leaves, key=lambda leaf: -(leaf % 5))[:branches]
+        expected += [(tree, rank, leaf) for rank, leaf in enumerate(best, 1)]
+    chats = format_reply_trees(spark.createDataFrame(messages, MESSAGES), branches)
+    assert tuples(chats, "tree_id", "branch_rank", "leaf_id") == expected
+
+
 def test_no_text_or_role_can_forge_a_turn(spark):
     generator = random.Random(1)
     parts = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "\r", "$1", "%", "+", " ", "é😀"]
