@@ -14,11 +14,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from lakeshore.llm.census import BLOCK_BYTES
-from lakeshore.llm.prefix_index import join_blocks
+from lakeshore.llm.prefix_index import count_block_links, join_blocks
 from lakeshore.llm.shingles import Shingling
 from lakeshore.llm.workspace import Store, heavy_groups, workspace
 from lakeshore.operators.components import connected_components
@@ -48,20 +48,41 @@ def near_duplicate_groups(
     An empty table gives an empty result.
     """
     with workspace(documents.sparkSession) as store:
-        members, join = _prepare(documents, shingling, id_column, text_column, block_bytes, store)
-        first_links = store(join.links_to_leaders()).union(members.select("id", "representative"))
-        groups = connected_components(first_links).toDF("id", "group")
-        bridges = store(join.links_across(groups, store, spanning=True)).drop("similarity")
-        merged = connected_components(bridges).toDF("group", "merged")
-
-        labelled = _with_groups(members, groups).join(merged, "group", "left")
-        labelled = store(labelled.selectExpr("id", "size", "coalesce(merged, group) AS label"))
-        least = labelled.groupBy("label").agg(F.min("id").alias("least"))
-        found = labelled.join(store(least.where("least != label")), "label", "left")
-        result = measured(found.selectExpr("id", "size", "coalesce(least, label) AS least"))
+        rows = _with_ids(documents, id_column, text_column)
+        result = measured(_components(*_prepare(rows, shingling, block_bytes, store), store))
     return result.toDF(id_column, "n_shingles", "component_id")
 
 
+def count_links(
+    documents: DataFrame,
+    shingling: Shingling = Shingling(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The result of :func:`near_duplicate_groups`, with ``n_links`` to other documents.
+
+    Equal sets are compared as one, and links are added up inside the tasks that find them, so no
+    pair becomes a row. Every pair of different near copies is still verified, which groups alone do
+    not need. Rows that share an id are one document with the greatest of their texts. Other odd
+    rows are treated as they are there, and a text without words has no links.
+    """
+    with workspace(documents.sparkSession) as store:
+        rows = _with_ids(documents, id_column, text_column)
+        repeated = store(rows.groupBy("id").count().where("count > 1"))
+        greatest = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.max("text"))
+        rows = rows.join(repeated, "id", "left_anti").union(greatest)
+        members, join = _prepare(rows, shingling, block_bytes, store)
+
+        copies = store(members.groupBy("representative").count().toDF("id", "copies"))
+        counts = copies.selectExpr("id", "copies - 1 AS n_links").where("n_links > 0")
+        counts = counts.union(join.link_counts(copies, store)).groupBy("id").sum("n_links")
+        linked = members.join(store(counts.toDF("representative", "n_links")), "representative")
+        groups = _components(members, join, store)
+        result = measured(groups.join(linked.select("id", "n_links"), "id", "left").fillna(0))
+    return result.toDF(id_column, "n_shingles", "component_id", "n_links")
+
+
 def drop_near_duplicates(
     documents: DataFrame,
     shingling: Shingling = Shingling(),
@@ -88,7 +109,8 @@ def similar_pairs(
     groups are enough. Odd rows are treated as they are there.
     """
     with workspace(documents.sparkSession) as store:
-        members, join = _prepare(documents, shingling, id_column, text_column, block_bytes, store)
+        rows = _with_ids(documents, id_column, text_column)
+        members, join = _prepare(rows, shingling, block_bytes, store)
         ungrouped = members.selectExpr("id", "id AS group").where("false")
         links = join.links_across(ungrouped, store, spanning=False).selectExpr(
             "least(group, other_group) AS left_id",
@@ -99,17 +121,30 @@ def similar_pairs(
         return measured(links), measured(membership)
 
 
+def _with_ids(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    rows = documents.select(F.col(id_column).cast("bigint"), text_column).toDF("id", "text")
+    return rows.where("id IS NOT NULL")
+
+
+def _components(members: DataFrame, join: PrefixJoin, store: Store) -> DataFrame:
+    """Each member's ``id`` and ``size``, and the ``least`` id that its links reach."""
+    first_links = store(join.links_to_leaders()).union(members.select("id", "representative"))
+    groups = connected_components(first_links).toDF("id", "group")
+    bridges = store(join.links_across(groups, store, spanning=True)).drop("similarity")
+    merged = connected_components(bridges).toDF("group", "merged")
+
+    labelled = _with_groups(members, groups).join(merged, "group", "left")
+    labelled = store(labelled.selectExpr("id", "size", "coalesce(merged, group) AS label"))
+    least = labelled.groupBy("label").agg(F.min("id").alias("least"))
+    found = labelled.join(store(least.where("least != label")), "label", "left")
+    return found.selectExpr("id", "size", "coalesce(least, label) AS least")
+
+
 def _prepare(
-    documents: DataFrame,
-    shingling: Shingling,
-    id_column: str,
-    text_column: str,
-    block_bytes: int,
-    store: Store,
+    rows: DataFrame, shingling: Shingling, block_bytes: int, store: Store
 ) -> tuple[DataFrame, PrefixJoin]:
-    """``id, size, representative`` for every row, and the join of the distinct sets."""
-    rows = documents.select(F.col(id_column).cast("bigint"), text_column).toDF("id", "text")
-    sets = store(shingling.sets(rows.where("id IS NOT NULL"), block_bytes, store))
+    """``id, size, representative`` for every ``id, text``, and the join of the distinct sets."""
+    sets = store(shingling.sets(rows, block_bytes, store))
     copied = sets.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     firsts = copied.agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = sets.select("id", "size", "fingerprint").join(store(firsts), "fingerprint", "left")
@@ -153,28 +188,43 @@ class PrefixJoin:
         return both.join(own, "id").where(overlap >= needed).select("id", "other")
 
     def links_across(self, groups: DataFrame, store: Store, spanning: bool) -> DataFrame:
-        """The links between different ``groups``, in which an unlisted ``id`` is its own group.
+        """The links between different ``groups``, in which an unlisted ``id`` is its own group."""
+        shingling = self.shingling
+
+        def join_tile(probing: pa.Table, indexed: pa.Table) -> pa.Table:
+            return join_blocks(probing, indexed, shingling, spanning)
+
+        tiles = self._tiles(self._blocks(groups, store), store)
+        return tiles.applyInArrow(join_tile, "group bigint, other_group bigint, similarity double")
+
+    def link_counts(self, copies: DataFrame, store: Store) -> DataFrame:
+        """Rows ``id, n_links`` that add up to the ``copies`` of all sets that a set links to."""
+        shingling = self.shingling
+
+        def count_tile(probing: pa.Table, indexed: pa.Table) -> pa.Table:
+            return count_block_links(probing, indexed, shingling)
+
+        ungrouped = copies.selectExpr("id", "id AS group").where("false")
+        tiles = self._tiles(self._blocks(ungrouped, store).join(copies, "id"), store)
+        return tiles.applyInArrow(count_tile, "id bigint, n_links bigint")
+
+    def _tiles(self, blocks: DataFrame, store: Store) -> PandasCogroupedOps:
+        """The probing and the indexed sets of each two blocks, with their columns in ``blocks``.
 
         An entry meets one summary per block, never another entry. That shows which sets of two
         blocks might link, and only those go to the task that joins the two.
         """
-        sets = store(self.sets.join(self._blocks(groups, store), "id"))
+        sets = store(self.sets.join(blocks, "id"))
         probes, index = self._probes(sets), self._index(sets)
-        shingling = self.shingling
 
-        def tiles(entries: DataFrame, others: DataFrame, *names: str) -> GroupedData:
+        def side(entries: DataFrame, others: DataFrame, *names: str) -> GroupedData:
             visits = self._visits(entries, others).toDF("id", *names)
             # Aliases give the two sides' columns identities of their own.
-            own = (F.col(name).alias(name) for name in ("id", "size", "shared", "matches", "group"))
+            own = (F.col(name).alias(name) for name in sets.drop("typicality", "block").columns)
             return heavy_groups(store(visits).join(sets.select(*own), "id"), "probing", "indexed")
 
-        def join_tile(probing: pa.Table, indexed: pa.Table) -> pa.Table:
-            return join_blocks(probing, indexed, shingling, spanning)
-
-        asking = tiles(probes, index, "probing", "indexed")
-        return asking.cogroup(tiles(index, probes, "indexed", "probing")).applyInArrow(
-            join_tile, "group bigint, other_group bigint, similarity double"
-        )
+        asking = side(probes, index, "probing", "indexed")
+        return asking.cogroup(side(index, probes, "indexed", "probing"))
 
     def _blocks(self, groups: DataFrame, store: Store) -> DataFrame:
         """``id, group, block``. A large group has its own blocks; other sets gather by MinHash."""

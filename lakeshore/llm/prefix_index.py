@@ -77,3 +77,24 @@ def join_blocks(probes: pa.Table, sets: pa.Table, shingling: Shingling, spanning
             labels[np.isin(labels, joined)] = label
         links.append((np.full(len(rows), group), groups[rows], similarities))
     return pa.table(list(map(np.concatenate, zip(*links))), ["group", "other_group", "similarity"])
+
+
+def count_block_links(probes: pa.Table, sets: pa.Table, shingling: Shingling) -> pa.Table:
+    """``id, n_links`` for both ends of the links from probes to smaller sets.
+
+    A link counts once for each of the ``copies`` at its other end. No link outlives its probe.
+    """
+    if not len(probes) or not len(sets):
+        return pa.table({})
+    index = PrefixIndex(sets, shingling)
+    ids, sizes, copies = (sets[name].to_numpy() for name in ("id", "size", "copies"))
+    of_sets, of_probes = np.zeros(len(sets), np.int64), []
+
+    details = (probes[name].to_pylist() for name in ("id", "size", "copies", "matches"))
+    for shared, own_id, size, own_copies, matches in zip(probes["shared"], *details):
+        is_smaller = (sizes < size) | ((sizes == size) & (ids < own_id))
+        rows, _ = index.probe(shared.values.to_numpy(), size, matches, is_smaller)
+        of_sets[rows] += own_copies
+        of_probes.append(copies[rows].sum())
+    ends, counts = np.append(ids, probes["id"].to_numpy()), np.append(of_sets, of_probes)
+    return pa.table({"id": ends[counts > 0], "n_links": counts[counts > 0]})

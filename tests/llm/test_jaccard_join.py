@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from unittest.mock import patch
@@ -8,7 +9,12 @@ import pyarrow as pa
 import pytest
 
 from lakeshore.llm.census import FAN_OUT
-from lakeshore.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from lakeshore.llm.jaccard_join import (
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from lakeshore.llm.prefix_index import join_blocks
 from lakeshore.llm.shingles import Shingling
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
@@ -40,14 +46,19 @@ def brute_force(texts, shingling):
     return sets, [(a, b, float(share)) for a, b, share in scored if share >= shingling.ratio]
 
 
+def least_reached(count, links):
+    least = list(range(count))
+    while any(least[a] != least[b] for a, b, _ in links):
+        for a, b, _ in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
 @pytest.mark.parametrize("fan_out", [FAN_OUT, 3])
 def test_groups_are_the_components_of_all_links(spark, fan_out):
     texts = drifting_copies(400)
     sets, links = brute_force(texts, Shingling())
-    least = list(range(len(texts)))
-    while any(least[a] != least[b] for a, b, _ in links):
-        for a, b, _ in links:
-            least[a] = least[b] = min(least[a], least[b])
+    least = least_reached(len(texts), links)
     rows = documents(spark, texts, "id", "size")
     shingling = Shingling(block_shingles=4_000, fan_out=fan_out)
     groups = near_duplicate_groups(rows, shingling, block_bytes=20_000)
@@ -72,6 +83,17 @@ def test_no_choice_of_prefixes_loses_a_link(spark, shingling):
     assert_same_rows(tuples(pairs), [x for x in links if (first[x[0]], first[x[1]]) == x[:2]])
 
 
+def test_links_are_counted_for_every_copy_and_across_blocks(spark):
+    texts = drifting_copies(200)
+    sets, links = brute_force(texts, Shingling())
+    least, ends = least_reached(len(texts), links), Counter(x for link in links for x in link[:2])
+    odd = [(3, texts[3]), (4, ""), (5, None), (None, texts[6])]
+    rows = spark.createDataFrame([*enumerate(texts), *odd], "doc_id int, text string")
+    rows = rows.selectExpr("*", "7 AS n_links", "8 AS copies")
+    counted = count_links(rows, Shingling(block_shingles=1_000))
+    assert tuples(counted) == [(at, len(sets[at]), least[at], ends[at]) for at in range(len(texts))]
+
+
 def test_a_prefix_grows_while_its_next_shingle_is_cheap():
     shingling = Shingling(max_matches=8)
     assert shingling.choose_matches(100, np.full(100, 5)) == 8
@@ -110,3 +132,7 @@ def test_dropping_keeps_the_first_of_a_group_with_its_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_an_empty_table_has_no_counted_links(spark):
+    assert count_links(documents(spark, [])).isEmpty()
