@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.jobs.indexing import refresh_vectors
 from lakeshore.jobs.ingest import ingest_api
-from lakeshore.jobs.sources import load_sources
+from lakeshore.jobs.sources import load_landing
 from lakeshore.jobs.warehouse import refresh_warehouse
 from lakeshore.models.embedding import HashingModel
 from lakeshore.operators.retrieval import search_text
@@ -22,7 +22,7 @@ from lakeshore.plans.catalog import named_queries
 from lakeshore.session import build_session, local_session
 from lakeshore.sources.api import PagedApi
 from lakeshore.sources.exports import read_table
-from lakeshore.sources.files import read_documents, read_landing
+from lakeshore.sources.files import read_documents
 from lakeshore.storage.append_only import Load
 from lakeshore.storage.lakehouse import Lakehouse
 
@@ -70,8 +70,7 @@ def _ingest_api(arguments: argparse.Namespace) -> None:
 
 def _load_drops(arguments: argparse.Namespace) -> None:
     """Merge the valid lines of a landing folder's new files into the transactions table."""
-    drops = read_landing(_session(), arguments.landing)
-    load_sources(_house(arguments), _load(arguments), drops=drops)
+    load_landing(arguments.landing, _house(arguments), _load(arguments))
 
 
 def _nightly(arguments: argparse.Namespace) -> None:

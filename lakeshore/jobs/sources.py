@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 
 from lakeshore.jobs.drops import drop_ledger, quarantine_lines, record_in_ledger
@@ -15,6 +17,7 @@ from lakeshore.operators.pages import page_records
 from lakeshore.operators.records import convert_records, item_rows
 from lakeshore.schemas import API_RESPONSES, FILE_DROPS, FLAT_FIELDS, LONG, columns, optional
 from lakeshore.session import together
+from lakeshore.sources.files import LISTING, list_files, read_listed
 from lakeshore.storage.append_only import AppendOnly, Load
 from lakeshore.storage.lakehouse import Lakehouse
 from lakeshore.storage.scratch import staged
@@ -35,8 +38,8 @@ def load_sources(
     """Archive new responses and files, and merge their valid rows into the transactions table.
 
     Inputs that an earlier load has finished are skipped, as are files that the ledger does not
-    accept, so the whole landing folder can be given every night. Malformed records and lines, rows
-    that break a rule and superseded rows go to the dead letters.
+    accept. Malformed records and lines, rows that break a rule and superseded rows go to the dead
+    letters. For a folder in which files keep landing, use :func:`load_landing`.
     """
     load, done = load.step("sources"), loaded_inputs(house).read()
     responses = empty(house.spark, API_RESPONSES) if responses is None else responses
@@ -70,6 +73,21 @@ def load_sources(
     loaded_inputs(house).append(ids.hint("rebalance"), load)
 
 
+def load_landing(folder: str, house: Lakehouse, load: Load) -> None:
+    """Pass the new files below ``folder/<sender>/`` to :func:`load_sources`, and open no other.
+
+    A load keeps the list of files that it first saw. What lands between a stop and the rerun waits
+    for the next load, since this one may already have finished its append to bronze.
+    """
+    name = sha256(load.name.encode()).hexdigest()
+    listing = AppendOnly(house.checkpoints / "listings" / name, LISTING)
+    done = loaded_inputs(house).read().select("file_id").dropna()
+    listing.append(list_files(house.spark, folder).join(done, "file_id", "left_anti"), load)
+    waiting = listing.read()
+    if not waiting.isEmpty():
+        load_sources(house, load, drops=read_listed(waiting, folder))
+
+
 def _arrivals(records: DataFrame, lines: DataFrame) -> DataFrame:
     from_api = item_rows(records).selectExpr(
         *FLAT_FIELDS.names, "fetched_at", "false", "response_id", "record_pos", "item_pos"

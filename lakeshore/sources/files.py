@@ -18,11 +18,19 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.text import file_name
 from lakeshore.operators.frames import shuffle_width
+from lakeshore.schemas import LONG, TEXT, columns, required
 from lakeshore.storage.location import Location
 from lakeshore.storage.scratch import measured
 
 PART_BYTES = 16 * 2**20
 
+LISTING = columns(
+    required("file_id", LONG),
+    required("path", TEXT),
+    required("size", LONG),
+    required("millis", LONG),
+)
+
 _ENTRIES = "path string, is_file boolean, size bigint, millis bigint"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -32,7 +40,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     Bytes that are not UTF-8 become U+FFFD, and then ``is_utf8`` is false.
     """
-    return _read_files(spark, folder, part_bytes=2**62).selectExpr(
+    return _read_files(measured(list_files(spark, folder)), part_bytes=2**62).selectExpr(
         "xxhash64(path, modificationTime) AS upload_id",
         "path AS source_uri",
         "modificationTime AS uploaded_at",
@@ -60,12 +68,35 @@ def read_landing(
     share it. ``file_id`` is a hash of path and modification time, the same on every reading. A
     stream has whole files and, as it needs Spark's reader, not those that Spark passes over.
     """
-    if streaming:
-        reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        files = reader.load(str(folder), recursiveFileLookup=True).withColumn("part", F.lit(0))
-    else:
-        files = _read_files(spark, folder, part_bytes)
-    below_folder = F.substr("path", F.lit(len(Location(spark, folder).qualified()) + 2))
+    if not streaming:
+        return read_listed(measured(list_files(spark, folder)), folder, part_bytes)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.load(str(folder), recursiveFileLookup=True)
+    return _as_drops(files.withColumn("part", F.lit(0)), folder)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A ``LISTING`` of every file below a folder. Each action lists anew, and opens no file."""
+    root = spark.range(1, numPartitions=1).select(
+        F.lit(Location(spark, folder).qualified()).alias("path"), F.lit(False).alias("is_file")
+    )
+    top = root.mapInArrow(lambda batches: _list(batches, recursive=False), _ENTRIES)
+    files = top.repartition(shuffle_width(spark)).mapInArrow(_list, _ENTRIES)
+    file_id = F.xxhash64("path", F.timestamp_millis("millis"))
+    return files.withColumn("file_id", file_id).select(LISTING.names)
+
+
+def read_listed(listing: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Like :func:`read_landing`, for only the files of a listing.
+
+    Store the listing first, so that every sink sees the same files whatever lands meanwhile.
+    """
+    return _as_drops(_read_files(listing, part_bytes), folder)
+
+
+def _as_drops(files: DataFrame, folder: str) -> DataFrame:
+    root = Location(files.sparkSession, folder).qualified()
+    below_folder = F.substr("path", F.lit(len(root) + 2))
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.substring_index(below_folder, "/", 1).alias("sender"),
@@ -76,16 +107,9 @@ def read_landing(
     )
 
 
-def _read_files(spark: SparkSession, folder: str, part_bytes: int) -> DataFrame:
-    width = shuffle_width(spark)
-    root = spark.range(1, numPartitions=1).select(
-        F.lit(Location(spark, folder).qualified()).alias("path"), F.lit(False).alias("is_file")
-    )
-    top = root.mapInArrow(lambda batches: _list(batches, recursive=False), _ENTRIES)
-    # The stored listing makes every sink see the same files, whatever lands meanwhile.
-    files = measured(top.repartition(width).mapInArrow(_list, _ENTRIES))
+def _read_files(listing: DataFrame, part_bytes: int) -> DataFrame:
     last_part = f"int(greatest(size - 1, 0) DIV {part_bytes})"
-    parts = files.selectExpr("path", "millis", f"explode(sequence(0, {last_part})) AS part")
+    parts = listing.selectExpr("path", "millis", f"explode(sequence(0, {last_part})) AS part")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +118,7 @@ def _read_files(spark: SparkSession, folder: str, part_bytes: int) -> DataFrame:
                 yield batch.slice(position, 1).append_column("content", pa.array([content]))
 
     schema = "path string, millis bigint, part int, content binary"
-    contents = parts.repartition(width).mapInArrow(read, schema)
+    contents = parts.repartition(shuffle_width(listing.sparkSession)).mapInArrow(read, schema)
     return contents.withColumn("modificationTime", F.timestamp_millis("millis"))
 
 

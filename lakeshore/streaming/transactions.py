@@ -10,7 +10,7 @@ from lakeshore import schemas
 from lakeshore.functions.times import utc_date
 from lakeshore.jobs.drops import record_in_ledger
 from lakeshore.jobs.ingest import RESPONSE_ORDER, quarantine_records
-from lakeshore.jobs.sources import load_sources
+from lakeshore.jobs.sources import load_landing, load_sources
 from lakeshore.operators.frames import spread
 from lakeshore.operators.merge_reports import winning_items
 from lakeshore.operators.pages import page_records
@@ -66,6 +66,20 @@ def admit_pages(
     return for_each_increment(responses, house.checkpoints / "admitted_pages", handle, trigger)
 
 
+def admit_files(folder: str, house: Lakehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+    """At each trigger, send a landing folder's new files through the same gate.
+
+    Spark's file stream would pass over empty and hidden files and read a large one in one task. So
+    this stream only numbers the increments, and each increment lists the folder itself.
+    """
+    ticks = house.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+
+    def handle(_tick: DataFrame, load: Load) -> None:
+        load_landing(folder, house, load)
+
+    return for_each_increment(ticks, house.checkpoints / "admitted_files", handle, trigger)
+
+
 def daily_revenue(house: Lakehouse) -> Table:
     schema = columns(
         required("event_date", DATE),

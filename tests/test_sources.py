@@ -1,6 +1,7 @@
 """Landing folders, and the way from both sources to gold. All files and payloads are made up."""
 
 import json
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from lakeshore import schemas
 from lakeshore.jobs.drops import drop_ledger
 from lakeshore.jobs.lake import restore_payloads
-from lakeshore.jobs.sources import load_sources
+from lakeshore.jobs.sources import load_landing, load_sources
 from lakeshore.jobs.warehouse import load_to_gold
 from lakeshore.plans import sales_sql
 from lakeshore.sources.exports import read_table, stream_table, table_path
-from lakeshore.sources.files import read_landing
+from lakeshore.sources.files import read_landing, read_listed
 from lakeshore.storage.append_only import Load
-from lakeshore.streaming.transactions import admit_pages
+from lakeshore.streaming.transactions import admit_files, admit_pages
 from tests.support import assert_matches_sql, at, failing_once, frame, tuples, write_table
 from tests.test_api import page, transaction
 
@@ -64,6 +65,37 @@ def test_every_landed_byte_reaches_bronze_and_every_line_silver_or_the_dead_lett
     ]
 
 
+def test_a_file_that_lands_between_a_stop_and_its_rerun_waits_for_the_next_load(house, tmp_path):
+    sender = tmp_path / "landing" / "north"
+    sender.mkdir(parents=True)
+    (sender / "a.csv").write_text(csv(("T1", 1)))
+    with failing_once("transaction_items"), pytest.raises(InterruptedError):
+        load_landing(sender.parent, house, LOAD)
+    (sender / "b.csv").write_text(csv(("T2", 1)))
+    load_landing(sender.parent, house, LOAD)
+    assert tuples(house.items.read(), "transaction_id") == [("T1",)]
+
+    with patch("lakeshore.jobs.sources.read_listed", wraps=read_listed) as reader:
+        load_landing(sender.parent, house, LOAD.step("next"))
+    assert tuples(reader.call_args.args[0], "path") == [(f"file:{sender}/b.csv",)]
+    for table in (house.items, house.lake):
+        assert tuples(table.read(), "transaction_id") == [("T1",), ("T2",)]
+    assert house.payloads.read().count() == 2
+
+
+def test_a_watched_folder_loses_no_empty_or_hidden_file(house, tmp_path):
+    sender = tmp_path / "landing" / "north"
+    sender.mkdir(parents=True)
+    for files in ({"_a.csv": csv(("T1", 1)), "empty.csv": ""}, {}, {".b.csv": csv(("T2", 1))}):
+        for name, content in files.items():
+            (sender / name).write_text(content)
+        admit_files(sender.parent, house).awaitTermination()
+    for table in (house.items, house.lake):
+        assert tuples(table.read(), "transaction_id") == [("T1",), ("T2",)]
+    assert tuples(drop_ledger(house).read(), "status") == [("accepted",)] * 2 + [("empty",)]
+    assert house.payloads.read().count() == 3
+
+
 def test_an_earlier_copy_that_lands_a_night_later_is_not_loaded_again(spark, house):
     file = {"sender": "north", "file_path": "a.csv", "content": csv(("T1", 1))}
     for file_id, day in enumerate(["2025-11-05", "2025-11-01"]):
