@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -40,6 +41,11 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Jobs gain more from throughput than from short pauses, and they generate many classes.
+_JVM_OPTIONS = ["-XX:+UseParallelGC", "-XX:MetaspaceSize=512m", "-XX:ReservedCodeCacheSize=512m"]
+# Without its native library, Hadoop starts a process to set the mode of every local file.
+_LINUX_JVM_OPTIONS = ["-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=VFORK"]
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join the session, leaving master and resources to ``spark-submit``."""
@@ -51,9 +57,11 @@ def local_session(
     cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session on this machine."""
+    jvm_options = _JVM_OPTIONS + (_LINUX_JVM_OPTIONS if sys.platform == "linux" else [])
     resources = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(jvm_options),
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session({**resources, **LOCAL_SETTINGS, **(settings or {})})
