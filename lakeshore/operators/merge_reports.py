merge_batch_counts: put only resent keys in batch order

Symptom: Auditing the batches shuffled about ten times the bytes of its two tables.
Evidence: On 0.02 GB, every staged row took all its fields through four shuffles (winners, range slices, window, target lookup), 118 of the 170 MB written, although a key that is staged once has nothing to be ordered with.
Fix: Compare the staged rows with the target first, in one join whose hot keys Spark can split. That settles the keys that come once; only resent keys keep their fields and go on to be ranked and ordered.
Effect: at 1 GB of input CPU 304 -> 342 s, shuffle 1.76 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 194 -> 194 MB; at 6 GB of input CPU 784 -> 677 s, shuffle 10.79 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 273 MB; with hot keys, at 1 GB of input CPU 324 -> 303 s, shuffle 1.75 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 194 -> 194 MB.

@@ -11,6 +11,7 @@ from lakeshore.functions.times import utc_date
 from lakeshore.operators.keyed import greatest_per_key, lookup, matching
 from lakeshore.operators.ordered import in_order
 from lakeshore.schemas import FLAT_FIELDS, ITEM_KEY, STAGING_ORDER
+from lakeshore.storage.scratch import checkpoint
 
 
 def winning_items(rows: DataFrame, order: Sequence[str] = STAGING_ORDER) -> DataFrame:
@@ -23,31 +24,27 @@ def batch_counts(staged: DataFrame, target: DataFrame) -> DataFrame:
 
     No batch is replayed. A batch's winner overwrites either its key's winner of the batch before
     or, if it is the first, the target's rows, so one comparison each decides all batches at once.
+    The target comes first, as that settles every key that is staged only once.
     """
-    fields = F.struct(*(name for name in FLAT_FIELDS.names if name not in ITEM_KEY))
-    keyed = staged.where("transaction_id IS NOT NULL").drop("ingested_at")
-    winners = greatest_per_key(keyed, [*ITEM_KEY, "batch_id"], ["row_id"])
-    winners = winners.select(*ITEM_KEY, "batch_id", fields.alias("fields"))
+    compared = checkpoint(_compare_with_target(staged, target))
+    single = compared.where("transaction_id IS NOT NULL AND NOT is_resent")
+    resent = compared.where("is_resent").drop("is_resent")
+    winners = greatest_per_key(resent, [*ITEM_KEY, "batch_id"], ["row_id"]).drop("row_id")
     in_sequence = in_order(winners, ITEM_KEY, ["batch_id"])
     with_previous = in_sequence.greatest_before("previous", F.struct("batch_id", "fields")).rows
 
-    # All target rows of a key equal a winner exactly if the least and the greatest do.
-    stored = (
-        matching(target, in_sequence.rows, ITEM_KEY)
-        .groupBy(*ITEM_KEY)
-        .agg(F.min(fields).alias("least"), F.max(fields).alias("greatest"))
-    )
-    unchanged = "nvl2(previous, fields = previous.fields, fields = least AND fields = greatest)"
+    unchanged = "nvl2(previous, fields = previous.fields, equals_target) AS unchanged"
     effects = (
-        lookup(with_previous, stored, ITEM_KEY)
+        with_previous.selectExpr("batch_id", unchanged)
+        .union(single.select("batch_id", "equals_target"))
         .groupBy("batch_id")
         .agg(
             F.count("*").alias("n_winners"),
-            F.expr("count_if(previous IS NULL AND least IS NULL) AS n_inserted"),
-            F.expr(f"count_if({unchanged}) AS n_unchanged"),
+            F.expr("count_if(unchanged IS NULL) AS n_inserted"),
+            F.count_if("unchanged").alias("n_unchanged"),
         )
     )
-    sizes = staged.groupBy("batch_id").agg(
+    sizes = compared.groupBy("batch_id").agg(
         F.count("*").alias("n_rows"), F.count("transaction_id").alias("n_keyed")
     )
     counts = sizes.join(effects, "batch_id", "left").fillna(0)
@@ -123,3 +120,31 @@ def shed_by_date(before: DataFrame, after: DataFrame) -> DataFrame:
     return lookup(shed, after.groupBy("event_date").count(), ["event_date"]).selectExpr(
         "event_date", "rows_before", "coalesce(count, 0) AS rows_after", "rows_moved"
     )
+
+
+def _compare_with_target(staged: DataFrame, target: DataFrame) -> DataFrame:
+    """Each staged row's key and position, and ``equals_target``: null for a key the target lacks.
+
+    A key ``is_resent`` if several staged rows have it. Only those rows keep their ``fields``.
+    """
+    fields = F.struct(*(name for name in FLAT_FIELDS.names if name not in ITEM_KEY))
+    # Inside a struct, null skus are equal.
+    key = F.struct(*ITEM_KEY).alias("key")
+    sent = staged.groupBy(*ITEM_KEY).agg(F.count("transaction_id").alias("n_keyed"))
+    stored = (
+        matching(target, sent.where("n_keyed > 0"), ITEM_KEY)
+        .groupBy(*ITEM_KEY)
+        .agg(F.min(fields).alias("least"), F.max(fields).alias("greatest"))
+        .select(key, "least", "greatest")
+    )
+    resent = sent.where("n_keyed > 1").select(key, F.lit(True).alias("is_resent"))
+    rivals = stored.join(resent, "key", "full").select("key.*", "least", "greatest", "is_resent")
+    # All target rows of a key equal a staged row exactly if the least and the greatest do.
+    equals_target = (fields == F.col("least")) & (fields == F.col("greatest"))
+    return lookup(staged, rivals, ITEM_KEY).select(
+        *ITEM_KEY,
+        *STAGING_ORDER,
+        equals_target.alias("equals_target"),
+        F.expr("is_resent IS TRUE AS is_resent"),
+        F.when(F.col("is_resent"), fields).alias("fields"),
+    )

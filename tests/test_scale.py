@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.baskets import product_pairs
 from lakeshore.operators.components import connected_components
 from lakeshore.operators.keyed import greatest_per_key, lookup, upsert
-from lakeshore.operators.merge_reports import winning_items
+from lakeshore.operators.merge_reports import batch_counts, winning_items
 from lakeshore.operators.ordered import in_order
 from lakeshore.operators.retrieval import search_area
 from lakeshore.operators.timeline import Timeline
@@ -58,6 +58,16 @@ def test_an_upsert_splits_a_hot_key_over_several_tasks(skewed, configure):
     assert "SortMergeJoin(skew=true)" in final_plan(upsert(skewed, batch, ["key"]))
 
 
+def test_counting_batches_splits_a_hot_staged_key_over_several_tasks(spark, skewed, configure):
+    configure(NO_BROADCAST | SMALL_SKEW)
+    no_rows = frame(spark, STAGED_ITEMS, [])
+    rows = skewed.selectExpr("id AS row_id", "id % 2 AS batch_id", "string(key) AS transaction_id")
+    with executed_plans(spark) as plans:
+        counts = batch_counts(rows.unionByName(no_rows, allowMissingColumns=True), no_rows)
+    assert any("SortMergeJoin(skew=true)" in plan for plan in plans)
+    assert tuples(counts, "n_rows", "n_inserted") == [(30_000, 2499), (30_000, 2500)]
+
+
 def test_choosing_a_row_per_key_reduces_before_the_shuffle(skewed):
     assert "partial_max_by" in final_plan(greatest_per_key(skewed, ["key"], ["id"]))
 
