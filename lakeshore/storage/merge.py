stream_enrich_events: attach customer versions after the merge has chosen

Symptom: Enriching the events shuffled about eight times the bytes that it read.
Evidence: On 0.02 GB, events that were already one per id were widened by their customer version, grouped by id again (27 MB) and then shuffled by date in id-hash order, which compresses badly (21 MB).
Fix: Stage the narrow events and let them compete without their versions; reduce_into completes only the winners. Rows that are already one per key fill a new table without a second grouping.
Effect: at 1 GB of input CPU 405 -> 390 s, shuffle 1.36 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.36 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1089 -> 927 s, shuffle 6.59 -> 4.12 GB, spill 0.24 -> 0.00 GB, read 2.56 -> 2.16 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 412 -> 385 s, shuffle 1.36 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.36 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -43,25 +43,34 @@ def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
 
 
 def reduce_into(
-    table: Table, rows: DataFrame, keys: Sequence[str], choose: Callable[[DataFrame], DataFrame]
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    choose: Callable[[DataFrame], DataFrame],
+    reduced: bool = False,
+    complete: Callable[[DataFrame], DataFrame] = lambda winners: winners,
 ) -> None:
     """Keep, of the stored and incoming rows with one key, the one that ``choose`` picks.
 
     Stored rows compete like any other, so neither the order of arrival nor a repeat matters. Rows
     that lose, or only repeat a stored one, cause no rewrite.
+
+    Rows that are already ``reduced`` to one per key fill a new table as they are. Columns that play
+    no part in the choice may be left to ``complete``, which adds them to the winners only.
     """
-    rows, base = rows.select(table.schema.names), table.version()
+    names = [name for name in table.schema.names if name in rows.columns]
+    rows, base = rows.select(names), table.version()
     if not base.number:
-        table.replace(choose(rows), base)
+        table.replace(complete(rows if reduced else choose(rows)), base)
         return
-    stored = _near(table, base, rows, keys[0], _partition(table))
+    stored = _near(table, base, rows, keys[0], _partition(table)).select(names)
     with (
         staged(matching(stored, rows, keys)) as rivals,
         staged(choose(rivals.union(rows)).exceptAll(rivals)) as winners,
     ):
         if not winners.isEmpty():
             beaten = matching(rivals, winners, keys).select(*keys, _partition(table))
-            _swap(table, base, beaten, winners)
+            _swap(table, base, beaten, complete(winners))
 
 
 def replace_groups(

@@ -203,20 +203,26 @@ def enriched_events(house: Lakehouse) -> Table:
 def enrich_events(
     messages: DataFrame, dimension: DataFrame, house: Lakehouse, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Keep :func:`enriched_events`: each event with the customer version valid at its time."""
+    """Keep :func:`enriched_events`: each event with the customer version valid at its time.
+
+    Events compete without their versions, which are attached only to those that will be stored.
+    """
     timeline = customer_timeline(dimension, "segment", "country")
 
+    def enrich(events: DataFrame) -> DataFrame:
+        enriched = timeline.attach(events, F.col("event_ts"), "version")
+        return enriched.select(*events.columns, "version.*")
+
     def handle(increment: DataFrame, load: Load) -> None:
         events = clickstream.clean_events(spread(increment), "event_ts", "customer_id")
-        enriched = timeline.attach(events, F.col("event_ts"), "version")
-        with staged(enriched.select(*events.columns, "version.*")) as rows:
-            _merge_events(enriched_events(house), rows)
+        with staged(events) as rows:
+            _merge_events(enriched_events(house), rows, reduced=True, complete=enrich)
 
     return for_each_increment(messages, house.checkpoints / "enriched_events", handle, trigger)
 
 
-def _merge_events(table: Table, events: DataFrame) -> None:
-    reduce_into(table, events, ["event_id"], clickstream.first_publications)
+def _merge_events(table: Table, events: DataFrame, **options) -> None:
+    reduce_into(table, events, ["event_id"], clickstream.first_publications, **options)
 
 
 def _to_files(

@@ -21,7 +21,15 @@ from lakeshore.sources.exports import read_table, stream_table
 from lakeshore.sources.files import read_landing
 from lakeshore.streaming import clickstream, customers, retrieval, transactions
 from tests.odd_tables import OddRows
-from tests.support import assert_matches_sql, at, failing_once, run_sql, tuples, write_table
+from tests.support import (
+    assert_matches_sql,
+    at,
+    executed_plans,
+    failing_once,
+    run_sql,
+    tuples,
+    write_table,
+)
 
 VIEWS = [clickstream.refresh_traffic, clickstream.refresh_sessions, clickstream.refresh_carts]
 
@@ -181,6 +189,43 @@ def test_enriched_events(house, feed, assert_holds, still):
     assert_holds(clickstream.enriched_events(house), web_sql.STREAM_ENRICH_EVENTS)
 
 
+def test_events_are_chosen_once_and_before_they_are_enriched(spark, house, data_dir):
+    versions = [
+        {"customer_sk": "K1", "customer_id": "C1", "start_date": at("2025-11-02")},
+        {"customer_sk": "K2", "customer_id": None, "start_date": at("2025-01-01")},
+    ]
+    dimension = read_table(spark, write_table(data_dir, "dim_customers", versions), "dim_customers")
+    table = clickstream.enriched_events(house)
+
+    # These messages are made up for the test.
+    def message(message_id, event_id, day, customer_id):
+        time = f"2025-11-0{day}T00:00:00Z"
+        payload = json.dumps({"event_id": event_id, "event_time": time, "customer_id": customer_id})
+        return {"message_id": message_id, "published_at": at("2025-11-09"), "payload": payload}
+
+    def choices(part, *messages):
+        write_table(data_dir, "web_events", messages, part)
+        stream = stream_table(spark, data_dir, "web_events")
+        with executed_plans(spark) as plans:
+            clickstream.enrich_events(stream, dimension, house).awaitTermination()
+        return [line for plan in plans for line in plan.splitlines() if "partial_min_by" in line]
+
+    known, anonymous = message(5, "E1", 3, "C1"), message(6, "E2", 3, None)
+    unusable = [message(7, None, 3, "C1"), message(8, "E3", 3, "C1") | {"payload": None}]
+    (first,) = choices(0, known, known, anonymous, *unusable)
+    assert tuples(table.read(), "event_id", "customer_sk") == [("E1", "K1"), ("E2", None)]
+
+    corrections = [message(1, "E1", 1, "C1"), message(2, "E2", 2, "C1")]
+    among_new, against_stored = choices(1, *corrections, anonymous)
+    assert tuples(table.read(), "event_id", "customer_sk") == [("E1", None), ("E2", "K1")]
+    assert "customer_sk" not in first + among_new + against_stored
+
+    before = table.version()
+    choices(2, known, *corrections)
+    choices(3, *unusable)
+    assert table.version() == before
+
+
 def test_raw_backup(house, feed, assert_holds):
     feed("web_events", lambda rows: clickstream.back_up_messages(rows, house))
     assert_holds(clickstream.message_backup(house), web_sql.STREAM_RAW_BACKUP)
