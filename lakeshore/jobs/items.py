@@ -34,14 +34,12 @@ def merge_items(
     Null skus are equal, so replaying an itemless transaction does not insert it again. The
     table is created by its first rows and changes in one step.
     """
-
-    def merge() -> None:
-        winners = winning_items(rows.select(*ITEMS.names, *order), order)
-        with staged(conform(winners, ITEMS)) as batch:
-            upsert_into(house.items, batch, ITEM_KEY)
-
-    positions = winning_items(rows.select(*ITEM_KEY, *order), order)
-    together(house.spark, merge, lambda: quarantine_losers(rows, positions, house, load, order))
+    with stage_winners(rows, order) as winners:
+        together(
+            house.spark,
+            lambda: upsert_into(house.items, conform(winners, ITEMS), ITEM_KEY),
+            lambda: quarantine_losers(rows, winners, house, load, order),
+        )
 
 
 def store_items(rows: DataFrame, house: Lakehouse, load: Load, order: Sequence[str]) -> None:

@@ -59,7 +59,9 @@ def admit_items(
     which by default are the same.
     """
     # A repeated key is no fault here: it is a resend, which the merge settles.
-    checked = quality.check_rules(rows, [rule for rule in item_rules() if not rule.repeated])
+    rules = [rule for rule in item_rules() if not rule.repeated]
+    # The lake, the merge and both kinds of dead letter would each flatten and check the rows again.
+    checked = checkpoint(quality.check_rules(rows, rules))
     invalid = checked.where("NOT is_valid").selectExpr(*rows.columns, "failed_rules AS reason")
     together(
         house.spark,

@@ -24,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     at,
     data_files,
+    executed_plans,
     failing_once,
     frame,
     records,
@@ -62,6 +63,32 @@ def test_every_staged_row_is_merged_or_kept_whole_as_a_dead_letter(house, odd):
     assert tuples(letters.select("reason").distinct()) == [("no_transaction_id",), ("superseded",)]
 
 
+def test_admitted_rows_are_checked_once_and_their_winners_chosen_once(spark, filled, odd):
+    with executed_plans(spark) as plans:
+        quality.admit_items(odd("staged_items"), filled, LOAD, schemas.STAGING_ORDER)
+    assert sum("RLIKE" in plan for plan in plans) == 1
+    assert sum("partial_max_by" in plan for plan in plans) == 1
+
+
+def test_the_gate_accounts_for_null_keys_copies_and_no_rows(spark, house):
+    def admit(night, *rows):
+        sound = {"batch_id": night, "event_ts": at("2025-11-01"), "customer_id": "C1"}
+        given = [sound | dict(zip(["row_id", *schemas.ITEM_KEY, "item_qty"], row)) for row in rows]
+        staged = frame(spark, schemas.STAGED_ITEMS, given)
+        quality.admit_items(staged, house, LOAD.step(night), schemas.STAGING_ORDER)
+
+    copies = [(1, "T1", None, 1), (2, "T1", None, 2)] * 2
+    admit(1, *copies, (3, "T1", None, 0), (4, "T1", "", None), (5, None, "A", 1))
+    admit(2)
+    assert tuples(house.items.read(), "item_sku", "item_qty") == [(None, 2), ("", None)]
+    assert house.lake.read().count() == 5
+    assert tuples(house.dead_letters.read(), "origin.row_id", "stage", "reason") == [
+        *[("1", "merge", "superseded")] * 2,
+        ("3", "validation", "qty_range"),
+        ("5", "validation", "missing_id"),
+    ]
+
+
 def test_a_merge_by_date_rewrites_exactly_the_dates_it_reports(house, odd):
     house.items.replace(odd("transaction_items"))
     before = house.items.version()
